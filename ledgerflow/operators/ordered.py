@@ -69,21 +69,27 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Order, **outputs: Running)
     Rows that tie in ``order`` come in any order. ``rows`` is read more than once, so materialize
     it first if it is costly.
     """
-    hot = find_hot_keys(rows, keys) if keys else F.lit(True)
-    if hot is None:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: output.over_rows(window) for name, output in outputs.items()})
-
+    if not keys:
+        return _scan_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], F.lit(True), order, outputs).drop("_all")
+    hot = find_hot_keys(rows, keys)
+    if hot is not None:
+        return _scan_in_slices(rows, keys, hot, order, outputs)
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: output.over_rows(window) for name, output in outputs.items()})
+
+
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], hot: Column, order: Order, outputs: dict[str, Running]
+) -> DataFrame:
     slices = shuffle_partitions(rows.sparkSession)
     sliced = _slice(rows.where(hot), [*keys, *order], slices)
     carries = _carries(sliced, keys, outputs)
-    if keys:
-        ordinary = rows.where(~hot).withColumn("_slice", F.pmod(F.hash(*keys), F.lit(slices)))
-        sliced = ordinary.unionByName(sliced.drop("_row"))
+    ordinary = rows.where(~hot).withColumn("_slice", F.pmod(F.hash(*keys), F.lit(slices)))
+    spread = ordinary.unionByName(sliced.drop("_row")).repartitionById(slices, "_slice")
 
     window = Window.partitionBy("_slice", *keys).orderBy(*order)
-    own = sliced.repartitionById(slices, "_slice").withColumns(
-        {"_key": _key_struct(keys), **{name: output.over_rows(window) for name, output in outputs.items()}}
+    own = spread.withColumns(
+        {"_key": F.struct(*keys), **{name: output.over_rows(window) for name, output in outputs.items()}}
     )
     return own.join(F.broadcast(carries), ["_key", "_slice"], "left").select(
         *rows.columns,
@@ -123,13 +129,9 @@ def _slice(rows: DataFrame, order: Order, slices: int) -> DataFrame:
     )
 
 
-def _key_struct(keys: Sequence[str]) -> Column:
-    return F.struct(*keys) if keys else F.lit(0)
-
-
 def _carries(sliced: DataFrame, keys: Sequence[str], outputs: dict[str, Running]) -> DataFrame:
     """What each slice of a key gets from its other slices: at most two rows per shuffle partition."""
-    summaries = sliced.groupBy(_key_struct(keys).alias("_key"), "_slice").agg(
+    summaries = sliced.groupBy(F.struct(*keys).alias("_key"), "_slice").agg(
         *(output.slice_summary.alias(name) for name, output in outputs.items())
     )
     window = Window.partitionBy("_key").orderBy("_slice")

@@ -47,7 +47,8 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     """``file_name`` and ``raw_line`` of every line of every file under ``path``, as a batch or a stream."""
     file = F.col("_metadata")
     delivered_as = F.unhex(F.regexp_extract(file.file_path, _DELIVERY_FOLDER, 1)).cast("string")
-    file_name = F.when(file.file_path.rlike(_DELIVERY_FOLDER), delivered_as).otherwise(file.file_name)
+    own_name = F.url_decode(F.replace(file.file_name, F.lit("+"), F.lit("%2B")))
+    file_name = F.when(file.file_path.rlike(_DELIVERY_FOLDER), delivered_as).otherwise(own_name)
     lines = reader.text(path, recursiveFileLookup=True)
     return lines.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
 
