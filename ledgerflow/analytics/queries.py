@@ -57,6 +57,11 @@ def turnover_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnover.turnover_trend(*load_detail_layer(spark, data_dir))
 
 
+def net_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give daily turnover with each operation counted once and reversals taken out."""
+    return turnover.net_turnover(*load_detail_layer(spark, data_dir))
+
+
 def top_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten accounts with the greatest turnover in each month and currency."""
     return turnover.top_senders(*load_detail_layer(spark, data_dir))

@@ -7,9 +7,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.domain import REPORTING_CURRENCY, SENDER
-from ledgerflow.functions.money import CONVERTED, share
-from ledgerflow.functions.times import each_period, period_of
+from ledgerflow.domain import DONE, REPORTING_CURRENCY, REVERSED, SENDER
+from ledgerflow.functions.money import CONVERTED, WHOLE, share, widen
+from ledgerflow.functions.predicates import has_status
+from ledgerflow.functions.times import day_of, each_period, period_of
 from ledgerflow.operators.conversion import (
     CURRENCY_DAY,
     activity_measures,
@@ -72,6 +73,36 @@ def turnover_trend(operations: DataFrame, rates: DataFrame) -> DataFrame:
     return trend.withColumn("weekly_change", share(F.col("amount_total") - F.col("week_before"), F.abs("week_before")))
 
 
+def net_turnover(operations: DataFrame, rates: DataFrame, currency: int = REPORTING_CURRENCY) -> DataFrame:
+    """Daily turnover with each operation counted once and reversals taken out, neither of which the mart does.
+
+    An operation counts with its first done row, and is reversed if any reversed row follows that.
+    ``net_converted`` uses the day's last quote, and is null without one.
+    """
+    time = F.col("transaction_dt")
+    done_at = F.when(has_status(DONE), time)
+    paid = (
+        operations.where(has_status(DONE, REVERSED))
+        .groupBy("operation_id")
+        .agg(
+            day_of(F.min(done_at)).alias("day"),
+            F.min_by("currency_code", done_at).alias("currency_code"),
+            F.min_by("amount", done_at).alias("amount"),
+            (F.max(F.when(has_status(REVERSED), time)) > F.min(done_at)).alias("reversed"),
+        )
+        .where(F.col("day").isNotNull())
+    )
+    gross = F.sum(widen())
+    days = paid.groupBy(*CURRENCY_DAY).agg(
+        F.count("*").alias("payments"),
+        F.count_if("reversed").alias("reversed_payments"),
+        gross.cast(WHOLE).alias("gross_amount"),
+        (gross - F.zeroifnull(F.sum(F.when(F.col("reversed"), widen())))).cast(WHOLE).alias("net_amount"),
+    )
+    converted = (F.col("net_amount") * F.col("closing_rate")).cast(CONVERTED).alias("net_converted")
+    return days.join(daily_quotes(rates_into(rates, currency)), CURRENCY_DAY, "left").select(*days.columns, converted)
+
+
 def top_senders(operations: DataFrame, rates: DataFrame, limit: int = 10) -> DataFrame:
     """The senders with the greatest turnover per month and currency, with their share of all senders'."""
     market = ["month", "currency_code"]

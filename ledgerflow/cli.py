@@ -15,16 +15,41 @@ from ledgerflow.catalog import named_queries
 from ledgerflow.days import DayRange, parse_day
 from ledgerflow.domain import FIRST_BUSINESS_DAY
 from ledgerflow.plans import catch_up, compaction, daily, detail, mart, operation_state, purge, repair, staging
-from ledgerflow.schema import DDS_OPERATIONS, FEEDS, REJECT_TABLES, STG_CURRENCIES, STG_TRANSACTIONS, WAREHOUSE_TABLES
+from ledgerflow.schema import (
+    DDS_CURRENCIES,
+    DDS_OPERATIONS,
+    FEEDS,
+    REJECT_TABLES,
+    SRC_TRANSACTIONS,
+    STG_CURRENCIES,
+    STG_TRANSACTIONS,
+    TRACED_PAYMENT_FEED,
+    WAREHOUSE_TABLES,
+)
 from ledgerflow.session import build_session
-from ledgerflow.sources.extract import DatabaseSource, ParquetSource, Source
+from ledgerflow.sources.database import DatabaseSource
+from ledgerflow.sources.extract import ParquetSource, Source
 from ledgerflow.sources.handoff import Export
 from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.streaming import conversion, loading, monitors, routing, sessions
+from ledgerflow.streaming.runtime import read_inbox
 
 Arguments = argparse.Namespace
 
 _FEEDS = {feed.name: feed for feed in FEEDS}
-_TABLES = {spec.name: spec for spec in WAREHOUSE_TABLES}
+# Staged payments are taken with their origin columns, so that rewriting them loses nothing.
+_TABLES = {spec.name: spec for spec in (*WAREHOUSE_TABLES, TRACED_PAYMENT_FEED.staging)}
+# Each streaming job, followed by the tables whose rows it takes from the inbox.
+_STREAMS = {
+    "cleanse-payments": (loading.cleanse_payments, STG_TRANSACTIONS),
+    "route-late-rows": (routing.route_late_rows, STG_TRANSACTIONS),
+    "maintain-mart": (loading.maintain_mart, DDS_OPERATIONS),
+    "convert-payments": (conversion.convert_payments, DDS_OPERATIONS, DDS_CURRENCIES),
+    "profile-source": (monitors.profile_source, SRC_TRANSACTIONS),
+    "monitor-blocked-share": (monitors.monitor_blocked_share, DDS_OPERATIONS),
+    "alert-overdue": (monitors.alert_overdue, DDS_OPERATIONS),
+    "track-sessions": (sessions.track_sessions, DDS_OPERATIONS),
+}
 
 
 def create(spark: SparkSession, args: Arguments) -> None:
@@ -90,7 +115,8 @@ def reprocess_late(spark: SparkSession, args: Arguments) -> None:
 def apply_corrections(spark: SparkSession, args: Arguments) -> None:
     """Merge resent payments into the detail table so that the latest load wins."""
     warehouse = Warehouse(spark, args.warehouse)
-    detail.apply_corrections(warehouse, warehouse[STG_TRANSACTIONS].read(args.days)).groupBy("change_kind").count().show()
+    changes = detail.apply_corrections(warehouse, warehouse[STG_TRANSACTIONS].read(args.days))
+    changes.groupBy("change_kind").count().show()
 
 
 def update_state(spark: SparkSession, args: Arguments) -> None:
@@ -109,6 +135,23 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     compaction.compact_by_age(Warehouse(spark, args.warehouse), _TABLES[args.table], compaction.AgeTiers(args.as_of))
 
 
+def consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Merge the files of each day that a table received in several loads."""
+    compaction.consolidate_days(Warehouse(spark, args.warehouse)[_TABLES[args.table]])
+
+
+def stream_files(spark: SparkSession, args: Arguments) -> None:
+    """Load hand-off files into staging as they appear in a folder."""
+    loading.ingest_files(Warehouse(spark, args.warehouse), _FEEDS[args.feed], args.inbox, args.every).awaitTermination()
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job over the Parquet files that appear under <inbox>/<table name>."""
+    job, *inputs = _STREAMS[args.name]
+    streams = (read_inbox(spark, f"{args.inbox}/{spec.name}", spec) for spec in inputs)
+    job(Warehouse(spark, args.warehouse), *streams, every=args.every).awaitTermination()
+
+
 def list_unused(spark: SparkSession, args: Arguments) -> None:
     """Print the folders that the warehouse's tables no longer use."""
     for spec in WAREHOUSE_TABLES + REJECT_TABLES:
@@ -147,6 +190,8 @@ _OPTIONS = {
     "--path": {"required": True, "help": "a file, or a folder of files"},
     "--table": {"default": DDS_OPERATIONS.name, "choices": list(_TABLES)},
     "--as-of": {"required": True, "type": parse_day, "help": "the day from which ages are counted"},
+    "--inbox": {"required": True, "help": "the folder in which new files appear"},
+    "--every": {"help": "an interval such as '1 minute'; without it the job ends when the inbox is used up"},
 }
 _SOURCE = ("--source", "--source-schema", "--connection", "--connections")
 _RANGE = ("--first-day", "--last-day")
@@ -174,6 +219,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(load_files, "--warehouse", "--feed", "--path")
     add(replay_rejects, "--warehouse", "--feed")
     add(compact, "--warehouse", "--table", "--as-of")
+    add(consolidate, "--warehouse", "--table")
+    add(stream_files, "--warehouse", "--feed", "--inbox", "--every")
+    add(stream, "--warehouse", "--inbox", "--every").add_argument("name", choices=list(_STREAMS))
     add(export, *_SOURCE, *_RANGE, "--feed").add_argument("--output", required=True, help="root folder of the files")
     run_query = add(query)
     run_query.add_argument("name", choices=list(named_queries()), metavar="name", help="one of: %(choices)s")

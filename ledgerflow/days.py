@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Container
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.domain import FIRST_BUSINESS_DAY
-from ledgerflow.functions.times import midnight
+from ledgerflow.functions.times import day_of, time_literal
+
+# A ``DayRange`` or a set of days. ``None`` is the day of rows without a time.
+Days = Container[date | None]
 
 
 def parse_day(text: str) -> date:
@@ -20,6 +24,11 @@ def parse_day(text: str) -> date:
     return date.fromisoformat(text)
 
 
+def rows_per_day(rows: DataFrame, time_column: str) -> dict[date | None, int]:
+    """How many rows each day has. The calendar bounds the size of the answer."""
+    return dict(rows.groupBy(day_of(time_column)).count().collect())
+
+
 @dataclass(frozen=True)
 class DayRange:
     """The days from ``first`` through ``last``. Rows without a time lie in no range."""
@@ -39,6 +48,16 @@ class DayRange:
     def before(cls, day: date) -> DayRange:
         return cls(last=day - timedelta(days=1))
 
+    @property
+    def start(self) -> datetime | None:
+        """The midnight that begins the range; ``None`` if it has no beginning."""
+        return datetime.fromordinal(self.first.toordinal()) if self.first > date.min else None
+
+    @property
+    def end(self) -> datetime | None:
+        """The midnight that follows the range; ``None`` if it has no end."""
+        return datetime.fromordinal(self.last.toordinal() + 1) if self.last < date.max else None
+
     def __contains__(self, day: date | None) -> bool:
         return day is not None and self.first <= day <= self.last
 
@@ -46,10 +65,10 @@ class DayRange:
         """The range as plain comparisons on a time column, which a scan can push down."""
         time = F.col(time_column)
         condition = time.isNotNull()
-        if self.first > date.min:
-            condition &= time >= midnight(self.first)
-        if self.last < date.max:
-            condition &= time < midnight(self.last + timedelta(days=1))
+        if self.start:
+            condition &= time >= time_literal(self.start)
+        if self.end:
+            condition &= time < time_literal(self.end)
         return condition
 
 

@@ -11,6 +11,7 @@ QUEUED = "queued"
 PROCESSING = "processing"
 DONE = "done"
 BLOCKED = "blocked"
+REVERSED = "reversed"
 OPEN_STATUSES = (QUEUED, PROCESSING)
 FINAL_STATUSES = (DONE, BLOCKED)
 

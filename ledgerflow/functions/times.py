@@ -6,7 +6,7 @@ that fall into a daylight-saving gap. Nothing here does.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +20,6 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def midnight(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
-
-
 def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
@@ -57,12 +53,10 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def slot_of(time: Column | str, length: timedelta) -> Column:
     """Number of the slot that holds ``time`` when time is cut into slots of whole seconds."""
-    seconds = (_column(time) - midnight(date.min)).cast("bigint")
+    seconds = (_column(time) - time_literal(datetime.min)).cast("bigint")
     return F.floor(seconds / int(length.total_seconds()))
 
 
 def format_time(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` with a point and six fraction digits."""
-    text = time.cast("string")
-    fraction = F.split_part(text, F.lit("."), F.lit(2))
-    return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
+    return F.overlay(F.lit("0000-00-00 00:00:00.000000"), time.cast("string"), 1)

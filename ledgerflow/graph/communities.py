@@ -61,4 +61,5 @@ def _join_best_neighbour(edges: DataFrame, level: int, chance: float) -> DataFra
     )
     choice = F.col("choice")
     home_of_choice = F.when(F.col("third") == choice, F.least(choice, "second")).otherwise(choice)
-    return paths.where(F.col("named").isNull() | (F.col("second") == node)).select(node, home_of_choice.alias("target"))
+    moves = paths.where(F.col("named").isNull() | (F.col("second") == node)).select(node, home_of_choice.alias("home"))
+    return degrees.join(moves, "node", "left").select(node, F.coalesce("home", node).alias("target"))

@@ -22,8 +22,10 @@ def transfer_components(operations: DataFrame) -> DataFrame:
 def _join_first_neighbour(edges: DataFrame, level: int) -> DataFrame:
     """Each node picks the first of itself and its neighbours, in an order shuffled anew per level."""
 
-    def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(level)).alias("rank"), F.col(name).alias("target"))
+    def rank(name: str) -> Column:
+        return F.xxhash64(F.lit(level), name)
 
-    first = F.min(F.least(ranked("node"), ranked("neighbour")))
-    return edges.groupBy("node").agg(first["target"].alias("target"))
+    linked = edges.where(F.col("node") != F.col("neighbour"))
+    firsts = linked.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("first"))
+    target = F.when(rank("first") < rank("node"), F.col("first")).otherwise(F.col("node"))
+    return firsts.select("node", target.alias("target"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.domain import RECIPIENT, SENDER
 from ledgerflow.operators.payments import transfers
 from ledgerflow.operators.skew import join_lookup
-from ledgerflow.scratch import materialize
+from ledgerflow.scratch import materialize, materialize_measured
 
 
 def transfer_graph(operations: DataFrame) -> DataFrame:
@@ -21,29 +21,34 @@ def transfer_graph(operations: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("node", "neighbour").agg(F.count("*").alias("weight")))
 
 
-def contract(edges: DataFrame, choose_merges: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+def contract(edges: DataFrame, choose_targets: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Merge nodes until none moves. Returns each ``node`` with its ``group``'s least node and ``size``.
 
-    ``choose_merges(edges, level)`` gives a ``target`` for some nodes; nodes with one target become
-    a single node of the next level. Edges inside a merged node stay as its loop.
+    ``choose_targets(edges, level)`` gives each node a ``target``; nodes with one target become a
+    single node of the next level, and the edges between them become its loop. A node without
+    neighbours may be given none. It is then finished and leaves the graph.
     """
-    groups = edges.select("node", F.col("node").alias("group")).distinct()
     levels: list[DataFrame] = []
     while True:
-        moves = materialize(choose_merges(edges, len(levels)).where(F.col("node") != F.col("target")))
-        if moves.isEmpty():
+        targets, moved = materialize_measured(
+            choose_targets(edges, len(levels)), F.count_if(F.col("node") != F.col("target"))
+        )
+        levels.append(targets)
+        if not moved:
             break
-        levels.append(moves)
-        moved = _move(_move(edges, "node", moves), "neighbour", moves)
-        edges = materialize(moved.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        merged = _move(_move(edges, "node", targets), "neighbour", targets)
+        edges = materialize(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
 
-    for moves in levels:
-        groups = _move(groups, "group", moves)
+    # Going back from the last level, only the final join is as large as the graph.
+    groups = levels.pop()
+    for targets in reversed(levels):
+        groups = _move(targets, "target", groups, how="left")
     groups = materialize(groups)
-    names = materialize(groups.groupBy("group").agg(F.min("node").alias("least"), F.count("*").alias("size")))
-    return join_lookup(groups, names, ["group"]).select("node", F.col("least").alias("group"), "size")
+    names = materialize(groups.groupBy("target").agg(F.min("node").alias("group"), F.count("*").alias("size")))
+    return join_lookup(groups, names, ["target"]).select("node", "group", "size")
 
 
-def _move(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    joined = rows.join(moves.select(F.col("node").alias(column), "target"), column, "left")
-    return joined.withColumn(column, F.coalesce("target", column)).drop("target")
+def _move(rows: DataFrame, column: str, targets: DataFrame, how: str = "inner") -> DataFrame:
+    """Replace the nodes in ``column`` by their targets."""
+    joined = rows.join(targets.select("node", "target").toDF(column, "moved_to"), column, how)
+    return joined.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ledgerflow.domain import RECIPIENT, SENDER
 from ledgerflow.operators.payments import done_rows
 from ledgerflow.operators.skew import join_lookup
-from ledgerflow.scratch import cached, materialize
+from ledgerflow.scratch import cached, materialize, materialize_measured
 
 LINKS_PER_SHARD = 500_000
+_SHARD = ["account_number", "shard"]
 
 
 def account_rank(
@@ -40,14 +41,14 @@ def account_rank(
     # covers both the random jump and the scores of accounts that pay nobody.
     idle = accounts.select("account_number", F.lit(0.0).alias("received"), "shards", "payers")
     state, rest = idle, 1.0
-    with cached(routes.repartition("account_number", "shard").sortWithinPartitions("account_number", "shard")) as routes:
+    with cached(routes.repartition(*_SHARD).sortWithinPartitions(*_SHARD)) as routes:
         for _ in range(iterations):
             scores = state.select(
                 "account_number",
                 F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
                 (F.col("received") + rest / account_count).alias("score"),
             )
-            flows = routes.join(scores, ["account_number", "shard"]).select(
+            flows = routes.join(scores, _SHARD).select(
                 F.col(RECIPIENT).alias("account_number"), (F.col("share") * F.col("score")).alias("received")
             )
             gathered = (
@@ -55,8 +56,8 @@ def account_rank(
                 .groupBy("account_number")
                 .agg(F.sum("received"), F.max("shards"), F.max("payers"))
             )
-            state = materialize(gathered.toDF(*idle.columns))
-            (rest,) = state.agg(1 - F.zeroifnull(F.sum("received"))).first()
+            state, received = materialize_measured(gathered.toDF(*idle.columns), F.sum("received"))
+            rest = 1 - (received or 0)
     return state.select("account_number", (F.col("received") + rest / account_count).alias("score"), "payers")
 
 

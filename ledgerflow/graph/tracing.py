@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.domain import BLOCKED, CASH_OUT, RECIPIENT, SENDER
 from ledgerflow.functions.predicates import has_status, has_type
 from ledgerflow.operators.payments import transfers
-from ledgerflow.scratch import materialize
+from ledgerflow.scratch import materialize, materialize_measured
 
 
 def blocked_withdrawals(operations: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def trace_funds(operations: DataFrame, flags: DataFrame) -> DataFrame:
     """
     links = materialize(transfers(operations).select(SENDER, RECIPIENT, "transaction_dt"))
     first = {"exposed_at": F.col("flagged_at"), "reached_from": F.lit(None).cast("bigint"), "improved": F.lit(True)}
-    exposure = materialize(flags.withColumns(first))
-    while not exposure.where("improved").isEmpty():
-        exposure = materialize(_follow(links, exposure))
+    exposure, improved = materialize_measured(flags.withColumns(first), F.count("*"))
+    while improved:
+        exposure, improved = materialize_measured(_follow(links, exposure), F.count_if("improved"))
     return exposure.select("account_number", "exposed_at", "flagged_at", "reached_from")
 
 

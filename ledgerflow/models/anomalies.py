@@ -56,15 +56,9 @@ def _habit_surprise(paid: DataFrame) -> DataFrame:
     uses = materialize(observed.groupBy(*habit, "value").agg(F.count("*").alias("uses")))
     # n payments have at most sqrt(2n) different use counts, so this window stays small for any sender.
     of_habit = Window.partitionBy(*habit)
-    rarity = materialize(
-        uses.groupBy(*habit, "uses")
-        .agg(F.sum("uses").alias("payments"))
-        .select(
-            *habit,
-            "uses",
-            F.log(F.sum("payments").over(of_habit) / F.sum("payments").over(of_habit.orderBy("uses"))).alias("surprise"),
-        )
-    )
+    surprise = F.log(F.sum("payments").over(of_habit) / F.sum("payments").over(of_habit.orderBy("uses")))
+    by_uses = uses.groupBy(*habit, "uses").agg(F.sum("uses").alias("payments"))
+    rarity = materialize(by_uses.select(*habit, "uses", surprise.alias("surprise")))
     surprises = materialize(join_lookup(uses, rarity, [*habit, "uses"]))
     return join_lookup(observed, surprises, [*habit, "value"]).select(*_PAYMENT, "trait", "surprise")
 
@@ -74,9 +68,8 @@ def _amount_surprise(paid: DataFrame) -> DataFrame:
     wallet = [SENDER, "currency_code"]
     size = F.col("size")
     sizes = paid.withColumn("size", F.log1p(F.abs(F.col("amount").cast("double"))))
-    profiles = materialize(
-        sizes.groupBy(*wallet).agg(F.count("*").alias("n"), F.avg(size).alias("mean"), F.var_pop(size).alias("variance"))
-    )
+    moments = [F.count("*").alias("n"), F.avg(size).alias("mean"), F.var_pop(size).alias("variance")]
+    profiles = materialize(sizes.groupBy(*wallet).agg(*moments))
     n = F.col("n")
     # The payment's own part of the sum of squares is taken out, so that it cannot hide itself.
     own_squares = F.zeroifnull(F.try_divide(n * (size - F.col("mean")) ** 2, n - 1))

@@ -1,4 +1,4 @@
-"""The chance that an operation gets blocked, judged as it starts."""
+"""The chance that an operation gets blocked, estimated as it starts."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""How long an operation will take to complete, judged as it is queued."""
+"""How long an operation will take to complete, estimated as it is queued."""
 
 from __future__ import annotations
 

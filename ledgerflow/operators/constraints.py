@@ -18,14 +18,12 @@ class ConstraintViolation(Exception):
 def violations_by_day(batch: DataFrame, spec: TableSpec, held: DataFrame | None = None) -> DataFrame:
     """Per day: ``offered_rows``, ``null_rows``, ``repeated_keys``, and ``held_keys`` found in ``held``."""
     key = list(spec.key)
-    keys = batch.groupBy(spec.day, *key).agg(
-        F.count("*").alias("copies"), F.count_if(any_null(spec.required)).alias("with_null")
-    )
+    keys = batch.groupBy(*key).agg(F.count("*").alias("copies"), F.count_if(any_null(spec.required)).alias("with_null"))
     if held is None:
         keys = keys.withColumn("is_held", F.lit(False))
     else:
         keys = keys.join(held.select(*key, F.lit(True).alias("is_held")), key, "left")
-    return keys.groupBy("day").agg(
+    return keys.groupBy(spec.day).agg(
         F.sum("copies").alias("offered_rows"),
         F.sum("with_null").alias("null_rows"),
         F.count_if(F.col("copies") > 1).alias("repeated_keys"),

@@ -45,10 +45,15 @@ def daily_quotes(rates: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def daily_amounts(operations: DataFrame, *more: Column) -> DataFrame:
-    """Per day and currency: the number of ``done_rows`` and their unconverted ``amount_sum``."""
-    totals = [F.count("*").alias("done_rows"), F.sum(widen()).cast(WHOLE).alias("amount_sum")]
-    return done_rows(operations).groupBy(*CURRENCY_DAY).agg(*totals, *more)
+def amount_measures() -> list[Column]:
+    """The number of ``done_rows`` in a group, and their unconverted ``amount_sum``."""
+    return [F.count("*").alias("done_rows"), F.sum(widen()).cast(WHOLE).alias("amount_sum")]
+
+
+def daily_amounts(operations: DataFrame) -> DataFrame:
+    """The ``amount_measures`` per day and currency, and the distinct ``senders``, which cost nothing if unused."""
+    senders = F.count_distinct(SENDER).alias("senders")
+    return done_rows(operations).groupBy(*CURRENCY_DAY).agg(*amount_measures(), senders)
 
 
 def priced_rows(operations: DataFrame, rates: DataFrame, currency: int = REPORTING_CURRENCY) -> DataFrame:
@@ -76,9 +81,7 @@ def activity_measures(pairs: Column, senders: Column) -> list[Column]:
     ]
 
 
-def metrics_by_currency_pair(operations: DataFrame, rates: DataFrame) -> DataFrame:
-    """The mart's measures per day, source currency and every currency that it is quoted into."""
-    amounts = daily_amounts(operations, F.count_distinct(SENDER).alias("senders"))
+def _price(amounts: DataFrame, rates: DataFrame) -> DataFrame:
     return amounts.join(daily_quotes(rates), CURRENCY_DAY).select(
         F.col("day").alias("date_update"),
         F.col("currency_code").alias("currency_from"),
@@ -88,13 +91,23 @@ def metrics_by_currency_pair(operations: DataFrame, rates: DataFrame) -> DataFra
     )
 
 
-def daily_metrics(operations: DataFrame, rates: DataFrame, currency: int = REPORTING_CURRENCY) -> DataFrame:
-    """Rows for the mart. A total too large for the mart's column fails the job."""
-    metrics = metrics_by_currency_pair(operations, rates_into(rates, currency))
+def metrics_by_currency_pair(operations: DataFrame, rates: DataFrame) -> DataFrame:
+    """The mart's measures per day, source currency and every currency that it is quoted into."""
+    return _price(daily_amounts(operations), rates)
+
+
+def mart_rows(amounts: DataFrame, rates: DataFrame, currency: int = REPORTING_CURRENCY) -> DataFrame:
+    """Turn ``daily_amounts`` into rows for the mart. A total too large for its column fails the job."""
+    metrics = _price(amounts, rates_into(rates, currency))
     fitted = metrics.withColumn("amount_total", fit(F.col("amount_total"), MART_MEASURE))
     return fitted.select(*CDM_GLOBAL_METRICS.columns)
 
 
+def daily_metrics(operations: DataFrame, rates: DataFrame, currency: int = REPORTING_CURRENCY) -> DataFrame:
+    """Turnover and account activity per day and source currency, as the mart stores them."""
+    return mart_rows(daily_amounts(operations), rates, currency)
+
+
 def convert_at_daily_rate(operations: DataFrame, rates: DataFrame, currency: int = REPORTING_CURRENCY) -> DataFrame:
     """The pairs themselves: one row per done row and quote of its day."""
     pairs = done_rows(operations).join(quotes_into(rates, currency), CURRENCY_DAY)

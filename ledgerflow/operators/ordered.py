@@ -103,13 +103,9 @@ def assign_ids(rows: DataFrame, order: Sequence[str], last_id: int = 0) -> DataF
     The rows are sorted once, in parallel; only the size of each sorted slice is collected.
     """
     ascending = [F.asc_nulls_last(name) for name in order]
-    # The copy number lets identical rows spread over slices. Sorting first makes it the same
-    # when a lost task is run again.
-    copies = rows.sortWithinPartitions(*ascending, *rows.columns).withColumn(
-        "_copy", F.monotonically_increasing_id()
-    )
     slices = shuffle_partitions(rows.sparkSession)
-    sliced = _slice(copies, [*ascending, "_copy"], slices)
+    # Ordering last by input partition lets a large group of identical rows spread over slices.
+    sliced = _slice(rows.withColumn("_origin", F.spark_partition_id()), [*ascending, "_origin"], slices)
 
     shifts, next_id = [0] * slices, last_id + 1
     for number, first_row, size in sorted(sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()):

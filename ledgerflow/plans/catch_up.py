@@ -9,34 +9,40 @@ from typing import NamedTuple
 from ledgerflow.days import BUSINESS_DAYS
 from ledgerflow.plans.detail import load_operations, load_rates
 from ledgerflow.plans.mart import refresh_mart
-from ledgerflow.schema import (
-    CDM_GLOBAL_METRICS,
-    DDS_CURRENCIES,
-    DDS_OPERATIONS,
-    STG_CURRENCIES,
-    STG_TRANSACTIONS,
-    TableSpec,
-)
-from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.schema import DDS_CURRENCIES, DDS_OPERATIONS, STG_CURRENCIES, STG_TRANSACTIONS, TableSpec
+from ledgerflow.sources.warehouse import Versions, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 class Step(NamedTuple):
     name: str
-    tables: tuple[TableSpec, ...]
-    run: Callable[[Warehouse], None]
+    inputs: tuple[TableSpec, ...]
+    run: Callable[[Warehouse, Versions], None]
+
+
+def _load_new_operations(warehouse: Warehouse, done: Versions) -> None:
+    load_operations(warehouse, warehouse[STG_TRANSACTIONS].read(since=done[STG_TRANSACTIONS.name]))
+
+
+def _load_new_rates(warehouse: Warehouse, done: Versions) -> None:
+    load_rates(warehouse, warehouse[STG_CURRENCIES].read(since=done[STG_CURRENCIES.name]))
+
+
+def _refresh_changed_days(warehouse: Warehouse, done: Versions) -> None:
+    changed = (day for spec in (DDS_OPERATIONS, DDS_CURRENCIES) for day in warehouse[spec].days(since=done[spec.name]))
+    refresh_mart(warehouse, {day for day in changed if day in BUSINESS_DAYS})
 
 
 STEPS = (
-    Step("operations", (STG_TRANSACTIONS, DDS_OPERATIONS), lambda w: load_operations(w, w[STG_TRANSACTIONS].read())),
-    Step("rates", (STG_CURRENCIES, DDS_CURRENCIES), lambda w: load_rates(w, w[STG_CURRENCIES].read())),
-    Step("mart", (DDS_OPERATIONS, DDS_CURRENCIES, CDM_GLOBAL_METRICS), lambda w: refresh_mart(w, BUSINESS_DAYS)),
+    Step("operations", (STG_TRANSACTIONS,), _load_new_operations),
+    Step("rates", (STG_CURRENCIES,), _load_new_rates),
+    Step("mart", (DDS_OPERATIONS, DDS_CURRENCIES), _refresh_changed_days),
 )
 
 
 def catch_up(warehouse: Warehouse, stop_after: str | None = None) -> list[str]:
-    """Run the steps that are not recorded as finished, and return the milestones passed.
+    """Process what each step's inputs gained since it was last recorded, and return the milestones passed.
 
     Each step has the milestones ``"<name> written"`` and ``"<name> recorded"``; ``stop_after`` ends
     the run at one of them. A step that was written but not recorded runs again, which is harmless.
@@ -53,13 +59,10 @@ def catch_up(warehouse: Warehouse, stop_after: str | None = None) -> list[str]:
 def _milestones(warehouse: Warehouse) -> Iterator[str]:
     for step in STEPS:
         job = f"catch_up_{step.name}"
-        if warehouse.recorded(job) != _versions(warehouse, step):
-            step.run(warehouse)
+        current = warehouse.versions(*step.inputs)
+        done = warehouse.recorded(job) or dict.fromkeys(current, 0)
+        if done != current:
+            step.run(warehouse, done)
             yield f"{step.name} written"
-            warehouse.record(job, _versions(warehouse, step))
+            warehouse.record(job, current)
             yield f"{step.name} recorded"
-
-
-def _versions(warehouse: Warehouse, step: Step) -> str:
-    """A step stays finished for as long as none of the tables that it reads or writes changes."""
-    return " ".join(f"{spec.name}@{warehouse[spec].version()}" for spec in step.tables)

@@ -1,10 +1,10 @@
-"""Regrouping a table's days by age, so that old data lies in few, large, time-ordered units."""
+"""Keeping files few and large: merging the loads of a day, and regrouping old days by age."""
 
 from __future__ import annotations
 
 import hashlib
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,6 +19,18 @@ from ledgerflow.sources.warehouse import Warehouse
 _WRITER = "compaction"
 
 
+def consolidate_days(table: DayTable, max_loads: int = 1) -> set[date | None]:
+    """Rewrite the days that lie in more than ``max_loads`` folders, and return them. No row changes.
+
+    Every append adds files, so a stream or frequent late loads leave many small ones behind.
+    """
+    loads = Counter(day for batch in table.manifest().batches for day in batch.days)
+    scattered = {day for day, count in loads.items() if count > max_loads}
+    if scattered:
+        table.replace_days(scattered, table.read(scattered))
+    return scattered
+
+
 @dataclass(frozen=True)
 class AgeTiers:
     """Days stay apart for ``months`` calendar months, then months for ``years`` calendar years."""

@@ -25,7 +25,7 @@ from ledgerflow.schema import (
 from ledgerflow.scratch import cached, materialize
 from ledgerflow.session import run_together
 from ledgerflow.sources.keyed import insert, insert_valid_days, upsert
-from ledgerflow.sources.table import DayTable, days_in
+from ledgerflow.sources.table import days_in
 from ledgerflow.sources.warehouse import Warehouse
 
 # Replaced detail rows. ``detail_version`` is the last version of the detail table that held the row.
@@ -64,22 +64,21 @@ def offer_daily_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """
     detail = warehouse[DDS_OPERATIONS]
     offered = staged.where(EVERY_DAY.covers("transaction_dt") & (from_real_account() | F.col(SENDER).isNull()))
-    first = _attempt(detail, offered, 1)
-    refused = [row.day for row in first.where(~F.col("appended")).select("day").collect()]
-    with cached(clean_payments(offered.where(DDS_OPERATIONS.day.isin(refused)))) as cleaned:
-        second = _attempt(detail, cleaned, 2, also_empty=first.where(~F.col("appended")).select("day"))
-    return first.unionByName(second)
-
-
-def _attempt(detail: DayTable, rows: DataFrame, number: int, also_empty: DataFrame | None = None) -> DataFrame:
-    """One pass of ``offer_daily_batches``. A day of ``also_empty`` without rows is an accepted, empty batch."""
-    report = insert_valid_days(detail, rows)
-    if also_empty is not None:
-        report = also_empty.join(report, "day", "left").fillna(True, "appended")
-    days = {row.day for row in report.select("day").collect()}
-    stored = detail.read(days).groupBy(detail.spec.day).agg(F.count("*").alias("stored_rows"))
-    counted = report.join(stored, "day", "left").fillna(0)
-    return materialize(counted.select("day", F.lit(number).alias("attempt"), *counted.columns[1:]))
+    days = days_in(offered, DDS_OPERATIONS)
+
+    def with_stored_rows(attempt: int, report: DataFrame) -> DataFrame:
+        stored = detail.read(days).groupBy(detail.spec.day).agg(F.count("*").alias("stored_rows"))
+        counted = report.join(stored, "day", "left").fillna(0)
+        return counted.select("day", F.lit(attempt).alias("attempt"), *counted.columns[1:])
+
+    report = insert_valid_days(detail, offered)
+    first = with_stored_rows(1, report)
+    refused = report.where(~F.col("appended")).select("day")
+    of_refused_day = DDS_OPERATIONS.day.isin([row.day for row in refused.collect()])
+    with cached(clean_payments(offered.where(of_refused_day))) as cleaned:
+        report = insert_valid_days(detail, cleaned)
+    # A day without any complete row offers an empty batch, which is accepted.
+    return first.unionByName(with_stored_rows(2, refused.join(report, "day", "left").fillna(True, "appended")))
 
 
 def apply_corrections(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

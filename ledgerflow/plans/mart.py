@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.days import DayRange
+from ledgerflow.days import EVERY_DAY, DayRange, Days
 from ledgerflow.domain import REPORTING_CURRENCY
 from ledgerflow.operators.conversion import CURRENCY_DAY, daily_amounts, daily_metrics, daily_quotes, rates_into
 from ledgerflow.plans.detail import load_operations, load_rates
@@ -27,9 +27,9 @@ def merge_metrics(warehouse: Warehouse, operations: DataFrame, rates: DataFrame,
     upsert(warehouse[CDM_GLOBAL_METRICS], metrics)
 
 
-def refresh_mart(warehouse: Warehouse, days: DayRange) -> None:
-    """Recompute ``days`` from the warehouse's own detail tables."""
-    merge_metrics(warehouse, warehouse[DDS_OPERATIONS].read(days), warehouse[DDS_CURRENCIES].read(days), days)
+def refresh_mart(warehouse: Warehouse, days: Days) -> None:
+    """Recompute a range or a set of days from the warehouse's own detail tables."""
+    merge_metrics(warehouse, warehouse[DDS_OPERATIONS].read(days), warehouse[DDS_CURRENCIES].read(days), EVERY_DAY)
 
 
 def reprocess_late_days(
@@ -41,9 +41,9 @@ def reprocess_late_days(
     new. The starting point is recorded first, so a rerun after a stop still finds the late rows.
     """
     operations, rates, mart = (warehouse[spec] for spec in (DDS_OPERATIONS, DDS_CURRENCIES, CDM_GLOBAL_METRICS))
-    start = warehouse.recorded(_LATE_DAYS_JOB) or f"{operations.version()} {rates.version()}"
+    start = warehouse.recorded(_LATE_DAYS_JOB) or warehouse.versions(DDS_OPERATIONS, DDS_CURRENCIES)
     warehouse.record(_LATE_DAYS_JOB, start)
-    operations_before, rates_before = map(int, start.split())
+    operations_before, rates_before = start[DDS_OPERATIONS.name], start[DDS_CURRENCIES.name]
     run_together(
         warehouse.spark,
         partial(load_operations, warehouse, staged_payments, closed),
@@ -59,7 +59,7 @@ def reprocess_late_days(
         .where(F.col("late_pairs") > 0)
     )
     upsert(mart, affected)
-    warehouse.record(_LATE_DAYS_JOB, "")
+    warehouse.record(_LATE_DAYS_JOB, {})
     return mart.read(days).join(affected.select(*_MART_KEY, "late_pairs"), _MART_KEY)
 
 

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerflow.days import DayRange
-from ledgerflow.schema import PAYMENT_COLUMNS, STG_TRANSACTIONS, TRACED_PAYMENT_FEED
+from ledgerflow.days import DayRange, rows_per_day
+from ledgerflow.schema import PAYMENT_COLUMNS, TRACED_PAYMENT_FEED
 from ledgerflow.scratch import materialize
-from ledgerflow.sources.table import days_in
 from ledgerflow.sources.warehouse import Warehouse
 
 
@@ -22,9 +20,9 @@ def purge_loaded(warehouse: Warehouse, operations: DataFrame) -> None:
     days = staging.days() - {None}
     if not days:
         return
+    staged = staging.read(days)
     held = operations.where(DayRange(min(days), max(days)).covers("transaction_dt"))
-    loaded = held.select(*PAYMENT_COLUMNS, F.lit(True).alias("loaded"))
-    flagged = materialize(staging.read(days).join(loaded, PAYMENT_COLUMNS, "left"))
-    purged_days = days_in(flagged.where("loaded"), STG_TRANSACTIONS)
-    remaining = flagged.where(F.col("loaded").isNull() & STG_TRANSACTIONS.day.isin(purged_days))
-    staging.replace_days(purged_days, remaining)
+    remaining = materialize(staged.join(held, PAYMENT_COLUMNS, "left_anti"))
+    before, after = (rows_per_day(rows, "transaction_dt") for rows in (staged, remaining))
+    purged_days = {day for day, count in before.items() if after.get(day) != count}
+    staging.replace_days(purged_days, remaining.where(staging.spec.day.isin(purged_days)))

@@ -13,6 +13,7 @@ from ledgerflow.functions.fields import is_integer, is_time
 from ledgerflow.operators.conform import accepted, conform_lines, rejected
 from ledgerflow.plans.staging import Load, append_staged
 from ledgerflow.schema import Feed, Field
+from ledgerflow.scratch import cached
 from ledgerflow.sources.table import Mark
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -47,10 +48,13 @@ def replay_rejects(warehouse: Warehouse, feed: Feed) -> None:
     rejects = warehouse[feed.rejects]
     version = rejects.version()
     replayed = int(warehouse[feed.staging].last_token(_WRITER) or 0)
-
-    def repaired(since: int) -> DataFrame:
-        lines = rejects.read(since=since).select("line_id", "file_name", "raw_line", F.struct("*").alias("original"))
-        return repair_lines(lines, feed.fields)
-
-    append_staged(warehouse, feed, accepted(repaired(replayed)).drop("original"), Load(Mark(_WRITER, str(version))))
-    rejects.replace_days(rejects.days(), rejected(repaired(0)).select("original.*"))
+    lines = (
+        rejects.read(since=replayed)
+        .withColumn("is_new", F.lit(True))
+        .unionByName(rejects.read(until=replayed), allowMissingColumns=True)
+        .select("line_id", "file_name", "raw_line", "is_new", F.struct(*feed.rejects.columns).alias("original"))
+    )
+    with cached(repair_lines(lines, feed.fields)) as repaired:
+        recovered = accepted(repaired).where("is_new").drop("original")
+        append_staged(warehouse, feed, recovered, Load(Mark(_WRITER, str(version))))
+        rejects.replace_days(rejects.days(), rejected(repaired).select("original.*"))

@@ -1,11 +1,14 @@
-"""Checks of how hand-off files arrived."""
+"""Checks of how hand-off files arrived, and of what is wrong with their lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.money import share
 from ledgerflow.functions.times import day_of
+from ledgerflow.operators.conform import conform_lines, rejected
+from ledgerflow.schema import Feed
 
 _DAY_IN_NAME = r"_((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 
@@ -47,3 +50,18 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
         (F.col("line_count") - kept).alias("added_lines"),
         (F.lag("line_count", default=0).over(of_file) - kept).alias("removed_lines"),
     )
+
+
+def reject_summary(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Per file and fault: how many lines it costs, their share of the file, and one line to look at.
+
+    The reject table lists single lines. This shows whether a file suffers from stray damage or from
+    a systematic fault that its sender must fix.
+    """
+    verdicts = (
+        conform_lines(lines.withColumnRenamed("line", "raw_line"), feed.fields)
+        .groupBy("file_name", "reason", "column_name")
+        .agg(F.count("*").alias("rejected_lines"), F.min("line_id").alias("first_line_id"))
+    )
+    all_lines = F.sum("rejected_lines").over(Window.partitionBy("file_name"))
+    return rejected(verdicts.withColumn("share_of_file", share(F.col("rejected_lines"), all_lines)))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.quality import deliveries, detail, mart, source, staged
+from ledgerflow.quality import constraints, deliveries, detail, mart, source, staged
 from ledgerflow.schema import (
     CDM_GLOBAL_METRICS,
     DDS_OPERATIONS,
+    PAYMENT_FEED,
     SRC_CURRENCIES,
     SRC_TRANSACTIONS,
     STG_CURRENCIES,
     STG_TRANSACTIONS,
     TRANSACTION_LINES,
+    WAREHOUSE_TABLES,
 )
 from ledgerflow.sources.warehouse import load, load_detail_layer
 
@@ -52,6 +54,16 @@ def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_audit(load(spark, data_dir, TRANSACTION_LINES))
 
 
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines of each payment file that cannot be loaded, by reason and column."""
+    return deliveries.reject_summary(load(spark, data_dir, TRANSACTION_LINES), PAYMENT_FEED)
+
+
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each warehouse table that break its declared nulls, limits or key."""
+    return constraints.constraint_audit({spec: load(spark, data_dir, spec) for spec in WAREHOUSE_TABLES})
+
+
 def cleansing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day how many staged payments are dropped for each reason, and how many would load."""
     return staged.cleansing_audit(load(spark, data_dir, STG_TRANSACTIONS), load(spark, data_dir, DDS_OPERATIONS))

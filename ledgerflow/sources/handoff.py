@@ -34,12 +34,13 @@ class Export:
     def write(self, rows: DataFrame, days: DayRange) -> None:
         """Export the ``days`` of source ``rows``, replacing earlier exports of those days only."""
         source = self.feed.source
-        lines = rows.where(days.covers(source.time_column)).select(source.day, format_line(rows.schema).alias("line"))
-        broken = has_line_break(F.col("line"))
+        rows = rows.where(days.covers(source.time_column))
+        line = format_line(rows.schema).alias("line")
+        broken = has_line_break(F.concat_ws("", *(name for name, dtype in rows.dtypes if dtype == "string")))
         run_together(
             rows.sparkSession,
-            partial(self.files.replace_days, days, lines.where(~broken)),
-            partial(self.set_aside.replace_days, days, lines.where(broken)),
+            partial(self.files.replace_days, days, rows.where(~broken).select(source.day, line)),
+            partial(self.set_aside.replace_days, days, rows.where(broken).select(source.day, line)),
         )
 
 

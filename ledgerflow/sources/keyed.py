@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.constraints import ConstraintViolation, checked_days, violations_by_day
-from ledgerflow.scratch import cached, materialize
+from ledgerflow.scratch import cached, materialize_measured
 from ledgerflow.sources.table import DayTable, days_in
 
 
@@ -49,8 +49,10 @@ def insert_valid_days(table: DayTable, rows: DataFrame) -> DataFrame:
     """
     held = table.read(days_in(rows, table.spec))
     faults = F.col("null_rows") + F.col("repeated_keys") + F.col("held_keys")
-    report = materialize(violations_by_day(rows, table.spec, held).withColumn("appended", faults == 0))
-    valid_days = [row.day for row in report.where("appended").collect()]
+    report, valid_days = materialize_measured(
+        violations_by_day(rows, table.spec, held).withColumn("appended", faults == 0),
+        F.collect_list(F.when(F.col("appended"), F.col("day"))),
+    )
     if valid_days:
         table.append(rows.where(table.spec.day.isin(valid_days)))
     return report

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Container
 from dataclasses import dataclass, field, replace
 from datetime import date
 
+from ledgerflow.days import Days
 from ledgerflow.sources.folder import Folder
 
-Days = Container[date | None]
-
 
 @dataclass(frozen=True)
 class Batch:

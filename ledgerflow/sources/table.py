@@ -21,9 +21,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.days import Days
 from ledgerflow.schema import Layout, TableSpec
 from ledgerflow.sources.folder import Folder
-from ledgerflow.sources.manifest import Batch, Days, Manifest
+from ledgerflow.sources.manifest import Batch, Manifest
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -89,6 +90,7 @@ class DayTable:
         Manifest(version, batches).publish(self._manifests)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Add ``rows`` as they are. ``keyed.insert`` does so under the table's constraints."""
         self.replace_days((), rows, mark)
 
     def replace_days(self, days: Days, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -113,6 +115,8 @@ class DayTable:
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Bring each day together in few files. Rebalancing splits a large day over many tasks."""
+        if self.spec.layout is Layout.AS_READ:
+            return rows
         if self.spec.time_column is None:
             return rows.hint("rebalance")
         if self.spec.layout is Layout.SINGLE_FILE:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from functools import partial
 
@@ -14,8 +15,13 @@ from ledgerflow.sources.folder import Folder
 from ledgerflow.sources.manifest import Manifest
 from ledgerflow.sources.table import DayTable
 
+# Versions of tables, by table name.
+Versions = dict[str, int]
+
 
 class Warehouse:
+    """The tables under ``root``. ``warehouse[spec]`` is one of them."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
@@ -35,14 +41,17 @@ class Warehouse:
         """Reset the given tables to the given rows, which are stored as they are."""
         run_together(self.spark, *(partial(self[spec].reset, rows) for spec, rows in contents.items()))
 
-    def recorded(self, job: str) -> str | None:
-        """What ``job`` last recorded about its progress."""
-        return Manifest.latest(self._progress).marks.get(job)
+    def versions(self, *specs: TableSpec) -> Versions:
+        return {spec.name: self[spec].version() for spec in specs}
+
+    def recorded(self, job: str) -> Versions:
+        """The table versions that ``job`` last recorded; empty if it never did."""
+        return json.loads(Manifest.latest(self._progress).marks.get(job, "{}"))
 
-    def record(self, job: str, progress: str) -> None:
+    def record(self, job: str, versions: Versions) -> None:
         """Note durably how far ``job`` has come, for the run that follows a stop."""
         current = Manifest.latest(self._progress)
-        Manifest(current.version + 1, marks={**current.marks, job: progress}).publish(self._progress)
+        Manifest(current.version + 1, marks={**current.marks, job: json.dumps(versions)}).publish(self._progress)
 
 
 def load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,8 @@ from ledgerflow.functions.money import convert
 from ledgerflow.operators.conversion import CURRENCY_DAY, quotes_into
 from ledgerflow.operators.payments import done_rows
 from ledgerflow.schema import Layout, TableSpec, required
-from ledgerflow.scratch import materialize
 from ledgerflow.session import run_together
-from ledgerflow.sources.table import Mark, days_in
+from ledgerflow.sources.table import Mark
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.runtime import start_job
 
@@ -30,6 +30,7 @@ CONVERTED_PAYMENTS = TableSpec(
         amount_usd="decimal(26,3)",
     ),
     time_column="transaction_dt",
+    layout=Layout.AS_READ,
 )
 SEEN_PAYMENTS = TableSpec(
     "conversion_seen_payments",
@@ -42,6 +43,7 @@ SEEN_QUOTES = TableSpec(
     time_column="day",
     layout=Layout.SINGLE_FILE,
 )
+_WRITER = "paired_versions"
 
 
 def convert_payments(
@@ -53,20 +55,28 @@ def convert_payments(
     payment in executor state, with a currency's whole day in one task. Both sides are kept in
     day-partitioned tables instead, and a batch is joined with the days that it touches.
     """
-    seen_payments, seen_quotes = warehouse[SEEN_PAYMENTS], warehouse[SEEN_QUOTES]
 
     def store(arrivals: DataFrame, mark: Mark) -> None:
-        payments = arrivals.where(F.col("rate_time").isNull()).select(*SEEN_PAYMENTS.columns)
-        quotes = materialize(arrivals.where(F.col("rate_time").isNotNull()).select(*SEEN_QUOTES.columns))
-        all_quotes = seen_quotes.read(days_in(payments, SEEN_PAYMENTS)).unionByName(quotes)
-        waiting = seen_payments.read(days_in(quotes, SEEN_QUOTES))
-        pairs = payments.join(all_quotes, CURRENCY_DAY).unionByName(waiting.join(quotes, CURRENCY_DAY))
-        # The pairs go first: computed again after the batch counts as seen, they would be doubled.
-        warehouse[CONVERTED_PAYMENTS].append(pairs.withColumn("amount_usd", convert("amount", RATE)), mark)
+        is_quote = F.col("rate_time").isNotNull()
         run_together(
-            warehouse.spark, partial(seen_payments.append, payments, mark), partial(seen_quotes.append, quotes, mark)
+            warehouse.spark,
+            partial(warehouse[SEEN_PAYMENTS].append, arrivals.where(~is_quote), mark),
+            partial(warehouse[SEEN_QUOTES].append, arrivals.where(is_quote), mark),
         )
+        _append_new_pairs(warehouse)
 
     done = done_rows(operations).select(*SEEN_PAYMENTS.columns)
     arrivals = done.unionByName(quotes_into(rates, REPORTING_CURRENCY), allowMissingColumns=True)
     return start_job("convert_payments", arrivals, warehouse, store, every)
+
+
+def _append_new_pairs(warehouse: Warehouse) -> None:
+    """Pair what either side has gained. The output remembers the versions of both that it covers."""
+    payments, quotes, converted = (warehouse[spec] for spec in (SEEN_PAYMENTS, SEEN_QUOTES, CONVERTED_PAYMENTS))
+    payments_paired, quotes_paired = json.loads(converted.last_token(_WRITER) or "[0, 0]")
+    new_payments, new_quotes = payments.read(since=payments_paired), quotes.read(since=quotes_paired)
+    their_quotes = quotes.read(payments.days(since=payments_paired))
+    waiting = payments.read(quotes.days(since=quotes_paired), until=payments_paired)
+    pairs = new_payments.join(their_quotes, CURRENCY_DAY).unionByName(waiting.join(new_quotes, CURRENCY_DAY))
+    covered = Mark(_WRITER, json.dumps([payments.version(), quotes.version()]))
+    converted.append(pairs.withColumn("amount_usd", convert("amount", RATE)), covered)

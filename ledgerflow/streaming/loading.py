@@ -11,24 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.domain import SENDER
-from ledgerflow.functions.money import CONVERTED, MART_MEASURE, fit
+from ledgerflow.functions.money import WHOLE
 from ledgerflow.operators.cleanse import clean_payments
-from ledgerflow.operators.conform import conform_lines
-from ledgerflow.operators.conversion import CURRENCY_DAY, activity_measures, priced_rows, turnover_measures
-from ledgerflow.plans import staging
-from ledgerflow.schema import CDM_GLOBAL_METRICS, DDS_OPERATIONS, Feed, TableSpec, required
+from ledgerflow.operators.conversion import CURRENCY_DAY, amount_measures, mart_rows
+from ledgerflow.operators.payments import done_rows
+from ledgerflow.plans.staging import Load, load_lines
+from ledgerflow.schema import CDM_GLOBAL_METRICS, DDS_CURRENCIES, DDS_OPERATIONS, Feed, TableSpec, required
 from ledgerflow.sources.handoff import read_lines
 from ledgerflow.sources.keyed import insert, upsert
-from ledgerflow.sources.table import Mark, days_in
+from ledgerflow.sources.table import Mark
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.runtime import start_job
 
 # What each batch added per day, currency and sender: enough to recount distinct senders exactly.
-SENDER_TURNOVER = TableSpec(
-    "sender_turnover",
-    required(
-        day="date", currency_code="int", account_number_from="bigint", amount_total=CONVERTED, cnt_transactions="bigint"
-    ),
+SENDER_TOTALS = TableSpec(
+    "sender_totals",
+    required(day="date", currency_code="int", account_number_from="bigint", done_rows="bigint", amount_sum=WHOLE),
     time_column="day",
 )
 
@@ -36,11 +34,10 @@ SENDER_TURNOVER = TableSpec(
 def ingest_files(warehouse: Warehouse, feed: Feed, inbox: str, every: str | None = None) -> StreamingQuery:
     """Load hand-off files into staging and the reject table as they appear under ``inbox``."""
 
-    def store(conformed: DataFrame, mark: Mark) -> None:
-        staging.store(warehouse, feed, conformed, staging.Load(mark))
+    def store(lines: DataFrame, mark: Mark) -> None:
+        load_lines(warehouse, feed, lines, Load(mark))
 
-    lines = read_lines(warehouse.spark.readStream, inbox)
-    return start_job(f"ingest_{feed.name}", conform_lines(lines, feed.fields), warehouse, store, every)
+    return start_job(f"ingest_{feed.name}", read_lines(warehouse.spark.readStream, inbox), warehouse, store, every)
 
 
 def cleanse_payments(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -53,22 +50,24 @@ def cleanse_payments(warehouse: Warehouse, staged: DataFrame, every: str | None
 
 
 def maintain_mart(
-    warehouse: Warehouse, operations: DataFrame, rates: DataFrame, every: str | None = None
+    warehouse: Warehouse, operations: DataFrame, rates: DataFrame | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the mart current for a stream of detail rows and a fixed table of rates."""
-
-    def store(priced: DataFrame, mark: Mark) -> None:
-        turnover = warehouse[SENDER_TURNOVER]
-        turnover.append(priced.groupBy(*CURRENCY_DAY, SENDER).agg(*turnover_measures()), mark)
-        metrics = (
-            turnover.read(days_in(priced, SENDER_TURNOVER))
-            .groupBy(F.col("day").alias("date_update"), F.col("currency_code").alias("currency_from"))
-            .agg(
-                fit(F.sum("amount_total"), MART_MEASURE).alias("amount_total"),
-                *activity_measures(F.sum("cnt_transactions"), F.count_distinct(SENDER)),
-            )
+    """Keep the mart current for a stream of detail rows and a table of rates, by default the warehouse's.
+
+    Amounts are kept unconverted, so a day that gets a row is priced anew with all of its quotes.
+    """
+
+    def store(done: DataFrame, mark: Mark) -> None:
+        totals = warehouse[SENDER_TOTALS]
+        totals.append(done.groupBy(*CURRENCY_DAY, SENDER).agg(*amount_measures()), mark)
+        days = totals.days(since=totals.version() - 1)
+        amounts = totals.read(days).groupBy(*CURRENCY_DAY).agg(
+            F.sum("done_rows").alias("done_rows"),
+            F.sum("amount_sum").alias("amount_sum"),
+            F.count_distinct(SENDER).alias("senders"),
         )
-        upsert(warehouse[CDM_GLOBAL_METRICS], metrics)
+        quotes = warehouse[DDS_CURRENCIES].read(days) if rates is None else rates
+        upsert(warehouse[CDM_GLOBAL_METRICS], mart_rows(amounts, quotes))
 
-    priced = priced_rows(operations, rates).select(*CURRENCY_DAY, SENDER, "pairs", "converted")
-    return start_job("maintain_mart", priced, warehouse, store, every)
+    done = done_rows(operations).select(*CURRENCY_DAY, SENDER, "amount")
+    return start_job("maintain_mart", done, warehouse, store, every)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +26,9 @@ def split_into_waves(rows: DataFrame, time_column: str, count: int) -> list[Data
     time = F.col(time_column)
     fractions = [wave / count for wave in range(1, count + 1)]
     (ends,) = rows.agg(F.percentile_approx(time, fractions, accuracy=100)).first()
-    wave = sum((F.when(time > time_literal(end), 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
-    return [rows.where(wave == number) for number in range(count)]
+    cuts = [time_literal(end) for end in [*(ends or [datetime.min] * count)[:-1], datetime.max]]
+    first = rows.where(time.isNull() | (time <= cuts[0]))
+    return [first, *(rows.where((time > start) & (time <= end)) for start, end in pairwise(cuts))]
 
 
 def replay(

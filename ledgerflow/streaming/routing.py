@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.operators.ordered import previous_max, scan
 from ledgerflow.operators.skew import join_lookup
 from ledgerflow.schema import STG_TRANSACTIONS, TableSpec, optional
-from ledgerflow.scratch import materialize
+from ledgerflow.scratch import cached, materialize
 from ledgerflow.session import run_together
 from ledgerflow.sources.table import Mark
 from ledgerflow.sources.warehouse import Warehouse
@@ -33,19 +33,24 @@ def route_late_rows(
     matter how loads are batched.
     """
 
-    def store(rows: DataFrame, mark: Mark) -> None:
-        seen = warehouse[SEEN_LOADS]
-        times = rows.select("loaded_at", F.col("transaction_dt").alias("latest_dt")).unionByName(seen.read())
-        latest = times.groupBy("loaded_at").agg(F.max("latest_dt").alias("latest_dt"))
-        loads = materialize(scan(latest, [], ["loaded_at"], high_water=previous_max(F.col("latest_dt"))))
-
-        time = F.col("transaction_dt")
-        route = F.when(time.isNull(), "undated").when(F.col("high_water") - time > F.lit(tolerance), "late")
-        routed = join_lookup(rows, loads, ["loaded_at"]).withColumn("route", route.otherwise("on_time"))
-        run_together(
-            warehouse.spark,
-            partial(seen.replace_days, seen.days(), loads),
-            *(partial(warehouse[spec].append, routed.where(routed.route == name), mark) for name, spec in ROUTES.items()),
-        )
+    def store(batch: DataFrame, mark: Mark) -> None:
+        seen, time = warehouse[SEEN_LOADS], F.col("transaction_dt")
+        is_late = F.col("high_water") - time > F.lit(tolerance)
+        route = F.when(time.isNull(), "undated").when(is_late, "late").otherwise("on_time")
+        with cached(batch):
+            loads = materialize(_with_high_water(batch, seen.read()))
+            rows = join_lookup(batch, loads, ["loaded_at"])
+            run_together(
+                warehouse.spark,
+                partial(seen.replace_days, seen.days(), loads),
+                *(partial(warehouse[spec].append, rows.where(route == name), mark) for name, spec in ROUTES.items()),
+            )
 
     return start_job("route_late_rows", staged, warehouse, store, every)
+
+
+def _with_high_water(batch: DataFrame, seen_loads: DataFrame) -> DataFrame:
+    """Each load so far with its own ``latest_dt`` and the ``high_water`` of the loads before it."""
+    times = batch.select("loaded_at", F.col("transaction_dt").alias("latest_dt")).unionByName(seen_loads)
+    loads = times.groupBy("loaded_at").agg(F.max("latest_dt").alias("latest_dt"))
+    return scan(loads, [], ["loaded_at"], high_water=previous_max(F.col("latest_dt")))

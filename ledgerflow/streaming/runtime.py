@@ -40,18 +40,16 @@ def start_job(
     After a stop Spark offers the last batch again. It comes with the same mark, so the tables that
     it had already reached skip it. The checkpoint lies in the warehouse, beside those tables.
 
-    Each batch is materialized first. State is thus updated once however often ``store`` reads the
-    batch, and ``store`` runs with adaptive execution, which a stream's own session turns off.
+    The batch of a stream with state, which any other ``output_mode`` implies, is materialized
+    first. State is thus updated once however often ``store`` reads the batch, and ``store`` runs
+    with adaptive execution, which such a stream's own session turns off.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            store(materialize(batch, warehouse.spark), Mark(f"stream {name}", str(batch_id)))
+            rows = batch if output_mode == "append" else materialize(batch, warehouse.spark)
+            store(rows, Mark(f"stream {name}", str(batch_id)))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=checkpoint_folder(warehouse, name))
-
-
-def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
-    return f"{warehouse.root}/_streams/{name}"
+    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")

@@ -13,6 +13,7 @@ from ledgerflow.domain import BLOCKED, DONE, SENDER
 from ledgerflow.functions.predicates import has_status
 from ledgerflow.functions.times import slot_of, time_literal
 from ledgerflow.schema import TableSpec, optional
+from ledgerflow.scratch import materialize
 from ledgerflow.sources.table import Mark, days_in
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.runtime import start_job
@@ -46,13 +47,14 @@ def track_sessions(
     """
 
     def store(rows: DataFrame, mark: Mark) -> None:
-        earliest, latest = rows.agg(F.min("transaction_dt"), F.max("transaction_dt")).first()
+        table, end = warehouse[SENDER_SESSIONS], F.col("session_end")
+        fragments = materialize(session_fragments(rows, gap))
+        earliest, latest = fragments.agg(F.min("session_start"), F.max(end)).first()
         if earliest is None:
             return
-        table, end = warehouse[SENDER_SESSIONS], F.col("session_end")
         reachable = table.read(DayRange(first=(earliest - gap).date())).where(end >= time_literal(earliest - gap))
         days = days_in(reachable, SENDER_SESSIONS) | {None}
-        merged = merge_sessions(table.read(days).drop("closed_at").unionByName(session_fragments(rows, gap)), gap)
+        merged = merge_sessions(table.read(days).drop("closed_at").unionByName(fragments), gap)
         table.replace_days(days, merged.withColumn("closed_at", F.when(end < time_literal(latest - gap), end)), mark)
 
     return start_job("track_sessions", operations.select(SENDER, "transaction_dt", "status"), warehouse, store, every)

@@ -31,6 +31,7 @@ _STATUSES = ["done"] * 5 + ["queued", "queued", "processing", "blocked", "revers
 _TYPES = ["transfer"] * 4 + ["purchase"] * 3 + ["refund", "refund", "cash_out", "bill", "transfer "]
 _COUNTRIES = ["velmora", " velmora ", "a;b", '"marn"', "NULL", "back\\slash", "～", "\U0001d4b1" + "é" * 29]
 _SOURCE_TEXTS = ["", "x" * 31, "two\nlines", "carriage\rreturn", "next\u0085line", ";", '"']
+_RATES_TO_ROUND = ["1.000500", "-1.000500", "99.999499", "99.999500"]
 _BROKEN_FIELDS = [
     *["", '""', " ", '"', '"a"b', 'a"b', '"a;b"', '"4"', " 4 ", '" 4"', "\t4", "4.0", "4.00", "4.5", "+4", "-0", "007"],
     *["2147483647", "2147483648", "-9223372036854775808", "9223372036854775808", "1e3", "٤", "4 ", "x" * 31],
@@ -48,13 +49,16 @@ def awkward_tables(seed: int) -> dict[schema.TableSpec, list[dict]]:
     loads = [at("2023-01-02 00:10:00") + timedelta(hours=13 * load) for load in range(6)]
     resent = [{**row, **rng.choice([{}, {}, {"amount": 7}])} for row in rng.choices(operations, k=150)]
     staged = [*resent, *(_payment(rng) for _ in range(250)), *[_payment(rng)] * 200]
-    staged = [{**_with_nulls(rng, row), "operation_id": row["operation_id"], "loaded_at": rng.choice(loads)} for row in staged]
-    staged += [payment(9001, "2023-03-01"), payment(9002, "2023-03-02", sender=None), payment(9003, "2023-03-03", sender=0)]
+    staged = [
+        {**_with_nulls(rng, row), "operation_id": row["operation_id"], "loaded_at": rng.choice(loads)} for row in staged
+    ]
+    staged += [payment(9000 + day, f"2023-03-0{day}", sender) for day, sender in enumerate([1, None, 0], start=1)]
     restaged = [{**row, "currency_with_div": _quote(rng)["currency_with_div"]} for row in rng.choices(rates, k=80)]
     staged_rates = [*restaged, *(_quote(rng) for _ in range(80))]
 
     source = [_source_payment(rng) for _ in range(400)]
-    source_rates = [_with_nulls(rng, _quote(rng, ["1.000500", "-1.000500", "99.999499", "99.999500"])) for _ in range(300)]
+    source_rates = [_with_nulls(rng, _quote(rng, _RATES_TO_ROUND)) for _ in range(300)]
+    mart = [metric(day, code, "5") for day in ("2022-09-30", "2022-11-15") for code in (410, 700)]
     return {
         schema.SRC_TRANSACTIONS: source + rng.choices(source, k=40) + [source[0]] * 200,
         schema.SRC_CURRENCIES: source_rates + rng.choices(source_rates, k=20),
@@ -64,7 +68,7 @@ def awkward_tables(seed: int) -> dict[schema.TableSpec, list[dict]]:
         schema.STG_CURRENCIES: [{**_with_nulls(rng, row), "id": 3 * n - 50} for n, row in enumerate(staged_rates)],
         schema.DDS_OPERATIONS: operations + _extreme_payments(),
         schema.DDS_CURRENCIES: rates,
-        schema.CDM_GLOBAL_METRICS: [metric(day, code, "5") for day in ("2022-09-30", "2022-11-15") for code in (410, 700)],
+        schema.CDM_GLOBAL_METRICS: mart,
     }
 
 

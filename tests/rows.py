@@ -46,7 +46,7 @@ def uuid_of(number: int) -> str:
     return f"00000000-0000-4000-8000-{number:012x}"
 
 
-def payment(operation: int, time: str | datetime | None = "2022-10-01 09:00:00", sender=1, recipient=9, **changes) -> dict:
+def payment(operation: int, time: str | datetime | None = "2022-10-01 09:00", sender=1, recipient=9, **changes) -> dict:
     return {
         "operation_id": uuid_of(operation),
         "account_number_from": sender,

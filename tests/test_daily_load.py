@@ -107,7 +107,10 @@ def test_catch_up_skips_recorded_steps_and_repeats_unrecorded_ones(spark, wareho
     assert bag(warehouse[CDM_GLOBAL_METRICS].read()) == GOLDEN_MART
 
     warehouse[STG_TRANSACTIONS].append(frame(spark, STG_TRANSACTIONS, [payment(50)]))
+    other_day = warehouse[CDM_GLOBAL_METRICS].folders({date(2022, 10, 2)})
     assert catch_up(warehouse) == ["operations written", "operations recorded", "mart written", "mart recorded"]
+    assert values(warehouse[CDM_GLOBAL_METRICS].read(), "cnt_transactions") == [2, 2, 5]
+    assert warehouse[CDM_GLOBAL_METRICS].folders({date(2022, 10, 2)}) == other_day
 
 
 def test_payments_per_sender_round_half_up(spark):

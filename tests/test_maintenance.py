@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from ledgerflow.days import EVERY_DAY
-from ledgerflow.plans.compaction import AgeTiers, compact_by_age
+from ledgerflow.plans.compaction import AgeTiers, compact_by_age, consolidate_days
 from ledgerflow.plans.detail import OPERATION_HISTORY, apply_corrections
 from ledgerflow.plans.mart import reprocess_late_days
 from ledgerflow.plans.operation_state import current_state, update_operation_state
@@ -68,7 +68,7 @@ def test_replayed_rejects_are_staged_once_even_if_more_arrive_after_a_stop(spark
     def with_commas(number):
         return {"line_id": number, "raw_line": f"{uuid_of(number)}, 1 ,9,410,a,done,bill,5,2022-10-01T09:00:00,"}
 
-    hopeless = {"line_id": 9, "file_name": "f.csv", "raw_line": "cut, off", "reason": "field_count", "column_name": None}
+    hopeless = {"line_id": 9, "file_name": "f", "raw_line": "cut, off", "reason": "field_count", "column_name": None}
     rejects = fill(warehouse, TRANSACTION_REJECTS, [with_commas(1), hopeless])
     stop_before(TRANSACTION_REJECTS)
     with pytest.raises(Stopped):
@@ -123,6 +123,18 @@ def test_compaction_rewrites_only_the_units_that_aged_or_changed(spark, warehous
     assert bag(archive.read().drop("tier", "period")) == bag(detail.read())
 
 
+def test_consolidation_merges_the_loads_of_a_day_and_keeps_every_row(spark, warehouse):
+    rows = [payment(1), payment(2, None)]
+    staging = fill(warehouse, STG_TRANSACTIONS, [*rows, payment(3, "2022-10-02")])
+    staging.append(frame(spark, STG_TRANSACTIONS, rows))
+    before, untouched = bag(staging.read()), staging.folders({date(2022, 10, 2)})
+
+    assert consolidate_days(staging) == {date(2022, 10, 1), None}
+    assert (bag(staging.read()), len(staging.read().inputFiles())) == (before, 3)
+    assert staging.folders({date(2022, 10, 2)}) == untouched
+    assert consolidate_days(staging) == set()
+
+
 def test_updated_operation_state_equals_a_rebuild(spark, warehouse):
     rows = [payment(1, "2022-10-02", status="processing"), payment(1, "2022-10-04"), payment(2, "2022-11-01")]
     detail = fill(warehouse, DDS_OPERATIONS, rows)

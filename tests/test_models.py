@@ -1,4 +1,4 @@
-"""Models are judged on rows that they have not seen, and must not look past their cut-off."""
+"""Models are measured on rows that they have not seen, and must not look past their cut-off."""
 
 from datetime import date, timedelta
 
@@ -41,7 +41,7 @@ FACTS = {
         FROM dds_operations GROUP BY account_number_from HAVING bool_or(strftime(transaction_dt, '%Y-%m') = '2022-11')
     """,
     (queries.daily_volume_forecast, "forecast"): """
-        WITH done AS (SELECT currency_code, transaction_dt::DATE AS day, amount FROM dds_operations WHERE status = 'done')
+        WITH done AS (SELECT *, transaction_dt::DATE AS day FROM dds_operations WHERE status = 'done')
         SELECT currency_code, day, count(amount) AS actual
         FROM (
             SELECT DISTINCT currency_code, DATE '2022-12-18' + unnest(range(14))::INTEGER AS day
@@ -164,7 +164,8 @@ def test_planted_departures_get_the_highest_anomaly_scores(spark, hot_keys):
         "recipient": habitual(904, recipient=77),
     }
     always_pays_strangers = [habitual(n, sender=2, recipient=n) for n in range(200, 300)]
-    rows = [*map(habitual, range(100)), *planted.values(), *always_pays_strangers, habitual(500, sender=3, amount=10**9)]
+    only_payment = habitual(500, sender=3, amount=10**9)
+    rows = [*map(habitual, range(100)), *planted.values(), *always_pays_strangers, only_payment]
     scores = score_anomalies(frame(spark, DDS_OPERATIONS, rows)).orderBy(F.desc("anomaly_score")).collect()
     assert len(scores) == len(rows)
     assert {row.main_reason: row.operation_id for row in scores[:4]} == {

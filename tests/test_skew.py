@@ -100,6 +100,7 @@ def test_block_search_equals_looking_at_every_item(spark):
     )
 
     def brute_force(key, position, size):
-        return next((item[3] for item in reversed(items) if item[0] == key and item[1] < position and item[2] >= size), None)
+        fitting = (item[3] for item in reversed(items) if item[0] == key and item[1] < position and item[2] >= size)
+        return next(fitting, None)
 
     assert bag(found) == Counter((*probe, brute_force(*probe)) for probe in probes)

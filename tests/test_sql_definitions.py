@@ -1,8 +1,12 @@
 """Every query that has a SQL definition returns exactly what the definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerflow.catalog import named_queries, sql_definition
+from ledgerflow.operators.skew import HOT_KEY_SETTING
+from ledgerflow.scratch import scratch_scope
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
 from tests.rows import write_tables
@@ -11,33 +15,38 @@ DEFINED = [query for query in named_queries().values() if sql_definition(query)]
 OPEN_ENDED = [query for query in named_queries().values() if not sql_definition(query)]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
-
+def compare(spark, query, data_dir):
+    with scratch_scope():
+        assert_matches_sql(query(spark, data_dir), sql_definition(query), data_dir)
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """The selected comparisons on one set of tables. They run side by side, as each leaves most cores idle.
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_sample_tables(spark, data_root, query):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), sql_definition(query), data_dir)
+    The awkward tables take the paths meant for large data: hot keys, and joins without a broadcast.
+    """
+    tables, session = request.param, spark.newSession()
+    if tables == "sample":
+        data_dir = str(data_root / "sf0.001")
+    else:
+        data_dir = write_tables(tmp_path_factory.mktemp(tables), awkward_tables(seed=1) if tables == "awkward" else {})
+    if tables == "awkward":
+        session.conf.set(HOT_KEY_SETTING, 12)
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
-
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_awkward_tables_with_hot_keys_and_no_automatic_broadcast(spark, awkward_dir, hot_keys, configure, query):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_sql(query(spark, awkward_dir), sql_definition(query), awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    queries = [params["query"] for params in selected if params["comparisons"] == tables]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, session, query, data_dir) for query in queries}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", DEFINED)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), sql_definition(query), empty_dir)
+def test_query_matches_its_definition(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.parametrize("query", OPEN_ENDED)
-def test_estimates_and_models_are_empty_for_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_estimates_and_models_are_empty_for_empty_tables(spark, tmp_path, query):
+    assert query(spark, write_tables(tmp_path, {})).collect() == []

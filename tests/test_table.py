@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.days import DayRange
 from ledgerflow.operators.constraints import ConstraintViolation
-from ledgerflow.schema import CDM_GLOBAL_METRICS, DDS_OPERATIONS, STG_TRANSACTIONS, TRANSACTION_REJECTS, WAREHOUSE_TABLES
+from ledgerflow.schema import (
+    CDM_GLOBAL_METRICS,
+    DDS_OPERATIONS,
+    STG_TRANSACTIONS,
+    TRANSACTION_REJECTS,
+    WAREHOUSE_TABLES,
+)
 from ledgerflow.scratch import scratch_folder, scratch_scope
 from ledgerflow.session import run_together
 from ledgerflow.sources.folder import Folder
