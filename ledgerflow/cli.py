@@ -19,7 +19,6 @@ from ledgerflow.schema import (
     DDS_CURRENCIES,
     DDS_OPERATIONS,
     FEEDS,
-    REJECT_TABLES,
     SRC_TRANSACTIONS,
     STG_CURRENCIES,
     STG_TRANSACTIONS,
@@ -154,9 +153,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def list_unused(spark: SparkSession, args: Arguments) -> None:
     """Print the folders that the warehouse's tables no longer use."""
-    for spec in WAREHOUSE_TABLES + REJECT_TABLES:
-        for folder in Warehouse(spark, args.warehouse)[spec].unused_folders():
-            print(folder)
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -168,6 +166,12 @@ def query(spark: SparkSession, args: Arguments) -> None:
         result.show(truncate=False)
 
 
+def list_queries(spark: SparkSession, args: Arguments) -> None:
+    """Print the names of all queries, and what each one does."""
+    for name, function in named_queries().items():
+        print(f"{name:32}{function.__doc__.splitlines()[0]}")
+
+
 def _source(args: Arguments) -> Source:
     if not args.source.startswith("jdbc:"):
         return ParquetSource(args.source)
@@ -223,8 +227,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(stream_files, "--warehouse", "--feed", "--inbox", "--every")
     add(stream, "--warehouse", "--inbox", "--every").add_argument("name", choices=list(_STREAMS))
     add(export, *_SOURCE, *_RANGE, "--feed").add_argument("--output", required=True, help="root folder of the files")
+    add(list_queries)
     run_query = add(query)
-    run_query.add_argument("name", choices=list(named_queries()), metavar="name", help="one of: %(choices)s")
+    run_query.add_argument("name", choices=list(named_queries()), metavar="name", help="see list-queries")
     run_query.add_argument("--tables", required=True, help="a warehouse, or a folder of Parquet tables")
     run_query.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     return parser

@@ -7,17 +7,19 @@ sender who always pays strangers or has paid only twice produces none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.domain import RECIPIENT, SENDER
 from ledgerflow.operators.payments import payments
-from ledgerflow.operators.skew import join_lookup
+from ledgerflow.operators.skew import find_hot_keys, join_lookup, salted_join
 from ledgerflow.scratch import materialize
 from ledgerflow.session import run_together
 
-TRAITS = ("amount", "hour", "country", "recipient")
-_PAYMENT = ["operation_id", SENDER, "transaction_dt"]
+HABITS = ("hour", "country", "recipient")
+TRAITS = ("amount", *HABITS)
 _HOURS_PER_BAND = 4
 # Before a sender's own spread of log amounts is known, assume this variance, worth this many payments.
 _PRIOR_VARIANCE = 1.5
@@ -26,55 +28,63 @@ _PRIOR_PAYMENTS = 4
 
 def score_anomalies(operations: DataFrame) -> DataFrame:
     """Each payment with a score per trait, their sum ``anomaly_score`` and the ``main_reason``."""
-    paid = materialize(payments(operations).drop("transaction_type"))
-    habits, amounts = run_together(paid.sparkSession, lambda: _habit_surprise(paid), lambda: _amount_surprise(paid))
-    trait, surprise = F.col("trait"), F.col("surprise")
-    scores = (
-        habits.unionByName(amounts)
-        .groupBy(*_PAYMENT)
-        .agg(*(F.max(F.when(trait == name, surprise)).alias(f"{name}_score") for name in TRAITS))
+    paid = materialize(_observe(payments(operations)))
+    learners = {"currency_code": _amount_profiles, **{habit: partial(_habit_profiles, habit=habit) for habit in HABITS}}
+
+    def learn(column: str) -> tuple[DataFrame, list[str], Column | None]:
+        keys = [SENDER, column]
+        return learners[column](paid), keys, find_hot_keys(paid, keys)
+
+    profiled = paid
+    for profiles, keys, hot in run_together(paid.sparkSession, *(partial(learn, column) for column in learners)):
+        profiled = salted_join(profiled, profiles, keys, hot)
+
+    scores = {trait: F.col(f"{trait}_score") for trait in TRAITS}
+    strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(t).alias("trait")) for t, score in scores.items()))
+    return profiled.withColumn("amount_score", _amount_surprise()).select(
+        "operation_id",
+        SENDER,
+        "transaction_dt",
+        *scores.values(),
+        sum(scores.values()).alias("anomaly_score"),
+        F.when(strongest["score"] > 0, strongest["trait"]).alias("main_reason"),
     )
-    by_trait = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("trait")) for name in TRAITS]
-    strongest = F.greatest(*by_trait)
-    return scores.withColumns(
-        {
-            "anomaly_score": sum(F.col(f"{name}_score") for name in TRAITS),
-            "main_reason": F.when(strongest["score"] > 0, strongest["trait"]),
-        }
+
+
+def _observe(paid: DataFrame) -> DataFrame:
+    return paid.select(
+        "operation_id",
+        SENDER,
+        "transaction_dt",
+        "currency_code",
+        F.log1p(F.abs(F.col("amount").cast("double"))).alias("size"),
+        F.floor(F.hour("transaction_dt") / _HOURS_PER_BAND).alias("hour"),
+        F.lower(F.trim("country")).alias("country"),
+        F.col(RECIPIENT).alias("recipient"),
     )
 
 
-def _habit_surprise(paid: DataFrame) -> DataFrame:
-    """For hour, country and recipient: the share of the sender's payments with a value at least as rare."""
-    values = {
-        "hour": F.floor(F.hour("transaction_dt") / _HOURS_PER_BAND),
-        "country": F.xxhash64(F.lower(F.trim("country"))),
-        "recipient": F.col(RECIPIENT),
-    }
-    observed = paid.withColumns(values).unpivot(_PAYMENT, list(values), "trait", "value")
-    habit = [SENDER, "trait"]
-    uses = materialize(observed.groupBy(*habit, "value").agg(F.count("*").alias("uses")))
+def _habit_profiles(paid: DataFrame, habit: str) -> DataFrame:
+    """Score each value that a sender uses by the share of its payments with a value at least as rare."""
+    uses = materialize(paid.groupBy(SENDER, habit).agg(F.count("*").alias("uses")))
     # n payments have at most sqrt(2n) different use counts, so this window stays small for any sender.
-    of_habit = Window.partitionBy(*habit)
-    surprise = F.log(F.sum("payments").over(of_habit) / F.sum("payments").over(of_habit.orderBy("uses")))
-    by_uses = uses.groupBy(*habit, "uses").agg(F.sum("uses").alias("payments"))
-    rarity = materialize(by_uses.select(*habit, "uses", surprise.alias("surprise")))
-    surprises = materialize(join_lookup(uses, rarity, [*habit, "uses"]))
-    return join_lookup(observed, surprises, [*habit, "value"]).select(*_PAYMENT, "trait", "surprise")
+    of_sender = Window.partitionBy(SENDER)
+    surprise = F.log(F.sum("payments").over(of_sender) / F.sum("payments").over(of_sender.orderBy("uses")))
+    by_uses = uses.groupBy(SENDER, "uses").agg(F.sum("uses").alias("payments"))
+    rarity = by_uses.select(SENDER, "uses", surprise.alias(f"{habit}_score"))
+    return join_lookup(uses, rarity, [SENDER, "uses"]).drop("uses")
+
 
+def _amount_profiles(paid: DataFrame) -> DataFrame:
+    return paid.groupBy(SENDER, "currency_code").agg(
+        F.count("*").alias("n"), F.avg("size").alias("mean"), F.var_pop("size").alias("variance")
+    )
 
-def _amount_surprise(paid: DataFrame) -> DataFrame:
+
+def _amount_surprise() -> Column:
     """How far the log amount lies from the sender's other payments in that currency, with Student-t tails."""
-    wallet = [SENDER, "currency_code"]
-    size = F.col("size")
-    sizes = paid.withColumn("size", F.log1p(F.abs(F.col("amount").cast("double"))))
-    moments = [F.count("*").alias("n"), F.avg(size).alias("mean"), F.var_pop(size).alias("variance")]
-    profiles = materialize(sizes.groupBy(*wallet).agg(*moments))
     n = F.col("n")
     # The payment's own part of the sum of squares is taken out, so that it cannot hide itself.
-    own_squares = F.zeroifnull(F.try_divide(n * (size - F.col("mean")) ** 2, n - 1))
+    own_squares = F.zeroifnull(F.try_divide(n * (F.col("size") - F.col("mean")) ** 2, n - 1))
     other_squares = n * F.col("variance") - own_squares + _PRIOR_PAYMENTS * _PRIOR_VARIANCE
-    surprise = (n - 1 + _PRIOR_PAYMENTS) / 2 * F.log1p(own_squares / other_squares)
-    return join_lookup(sizes, profiles, wallet).select(
-        *_PAYMENT, F.lit("amount").alias("trait"), surprise.alias("surprise")
-    )
+    return (n - 1 + _PRIOR_PAYMENTS) / 2 * F.log1p(own_squares / other_squares)

@@ -43,12 +43,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table of any size with one row per key, without a hot key filling a task.
 
-    Rows of hot keys are not shuffled at all: their few lookup rows, at most one per shuffle
-    partition, are broadcast. Both inputs are read more than once, so materialize costly ones.
+    The keys of ``rows`` are read twice, so materialize it first if it is costly.
     """
-    keys = list(keys)
-    hot = find_hot_keys(rows, keys)
+    return salted_join(rows, lookup, keys, find_hot_keys(rows, keys), how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Column | None, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the rows of ``hot`` keys out to many tasks, each with a copy of their lookup."""
     if hot is None:
-        return rows.join(lookup, keys, how)
-    ordinary = rows.where(~hot).join(lookup, keys, how)
-    return ordinary.unionByName(rows.where(hot).join(F.broadcast(lookup.where(hot)), keys, how))
+        return rows.join(lookup, list(keys), how)
+    salts = shuffle_partitions(rows.sparkSession)
+    # With the input partition in the hash, identical rows spread too. Doubles are left out: their last
+    # digits may differ when a lost task runs again, and each row must still go to the same place.
+    exact = [name for name, dtype in rows.dtypes if "double" not in dtype]
+    salt = F.pmod(F.hash(*exact, F.spark_partition_id()), F.lit(salts))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    dealt = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
+    return dealt.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")

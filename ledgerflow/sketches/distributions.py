@@ -41,7 +41,9 @@ def heavy_values(rows: DataFrame, column: str, min_share: float = 0.005) -> Data
     just those. Neither shuffles the long tail of rare values.
     """
     values = rows.select(column).where(F.col(column).isNotNull())
-    (candidates,) = values.freqItems([column], support=min_share / 2).first()
+    # One task merges the summaries, so make one per core rather than one per input split.
+    per_core = values.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    (candidates,) = per_core.freqItems([column], support=min_share / 2).first()
     candidate = F.when(F.col(column).isin(candidates), F.col(column))
     counts = materialize(values.groupBy(candidate.alias(column)).count())
     total_rows = counts.agg(F.sum("count")).scalar()

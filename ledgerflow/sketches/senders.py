@@ -21,6 +21,7 @@ SENDER_SKETCHES = TableSpec(
 )
 # 2**15 entries give a relative standard error of about 0.6%: 16 KB as HyperLogLog, 256 KB as theta sketch.
 _LOG_ENTRIES = 15
+_MERGING_TASKS = 1000
 
 
 def daily_sender_sketches(operations: DataFrame) -> DataFrame:
@@ -45,9 +46,17 @@ def roll_up_senders(sketches: DataFrame, grains: tuple[str, ...] = ("day", "week
 def sender_overlap(operations: DataFrame) -> DataFrame:
     """For each two currencies, estimate the senders of either and of both.
 
-    Only one theta sketch per currency is paired, never the senders themselves.
+    Only one theta sketch per currency is paired, never the senders themselves. The sketches of the
+    input partitions are merged in two steps, so that no task receives all of them.
     """
-    sketches = done_rows(operations).groupBy("currency_code").agg(F.theta_sketch_agg(SENDER, _LOG_ENTRIES).alias("s"))
+    sketches = (
+        done_rows(operations)
+        .withColumn("merger", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("currency_code", "merger")
+        .agg(F.theta_sketch_agg(SENDER, _LOG_ENTRIES).alias("senders"))
+        .groupBy("currency_code")
+        .agg(F.theta_union_agg("senders", _LOG_ENTRIES).alias("senders"))
+    )
     numbered = assign_ids(sketches, ["currency_code"])
     with_lower_ids = numbered.where(F.col("id") > 1).withColumn("id", F.explode(F.sequence(F.lit(1), F.col("id") - 1)))
     pairs = numbered.toDF("id", "currency_a", "a").join(with_lower_ids.toDF("id", "currency_b", "b"), "id")

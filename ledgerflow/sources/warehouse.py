@@ -41,6 +41,11 @@ class Warehouse:
         """Reset the given tables to the given rows, which are stored as they are."""
         run_together(self.spark, *(partial(self[spec].reset, rows) for spec, rows in contents.items()))
 
+    def unused_folders(self) -> list[str]:
+        """What replaced or unfinished writes left behind, in the tables of all jobs."""
+        names = sorted(Folder(self.spark, self.root).names())
+        return [folder for name in names for folder in self[TableSpec(name, fields=())].unused_folders()]
+
     def versions(self, *specs: TableSpec) -> Versions:
         return {spec.name: self[spec].version() for spec in specs}
 

@@ -140,8 +140,13 @@ def test_the_command_line_loads_maintains_and_queries_a_warehouse(spark, warehou
 
     main(["query", "daily_metrics", "--tables", warehouse.root, "--output", str(tmp_path / "result")])
     assert bag(spark.read.parquet(str(tmp_path / "result"))) == GOLDEN_MART
+    main(["consolidate", *where, "--table", "stg_transactions"])
     main(["list-unused", *where])
-    assert f"{warehouse.root}/stg_transactions/" in capsys.readouterr().out
+    unused = capsys.readouterr().out.split()
+    assert any(folder.startswith(f"{warehouse.root}/stg_transactions/") for folder in unused)
+    assert not any(folder in unused for spec in WAREHOUSE_TABLES for folder in warehouse[spec].folders())
+    main(["list-queries"])
+    assert "daily_metrics" in capsys.readouterr().out
 
 
 def test_the_command_line_runs_the_layers_one_by_one(warehouse, source, tmp_path, capsys):

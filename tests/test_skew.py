@@ -57,9 +57,14 @@ def test_scan_equals_a_plain_window_without_filling_one_task(skewed, keys):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_join_lookup_equals_a_plain_join(spark, skewed, how):
+def test_join_lookup_equals_a_plain_join_without_filling_one_task(spark, skewed, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     lookup = spark.range(0, 100, 2).select(F.col("id").alias("key"), (F.col("id") * 7).alias("looked_up"))
-    assert bag(join_lookup(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
+    joined = join_lookup(skewed, lookup, ["key"], how)
+    assert bag(joined) == bag(skewed.join(lookup, "key", how))
+    tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0)
+    assert max(tasks.values()) < 0.5 * tasks.total()
 
 
 def test_ids_are_gapless_and_ordered_even_when_most_rows_are_copies(skewed):

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.catalog import sql_definition
+from ledgerflow.cli import main
 from ledgerflow.schema import CDM_GLOBAL_METRICS, DDS_OPERATIONS, TRANSACTION_REJECTS
 from ledgerflow.streaming import conversion, monitors, queries, routing, runtime, sessions
 from ledgerflow.streaming.runtime import deliver, read_inbox
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
-from tests.rows import Stopped, frame, payment, uuid_of, values, write_tables
+from tests.rows import Stopped, bag, bag_of, frame, metric, payment, uuid_of, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +88,19 @@ def test_rows_may_arrive_in_any_order(spark, data_dir, monkeypatch, query):
     assert_matches_sql(query(spark, data_dir, waves=3), sql_definition(query), data_dir)
 
 
+def test_the_command_line_streams_rates_and_payments_into_the_mart(spark, warehouse, tmp_path):
+    where, files = ["--warehouse", warehouse.root], tmp_path / "rates"
+    files.mkdir()
+    for number, line in enumerate(["2022-10-01 00:00:00;410;420;0.5", "2022-10-01 12:00:00;410;420;2"]):
+        (files / f"{number}.csv").write_text(line)
+        main(["stream-files", *where, "--feed", "currencies", "--inbox", str(files)])
+        main(["cleanse", *where])
+        deliver(frame(spark, DDS_OPERATIONS, [payment(number)]), str(tmp_path / DDS_OPERATIONS.name))
+        main(["stream", "maintain-mart", *where, "--inbox", str(tmp_path)])
+    both_at_both_quotes = metric("2022-10-01", 410, "500", pairs=4, per_sender="4")
+    assert bag(warehouse[CDM_GLOBAL_METRICS].read()) == bag_of(CDM_GLOBAL_METRICS, [both_at_both_quotes])
+
+
 def test_a_running_job_alerts_as_deadlines_pass(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.days import DayRange
 from ledgerflow.operators.constraints import ConstraintViolation
+from ledgerflow.quality.constraints import constraint_audit
 from ledgerflow.schema import (
     CDM_GLOBAL_METRICS,
     DDS_OPERATIONS,
@@ -125,6 +126,13 @@ def test_one_violation_refuses_the_whole_batch_before_writing(spark, detail, off
     assert (detail.version(), detail.unused_folders()) == (1, [])
 
 
+def test_the_audit_counts_rows_that_bypassed_the_constraints(spark):
+    rows = [payment(1), payment(1, amount=5), payment(2, amount=None), payment(3, country="x" * 31)]
+    rows += [payment(4, operation_id=uuid_of(0xABC).upper()), payment(5, "2022-10-01 09:00:00.000001")]
+    audit = constraint_audit({DDS_OPERATIONS: frame(spark, DDS_OPERATIONS, rows)})
+    assert list(bag(audit)) == [("dds_operations", 6, 1, 3, 1)]
+
+
 def test_skipping_conflicts_keeps_held_rows_as_they_are(spark, detail):
     insert(detail, frame(spark, DDS_OPERATIONS, [payment(1, amount=5), payment(7)]), "skip")
     assert bag(detail.read()) == bag_of(DDS_OPERATIONS, [*TWO_DAYS, payment(7)])
