@@ -39,10 +39,9 @@ def contract(edges: DataFrame, choose_targets: Callable[[DataFrame, int], DataFr
         merged = _move(_move(edges, "node", targets), "neighbour", targets)
         edges = materialize(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
 
-    # Going back from the last level, only the final join is as large as the graph.
-    groups = levels.pop()
-    for targets in reversed(levels):
-        groups = _move(targets, "target", groups, how="left")
+    groups = levels[0]
+    for targets in levels[1:-1]:
+        groups = _move(groups, "target", targets, how="left")
     groups = materialize(groups)
     names = materialize(groups.groupBy("target").agg(F.min("node").alias("group"), F.count("*").alias("size")))
     return join_lookup(groups, names, ["target"]).select("node", "group", "size")

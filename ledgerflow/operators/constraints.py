@@ -31,11 +31,11 @@ def violations_by_day(batch: DataFrame, spec: TableSpec, held: DataFrame | None
     )
 
 
-def checked_days(batch: DataFrame, spec: TableSpec) -> set[date]:
-    """The days that ``batch`` has rows for. Raises if it holds a forbidden null or a key twice."""
+def checked_days(batch: DataFrame, spec: TableSpec) -> dict[date, int]:
+    """The days of ``batch`` with their row counts. Raises if it holds a forbidden null or a key twice."""
     report = violations_by_day(batch, spec).collect()
     null_rows = sum(row.null_rows for row in report)
     repeated_keys = sum(row.repeated_keys for row in report)
     if null_rows or repeated_keys:
         raise ConstraintViolation(f"{spec.name}: {null_rows} rows with nulls, {repeated_keys} repeated keys")
-    return {row.day for row in report}
+    return {row.day: row.offered_rows for row in report}

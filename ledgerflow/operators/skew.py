@@ -14,30 +14,34 @@ from pyspark.sql import functions as F
 from ledgerflow.session import shuffle_partitions
 
 HOT_KEY_SETTING = "spark.ledgerflow.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+_LEAST_HOT_KEY_ROWS = 10_000
 _PROBED_ROWS_PER_HOT_KEY = 200
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for keys too heavy for one task, or ``None`` if there are none.
 
-    At most one key per shuffle partition is named, so any other key is lighter than an average
-    partition. Weights are estimated, which decides only how rows are processed, never the result.
+    A key is hot if it alone outweighs an average shuffle partition, or has as many rows as
+    ``HOT_KEY_SETTING`` names. At most one key per partition is named, so any other is lighter than
+    that average. Weights are estimated, which decides only how rows are processed, never the result.
     """
-    spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / threshold)
+    partitions = shuffle_partitions(rows.sparkSession)
+    chosen_rows = rows.sparkSession.conf.get(HOT_KEY_SETTING, None)
+    least_rows = int(chosen_rows or _LEAST_HOT_KEY_ROWS)
+    fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / least_rows)
     key_hash = F.xxhash64(*keys)
-    heaviest = (
+    weights = dict(
         rows.select(key_hash.alias("key_hash"))
         .sample(fraction=fraction, seed=0)
-        .groupBy("key_hash")
+        .rollup("key_hash")
         .count()
-        .where(F.col("count") >= threshold * fraction)
+        .where(F.col("count") >= least_rows * fraction)
         .orderBy(F.desc("count"))
-        .take(shuffle_partitions(spark))
+        .take(partitions + 1)
     )
-    return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
+    average_partition = weights.pop(None, 0) / partitions
+    hot = [value for value, weight in weights.items() if chosen_rows or weight > average_partition]
+    return key_hash.isin(hot) if hot else None
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,7 +55,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Column | None, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that deals the rows of ``hot`` keys out to many tasks, each with a copy of their lookup."""
+    """Deal the rows of ``hot`` keys out to many tasks, each with a copy of their lookup. Not for right joins."""
     if hot is None:
         return rows.join(lookup, list(keys), how)
     salts = shuffle_partitions(rows.sparkSession)

@@ -61,7 +61,7 @@ def update_operation_state(warehouse: Warehouse) -> DayTable:
         continued = state.read().join(changed, "operation_id", "left_semi")
         spans = continued.groupBy(day_of("first_at")).agg(F.max(day_of("last_at"))).collect()
         spanned_days = {day for day in detail.days() if any(first <= day <= last for first, last in spans)}
-        fresh = current_state(detail.read(new_days | spanned_days).join(changed, "operation_id", "left_semi"))
+        fresh = current_state(detail.read(new_days | spanned_days)).join(changed, "operation_id", "left_semi")
         stale_days = {first for first, _ in spans}
         kept = state.read(stale_days).join(changed, "operation_id", "left_anti")
         state.replace_days(stale_days, kept.unionByName(fresh), mark)

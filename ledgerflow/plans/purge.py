@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerflow.days import DayRange, rows_per_day
+from ledgerflow.operators.skew import join_lookup
 from ledgerflow.schema import PAYMENT_COLUMNS, TRACED_PAYMENT_FEED
 from ledgerflow.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ def purge_loaded(warehouse: Warehouse, operations: DataFrame) -> None:
         return
     staged = staging.read(days)
     held = operations.where(DayRange(min(days), max(days)).covers("transaction_dt"))
-    remaining = materialize(staged.join(held, PAYMENT_COLUMNS, "left_anti"))
+    remaining = materialize(join_lookup(staged, held, PAYMENT_COLUMNS, "left_anti"))
     before, after = (rows_per_day(rows, "transaction_dt") for rows in (staged, remaining))
     purged_days = {day for day, count in before.items() if after.get(day) != count}
     staging.replace_days(purged_days, remaining.where(staging.spec.day.isin(purged_days)))

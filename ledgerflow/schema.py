@@ -27,7 +27,6 @@ class Layout(Enum):
     BALANCED = "files of even size, as many as the day needs"
     RANGED = "files that hold consecutive ranges of the sort order; costs one more pass"
     SINGLE_FILE = "one file, for tables whose days don't grow with the number of payments"
-    AS_READ = "one file per input partition, without a shuffle; for input that is divided by day already"
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,23 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On one machine with small tables, fixed costs per file, task and query outweigh the work itself.
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # Without Hadoop's native library, every checksum file and link lookup starts a process.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # A local disk lists a year of day folders faster than a listing job can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Reuse generated code between queries and between the restarts of a stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "4m",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,14 +47,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, sized for ``cores`` threads."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
-        # A local disk lists a year of day folders faster than a listing job can start.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-    }
-    return build_session({**local, **(settings or {})})
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

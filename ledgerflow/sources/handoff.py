@@ -31,7 +31,7 @@ class Export:
         self.files = DayTable(spark, root, TableSpec(feed.name, _FILED_LINE, "day", file_format="text"))
         self.set_aside = DayTable(spark, root, TableSpec(f"{feed.name}_set_aside", _FILED_LINE, "day"))
 
-    def write(self, rows: DataFrame, days: DayRange) -> None:
+    def write(self, rows: DataFrame, days: DayRange, regroup: bool = True) -> None:
         """Export the ``days`` of source ``rows``, replacing earlier exports of those days only."""
         source = self.feed.source
         rows = rows.where(days.covers(source.time_column))
@@ -39,7 +39,7 @@ class Export:
         broken = has_line_break(F.concat_ws("", *(name for name, dtype in rows.dtypes if dtype == "string")))
         run_together(
             rows.sparkSession,
-            partial(self.files.replace_days, days, rows.where(~broken).select(source.day, line)),
+            partial(self.files.replace_days, days, rows.where(~broken).select(source.day, line), regroup=regroup),
             partial(self.set_aside.replace_days, days, rows.where(broken).select(source.day, line)),
         )
 

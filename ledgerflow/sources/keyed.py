@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.constraints import ConstraintViolation, checked_days, violations_by_day
 from ledgerflow.scratch import cached, materialize_measured
-from ledgerflow.sources.table import DayTable, days_in
+from ledgerflow.session import shuffle_partitions
+from ledgerflow.sources.table import DayTable, days_in, fills_files
 
 
 def insert(table: DayTable, rows: DataFrame, on_conflict: Literal["error", "skip"] = "error") -> None:
@@ -25,10 +26,12 @@ def insert(table: DayTable, rows: DataFrame, on_conflict: Literal["error", "skip
         raise ValueError(f"on_conflict is 'error' or 'skip', not {on_conflict!r}")
     key = list(table.spec.key)
     with cached(rows) as batch:
-        held = table.read(checked_days(batch, table.spec))
-        if on_conflict == "skip":
-            table.append(batch.join(held, key, "left_anti"))
-        elif conflicts := batch.join(held, key, "left_semi").count():
+        days = checked_days(batch, table.spec)
+        if not table.folders(days):
+            table.append(batch, regroup=not fills_files(days, shuffle_partitions(table.spark)))
+        elif on_conflict == "skip":
+            table.append(batch.join(table.read(days), key, "left_anti"))
+        elif conflicts := batch.join(table.read(days), key, "left_semi").count():
             raise ConstraintViolation(f"{table.spec.name}: {conflicts} keys are already held")
         else:
             table.append(batch)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -27,6 +28,7 @@ from ledgerflow.sources.folder import Folder
 from ledgerflow.sources.manifest import Batch, Manifest
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+ROWS_PER_FILE = 250_000
 
 
 class Mark(NamedTuple):
@@ -89,41 +91,42 @@ class DayTable:
         batches = () if rows is None else self._write(rows, version)
         Manifest(version, batches).publish(self._manifests)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
+    def append(self, rows: DataFrame, mark: Mark | None = None, regroup: bool = True) -> None:
         """Add ``rows`` as they are. ``keyed.insert`` does so under the table's constraints."""
-        self.replace_days((), rows, mark)
+        self.replace_days((), rows, mark, regroup)
 
-    def replace_days(self, days: Days, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Drop what ``days`` hold, even where ``rows`` has nothing for them, and add ``rows``."""
+    def replace_days(self, days: Days, rows: DataFrame, mark: Mark | None = None, regroup: bool = True) -> None:
+        """Drop what ``days`` hold, even where ``rows`` has nothing for them, and add ``rows``.
+
+        Turning ``regroup`` off saves a balanced table its shuffle, if the rows' partitions make good files already.
+        """
         current = self.manifest()
         if mark and current.marks.get(mark.writer) == mark.token:
             return
         version = current.version + 1
-        batches = current.batches_without(days) + self._write(rows, version)
+        batches = current.batches_without(days) + self._write(rows, version, regroup)
         if batches != current.batches or current.version == 0:
             marks = {**current.marks, mark.writer: mark.token} if mark else current.marks
             Manifest(version, batches, marks).publish(self._manifests)
 
-    def _write(self, rows: DataFrame, version: int) -> tuple[Batch, ...]:
+    def _write(self, rows: DataFrame, version: int, regroup: bool = True) -> tuple[Batch, ...]:
         typed = rows.select(*(F.col(field.name).cast(field.dtype) for field in self.spec.fields))
-        spread = self._spread(typed.withColumn("day", self.spec.day))
+        spread = self._spread(typed.withColumn("day", self.spec.day), regroup)
         folder = f"batch={uuid.uuid4().hex}"
         writer = spread.sortWithinPartitions("day", *self.spec.sort_by).write.partitionBy("day")
         writer.save(f"{self.path}/{folder}", format=self.spec.file_format)
         days = self._written_days(folder)
         return (Batch(folder, version, days),) if days else ()
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def _spread(self, rows: DataFrame, regroup: bool) -> DataFrame:
         """Bring each day together in few files. Rebalancing splits a large day over many tasks."""
-        if self.spec.layout is Layout.AS_READ:
-            return rows
         if self.spec.time_column is None:
             return rows.hint("rebalance")
         if self.spec.layout is Layout.SINGLE_FILE:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, "day")
         if self.spec.layout is Layout.RANGED:
             return rows.repartitionByRange("day", *self.spec.sort_by)
-        return rows.hint("rebalance", "day")
+        return rows.hint("rebalance", "day") if regroup else rows
 
     def _day_folder(self, batch: str, day: date | None) -> str:
         return f"{self.path}/{batch}/day={day or _NULL_DAY}"
@@ -134,6 +137,11 @@ class DayTable:
         return tuple(None if value == _NULL_DAY else date.fromisoformat(value) for value in values)
 
 
+def fills_files(rows_per_day: Mapping[date, int], partitions: int) -> bool:
+    """Whether these rows give large files even if every partition writes one for every day."""
+    return sum(rows_per_day.values()) > ROWS_PER_FILE * partitions * len(rows_per_day)
+
+
 def days_in(rows: DataFrame, spec: TableSpec) -> set[date | None]:
     """The days under which a table like ``spec`` would store ``rows``."""
     return {row.day for row in rows.select(spec.day).distinct().collect()}

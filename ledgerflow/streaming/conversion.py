@@ -30,7 +30,6 @@ CONVERTED_PAYMENTS = TableSpec(
         amount_usd="decimal(26,3)",
     ),
     time_column="transaction_dt",
-    layout=Layout.AS_READ,
 )
 SEEN_PAYMENTS = TableSpec(
     "conversion_seen_payments",
@@ -79,4 +78,4 @@ def _append_new_pairs(warehouse: Warehouse) -> None:
     waiting = payments.read(quotes.days(since=quotes_paired), until=payments_paired)
     pairs = new_payments.join(their_quotes, CURRENCY_DAY).unionByName(waiting.join(new_quotes, CURRENCY_DAY))
     covered = Mark(_WRITER, json.dumps([payments.version(), quotes.version()]))
-    converted.append(pairs.withColumn("amount_usd", convert("amount", RATE)), covered)
+    converted.append(pairs.withColumn("amount_usd", convert("amount", RATE)), covered, regroup=False)

@@ -68,6 +68,15 @@ def test_day_by_day_equals_a_backfill_and_a_rerun_only_grows_staging(warehouse,
     assert values(warehouse[STG_CURRENCIES].read(), "id") == list(range(1, 17))
 
 
+@pytest.mark.parametrize("via_files", [False, True])
+def test_a_load_that_fills_its_files_is_written_as_it_is_partitioned(warehouse, source, monkeypatch, via_files):
+    monkeypatch.setattr("ledgerflow.sources.table.ROWS_PER_FILE", 0)
+    run_days(warehouse, source, BUSINESS_DAYS, via_files)
+    assert bag(warehouse[CDM_GLOBAL_METRICS].read()) == GOLDEN_MART
+    assert sizes(warehouse) == [14, 8, 10, 6, 3]
+    assert len(warehouse[DDS_OPERATIONS].read().inputFiles()) > len(warehouse[DDS_OPERATIONS].days())
+
+
 def test_a_day_without_rows_changes_nothing(warehouse, source):
     warehouse.create()
     run_days(warehouse, source, DayRange.only(date(2022, 10, 9)), via_files=True)

@@ -37,6 +37,11 @@ def test_only_heavy_keys_are_hot(skewed):
     assert find_hot_keys(skewed, ["time"]) is None
 
 
+def test_by_default_a_key_is_hot_if_it_outweighs_an_average_partition(spark):
+    rows = spark.range(900_000).select(F.when(F.col("id") < 300_000, -1).otherwise(F.col("id") % 20).alias("key"))
+    assert rows.where(find_hot_keys(rows, ["key"])).distinct().collect() == [(-1,)]
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_equals_a_plain_window_without_filling_one_task(skewed, keys):
     value, rare = F.col("value"), F.col("rare")
