@@ -32,23 +32,37 @@ def ledger_entries(paid: DataFrame) -> DataFrame:
 
 
 def activity_summary(operations: DataFrame) -> DataFrame:
-    """When, how often, with how many others and in which currency each account deals."""
+    """When, how often, with how many others and in which currency each account deals.
+
+    One pass sums an account's entries by counterparty, by day and by currency. Counting those sums
+    gives the distinct figures without holding any account's values in memory.
+    """
     is_debit = F.col("side") == DEBIT
     with_other = F.col("counterparty") != F.col("account_number")
-    return (
+    facets = ("counterparty", "day", "currency_code")
+    sums = (
         ledger_entries(payments(operations))
-        .groupBy("account_number")
+        .withColumns({"day": day_of("transaction_dt"), "stands_for_payment": with_other | is_debit})
+        .groupingSets([("account_number", facet) for facet in facets], "account_number", *facets)
         .agg(
             F.min("transaction_dt").alias("first_at"),
             F.max("transaction_dt").alias("last_at"),
-            F.count_if(is_debit).alias("sent_count"),
-            F.count_if(~is_debit).alias("received_count"),
-            # A set of days is bounded by the calendar, and spares a second distinct aggregation.
-            F.size(F.collect_set(day_of("transaction_dt"))).cast("bigint").alias("active_days"),
-            F.count_distinct(F.when(with_other, F.col("counterparty"))).alias("counterparties"),
-            F.mode(F.when(with_other | is_debit, F.col("currency_code")), deterministic=True).alias("main_currency"),
+            F.count_if(is_debit).alias("sent"),
+            F.count_if(~is_debit).alias("received"),
+            F.count_if("stands_for_payment").alias("payments"),
         )
     )
+    by_currency = F.col("currency_code").isNotNull()
+    most_payments_then_lowest_code = widen("payments") * 2**32 - F.col("currency_code")
+    return sums.groupBy("account_number").agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum(F.when(by_currency, F.col("sent"))).alias("sent_count"),
+        F.sum(F.when(by_currency, F.col("received"))).alias("received_count"),
+        F.count("day").alias("active_days"),
+        F.count_if(with_other).alias("counterparties"),
+        F.max_by("currency_code", most_payments_then_lowest_code).alias("main_currency"),
+    )
 
 
 def running_balance(operations: DataFrame) -> DataFrame:

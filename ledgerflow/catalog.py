@@ -19,6 +19,7 @@ _PACKAGES = ("plans", "operators", "quality", "analytics", "streaming", "graph",
 
 
 def named_queries() -> dict[str, Query]:
+    """All queries by name, from loading through to models."""
     modules = (import_module(f"ledgerflow.{package}.queries") for package in _PACKAGES)
     return {
         name: member

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.catalog import named_queries
 from ledgerflow.days import DayRange, parse_day
@@ -26,6 +26,7 @@ from ledgerflow.schema import (
     WAREHOUSE_TABLES,
 )
 from ledgerflow.session import build_session
+from ledgerflow.sketches.refresh import refresh_summaries
 from ledgerflow.sources.database import DatabaseSource
 from ledgerflow.sources.extract import ParquetSource, Source
 from ledgerflow.sources.handoff import Export
@@ -123,6 +124,11 @@ def update_state(spark: SparkSession, args: Arguments) -> None:
     operation_state.update_operation_state(Warehouse(spark, args.warehouse))
 
 
+def summarize(spark: SparkSession, args: Arguments) -> None:
+    """Bring the stored sender sketches and the filter of known keys up to date."""
+    refresh_summaries(Warehouse(spark, args.warehouse))
+
+
 def purge_staging(spark: SparkSession, args: Arguments) -> None:
     """Delete the staged payments that the detail table holds unchanged."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -159,11 +165,13 @@ def list_unused(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a warehouse or a folder of Parquet tables, which is only read."""
-    result = named_queries()[args.name](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(named_queries()[args.name](spark, args.tables), args.output)
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a Spark SQL query over a range of days of the warehouse's tables."""
+    Warehouse(spark, args.warehouse).create_views(args.days)
+    _deliver(spark.sql(args.statement), args.output)
 
 
 def list_queries(spark: SparkSession, args: Arguments) -> None:
@@ -172,6 +180,13 @@ def list_queries(spark: SparkSession, args: Arguments) -> None:
         print(f"{name:32}{function.__doc__.splitlines()[0]}")
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _source(args: Arguments) -> Source:
     if not args.source.startswith("jdbc:"):
         return ParquetSource(args.source)
@@ -194,6 +209,7 @@ _OPTIONS = {
     "--path": {"required": True, "help": "a file, or a folder of files"},
     "--table": {"default": DDS_OPERATIONS.name, "choices": list(_TABLES)},
     "--as-of": {"required": True, "type": parse_day, "help": "the day from which ages are counted"},
+    "--output": {"help": "a new folder for the result; without it the first rows are shown"},
     "--inbox": {"required": True, "help": "the folder in which new files appear"},
     "--every": {"help": "an interval such as '1 minute'; without it the job ends when the inbox is used up"},
 }
@@ -218,7 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(stage, "--warehouse", *_SOURCE, *_RANGE, "--via-files")
     for job in (cleanse, refresh_mart, reprocess_late, apply_corrections):
         add(job, "--warehouse", *_RANGE)
-    for job in (resume, update_state, purge_staging, list_unused):
+    for job in (resume, update_state, summarize, purge_staging, list_unused):
         add(job, "--warehouse")
     add(load_files, "--warehouse", "--feed", "--path")
     add(replay_rejects, "--warehouse", "--feed")
@@ -227,11 +243,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(stream_files, "--warehouse", "--feed", "--inbox", "--every")
     add(stream, "--warehouse", "--inbox", "--every").add_argument("name", choices=list(_STREAMS))
     add(export, *_SOURCE, *_RANGE, "--feed").add_argument("--output", required=True, help="root folder of the files")
+    add(sql, "--warehouse", *_RANGE, "--output").add_argument("statement")
     add(list_queries)
-    run_query = add(query)
+    run_query = add(query, "--output")
     run_query.add_argument("name", choices=list(named_queries()), metavar="name", help="see list-queries")
     run_query.add_argument("--tables", required=True, help="a warehouse, or a folder of Parquet tables")
-    run_query.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     return parser
 
 

@@ -30,4 +30,5 @@ def from_test_account() -> Column:
 
 
 def from_real_account() -> Column:
+    """Only these rows reach the detail layer."""
     return F.col(SENDER) > 0

@@ -17,6 +17,7 @@ def _column(time: Column | str) -> Column:
 
 
 def time_literal(moment: datetime) -> Column:
+    """``moment`` as written. ``F.lit`` would read it in the zone of this machine."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 

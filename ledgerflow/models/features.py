@@ -14,6 +14,7 @@ _HASHED_FEATURES = 1024
 
 
 def history_before(operations: DataFrame, cutoff: date) -> DataFrame:
+    """The rows that a model trained on ``cutoff`` may learn from."""
     return operations.where(DayRange.before(cutoff).covers("transaction_dt"))
 
 

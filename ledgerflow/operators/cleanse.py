@@ -16,6 +16,7 @@ from ledgerflow.schema import PAYMENT_COLUMNS, PAYMENT_KEY, PAYMENT_VALUES, RATE
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep rows without a null in ``columns``. Unlike ``dropna``, this filter reaches the scan."""
     return rows.where(~any_null(columns))
 
 

@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 
 class Step(NamedTuple):
+    """One table's load. ``run`` gets the versions of its ``inputs`` that are processed already."""
+
     name: str
     inputs: tuple[TableSpec, ...]
     run: Callable[[Warehouse, Versions], None]

@@ -41,10 +41,12 @@ class AgeTiers:
 
     @property
     def years_end(self) -> date:
+        """Days before this one are grouped by year."""
         return date(self.as_of.year - self.years + 1, 1, 1)
 
     @property
     def months_end(self) -> date:
+        """Days from this one on stay apart."""
         year, month = divmod(self.as_of.year * 12 + self.as_of.month - self.months, 12)
         return date(year, month + 1, 1)
 

@@ -9,6 +9,7 @@ from ledgerflow.domain import SENDER
 from ledgerflow.functions.money import share
 from ledgerflow.functions.predicates import any_null, from_real_account, from_test_account
 from ledgerflow.functions.times import day_of
+from ledgerflow.operators.skew import join_lookup
 from ledgerflow.schema import PAYMENT_COLUMNS, PAYMENT_KEY, PAYMENT_VALUES
 
 
@@ -44,7 +45,9 @@ def conflicting_duplicates(staged: DataFrame) -> DataFrame:
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    versions = staged.where(F.col("transaction_dt").isNotNull()).groupBy(*PAYMENT_COLUMNS).count()
+    dated = staged.where(F.col("transaction_dt").isNotNull())
+    repeated_keys = dated.groupBy(*PAYMENT_KEY).count().where(F.col("count") > 1)
+    versions = join_lookup(dated, repeated_keys, PAYMENT_KEY, "left_semi").groupBy(*PAYMENT_COLUMNS).count()
     keys = versions.groupBy(*PAYMENT_KEY).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("versions"),

@@ -45,6 +45,7 @@ class Manifest:
         return cls(stored["version"], batches, stored["marks"])
 
     def publish(self, folder: Folder) -> None:
+        """Make this the table's current version. Fails if another writer took its number."""
         stored = {"version": self.version, "batches": [vars(batch) for batch in self.batches], "marks": self.marks}
         folder.publish_text(_file_name(self.version), json.dumps(stored, default=date.isoformat))
 

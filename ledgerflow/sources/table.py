@@ -55,6 +55,7 @@ class DayTable:
         return self.manifest().version
 
     def last_token(self, writer: str) -> str | None:
+        """The token of the last change that ``writer`` marked."""
         return self.manifest().marks.get(writer)
 
     def days(self, since: int = 0) -> set[date | None]:

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.days import Days
 from ledgerflow.schema import DDS_CURRENCIES, DDS_OPERATIONS, REJECT_TABLES, WAREHOUSE_TABLES, TableSpec
 from ledgerflow.scratch import scratch_folder
 from ledgerflow.session import run_together
@@ -35,12 +36,18 @@ class Warehouse:
         self.fill({**dict.fromkeys(WAREHOUSE_TABLES + REJECT_TABLES), **(contents or {})})
 
     def create_missing(self) -> None:
+        """Create the tables that don't exist yet, and leave the others as they are."""
         self.fill({spec: None for spec in WAREHOUSE_TABLES + REJECT_TABLES if self[spec].version() == 0})
 
     def fill(self, contents: Mapping[TableSpec, DataFrame | None]) -> None:
         """Reset the given tables to the given rows, which are stored as they are."""
         run_together(self.spark, *(partial(self[spec].reset, rows) for spec, rows in contents.items()))
 
+    def create_views(self, days: Days | None = None) -> None:
+        """Let ``spark.sql`` see ``days`` of the five tables as they are now, and all rejects."""
+        for spec in WAREHOUSE_TABLES + REJECT_TABLES:
+            self[spec].read(days if spec.time_column else None).createOrReplaceTempView(spec.name)
+
     def unused_folders(self) -> list[str]:
         """What replaced or unfinished writes left behind, in the tables of all jobs."""
         names = sorted(Folder(self.spark, self.root).names())

@@ -141,7 +141,7 @@ def test_the_command_line_loads_maintains_and_queries_a_warehouse(spark, warehou
     where, origin = ["--warehouse", warehouse.root], ["--source", source.folder]
     main(["run-day", *where, *origin, "--day", "2022-10-01"])
     main(["backfill", *where, *origin, "--first-day", "2022-10-02"])
-    for command in ("resume", "reprocess-late", "apply-corrections", "update-state", "purge-staging"):
+    for command in ("resume", "reprocess-late", "apply-corrections", "update-state", "summarize", "purge-staging"):
         main([command, *where])
     main(["compact", *where, "--as-of", "2023-02-01"])
     assert bag(warehouse[CDM_GLOBAL_METRICS].read()) == GOLDEN_MART
@@ -149,6 +149,8 @@ def test_the_command_line_loads_maintains_and_queries_a_warehouse(spark, warehou
 
     main(["query", "daily_metrics", "--tables", warehouse.root, "--output", str(tmp_path / "result")])
     assert bag(spark.read.parquet(str(tmp_path / "result"))) == GOLDEN_MART
+    main(["sql", "SELECT * FROM cdm_global_metrics", *where, "--output", str(tmp_path / "selected")])
+    assert bag(spark.read.parquet(str(tmp_path / "selected"))) == GOLDEN_MART
     main(["consolidate", *where, "--table", "stg_transactions"])
     main(["list-unused", *where])
     unused = capsys.readouterr().out.split()

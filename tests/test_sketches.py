@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import date
 from itertools import combinations
 from statistics import fmean
 
@@ -12,8 +13,10 @@ from ledgerflow.analytics.queries import convert_at_daily_rate
 from ledgerflow.schema import DDS_CURRENCIES, DDS_OPERATIONS
 from ledgerflow.sketches import queries
 from ledgerflow.sketches.distributions import daily_amount_quantiles
+from ledgerflow.sketches.key_filter import KEY_FILTER, screen_keys
+from ledgerflow.sketches.refresh import refresh_summaries
 from ledgerflow.sketches.sampling import audit_sample
-from ledgerflow.sketches.senders import daily_sender_sketches, roll_up_senders, sender_overlap
+from ledgerflow.sketches.senders import SENDER_SKETCHES, daily_sender_sketches, roll_up_senders, sender_overlap
 from ledgerflow.sources.warehouse import load
 from tests.awkward import awkward_tables
 from tests.comparison import connect
@@ -105,6 +108,19 @@ def test_key_screen_misses_no_held_key_and_few_new_ones(spark, data_dir):
     assert len(marked - held) <= 0.01 * len(staged - held) + 5
 
 
+def test_stored_summaries_follow_the_detail_table_day_by_day(spark, warehouse):
+    detail, sketches = warehouse[DDS_OPERATIONS], warehouse[SENDER_SKETCHES]
+    detail.reset(frame(spark, DDS_OPERATIONS, [payment(day, f"2022-10-0{day}") for day in (1, 2, 3)]))
+    refresh_summaries(warehouse)
+    untouched = sketches.folders({date(2022, 10, 2)})
+
+    detail.replace_days({date(2022, 10, 3)}, frame(spark, DDS_OPERATIONS, [payment(4, sender=2)]))
+    refresh_summaries(warehouse)
+    assert values(roll_up_senders(sketches.read(), ("day",)).dropna(), "senders_estimate") == [1, 2]
+    assert values(screen_keys(detail.read(), warehouse[KEY_FILTER].read()), "maybe_held") == [True] * 3
+    assert sketches.folders({date(2022, 10, 2)}) == untouched
+
+
 def test_audit_sample_is_complete_unbiased_and_repeatable(spark, data_dir):
     sql = """
         SELECT date_trunc('month', transaction_dt)::DATE, currency_code, list((operation_id, transaction_dt, amount))
