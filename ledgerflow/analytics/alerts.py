@@ -91,9 +91,10 @@ def amount_outliers(operations: DataFrame, factor: int = 10, min_payments: int =
         )
 
     paid = materialize(payments(operations).select("operation_id", *_SENDER_CURRENCY, "amount"))
-    hot = find_hot_keys(paid, _SENDER_CURRENCY)
-    if hot is None:
+    hot_groups = find_hot_keys(paid, _SENDER_CURRENCY)
+    if not hot_groups:
         return outliers(paid, _median_by_window)
+    hot = hot_groups.include(_SENDER_CURRENCY)
     return outliers(paid.where(~hot), _median_by_window).unionByName(outliers(paid.where(hot), _median_of_hot_groups))
 
 

@@ -2,5 +2,5 @@
 
 The iterative jobs materialize their state after every pass, so plans stay short and a lost
 executor costs one pass at most. Their joins always meet a materialized table, which Spark
-broadcasts while it is small and otherwise joins with hubs split over many tasks.
+broadcasts only while it is small. The links of a hub are salted over many tasks.
 """

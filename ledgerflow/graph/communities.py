@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import share
-from ledgerflow.graph.contraction import contract, transfer_graph
+from ledgerflow.graph.contraction import Graph, contract, transfer_graph
 from ledgerflow.scratch import materialize
 
 
@@ -20,34 +20,31 @@ def transfer_communities(operations: DataFrame, resolution: float = 1.0) -> Data
     network into one group. A higher ``resolution`` gives smaller communities. A community is named
     after its least account number, and the result is the same on every run.
     """
-    edges = transfer_graph(operations)
-    (total,) = edges.agg(F.sum("weight")).first()
-    members = materialize(contract(edges, partial(_join_best_neighbour, chance=resolution / (total or 1))))
-    neighbours = members.select(F.col("node").alias("neighbour"), F.col("group").alias("neighbour_group"))
+    graph = transfer_graph(operations)
+    (total,) = graph.edges.agg(F.sum("weight")).first()
+    members = materialize(contract(graph, partial(_join_best_neighbour, chance=resolution / (total or 1))))
     inside = F.when(F.col("group") == F.col("neighbour_group"), F.col("weight")).otherwise(0)
     return (
-        edges.join(members, "node")
-        .join(neighbours, "neighbour")
+        graph.with_both_ends(members)
         .groupBy("node", "group", "size")
         .agg(share(F.sum(inside), F.sum("weight")))
         .toDF("account_number", "community", "community_size", "internal_share")
     )
 
 
-def _join_best_neighbour(edges: DataFrame, level: int, chance: float) -> DataFrame:
+def _join_best_neighbour(graph: Graph, level: int, chance: float) -> DataFrame:
     """Every node names the neighbour with the greatest modularity gain.
 
     Two nodes that name each other merge, and a node that nobody names joins its choice. The other
     nodes wait a level, which keeps simultaneous moves from chaining distant groups together.
     """
     node, neighbour = F.col("node"), F.col("neighbour")
-    degrees = materialize(edges.groupBy("node").agg(F.sum("weight").cast("double").alias("degree")))
+    degrees = materialize(graph.edges.groupBy("node").agg(F.sum("weight").cast("double").alias("degree")))
     gain = F.col("weight") - chance * (F.col("degree") * F.col("neighbour_degree"))
     # Both ends rank an edge alike, so the best edge of all is always named from both.
     ends = [F.least(node, neighbour), F.greatest(node, neighbour)]
     choices = materialize(
-        edges.join(degrees, "node")
-        .join(degrees.toDF("neighbour", "neighbour_degree"), "neighbour")
+        graph.with_both_ends(degrees)
         .where((node != neighbour) & (gain > 0))
         .groupBy("node")
         .agg(F.max_by(neighbour, F.struct(gain, F.xxhash64(*ends, F.lit(level)), *ends)).alias("choice"))

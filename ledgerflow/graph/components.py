@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.graph.contraction import contract, transfer_graph
+from ledgerflow.graph.contraction import Graph, contract, transfer_graph
 
 
 def transfer_components(operations: DataFrame) -> DataFrame:
@@ -19,13 +19,13 @@ def transfer_components(operations: DataFrame) -> DataFrame:
     return components.toDF("account_number", "component", "component_size")
 
 
-def _join_first_neighbour(edges: DataFrame, level: int) -> DataFrame:
+def _join_first_neighbour(graph: Graph, level: int) -> DataFrame:
     """Each node picks the first of itself and its neighbours, in an order shuffled anew per level."""
 
     def rank(name: str) -> Column:
         return F.xxhash64(F.lit(level), name)
 
-    linked = edges.where(F.col("node") != F.col("neighbour"))
+    linked = graph.edges.where(F.col("node") != F.col("neighbour"))
     firsts = linked.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("first"))
     target = F.when(rank("first") < rank("node"), F.col("first")).otherwise(F.col("node"))
     return firsts.select("node", target.alias("target"))

@@ -3,51 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.domain import RECIPIENT, SENDER
 from ledgerflow.operators.payments import transfers
-from ledgerflow.operators.skew import join_lookup
+from ledgerflow.operators.skew import HotKeys, find_hot_keys, join_lookup
 from ledgerflow.scratch import materialize, materialize_measured
 
 
-def transfer_graph(operations: DataFrame) -> DataFrame:
-    """``node``, ``neighbour`` and ``weight``: the completed transfers between two accounts, listed both ways."""
+class Graph(NamedTuple):
+    """Materialized ``edges`` of ``node``, ``neighbour`` and ``weight``, listed both ways, and their hot nodes."""
+
+    edges: DataFrame
+    hubs: HotKeys
+
+    def with_both_ends(self, per_node: DataFrame) -> DataFrame:
+        """The edges with the columns of ``per_node`` for their node, and prefixed ``neighbour_`` for the other end."""
+        names = ("neighbour" if name == "node" else f"neighbour_{name}" for name in per_node.columns)
+        with_one_end = join_lookup(self.edges, per_node, ["node"], hot=self.hubs)
+        return join_lookup(with_one_end, per_node.toDF(*names), ["neighbour"], hot=self.hubs)
+
+
+def _graph_of(links: DataFrame) -> Graph:
+    summed = links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+    edges, size = materialize_measured(summed, F.count("*"))
+    return Graph(edges, find_hot_keys(edges, ["node"], size))
+
+
+def transfer_graph(operations: DataFrame) -> Graph:
+    """Accounts as nodes, with edges weighted by the completed transfers between them."""
     ends = [(SENDER, RECIPIENT), (RECIPIENT, SENDER)]
     both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ends))
-    edges = transfers(operations).select(F.inline(both_ways))
-    return materialize(edges.groupBy("node", "neighbour").agg(F.count("*").alias("weight")))
+    return _graph_of(transfers(operations).select(F.inline(both_ways), F.lit(1).alias("weight")))
 
 
-def contract(edges: DataFrame, choose_targets: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+def contract(graph: Graph, choose_targets: Callable[[Graph, int], DataFrame]) -> DataFrame:
     """Merge nodes until none moves. Returns each ``node`` with its ``group``'s least node and ``size``.
 
-    ``choose_targets(edges, level)`` gives each node a ``target``; nodes with one target become a
+    ``choose_targets(graph, level)`` gives each node a ``target``; nodes with one target become a
     single node of the next level, and the edges between them become its loop. A node without
     neighbours may be given none. It is then finished and leaves the graph.
     """
     levels: list[DataFrame] = []
     while True:
-        targets, moved = materialize_measured(
-            choose_targets(edges, len(levels)), F.count_if(F.col("node") != F.col("target"))
-        )
+        moves = F.count_if(F.col("node") != F.col("target"))
+        targets, moved = materialize_measured(choose_targets(graph, len(levels)), moves)
         levels.append(targets)
         if not moved:
             break
-        merged = _move(_move(edges, "node", targets), "neighbour", targets)
-        edges = materialize(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        merged = graph.with_both_ends(targets).select("target", "neighbour_target", "weight")
+        graph = _graph_of(merged.toDF("node", "neighbour", "weight"))
 
     groups = levels[0]
     for targets in levels[1:-1]:
-        groups = _move(groups, "target", targets, how="left")
+        followed = groups.join(targets.toDF("target", "next_target"), "target", "left")
+        groups = followed.select("node", F.coalesce("next_target", "target").alias("target"))
     groups = materialize(groups)
     names = materialize(groups.groupBy("target").agg(F.min("node").alias("group"), F.count("*").alias("size")))
     return join_lookup(groups, names, ["target"]).select("node", "group", "size")
-
-
-def _move(rows: DataFrame, column: str, targets: DataFrame, how: str = "inner") -> DataFrame:
-    """Replace the nodes in ``column`` by their targets."""
-    joined = rows.join(targets.select("node", "target").toDF(column, "moved_to"), column, how)
-    return joined.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")

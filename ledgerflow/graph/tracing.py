@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.domain import BLOCKED, CASH_OUT, RECIPIENT, SENDER
 from ledgerflow.functions.predicates import has_status, has_type
 from ledgerflow.operators.payments import transfers
-from ledgerflow.operators.skew import find_hot_keys, salted_join
+from ledgerflow.operators.skew import HotKeys, find_hot_keys, join_lookup
 from ledgerflow.scratch import materialize, materialize_measured
 
 
@@ -26,18 +26,18 @@ def trace_funds(operations: DataFrame, flags: DataFrame) -> DataFrame:
     exposing transfers, and null where the account's own flag is as early.
     """
     links = materialize(transfers(operations).select(SENDER, RECIPIENT, "transaction_dt"))
-    hub = find_hot_keys(links, [SENDER])
+    hubs = find_hot_keys(links, [SENDER])
     first = {"exposed_at": F.col("flagged_at"), "reached_from": F.lit(None).cast("bigint"), "improved": F.lit(True)}
     exposure, improved = materialize_measured(flags.withColumns(first), F.count("*"))
     while improved:
-        exposure, improved = materialize_measured(_follow(links, exposure, hub), F.count_if("improved"))
+        exposure, improved = materialize_measured(_follow(links, exposure, hubs), F.count_if("improved"))
     return exposure.select("account_number", "exposed_at", "flagged_at", "reached_from")
 
 
-def _follow(links: DataFrame, exposure: DataFrame, hub: Column | None) -> DataFrame:
+def _follow(links: DataFrame, exposure: DataFrame, hubs: HotKeys) -> DataFrame:
     frontier = exposure.where("improved").select(F.col("account_number").alias(SENDER), "exposed_at")
     offers = (
-        salted_join(links, frontier, [SENDER], hub)
+        join_lookup(links, frontier, [SENDER], hot=hubs)
         .where(F.col("exposed_at") < F.col("transaction_dt"))
         .select(RECIPIENT, "transaction_dt", SENDER)
         .toDF("account_number", "exposed_at", "reached_from")

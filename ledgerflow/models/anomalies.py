@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.domain import RECIPIENT, SENDER
 from ledgerflow.operators.payments import payments
-from ledgerflow.operators.skew import find_hot_keys, join_lookup, salted_join
+from ledgerflow.operators.skew import HotKeys, find_hot_keys, join_lookup
 from ledgerflow.scratch import materialize
 from ledgerflow.session import run_together
 
@@ -31,13 +31,13 @@ def score_anomalies(operations: DataFrame) -> DataFrame:
     paid = materialize(_observe(payments(operations)))
     learners = {"currency_code": _amount_profiles, **{habit: partial(_habit_profiles, habit=habit) for habit in HABITS}}
 
-    def learn(column: str) -> tuple[DataFrame, list[str], Column | None]:
+    def learn(column: str) -> tuple[DataFrame, list[str], HotKeys]:
         keys = [SENDER, column]
         return learners[column](paid), keys, find_hot_keys(paid, keys)
 
     profiled = paid
     for profiles, keys, hot in run_together(paid.sparkSession, *(partial(learn, column) for column in learners)):
-        profiled = salted_join(profiled, profiles, keys, hot)
+        profiled = join_lookup(profiled, profiles, keys, hot=hot)
 
     scores = {trait: F.col(f"{trait}_score") for trait in TRAITS}
     strongest = F.greatest(*(F.struct(score.alias("score"), F.lit(t).alias("trait")) for t, score in scores.items()))

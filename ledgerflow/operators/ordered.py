@@ -72,8 +72,8 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Order, **outputs: Running)
     if not keys:
         return _scan_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], F.lit(True), order, outputs).drop("_all")
     hot = find_hot_keys(rows, keys)
-    if hot is not None:
-        return _scan_in_slices(rows, keys, hot, order, outputs)
+    if hot:
+        return _scan_in_slices(rows, keys, hot.include(keys), order, outputs)
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: output.over_rows(window) for name, output in outputs.items()})
 

@@ -6,7 +6,9 @@ combining on the map side; windows and joins need to know such keys in advance.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +18,45 @@ from ledgerflow.session import shuffle_partitions
 HOT_KEY_SETTING = "spark.ledgerflow.hotKeyRows"
 _LEAST_HOT_KEY_ROWS = 10_000
 _PROBED_ROWS_PER_HOT_KEY = 200
+_SALTS_PER_PARTITION = 8
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for keys too heavy for one task, or ``None`` if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """Keys too heavy for one task: for the hash of each, the number of parts that its weight calls for.
 
-    A key is hot if it alone outweighs an average shuffle partition, or has as many rows as
-    ``HOT_KEY_SETTING`` names. At most one key per partition is named, so any other is lighter than
-    that average. Weights are estimated, which decides only how rows are processed, never the result.
+    There is at most one key per shuffle partition, and the parts add up to a few per partition.
+    """
+
+    parts: Mapping[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.parts)
+
+    def include(self, keys: Sequence[str]) -> Column:
+        """Whether a row's ``keys`` are one of them."""
+        return F.xxhash64(*keys).isin(list(self.parts))
+
+    def parts_of(self, keys: Sequence[str]) -> Column:
+        """The number of parts for a row's ``keys``; 1 for an ordinary key."""
+        by_hash = F.map_from_arrays(F.lit(list(self.parts)).cast("array<bigint>"), F.lit(list(self.parts.values())))
+        return F.when(self.include(keys), by_hash[F.xxhash64(*keys)]).otherwise(1)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: float = math.inf) -> HotKeys:
+    """The keys that each outweigh an average shuffle partition, or have the rows that ``HOT_KEY_SETTING`` names.
+
+    Weights are estimated from a sample, which decides only how rows are processed, never the result.
+    Giving the ``row_count`` spares a small table the search.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     chosen_rows = rows.sparkSession.conf.get(HOT_KEY_SETTING, None)
     least_rows = int(chosen_rows or _LEAST_HOT_KEY_ROWS)
+    if row_count < least_rows:
+        return HotKeys({})
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / least_rows)
-    key_hash = F.xxhash64(*keys)
     weights = dict(
-        rows.select(key_hash.alias("key_hash"))
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(fraction=fraction, seed=0)
         .rollup("key_hash")
         .count()
@@ -39,30 +64,26 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .orderBy(F.desc("count"))
         .take(partitions + 1)
     )
-    average_partition = weights.pop(None, 0) / partitions
-    hot = [value for value, weight in weights.items() if chosen_rows or weight > average_partition]
-    return key_hash.isin(hot) if hot else None
+    average = weights.pop(None, 0) / partitions
+    hot = {key_hash: weight for key_hash, weight in weights.items() if chosen_rows or weight > average}
+    return HotKeys({key_hash: math.ceil(_SALTS_PER_PARTITION * weight / average) for key_hash, weight in hot.items()})
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table of any size with one row per key, without a hot key filling a task.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """An inner or left join of ``rows`` to a table of any size with one row per key, salted for hot keys.
 
-    The keys of ``rows`` are read twice, so materialize it first if it is costly.
+    The rows of a hot key are dealt out to many tasks, each with a copy of its lookup row. Unless the
+    ``hot`` keys are given, ``rows`` is read once more to find them, so materialize it if it is costly.
     """
-    return salted_join(rows, lookup, keys, find_hot_keys(rows, keys), how)
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Column | None, how: str = "inner"
-) -> DataFrame:
-    """Deal the rows of ``hot`` keys out to many tasks, each with a copy of their lookup. Not for right joins."""
-    if hot is None:
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = shuffle_partitions(rows.sparkSession)
     # With the input partition in the hash, identical rows spread too. Doubles are left out: their last
     # digits may differ when a lost task runs again, and each row must still go to the same place.
     exact = [name for name, dtype in rows.dtypes if "double" not in dtype]
-    salt = F.pmod(F.hash(*exact, F.spark_partition_id()), F.lit(salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    dealt = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
-    return dealt.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    parts = hot.parts_of(keys)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*exact, F.spark_partition_id()), parts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

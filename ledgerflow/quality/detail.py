@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from ledgerflow.functions.predicates import has_status
 from ledgerflow.functions.times import day_of
 from ledgerflow.operators.conversion import CURRENCY_DAY, daily_amounts, rates_into
 from ledgerflow.operators.ordered import previous, scan
+from ledgerflow.scratch import materialize
 
 
 def inconsistent_operations(operations: DataFrame) -> DataFrame:
@@ -45,6 +47,26 @@ def inconsistent_operations(operations: DataFrame) -> DataFrame:
     return checked.where(F.greatest(*faults))
 
 
+def spelling_variants(rows: DataFrame, columns: Sequence[str] = ("country", "status", "transaction_type")) -> DataFrame:
+    """Values that differ from a more frequent one only in case or padding, with the rows of both.
+
+    Every job compares text exactly. So the mart leaves out rows whose status is 'Done', and reports
+    split one country into several. Of equally frequent spellings the greatest counts as the usual one.
+    """
+    spellings = materialize(
+        rows.unpivot([], list(columns), "column_name", "spelling")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("word", F.lower(F.trim("spelling")))
+    )
+    words = spellings.groupBy("column_name", "word").agg(
+        F.max_by("spelling", F.struct("row_count", "spelling")).alias("usual_spelling"),
+        F.max("row_count").alias("usual_rows"),
+    )
+    compared = spellings.join(words, ["column_name", "word"]).drop("word")
+    return compared.where(F.col("spelling") != F.col("usual_spelling"))
+
+
 def suspect_rates(
     operations: DataFrame, rates: DataFrame, currency: int = REPORTING_CURRENCY, tolerance: Decimal = Decimal("0.1")
 ) -> DataFrame:

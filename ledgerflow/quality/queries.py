@@ -84,6 +84,11 @@ def inconsistent_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail.inconsistent_operations(load(spark, data_dir, DDS_OPERATIONS))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List statuses, types and countries that differ from their usual spelling only in case or padding."""
+    return detail.spelling_variants(load(spark, data_dir, DDS_OPERATIONS))
+
+
 def suspect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag quotes that jump or contradict the opposite quote, with the turnover that depends on them."""
     return detail.suspect_rates(*load_detail_layer(spark, data_dir))

@@ -33,7 +33,7 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark):
     assert bag(result.drop("account_number")) == {(1, 600): 600, (1000, 301): 301, (-5, 2): 2}
 
 
-def test_planted_groups_are_found_despite_a_hub_that_pays_everyone(spark):
+def test_planted_groups_are_found_despite_a_hub_that_pays_everyone(spark, hot_keys):
     groups = [range(first, first + 8) for first in range(10, 110, 10)]
     inside = [pair for group in groups for pair in combinations(group, 2)] * 2
     links = [*inside, *((a[0], b[1]) for a, b in pairwise(groups)), *((999, n) for group in groups for n in group)]

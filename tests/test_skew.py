@@ -33,13 +33,13 @@ def largest_task_share(rows) -> float:
 
 
 def test_only_heavy_keys_are_hot(skewed):
-    assert {row.key for row in skewed.where(find_hot_keys(skewed, ["key"])).collect()} == {0, None}
-    assert find_hot_keys(skewed, ["time"]) is None
+    assert {row.key for row in skewed.where(find_hot_keys(skewed, ["key"]).include(["key"])).collect()} == {0, None}
+    assert not find_hot_keys(skewed, ["time"])
 
 
 def test_by_default_a_key_is_hot_if_it_outweighs_an_average_partition(spark):
     rows = spark.range(900_000).select(F.when(F.col("id") < 300_000, -1).otherwise(F.col("id") % 20).alias("key"))
-    assert rows.where(find_hot_keys(rows, ["key"])).distinct().collect() == [(-1,)]
+    assert rows.where(find_hot_keys(rows, ["key"]).include(["key"])).distinct().collect() == [(-1,)]
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
