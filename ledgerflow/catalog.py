@@ -2,7 +2,8 @@
 
 A query takes a session and a folder of tables, and returns a DataFrame. Where its result can be
 stated in SQL, the statement lies in the package's ``sql`` folder, in DuckDB's dialect. It is
-written for plainness rather than speed, and the tests hold the query to it.
+written for plainness rather than speed, and the tests hold the query to it. For estimates and
+models, the folder holds the exact figures that they are measured against.
 """
 
 from __future__ import annotations
@@ -31,5 +32,10 @@ def named_queries() -> dict[str, Query]:
 
 def sql_definition(query: Query) -> str | None:
     """The SQL statement of what ``query`` returns, if it has one."""
-    file = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    return read_sql(query.__module__.rpartition(".")[0], query.__name__)
+
+
+def read_sql(package: str, name: str) -> str | None:
+    """A statement from a package's ``sql`` folder, if it is there."""
+    file = resources.files(package) / "sql" / f"{name}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -3,195 +3,25 @@
 from __future__ import annotations
 
 import argparse
-import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
+from ledgerflow import commands
 from ledgerflow.catalog import named_queries
 from ledgerflow.days import DayRange, parse_day
 from ledgerflow.domain import FIRST_BUSINESS_DAY
-from ledgerflow.plans import catch_up, compaction, daily, detail, mart, operation_state, purge, repair, staging
-from ledgerflow.schema import (
-    DDS_CURRENCIES,
-    DDS_OPERATIONS,
-    FEEDS,
-    SRC_TRANSACTIONS,
-    STG_CURRENCIES,
-    STG_TRANSACTIONS,
-    TRACED_PAYMENT_FEED,
-    WAREHOUSE_TABLES,
-)
-from ledgerflow.session import build_session
-from ledgerflow.sketches.refresh import refresh_summaries
-from ledgerflow.sources.database import DatabaseSource
-from ledgerflow.sources.extract import ParquetSource, Source
-from ledgerflow.sources.handoff import Export
-from ledgerflow.sources.warehouse import Warehouse
-from ledgerflow.streaming import conversion, loading, monitors, routing, sessions
-from ledgerflow.streaming.runtime import read_inbox
-
-Arguments = argparse.Namespace
-
-_FEEDS = {feed.name: feed for feed in FEEDS}
-# Staged payments are taken with their origin columns, so that rewriting them loses nothing.
-_TABLES = {spec.name: spec for spec in (*WAREHOUSE_TABLES, TRACED_PAYMENT_FEED.staging)}
-# Each streaming job, followed by the tables whose rows it takes from the inbox.
-_STREAMS = {
-    "cleanse-payments": (loading.cleanse_payments, STG_TRANSACTIONS),
-    "route-late-rows": (routing.route_late_rows, STG_TRANSACTIONS),
-    "maintain-mart": (loading.maintain_mart, DDS_OPERATIONS),
-    "convert-payments": (conversion.convert_payments, DDS_OPERATIONS, DDS_CURRENCIES),
-    "profile-source": (monitors.profile_source, SRC_TRANSACTIONS),
-    "monitor-blocked-share": (monitors.monitor_blocked_share, DDS_OPERATIONS),
-    "alert-overdue": (monitors.alert_overdue, DDS_OPERATIONS),
-    "track-sessions": (sessions.track_sessions, DDS_OPERATIONS),
-}
-
-
-def create(spark: SparkSession, args: Arguments) -> None:
-    """Create the warehouse's tables, or empty them and their rejects."""
-    Warehouse(spark, args.warehouse).create()
-
-
-def run_day(spark: SparkSession, args: Arguments) -> None:
-    """Take one day from the source through staging and detail into the mart."""
-    warehouse = Warehouse(spark, args.warehouse)
-    daily.run_days(warehouse, _source(args), DayRange.only(args.day), args.via_files, args.retry_delay)
-
-
-def backfill(spark: SparkSession, args: Arguments) -> None:
-    """Take a range of days through all three layers."""
-    daily.run_days(Warehouse(spark, args.warehouse), _source(args), args.days, args.via_files, args.retry_delay)
-
-
-def stage(spark: SparkSession, args: Arguments) -> None:
-    """Land a range of days in staging only."""
-    daily.stage_sources(Warehouse(spark, args.warehouse), _source(args), args.days, via_files=args.via_files)
-
-
-def cleanse(spark: SparkSession, args: Arguments) -> None:
-    """Load a range of staged days into the detail tables."""
-    detail.load_detail(Warehouse(spark, args.warehouse), args.days)
-
-
-def refresh_mart(spark: SparkSession, args: Arguments) -> None:
-    """Recompute a range of days and merge them into the mart."""
-    mart.refresh_mart(Warehouse(spark, args.warehouse), args.days)
-
-
-def resume(spark: SparkSession, args: Arguments) -> None:
-    """Bring detail and mart up to date with staging, skipping what is recorded as finished."""
-    catch_up.catch_up(Warehouse(spark, args.warehouse))
-
-
-def export(spark: SparkSession, args: Arguments) -> None:
-    """Write a range of source days as hand-off files, and print the folders that now hold them."""
-    target = Export(spark, args.output, _FEEDS[args.feed])
-    target.write(_source(args).extract(spark, target.feed, args.days), args.days)
-    print(*target.files.folders(args.days), sep="\n")
-
-
-def load_files(spark: SparkSession, args: Arguments) -> None:
-    """Bulk-load hand-off files into staging and the reject table."""
-    staging.load_files(Warehouse(spark, args.warehouse), _FEEDS[args.feed], args.path)
-
-
-def replay_rejects(spark: SparkSession, args: Arguments) -> None:
-    """Stage the rejected lines whose only faults are of format."""
-    repair.replay_rejects(Warehouse(spark, args.warehouse), _FEEDS[args.feed])
-
-
-def reprocess_late(spark: SparkSession, args: Arguments) -> None:
-    """Load what came late for a range of closed days, and refresh the mart rows that it changes."""
-    warehouse = Warehouse(spark, args.warehouse)
-    payments, rates = warehouse[STG_TRANSACTIONS].read(args.days), warehouse[STG_CURRENCIES].read(args.days)
-    mart.reprocess_late_days(warehouse, payments, rates, args.days).show(truncate=False)
-
+from ledgerflow.plans.daily import RETRY_DELAY_SECONDS
+from ledgerflow.schema import DDS_OPERATIONS
+from ledgerflow.session import build_session, local_session
 
-def apply_corrections(spark: SparkSession, args: Arguments) -> None:
-    """Merge resent payments into the detail table so that the latest load wins."""
-    warehouse = Warehouse(spark, args.warehouse)
-    changes = detail.apply_corrections(warehouse, warehouse[STG_TRANSACTIONS].read(args.days))
-    changes.groupBy("change_kind").count().show()
 
-
-def update_state(spark: SparkSession, args: Arguments) -> None:
-    """Bring the table of each operation's latest status up to date."""
-    operation_state.update_operation_state(Warehouse(spark, args.warehouse))
-
-
-def summarize(spark: SparkSession, args: Arguments) -> None:
-    """Bring the stored sender sketches and the filter of known keys up to date."""
-    refresh_summaries(Warehouse(spark, args.warehouse))
-
-
-def purge_staging(spark: SparkSession, args: Arguments) -> None:
-    """Delete the staged payments that the detail table holds unchanged."""
-    warehouse = Warehouse(spark, args.warehouse)
-    purge.purge_loaded(warehouse, warehouse[DDS_OPERATIONS].read(warehouse[STG_TRANSACTIONS].days()))
-
-
-def compact(spark: SparkSession, args: Arguments) -> None:
-    """Regroup a table's days into daily, monthly and yearly units."""
-    compaction.compact_by_age(Warehouse(spark, args.warehouse), _TABLES[args.table], compaction.AgeTiers(args.as_of))
-
-
-def consolidate(spark: SparkSession, args: Arguments) -> None:
-    """Merge the files of each day that a table received in several loads."""
-    compaction.consolidate_days(Warehouse(spark, args.warehouse)[_TABLES[args.table]])
-
-
-def stream_files(spark: SparkSession, args: Arguments) -> None:
-    """Load hand-off files into staging as they appear in a folder."""
-    loading.ingest_files(Warehouse(spark, args.warehouse), _FEEDS[args.feed], args.inbox, args.every).awaitTermination()
-
-
-def stream(spark: SparkSession, args: Arguments) -> None:
-    """Run a streaming job over the Parquet files that appear under <inbox>/<table name>."""
-    job, *inputs = _STREAMS[args.name]
-    streams = (read_inbox(spark, f"{args.inbox}/{spec.name}", spec) for spec in inputs)
-    job(Warehouse(spark, args.warehouse), *streams, every=args.every).awaitTermination()
-
-
-def list_unused(spark: SparkSession, args: Arguments) -> None:
-    """Print the folders that the warehouse's tables no longer use."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders():
-        print(folder)
-
-
-def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query over a warehouse or a folder of Parquet tables, which is only read."""
-    _deliver(named_queries()[args.name](spark, args.tables), args.output)
-
-
-def sql(spark: SparkSession, args: Arguments) -> None:
-    """Run a Spark SQL query over a range of days of the warehouse's tables."""
-    Warehouse(spark, args.warehouse).create_views(args.days)
-    _deliver(spark.sql(args.statement), args.output)
-
-
-def list_queries(spark: SparkSession, args: Arguments) -> None:
-    """Print the names of all queries, and what each one does."""
-    for name, function in named_queries().items():
-        print(f"{name:32}{function.__doc__.splitlines()[0]}")
-
-
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
-
-
-def _source(args: Arguments) -> Source:
-    if not args.source.startswith("jdbc:"):
-        return ParquetSource(args.source)
-    properties = json.loads(args.connection.read_text()) if args.connection else {}
-    return DatabaseSource(args.source, args.source_schema, args.connections, properties)
+def _day(text: str) -> date:
+    try:
+        return parse_day(text)
+    except ValueError as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from fault
 
 
 _OPTIONS = {
@@ -200,15 +30,17 @@ _OPTIONS = {
     "--source-schema": {"default": "public", "help": "database schema of the source tables"},
     "--connection": {"type": Path, "help": "JSON file of connection properties, such as user and password"},
     "--connections": {"type": int, "default": 8, "help": "database connections per table"},
-    "--day": {"required": True, "type": parse_day, "help": "yyyy-MM-dd"},
-    "--first-day": {"type": parse_day, "default": FIRST_BUSINESS_DAY, "help": "default: %(default)s"},
-    "--last-day": {"type": parse_day, "default": date.max, "help": "default: no end"},
+    "--day": {"required": True, "type": _day, "help": "yyyy-MM-dd"},
+    "--first-day": {"type": _day, "default": FIRST_BUSINESS_DAY, "help": "default: %(default)s"},
+    "--last-day": {"type": _day, "default": date.max, "help": "default: no end"},
     "--via-files": {"action": "store_true", "help": "keep each extracted day as hand-off files"},
-    "--retry-delay": {"type": float, "default": daily.RETRY_DELAY_SECONDS, "help": "seconds before a layer's retry"},
-    "--feed": {"required": True, "choices": list(_FEEDS)},
+    "--retry-delay": {"type": float, "default": RETRY_DELAY_SECONDS, "help": "seconds before a layer's retry"},
+    "--feed": {"required": True, "choices": list(commands.FEEDS_BY_NAME)},
     "--path": {"required": True, "help": "a file, or a folder of files"},
-    "--table": {"default": DDS_OPERATIONS.name, "choices": list(_TABLES)},
-    "--as-of": {"required": True, "type": parse_day, "help": "the day from which ages are counted"},
+    "--table": {"default": DDS_OPERATIONS.name, "choices": list(commands.TABLES)},
+    "--as-of": {"required": True, "type": _day, "help": "the day from which ages are counted"},
+    "--local": {"type": int, "metavar": "CORES", "help": "run on this machine, with settings for small tables"},
+    "--model-path": {"required": True, "help": "folder of the stored model; training needs a new one"},
     "--output": {"help": "a new folder for the result; without it the first rows are shown"},
     "--inbox": {"required": True, "help": "the folder in which new files appear"},
     "--every": {"help": "an interval such as '1 minute'; without it the job ends when the inbox is used up"},
@@ -219,35 +51,45 @@ _RANGE = ("--first-day", "--last-day")
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerflow", description="Load and query a payments warehouse.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def add(job: Callable[[SparkSession, Arguments], None], *options: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+    def add(job: Callable[..., None], *options: str, names: Iterable[str] = ()) -> argparse.ArgumentParser:
+        command = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in options:
+        if names:
+            command.add_argument("name", choices=list(names))
+        for option in (*options, "--local"):
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    add(create, "--warehouse")
-    add(run_day, "--warehouse", *_SOURCE, "--day", "--via-files", "--retry-delay")
-    add(backfill, "--warehouse", *_SOURCE, *_RANGE, "--via-files", "--retry-delay")
-    add(stage, "--warehouse", *_SOURCE, *_RANGE, "--via-files")
-    for job in (cleanse, refresh_mart, reprocess_late, apply_corrections):
+    add(commands.create, "--warehouse")
+    add(commands.run_day, "--warehouse", *_SOURCE, "--day", "--via-files", "--retry-delay")
+    add(commands.backfill, "--warehouse", *_SOURCE, *_RANGE, "--via-files", "--retry-delay")
+    add(commands.stage, "--warehouse", *_SOURCE, *_RANGE, "--via-files")
+    for job in (commands.cleanse, commands.refresh_mart, commands.reprocess_late, commands.apply_corrections):
         add(job, "--warehouse", *_RANGE)
-    for job in (resume, update_state, summarize, purge_staging, list_unused):
+    export = add(commands.export, *_SOURCE, *_RANGE, "--feed")
+    export.add_argument("--output", required=True, help="root folder of the files")
+    add(commands.load_files, "--warehouse", "--feed", "--path")
+    add(commands.replay_rejects, "--warehouse", "--feed")
+
+    for job in (commands.resume, commands.update_state, commands.summarize, commands.purge_staging):
         add(job, "--warehouse")
-    add(load_files, "--warehouse", "--feed", "--path")
-    add(replay_rejects, "--warehouse", "--feed")
-    add(compact, "--warehouse", "--table", "--as-of")
-    add(consolidate, "--warehouse", "--table")
-    add(stream_files, "--warehouse", "--feed", "--inbox", "--every")
-    add(stream, "--warehouse", "--inbox", "--every").add_argument("name", choices=list(_STREAMS))
-    add(export, *_SOURCE, *_RANGE, "--feed").add_argument("--output", required=True, help="root folder of the files")
-    add(sql, "--warehouse", *_RANGE, "--output").add_argument("statement")
-    add(list_queries)
-    run_query = add(query, "--output")
-    run_query.add_argument("name", choices=list(named_queries()), metavar="name", help="see list-queries")
-    run_query.add_argument("--tables", required=True, help="a warehouse, or a folder of Parquet tables")
+    add(commands.consolidate, "--warehouse", "--table")
+    add(commands.compact, "--warehouse", "--table", "--as-of")
+    add(commands.list_unused, "--warehouse")
+
+    add(commands.stream_files, "--warehouse", "--feed", "--inbox", "--every")
+    add(commands.stream, "--warehouse", "--inbox", "--every", names=commands.STREAMS)
+    add(commands.train, "--warehouse", "--day", "--model-path", names=commands.MODELS)
+    add(commands.score, "--warehouse", "--day", "--model-path", "--output", names=commands.MODELS)
+
+    add(commands.sql, "--warehouse", *_RANGE, "--output").add_argument("statement")
+    query = add(commands.query, "--output")
+    query.add_argument("name", choices=list(named_queries()), metavar="name", help="see below")
+    query.add_argument("--tables", required=True, help="a warehouse, or a folder of Parquet tables")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:32}{each.__doc__.splitlines()[0]}" for name, each in named_queries().items())
     return parser
 
 
@@ -260,4 +102,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.days = DayRange(args.first_day, args.last_day)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerflow").setLevel(logging.INFO)
-    args.job(build_session(), args)
+    args.job(local_session(args.local) if args.local else build_session(), args)

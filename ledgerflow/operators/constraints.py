@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.predicates import any_null
@@ -31,11 +34,29 @@ def violations_by_day(batch: DataFrame, spec: TableSpec, held: DataFrame | None
     )
 
 
-def checked_days(batch: DataFrame, spec: TableSpec) -> dict[date, int]:
-    """The days of ``batch`` with their row counts. Raises if it holds a forbidden null or a key twice."""
+def checked_days(batch: DataFrame, spec: TableSpec) -> set[date]:
+    """The days that ``batch`` has rows for. Raises if it holds a forbidden null or a key twice."""
     report = violations_by_day(batch, spec).collect()
     null_rows = sum(row.null_rows for row in report)
     repeated_keys = sum(row.repeated_keys for row in report)
     if null_rows or repeated_keys:
         raise ConstraintViolation(f"{spec.name}: {null_rows} rows with nulls, {repeated_keys} repeated keys")
-    return {row.day: row.offered_rows for row in report}
+    return {row.day for row in report}
+
+
+@contextmanager
+def enforced(rows: DataFrame, spec: TableSpec) -> Iterator[DataFrame]:
+    """Yield ``rows`` such that a job reading them stops at a forbidden null or a repeated key.
+
+    This costs no pass of its own, and no shuffle or sort if the rows were just deduplicated by key.
+    """
+    complaint = f"{spec.name}: a row has a null or repeats a key"
+    copies = F.count("*").over(Window.partitionBy(*spec.key))
+    offends = any_null(spec.required) | (F.col("_copies") > 1)
+    passes = F.when(offends, F.raise_error(complaint)).otherwise(True)
+    try:
+        yield rows.withColumn("_copies", copies).where(passes).drop("_copies")
+    except SparkRuntimeException as failure:
+        if complaint in str(failure):
+            raise ConstraintViolation(complaint) from failure
+        raise

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import period_of
 from ledgerflow.schema import Layout, TableSpec, optional
-from ledgerflow.sources.table import DayTable, Mark
+from ledgerflow.sources.manifest import Mark
+from ledgerflow.sources.table import DayTable
 from ledgerflow.sources.warehouse import Warehouse
 
 _WRITER = "compaction"

@@ -24,7 +24,7 @@ from ledgerflow.schema import (
 )
 from ledgerflow.scratch import cached, materialize
 from ledgerflow.session import run_together
-from ledgerflow.sources.keyed import insert, insert_valid_days, upsert
+from ledgerflow.sources.keyed import insert_new, insert_valid_days, upsert
 from ledgerflow.sources.table import days_in
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -39,12 +39,12 @@ OPERATION_HISTORY = replace(
 
 def load_operations(warehouse: Warehouse, staged: DataFrame, days: DayRange = EVERY_DAY) -> None:
     """Append the clean staged payments of ``days`` whose key is new. Held rows never change."""
-    insert(warehouse[DDS_OPERATIONS], clean_payments(staged.where(days.covers("transaction_dt"))), "skip")
+    insert_new(warehouse[DDS_OPERATIONS], staged.where(days.covers("transaction_dt")), clean_payments)
 
 
 def load_rates(warehouse: Warehouse, staged: DataFrame, days: DayRange = EVERY_DAY) -> None:
     """Append the clean staged quotes of ``days`` whose key is new, with their staging ids."""
-    insert(warehouse[DDS_CURRENCIES], clean_rates(staged.where(days.covers("date_update"))), "skip")
+    insert_new(warehouse[DDS_CURRENCIES], staged.where(days.covers("date_update")), clean_rates)
 
 
 def load_detail(warehouse: Warehouse, days: DayRange) -> None:
@@ -95,6 +95,6 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
     was_held = F.col("held").isNotNull()
     replaced = changes.where(was_held).select(*PAYMENT_KEY, "held.*", F.lit(detail.version()).alias("detail_version"))
-    insert(warehouse[OPERATION_HISTORY], replaced, "skip")
+    insert_new(warehouse[OPERATION_HISTORY], replaced)
     upsert(detail, changes.select(*PAYMENT_COLUMNS))
     return changes.select(*PAYMENT_KEY, F.when(was_held, "updated").otherwise("inserted").alias("change_kind"))

@@ -9,7 +9,8 @@ from ledgerflow.domain import RECIPIENT, SENDER
 from ledgerflow.functions.times import day_of
 from ledgerflow.schema import DDS_OPERATIONS, TableSpec, required
 from ledgerflow.scratch import materialize
-from ledgerflow.sources.table import DayTable, Mark
+from ledgerflow.sources.manifest import Mark
+from ledgerflow.sources.table import DayTable
 from ledgerflow.sources.warehouse import Warehouse
 
 # Stored by the day that an operation began, so a batch rewrites only the days with operations it continues.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.days import DayRange, rows_per_day
 from ledgerflow.operators.skew import join_lookup
-from ledgerflow.schema import PAYMENT_COLUMNS, TRACED_PAYMENT_FEED
+from ledgerflow.schema import PAYMENT_COLUMNS, TRACED_TRANSACTIONS
 from ledgerflow.scratch import materialize
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ def purge_loaded(warehouse: Warehouse, operations: DataFrame) -> None:
     Rows with a null, or whose key is held with other values, stay for review. Only days that lose
     a row are rewritten.
     """
-    staging = warehouse[TRACED_PAYMENT_FEED.staging]
+    staging = warehouse[TRACED_TRANSACTIONS]
     days = staging.days() - {None}
     if not days:
         return

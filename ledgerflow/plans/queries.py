@@ -34,7 +34,7 @@ from ledgerflow.schema import (
     SRC_TRANSACTIONS,
     STG_CURRENCIES,
     STG_TRANSACTIONS,
-    TRACED_PAYMENT_FEED,
+    TRACED_TRANSACTIONS,
     TRANSACTION_LINES,
     TRANSACTION_REJECTS,
     WAREHOUSE_TABLES,
@@ -131,8 +131,8 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the rejected payment lines, and return those that reach staging."""
     warehouse = _with_rejects(spark, data_dir)
-    replay_rejects(warehouse, TRACED_PAYMENT_FEED)
-    return warehouse[TRACED_PAYMENT_FEED.staging].read().select("line_id", *PAYMENT_COLUMNS)
+    replay_rejects(warehouse, PAYMENT_FEED)
+    return warehouse[TRACED_TRANSACTIONS].read().select("line_id", *PAYMENT_COLUMNS)
 
 
 def assign_surrogate_ids(spark: SparkSession, data_dir: str, last_id: int = 0) -> DataFrame:

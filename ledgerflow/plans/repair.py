@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.delimited import SEPARATOR, split_line, unquote
 from ledgerflow.functions.fields import is_integer, is_time
-from ledgerflow.operators.conform import accepted, conform_lines, rejected
-from ledgerflow.plans.staging import Load, append_staged
+from ledgerflow.operators.conform import conform_lines, rejected
+from ledgerflow.plans.staging import Load, stage_accepted
 from ledgerflow.schema import Feed, Field
 from ledgerflow.scratch import cached
-from ledgerflow.sources.table import Mark
+from ledgerflow.sources.manifest import Mark
 from ledgerflow.sources.warehouse import Warehouse
 
 _WRITER = "replay_rejects"
@@ -55,6 +55,5 @@ def replay_rejects(warehouse: Warehouse, feed: Feed) -> None:
         .select("line_id", "file_name", "raw_line", "is_new", F.struct(*feed.rejects.columns).alias("original"))
     )
     with cached(repair_lines(lines, feed.fields)) as repaired:
-        recovered = accepted(repaired).where("is_new").drop("original")
-        append_staged(warehouse, feed, recovered, Load(Mark(_WRITER, str(version))))
+        stage_accepted(warehouse, feed, repaired.where("is_new"), Load(Mark(_WRITER, str(version))))
         rejects.replace_days(rejects.days(), rejected(repaired).select("original.*"))

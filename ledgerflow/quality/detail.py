@@ -8,16 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.domain import (
-    BLOCKED,
-    DONE,
-    FINAL_STATUSES,
-    OPEN_STATUSES,
-    RATE,
-    RECIPIENT,
-    REPORTING_CURRENCY,
-    SENDER,
-)
+from ledgerflow.domain import BLOCKED, DONE, FINAL_STATUSES, OPEN_STATUSES, RATE, RECIPIENT, REPORTING_CURRENCY, SENDER
 from ledgerflow.functions.money import CONVERTED
 from ledgerflow.functions.predicates import has_status
 from ledgerflow.functions.times import day_of

@@ -143,8 +143,11 @@ STG_CURRENCIES = TableSpec(
     layout=Layout.SINGLE_FILE,
 )
 
-_ORIGIN_FIELDS = optional(line_id="bigint", file_name="string")
-_REJECT_FIELDS = _ORIGIN_FIELDS + optional(raw_line="string", reason="string", column_name="string")
+ORIGIN_FIELDS = optional(line_id="bigint", file_name="string")
+# The same table, with the line and file that each row came from where they are known. Jobs write this form.
+TRACED_TRANSACTIONS = replace(STG_TRANSACTIONS, fields=STG_TRANSACTIONS.fields + ORIGIN_FIELDS)
+
+_REJECT_FIELDS = ORIGIN_FIELDS + optional(raw_line="string", reason="string", column_name="string")
 TRANSACTION_REJECTS = TableSpec("stg_transactions_rejects", _REJECT_FIELDS)
 CURRENCY_REJECTS = TableSpec("stg_currencies_rejects", _REJECT_FIELDS)
 
@@ -183,7 +186,7 @@ CDM_GLOBAL_METRICS = TableSpec(
 WAREHOUSE_TABLES = (STG_TRANSACTIONS, STG_CURRENCIES, DDS_OPERATIONS, DDS_CURRENCIES, CDM_GLOBAL_METRICS)
 REJECT_TABLES = (TRANSACTION_REJECTS, CURRENCY_REJECTS)
 
-PAYMENT_FEED = Feed("transactions", SRC_TRANSACTIONS, PAYMENT_FIELDS, STG_TRANSACTIONS, TRANSACTION_REJECTS)
+PAYMENT_FEED = Feed("transactions", SRC_TRANSACTIONS, PAYMENT_FIELDS, TRACED_TRANSACTIONS, TRANSACTION_REJECTS)
 # Lower rates get lower ids, and the lowest id wins among repeats, so a load's survivors are reproducible.
 RATE_FEED = Feed(
     "currencies",
@@ -194,8 +197,3 @@ RATE_FEED = Feed(
     id_order=("currency_with_div", *RATE_KEY),
 )
 FEEDS = (PAYMENT_FEED, RATE_FEED)
-
-# Loads the same staging table, and also stores which line of which file each row came from.
-TRACED_PAYMENT_FEED = replace(
-    PAYMENT_FEED, staging=replace(STG_TRANSACTIONS, fields=STG_TRANSACTIONS.fields + _ORIGIN_FIELDS)
-)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from ledgerflow.schema import DDS_OPERATIONS
 from ledgerflow.sketches.key_filter import KEY_FILTER, build_key_filter
 from ledgerflow.sketches.senders import SENDER_SKETCHES, daily_sender_sketches
-from ledgerflow.sources.table import Mark
+from ledgerflow.sources.manifest import Mark
 from ledgerflow.sources.warehouse import Warehouse
 
 _SUMMARIES = {SENDER_SKETCHES: daily_sender_sketches, KEY_FILTER: build_key_filter}

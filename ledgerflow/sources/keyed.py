@@ -5,36 +5,38 @@ Every key includes the table's time column, so a batch is compared only with the
 
 from __future__ import annotations
 
-from typing import Literal
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.constraints import ConstraintViolation, checked_days, violations_by_day
+from ledgerflow.operators.constraints import ConstraintViolation, checked_days, enforced, violations_by_day
 from ledgerflow.scratch import cached, materialize_measured
-from ledgerflow.session import shuffle_partitions
-from ledgerflow.sources.table import DayTable, days_in, fills_files
+from ledgerflow.sources.table import DayTable, days_in
 
 
-def insert(table: DayTable, rows: DataFrame, on_conflict: Literal["error", "skip"] = "error") -> None:
-    """Append ``rows`` all or nothing, refusing forbidden nulls and repeated keys.
-
-    A key that the table already holds refuses the batch too, unless ``on_conflict`` is ``"skip"``.
-    Then the held row stays as it is, which makes a rerun harmless.
-    """
-    if on_conflict not in ("error", "skip"):
-        raise ValueError(f"on_conflict is 'error' or 'skip', not {on_conflict!r}")
-    key = list(table.spec.key)
+def insert(table: DayTable, rows: DataFrame) -> None:
+    """Append ``rows`` all or nothing. A forbidden null, a repeated key or a held key refuses them all."""
     with cached(rows) as batch:
-        days = checked_days(batch, table.spec)
-        if not table.folders(days):
-            table.append(batch, regroup=not fills_files(days, shuffle_partitions(table.spark)))
-        elif on_conflict == "skip":
-            table.append(batch.join(table.read(days), key, "left_anti"))
-        elif conflicts := batch.join(table.read(days), key, "left_semi").count():
+        held = table.read(checked_days(batch, table.spec))
+        if conflicts := batch.join(held, list(table.spec.key), "left_semi").count():
             raise ConstraintViolation(f"{table.spec.name}: {conflicts} keys are already held")
-        else:
-            table.append(batch)
+        table.append(batch)
+
+
+def insert_new(table: DayTable, rows: DataFrame, clean: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Append those of ``clean(rows)`` whose key is new. Held rows stay as they are, so a rerun is harmless.
+
+    Cleaning, checking and writing are one pass. ``clean`` may drop rows but not change their time,
+    and a forbidden null or repeated key that it lets through refuses the whole batch.
+    """
+    key, days = list(table.spec.key), days_in(rows, table.spec)
+    held = table.read(days).select(*key, F.lit(True).alias("_held"))
+    one_new_day = len(days) == 1 and not table.folders(days)
+    with enforced(clean(rows), table.spec) as batch:
+        # Spark would move an anti join below the deduplication, where repeats still make keys hot.
+        new = batch.join(held, key, "left").where(F.col("_held").isNull())
+        table.append(new, regroup=not one_new_day)
 
 
 def upsert(table: DayTable, rows: DataFrame) -> None:

@@ -6,11 +6,19 @@ import json
 from bisect import bisect_left
 from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import NamedTuple
 
 from ledgerflow.days import Days
 from ledgerflow.sources.folder import Folder
 
 
+class Mark(NamedTuple):
+    """Identifies a change. If the writer's last change had the same token, the change is skipped."""
+
+    writer: str
+    token: str
+
+
 @dataclass(frozen=True)
 class Batch:
     """The output folder of one Spark write, the version that added it, and its days still in use."""
@@ -49,6 +57,10 @@ class Manifest:
         stored = {"version": self.version, "batches": [vars(batch) for batch in self.batches], "marks": self.marks}
         folder.publish_text(_file_name(self.version), json.dumps(stored, default=date.isoformat))
 
+    def has(self, mark: Mark | None) -> bool:
+        """Whether the change with this mark was made already."""
+        return mark is not None and self.marks.get(mark.writer) == mark.token
+
     def batches_without(self, days: Days) -> tuple[Batch, ...]:
         trimmed = (replace(b, days=tuple(day for day in b.days if day not in days)) for b in self.batches)
         return tuple(batch for batch in trimmed if batch.days)

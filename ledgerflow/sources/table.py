@@ -17,27 +17,20 @@ import math
 import uuid
 from collections.abc import Mapping
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.days import Days
-from ledgerflow.schema import Layout, TableSpec
+from ledgerflow.schema import Field, Layout, TableSpec
 from ledgerflow.sources.folder import Folder
-from ledgerflow.sources.manifest import Batch, Manifest
+from ledgerflow.sources.manifest import Batch, Manifest, Mark
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_DIVERTED_DAY = "0000-01-01"
 ROWS_PER_FILE = 250_000
 
 
-class Mark(NamedTuple):
-    """Identifies a change. If the writer's last change had the same token, the change is skipped."""
-
-    writer: str
-    token: str
-
-
 class DayTable:
     """One stored table. It reads as empty until it is first written."""
 
@@ -74,7 +67,7 @@ class DayTable:
     def unused_folders(self) -> list[str]:
         """Day folders of replaced or unfinished writes, for a retention policy to reclaim."""
         batches = [name for name in Folder(self.spark, self.path).names() if name.startswith("batch=")]
-        written = {self._day_folder(batch, day) for batch in batches for day in self._written_days(batch)}
+        written = {self._day_folder(batch, day) for batch in batches for day in self._day_names(batch)}
         return sorted(written - set(self.folders()))
 
     def read(self, days: Days | None = None, since: int = 0, until: float = math.inf) -> DataFrame:
@@ -89,11 +82,11 @@ class DayTable:
     def reset(self, rows: DataFrame | None = None) -> None:
         """Create the table, or drop all that it holds, and fill it with ``rows``."""
         version = self.version() + 1
-        batches = () if rows is None else self._write(rows, version)
+        batches = () if rows is None else self._batches(self._write(rows), version)
         Manifest(version, batches).publish(self._manifests)
 
     def append(self, rows: DataFrame, mark: Mark | None = None, regroup: bool = True) -> None:
-        """Add ``rows`` as they are. ``keyed.insert`` does so under the table's constraints."""
+        """Add ``rows`` as they are. The functions of ``keyed`` do so under the table's constraints."""
         self.replace_days((), rows, mark, regroup)
 
     def replace_days(self, days: Days, rows: DataFrame, mark: Mark | None = None, regroup: bool = True) -> None:
@@ -102,22 +95,35 @@ class DayTable:
         Turning ``regroup`` off saves a balanced table its shuffle, if the rows' partitions make good files already.
         """
         current = self.manifest()
-        if mark and current.marks.get(mark.writer) == mark.token:
-            return
-        version = current.version + 1
-        batches = current.batches_without(days) + self._write(rows, version, regroup)
-        if batches != current.batches or current.version == 0:
-            marks = {**current.marks, mark.writer: mark.token} if mark else current.marks
-            Manifest(version, batches, marks).publish(self._manifests)
+        if not current.has(mark):
+            self._publish(current, days, self._write(rows, regroup), mark)
 
-    def _write(self, rows: DataFrame, version: int, regroup: bool = True) -> tuple[Batch, ...]:
-        typed = rows.select(*(F.col(field.name).cast(field.dtype) for field in self.spec.fields))
-        spread = self._spread(typed.withColumn("day", self.spec.day), regroup)
+    def append_or_divert(self, rows: DataFrame, unfit: Column, other: DayTable, mark: Mark, regroup: bool) -> None:
+        """Add the ``unfit`` rows to the table ``other`` and the rest to this one, computing ``rows`` only once.
+
+        The write files the unfit rows under an impossible day, from where ``other`` takes them.
+        """
+        current = self.manifest()
+        if current.has(mark):
+            return
+        day = F.when(unfit, F.lit(_DIVERTED_DAY).cast("date")).otherwise(self.spec.day)
+        folder = self._write(rows, regroup, day, other.spec.fields)
+        if _DIVERTED_DAY in self._day_names(folder):
+            diverted = self.spark.read.schema(other.spec.ddl).parquet(self._day_folder(folder, _DIVERTED_DAY))
+            other.append(diverted, mark)
+        self._publish(current, (), folder, mark)
+
+    def _write(
+        self, rows: DataFrame, regroup: bool = True, day: Column | None = None, more_fields: tuple[Field, ...] = ()
+    ) -> str:
+        """Write ``rows`` into a new folder, which no reader sees yet, and return its name."""
+        dtypes = {field.name: field.dtype for field in self.spec.fields + more_fields}
+        typed = rows.select(*(F.col(name).cast(dtype) for name, dtype in dtypes.items()))
+        spread = self._spread(typed.withColumn("day", self.spec.day if day is None else day), regroup)
         folder = f"batch={uuid.uuid4().hex}"
         writer = spread.sortWithinPartitions("day", *self.spec.sort_by).write.partitionBy("day")
         writer.save(f"{self.path}/{folder}", format=self.spec.file_format)
-        days = self._written_days(folder)
-        return (Batch(folder, version, days),) if days else ()
+        return folder
 
     def _spread(self, rows: DataFrame, regroup: bool) -> DataFrame:
         """Bring each day together in few files. Rebalancing splits a large day over many tasks."""
@@ -129,13 +135,26 @@ class DayTable:
             return rows.repartitionByRange("day", *self.spec.sort_by)
         return rows.hint("rebalance", "day") if regroup else rows
 
-    def _day_folder(self, batch: str, day: date | None) -> str:
-        return f"{self.path}/{batch}/day={day or _NULL_DAY}"
+    def _publish(self, current: Manifest, dropped: Days, folder: str, mark: Mark | None) -> None:
+        """Publish the version that follows ``current``, unless it would hold the same."""
+        version = current.version + 1
+        batches = current.batches_without(dropped) + self._batches(folder, version)
+        if batches != current.batches or current.version == 0:
+            marks = {**current.marks, mark.writer: mark.token} if mark else current.marks
+            Manifest(version, batches, marks).publish(self._manifests)
+
+    def _batches(self, folder: str, version: int) -> tuple[Batch, ...]:
+        """The manifest's entry for a written folder; none if it has no rows."""
+        names = (name for name in self._day_names(folder) if name != _DIVERTED_DAY)
+        days = tuple(None if name == _NULL_DAY else date.fromisoformat(name) for name in names)
+        return (Batch(folder, version, days),) if days else ()
+
+    def _day_names(self, folder: str) -> list[str]:
+        entries = Folder(self.spark, f"{self.path}/{folder}").names()
+        return sorted(entry.removeprefix("day=") for entry in entries if entry.startswith("day="))
 
-    def _written_days(self, batch: str) -> tuple[date | None, ...]:
-        names = sorted(Folder(self.spark, f"{self.path}/{batch}").names())
-        values = (name.removeprefix("day=") for name in names if name.startswith("day="))
-        return tuple(None if value == _NULL_DAY else date.fromisoformat(value) for value in values)
+    def _day_folder(self, folder: str, day: date | str | None) -> str:
+        return f"{self.path}/{folder}/day={day or _NULL_DAY}"
 
 
 def fills_files(rows_per_day: Mapping[date, int], partitions: int) -> bool:

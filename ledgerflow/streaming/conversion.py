@@ -15,7 +15,7 @@ from ledgerflow.operators.conversion import CURRENCY_DAY, quotes_into
 from ledgerflow.operators.payments import done_rows
 from ledgerflow.schema import Layout, TableSpec, required
 from ledgerflow.session import run_together
-from ledgerflow.sources.table import Mark
+from ledgerflow.sources.manifest import Mark
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.runtime import start_job
 

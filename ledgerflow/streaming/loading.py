@@ -6,6 +6,8 @@ remembered lies in day-partitioned tables instead, of which a batch reads only t
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,8 +20,8 @@ from ledgerflow.operators.payments import done_rows
 from ledgerflow.plans.staging import Load, load_lines
 from ledgerflow.schema import CDM_GLOBAL_METRICS, DDS_CURRENCIES, DDS_OPERATIONS, Feed, TableSpec, required
 from ledgerflow.sources.handoff import read_lines
-from ledgerflow.sources.keyed import insert, upsert
-from ledgerflow.sources.table import Mark
+from ledgerflow.sources.keyed import insert_new, upsert
+from ledgerflow.sources.manifest import Mark
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.runtime import start_job
 
@@ -44,7 +46,7 @@ def cleanse_payments(warehouse: Warehouse, staged: DataFrame, every: str | None
     """Append each new key to the detail table once, with the values of the earliest load that has it."""
 
     def store(loads: DataFrame, mark: Mark) -> None:
-        insert(warehouse[DDS_OPERATIONS], clean_payments(loads, prefer=[F.asc("loaded_at")]), "skip")
+        insert_new(warehouse[DDS_OPERATIONS], loads, partial(clean_payments, prefer=[F.asc("loaded_at")]))
 
     return start_job("cleanse_payments", staged, warehouse, store, every)
 

@@ -14,8 +14,8 @@ from ledgerflow.functions.money import share
 from ledgerflow.functions.predicates import any_null, from_test_account, has_status
 from ledgerflow.schema import PAYMENT_COLUMNS, Layout, TableSpec, optional, required
 from ledgerflow.scratch import materialize
-from ledgerflow.sources.keyed import insert, upsert
-from ledgerflow.sources.table import Mark
+from ledgerflow.sources.keyed import insert_new, upsert
+from ledgerflow.sources.manifest import Mark
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.runtime import start_job
 
@@ -132,7 +132,7 @@ def alert_overdue(
             .unionByName(unfinished)
             .withColumn("overdue", F.coalesce(F.col("deadline") < clock, F.lit(False)))
         )
-        insert(warehouse[OVERDUE_ALERTS], candidates.where("overdue"), "skip")
+        insert_new(warehouse[OVERDUE_ALERTS], candidates.where("overdue"))
         awaited.replace_days(awaited.days(), candidates.where(~F.col("overdue")))
 
     return start_job("alert_overdue", histories, warehouse, store, every, output_mode="update")

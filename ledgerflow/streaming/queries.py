@@ -18,9 +18,9 @@ from ledgerflow.schema import (
     CDM_GLOBAL_METRICS,
     DDS_CURRENCIES,
     DDS_OPERATIONS,
+    PAYMENT_FEED,
     SRC_TRANSACTIONS,
     STG_TRANSACTIONS,
-    TRACED_PAYMENT_FEED,
     TRANSACTION_LINES,
     TableSpec,
 )
@@ -42,7 +42,7 @@ def _replay_table(
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Load payment files as they arrive, and return what was staged and rejected per file."""
-    warehouse, feed = sandbox(spark, data_dir), TRACED_PAYMENT_FEED
+    warehouse, feed = sandbox(spark, data_dir), PAYMENT_FEED
     inbox = f"{warehouse.root}/inbox"
     for number, lines in enumerate(split_into_waves(load(spark, data_dir, TRANSACTION_LINES), "received_at", waves)):
         restore_deliveries(lines, f"{inbox}/{number}")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.ordered import previous_max, scan
-from ledgerflow.operators.skew import join_lookup
 from ledgerflow.schema import STG_TRANSACTIONS, TableSpec, optional
-from ledgerflow.scratch import cached, materialize
+from ledgerflow.scratch import materialize
 from ledgerflow.session import run_together
-from ledgerflow.sources.table import Mark
+from ledgerflow.sources.manifest import Mark
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.runtime import start_job
 
@@ -37,14 +36,13 @@ def route_late_rows(
         seen, time = warehouse[SEEN_LOADS], F.col("transaction_dt")
         is_late = F.col("high_water") - time > F.lit(tolerance)
         route = F.when(time.isNull(), "undated").when(is_late, "late").otherwise("on_time")
-        with cached(batch):
-            loads = materialize(_with_high_water(batch, seen.read()))
-            rows = join_lookup(batch, loads, ["loaded_at"])
-            run_together(
-                warehouse.spark,
-                partial(seen.replace_days, seen.days(), loads),
-                *(partial(warehouse[spec].append, rows.where(route == name), mark) for name, spec in ROUTES.items()),
-            )
+        loads = materialize(_with_high_water(batch, seen.read()))
+        rows = batch.join(loads, "loaded_at")
+        run_together(
+            warehouse.spark,
+            partial(seen.replace_days, seen.days(), loads),
+            *(partial(warehouse[spec].append, rows.where(route == name), mark) for name, spec in ROUTES.items()),
+        )
 
     return start_job("route_late_rows", staged, warehouse, store, every)
 

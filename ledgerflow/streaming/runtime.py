@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.schema import TableSpec
 from ledgerflow.scratch import materialize, scratch_scope
 from ledgerflow.sources.folder import Folder
-from ledgerflow.sources.table import Mark
+from ledgerflow.sources.manifest import Mark
 from ledgerflow.sources.warehouse import Warehouse
 
 

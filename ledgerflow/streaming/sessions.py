@@ -14,7 +14,8 @@ from ledgerflow.functions.predicates import has_status
 from ledgerflow.functions.times import slot_of, time_literal
 from ledgerflow.schema import TableSpec, optional
 from ledgerflow.scratch import materialize
-from ledgerflow.sources.table import Mark, days_in
+from ledgerflow.sources.manifest import Mark
+from ledgerflow.sources.table import days_in
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.runtime import start_job
 

@@ -69,9 +69,11 @@ def test_day_by_day_equals_a_backfill_and_a_rerun_only_grows_staging(warehouse,
 
 
 @pytest.mark.parametrize("via_files", [False, True])
-def test_a_load_that_fills_its_files_is_written_as_it_is_partitioned(warehouse, source, monkeypatch, via_files):
+def test_a_large_new_day_is_written_as_it_is_partitioned(warehouse, source, monkeypatch, configure, via_files):
     monkeypatch.setattr("ledgerflow.sources.table.ROWS_PER_FILE", 0)
-    run_days(warehouse, source, BUSINESS_DAYS, via_files)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for day in (1, 2):
+        run_days(warehouse, source, DayRange.only(date(2022, 10, day)), via_files)
     assert bag(warehouse[CDM_GLOBAL_METRICS].read()) == GOLDEN_MART
     assert sizes(warehouse) == [14, 8, 10, 6, 3]
     assert len(warehouse[DDS_OPERATIONS].read().inputFiles()) > len(warehouse[DDS_OPERATIONS].days())
@@ -87,7 +89,9 @@ def test_extracted_rows_are_reported_per_day(warehouse, source):
     assert stage_source(warehouse, RATE_FEED, source, BUSINESS_DAYS) == {date(2022, 10, 1): 7, date(2022, 10, 2): 2}
 
 
-@pytest.mark.parametrize("failing", [TRANSACTION_REJECTS, DDS_CURRENCIES, CDM_GLOBAL_METRICS], ids=lambda s: s.name)
+@pytest.mark.parametrize(
+    "failing", [TRANSACTION_REJECTS, STG_TRANSACTIONS, DDS_CURRENCIES, CDM_GLOBAL_METRICS], ids=lambda spec: spec.name
+)
 def test_a_failed_layer_is_retried_without_doubling_rows(warehouse, source, stop_before, failing):
     warehouse.create()
     stop_before(failing)
@@ -156,8 +160,12 @@ def test_the_command_line_loads_maintains_and_queries_a_warehouse(spark, warehou
     unused = capsys.readouterr().out.split()
     assert any(folder.startswith(f"{warehouse.root}/stg_transactions/") for folder in unused)
     assert not any(folder in unused for spec in WAREHOUSE_TABLES for folder in warehouse[spec].folders())
-    main(["list-queries"])
-    assert "daily_metrics" in capsys.readouterr().out
+
+
+def test_the_command_line_describes_the_queries(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "Fill an empty warehouse" in capsys.readouterr().out
 
 
 def test_the_command_line_runs_the_layers_one_by_one(warehouse, source, tmp_path, capsys):

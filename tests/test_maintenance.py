@@ -15,9 +15,10 @@ from ledgerflow.schema import (
     CDM_GLOBAL_METRICS,
     DDS_CURRENCIES,
     DDS_OPERATIONS,
+    PAYMENT_FEED,
     STG_CURRENCIES,
     STG_TRANSACTIONS,
-    TRACED_PAYMENT_FEED,
+    TRACED_TRANSACTIONS,
     TRANSACTION_REJECTS,
 )
 from ledgerflow.sources.keyed import insert, upsert
@@ -72,12 +73,12 @@ def test_replayed_rejects_are_staged_once_even_if_more_arrive_after_a_stop(spark
     rejects = fill(warehouse, TRANSACTION_REJECTS, [with_commas(1), hopeless])
     stop_before(TRANSACTION_REJECTS)
     with pytest.raises(Stopped):
-        replay_rejects(warehouse, TRACED_PAYMENT_FEED)
+        replay_rejects(warehouse, PAYMENT_FEED)
     rejects.append(frame(spark, TRANSACTION_REJECTS, [with_commas(2)]))
 
     for _ in range(2):
-        replay_rejects(warehouse, TRACED_PAYMENT_FEED)
-        assert values(warehouse[TRACED_PAYMENT_FEED.staging].read(), "line_id") == [1, 2]
+        replay_rejects(warehouse, PAYMENT_FEED)
+        assert values(warehouse[TRACED_TRANSACTIONS].read(), "line_id") == [1, 2]
         assert bag(rejects.read()) == bag_of(TRANSACTION_REJECTS, [hopeless])
 
 

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.analytics.lifecycle import settlement_waits
+from ledgerflow.catalog import read_sql
+from ledgerflow.cli import main
 from ledgerflow.days import DayRange
 from ledgerflow.models import queries
 from ledgerflow.models.anomalies import score_anomalies
@@ -19,44 +21,13 @@ from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, connect
 from tests.rows import at, frame, payment, uuid_of, write_tables
 
-# What each prediction is compared with; the rest of its result is exact.
+# Each query's predicted column, and the statement that gives the rest of its result exactly.
 FACTS = {
-    (queries.blocked_payment_risk, "risk"): """
-        SELECT operation_id,
-               CASE WHEN bool_or(status = 'blocked') THEN 1 WHEN bool_or(status = 'done') THEN 0 END AS outcome
-        FROM dds_operations GROUP BY operation_id HAVING min(transaction_dt) >= DATE '2022-12-01'
-    """,
-    (queries.settlement_time_model, "predicted_seconds"): """
-        SELECT operation_id,
-               min(date_diff('microsecond', queued_at, transaction_dt))
-                   FILTER (status = 'done' AND transaction_dt > queued_at) / 1e6 AS actual_seconds
-        FROM (
-            SELECT *, min(transaction_dt) FILTER (status = 'queued') OVER (PARTITION BY operation_id) AS queued_at
-            FROM dds_operations
-        )
-        WHERE queued_at >= DATE '2022-12-01' GROUP BY operation_id
-    """,
-    (queries.sender_churn_model, "churn_score"): """
-        SELECT account_number_from, NOT bool_or(strftime(transaction_dt, '%Y-%m') = '2022-12') AS churned
-        FROM dds_operations GROUP BY account_number_from HAVING bool_or(strftime(transaction_dt, '%Y-%m') = '2022-11')
-    """,
-    (queries.daily_volume_forecast, "forecast"): """
-        WITH done AS (SELECT *, transaction_dt::DATE AS day FROM dds_operations WHERE status = 'done')
-        SELECT currency_code, day, count(amount) AS actual
-        FROM (
-            SELECT DISTINCT currency_code, DATE '2022-12-18' + unnest(range(14))::INTEGER AS day
-            FROM done WHERE done.day BETWEEN DATE '2022-10-01' AND DATE '2022-12-17'
-        )
-        LEFT JOIN done USING (currency_code, day) GROUP BY ALL
-    """,
-    (queries.sender_segments, "segment"): """
-        SELECT account_number_from,
-               avg((transaction_type = 'purchase')::INTEGER) AS purchase_share,
-               avg((transaction_type = 'transfer')::INTEGER) AS transfer_share,
-               avg((transaction_type = 'bill')::INTEGER) AS bill_share,
-               avg((transaction_type = 'cash_out')::INTEGER) AS cash_out_share
-        FROM dds_operations WHERE status = 'done' GROUP BY ALL
-    """,
+    (queries.blocked_payment_risk, "risk"): "operation_outcomes",
+    (queries.settlement_time_model, "predicted_seconds"): "actual_waits",
+    (queries.sender_churn_model, "churn_score"): "churned_senders",
+    (queries.daily_volume_forecast, "forecast"): "actual_daily_volume",
+    (queries.sender_segments, "segment"): "sender_type_shares",
 }
 
 
@@ -70,7 +41,7 @@ def test_every_row_gets_a_finite_prediction_beside_the_exact_facts(spark, tmp_pa
     few = [payment(1, "2022-11-30"), payment(2, "2022-12-01", status="queued", amount=-(2**63))]
     data_dir = write_tables(tmp_path, awkward_tables(seed=4) if history == "awkward" else {DDS_OPERATIONS: few})
     result = query(spark, data_dir)
-    assert_matches_sql(result.drop(prediction), FACTS[query, prediction], data_dir)
+    assert_matches_sql(result.drop(prediction), read_sql("ledgerflow.models", FACTS[query, prediction]), data_dir)
     assert result.toPandas()[prediction].between(0, 1 if prediction in ("risk", "churn_score") else 1e9).all()
 
 
@@ -114,10 +85,7 @@ def test_segments_are_tight_and_each_sender_is_in_its_nearest(spark, data_root,
 @pytest.mark.parametrize(("scale", "most"), [("sf0.01", 1.2), ("sf0.1", 0.8)])
 def test_forecast_against_each_currencys_mean(spark, data_root, scale, most):
     data_dir = str(data_root / scale)
-    sql = """
-        SELECT currency_code, count(*) / 78 FROM dds_operations
-        WHERE status = 'done' AND transaction_dt::DATE BETWEEN DATE '2022-10-01' AND DATE '2022-12-17' GROUP BY ALL
-    """
+    sql = read_sql("ledgerflow.models", "mean_daily_volume")
     days = queries.daily_volume_forecast(spark, data_dir).toPandas()
     means = days.currency_code.map(dict(connect(data_dir).sql(sql).fetchall()))
     assert (days.forecast - days.actual).abs().sum() <= most * (means - days.actual).abs().sum()
@@ -152,6 +120,17 @@ def test_later_outcomes_change_no_prediction(spark, data_root, tmp_path, query,
     assert before == after
 
 
+def test_the_command_line_scores_with_the_model_that_it_stored(spark, warehouse, tmp_path):
+    past = [payment(n, status="blocked", transaction_type="cash_out") if n % 2 else payment(n) for n in range(40)]
+    new = [payment(50, "2022-11-01", status="queued", transaction_type="cash_out"), payment(51, "2022-11-01")]
+    warehouse[DDS_OPERATIONS].reset(frame(spark, DDS_OPERATIONS, past + new))
+    options = ["risk", "--warehouse", warehouse.root, "--day", "2022-11-01", "--model-path", str(tmp_path / "model")]
+    main(["train", *options])
+    main(["score", *options, "--output", str(tmp_path / "scores")])
+    risky, safe = sorted(spark.read.parquet(str(tmp_path / "scores")).collect())
+    assert safe.risk < 0.1 and risky.risk > 0.9
+
+
 def test_planted_departures_get_the_highest_anomaly_scores(spark, hot_keys):
     def habitual(number, time="12:00", **changes):
         moment = at(f"2022-10-01 {time}") + timedelta(days=number % 60)

@@ -10,7 +10,8 @@ from ledgerflow.catalog import named_queries
 from ledgerflow.days import DayRange
 from ledgerflow.operators.cleanse import clean_payments
 from ledgerflow.operators.conform import accepted, conform_lines
-from ledgerflow.schema import PAYMENT_FEED, STG_TRANSACTIONS, TRANSACTION_LINES
+from ledgerflow.operators.constraints import enforced
+from ledgerflow.schema import DDS_OPERATIONS, PAYMENT_FEED, STG_TRANSACTIONS, TRANSACTION_LINES
 from ledgerflow.sources.extract import ParquetSource
 from ledgerflow.sources.warehouse import load
 
@@ -58,8 +59,9 @@ def test_an_extracted_day_is_a_range_in_the_scan(spark, data_dir, plan):
     assert "GreaterThanOrEqual(transaction_dt,2022-11-15T00:00), LessThan(transaction_dt,2022-11-16T00:00)" in text
 
 
-def test_repeats_are_dropped_before_the_only_shuffle(spark, data_dir, plan):
-    text = plan(clean_payments(load(spark, data_dir, STG_TRANSACTIONS)))
+def test_cleansing_and_its_checks_share_one_shuffle_that_repeats_never_enter(spark, data_dir, plan):
+    with enforced(clean_payments(load(spark, data_dir, STG_TRANSACTIONS)), DDS_OPERATIONS) as checked:
+        text = plan(checked)
     assert text.count("Exchange") == 1
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", text)
 

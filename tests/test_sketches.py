@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.analytics.queries import convert_at_daily_rate
+from ledgerflow.catalog import read_sql
 from ledgerflow.schema import DDS_CURRENCIES, DDS_OPERATIONS
 from ledgerflow.sketches import queries
 from ledgerflow.sketches.distributions import daily_amount_quantiles
@@ -30,18 +31,12 @@ def data_dir(request, data_root, tmp_path_factory):
     return str(data_root / request.param)
 
 
-def exact(data_dir, sql):
-    return connect(data_dir).sql(sql).fetchall()
+def exact(data_dir, name):
+    return connect(data_dir).sql(read_sql("ledgerflow.sketches", name)).fetchall()
 
 
 def test_sender_rollup(spark, data_dir):
-    sql = """
-        SELECT grain, date_trunc(grain, transaction_dt)::DATE AS start, currency_code,
-               count(*), count(DISTINCT account_number_from)
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM dds_operations WHERE status = 'done')
-        GROUP BY grain, start, ROLLUP (currency_code)
-    """
-    truth = {row[:3]: row[3:] for row in exact(data_dir, sql)}
+    truth = {row[:3]: row[3:] for row in exact(data_dir, "exact_sender_counts")}
     estimates = queries.approx_sender_rollup(spark, data_dir).collect()
     assert len(estimates) == len(truth)
     for row in estimates:
@@ -50,8 +45,7 @@ def test_sender_rollup(spark, data_dir):
 
 
 def test_sender_overlap(spark, data_dir):
-    sql = "SELECT currency_code, list(account_number_from) FROM dds_operations WHERE status = 'done' GROUP BY ALL"
-    senders = {code: set(accounts) for code, accounts in exact(data_dir, sql)}
+    senders = {code: set(accounts) for code, accounts in exact(data_dir, "senders_per_currency")}
     estimates = sorted(queries.approx_sender_overlap(spark, data_dir).collect())
     assert [row[:2] for row in estimates] == list(combinations(sorted(senders), 2))
     for a, b, either, both in estimates:
@@ -91,16 +85,15 @@ def test_quantiles_too_large_for_doubles_are_still_real_values(spark):
 
 
 def test_heavy_recipients(spark, data_dir):
-    sql = "SELECT account_number_to, count(*) FROM src_transactions WHERE account_number_to IS NOT NULL GROUP BY ALL"
-    counts = dict(exact(data_dir, sql))
+    counts = dict(exact(data_dir, "rows_per_recipient"))
     total = sum(counts.values())
     heavy = {(account, count, total): 1 for account, count in counts.items() if 200 * count >= total}
     assert bag(queries.approx_heavy_recipients(spark, data_dir)) == heavy
 
 
 def test_key_screen_misses_no_held_key_and_few_new_ones(spark, data_dir):
-    held = set(exact(data_dir, "SELECT operation_id, transaction_dt FROM dds_operations"))
-    staged = set(exact(data_dir, "SELECT operation_id, transaction_dt AS t FROM stg_transactions WHERE t IS NOT NULL"))
+    held = set(exact(data_dir, "held_keys"))
+    staged = set(exact(data_dir, "staged_keys"))
     screened = queries.screen_known_keys(spark, data_dir).collect()
     assert sorted(row[:2] for row in screened) == sorted(staged)
     marked = {row[:2] for row in screened if row.maybe_held}
@@ -122,11 +115,7 @@ def test_stored_summaries_follow_the_detail_table_day_by_day(spark, warehouse):
 
 
 def test_audit_sample_is_complete_unbiased_and_repeatable(spark, data_dir):
-    sql = """
-        SELECT date_trunc('month', transaction_dt)::DATE, currency_code, list((operation_id, transaction_dt, amount))
-        FROM dds_operations WHERE status = 'done' GROUP BY ALL
-    """
-    strata = {(month, code): rows for month, code, rows in exact(data_dir, sql)}
+    strata = {(month, code): rows for month, code, rows in exact(data_dir, "audit_strata")}
     sample = queries.audit_sample(spark, data_dir)
     drawn = defaultdict(list)
     for row in sorted(sample.collect()):

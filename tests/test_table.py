@@ -20,9 +20,8 @@ from ledgerflow.schema import (
 from ledgerflow.scratch import scratch_folder, scratch_scope
 from ledgerflow.session import run_together
 from ledgerflow.sources.folder import Folder
-from ledgerflow.sources.keyed import insert, upsert
-from ledgerflow.sources.manifest import Manifest
-from ledgerflow.sources.table import Mark
+from ledgerflow.sources.keyed import insert, insert_new, upsert
+from ledgerflow.sources.manifest import Manifest, Mark
 from ledgerflow.sources.warehouse import load
 from tests.rows import Stopped, bag, bag_of, frame, metric, payment, uuid_of, values
 
@@ -134,10 +133,19 @@ def test_the_audit_counts_rows_that_bypassed_the_constraints(spark):
 
 
 def test_skipping_conflicts_keeps_held_rows_as_they_are(spark, detail):
-    insert(detail, frame(spark, DDS_OPERATIONS, [payment(1, amount=5), payment(7)]), "skip")
+    insert_new(detail, frame(spark, DDS_OPERATIONS, [payment(1, amount=5), payment(7)]))
     assert bag(detail.read()) == bag_of(DDS_OPERATIONS, [*TWO_DAYS, payment(7)])
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+@pytest.mark.parametrize("offender", [payment(8, country=None), payment(8, None), payment(7, amount=5)])
+def test_skipping_conflicts_still_refuses_nulls_and_repeated_keys(spark, detail, configure, offender, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    with pytest.raises(ConstraintViolation, match="null or repeats a key"):
+        insert_new(detail, frame(spark, DDS_OPERATIONS, [payment(7), offender]))
+    assert (detail.version(), detail.unused_folders()) == (1, [])
+
+
 def test_upsert_updates_and_inserts_but_never_deletes(spark, warehouse):
     mart = warehouse[CDM_GLOBAL_METRICS]
     kept = [metric("2022-10-01", 470, "2"), metric("2022-10-02", 410, "3")]
