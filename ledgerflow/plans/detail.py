@@ -22,7 +22,7 @@ from ledgerflow.schema import (
     STG_TRANSACTIONS,
     required,
 )
-from ledgerflow.scratch import cached, materialize
+from ledgerflow.scratch import materialize
 from ledgerflow.session import run_together
 from ledgerflow.sources.keyed import insert_new, insert_valid_days, upsert
 from ledgerflow.sources.table import days_in
@@ -75,8 +75,7 @@ def offer_daily_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     first = with_stored_rows(1, report)
     refused = report.where(~F.col("appended")).select("day")
     of_refused_day = DDS_OPERATIONS.day.isin([row.day for row in refused.collect()])
-    with cached(clean_payments(offered.where(of_refused_day))) as cleaned:
-        report = insert_valid_days(detail, cleaned)
+    report = insert_valid_days(detail, materialize(clean_payments(offered.where(of_refused_day))))
     # A day without any complete row offers an empty batch, which is accepted.
     return first.unionByName(with_stored_rows(2, refused.join(report, "day", "left").fillna(True, "appended")))
 

@@ -24,7 +24,7 @@ _MART_KEY = list(CDM_GLOBAL_METRICS.key)
 def merge_metrics(warehouse: Warehouse, operations: DataFrame, rates: DataFrame, days: DayRange) -> None:
     """Recompute ``days`` from the given detail rows and merge the result into the mart."""
     metrics = daily_metrics(operations.where(days.covers("transaction_dt")), rates.where(days.covers("date_update")))
-    upsert(warehouse[CDM_GLOBAL_METRICS], metrics)
+    upsert(warehouse[CDM_GLOBAL_METRICS], materialize(metrics))
 
 
 def refresh_mart(warehouse: Warehouse, days: Days) -> None:

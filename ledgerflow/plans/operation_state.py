@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,40 +32,48 @@ OPERATION_STATE = TableSpec(
     time_column="first_at",
     sort_by=("operation_id",),
 )
-_WRITER = "detail_version"
+_WRITER = "seen_detail"
 
 
 def current_state(operations: DataFrame) -> DataFrame:
     """Each operation's latest row, with the span and number of all its rows."""
-    latest = F.max_by(F.struct(SENDER, RECIPIENT, "currency_code", "status", "amount"), "transaction_dt")
-    states = operations.groupBy("operation_id").agg(
-        latest.alias("latest"),
-        F.min("transaction_dt").alias("first_at"),
-        F.max("transaction_dt").alias("last_at"),
-        F.count("*").alias("row_count"),
+    time = F.col("transaction_dt")
+    return _combine(operations.withColumns({"first_at": time, "last_at": time, "row_count": F.lit(1)}))
+
+
+def _combine(states: DataFrame) -> DataFrame:
+    """Join states that cover different rows of an operation. An older one never replaces a newer one."""
+    combined = states.groupBy("operation_id").agg(
+        F.max_by(F.struct(SENDER, RECIPIENT, "currency_code", "status", "amount"), "last_at").alias("latest"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("row_count").alias("row_count"),
     )
-    return states.select("operation_id", "latest.*", "first_at", "last_at", "row_count")
+    return combined.select("operation_id", "latest.*", "first_at", "last_at", "row_count")
 
 
 def update_operation_state(warehouse: Warehouse) -> DayTable:
     """Upsert the operations that have detail rows written since the last update.
 
-    Each is recomputed from the days that it spans. So a late row with an older time never replaces
-    a newer state, and corrected rows are picked up like new ones.
+    Appended rows are merged into the held states without reading older detail. If detail days were
+    rewritten, as by corrections, their operations are recomputed from all the days that they span.
     """
     detail, state = warehouse[DDS_OPERATIONS], warehouse[OPERATION_STATE]
-    seen = int(state.last_token(_WRITER) or 0)
-    mark = Mark(_WRITER, str(detail.version()))
-    new_days = detail.days(since=seen)
-    if not detail.folders(until=seen):
+    seen, seen_folders = json.loads(state.last_token(_WRITER) or "[0, 0]")
+    mark = Mark(_WRITER, json.dumps([detail.version(), len(detail.folders())]))
+    kept_folders, new_days = len(detail.folders(until=seen)), detail.days(since=seen)
+    if not kept_folders:
         state.replace_days(state.days(), current_state(detail.read()), mark)
     elif new_days:
-        changed = materialize(detail.read(since=seen).select("operation_id").distinct())
-        continued = state.read().join(changed, "operation_id", "left_semi")
-        spans = continued.groupBy(day_of("first_at")).agg(F.max(day_of("last_at"))).collect()
-        spanned_days = {day for day in detail.days() if any(first <= day <= last for first, last in spans)}
-        fresh = current_state(detail.read(new_days | spanned_days)).join(changed, "operation_id", "left_semi")
-        stale_days = {first for first, _ in spans}
-        kept = state.read(stale_days).join(changed, "operation_id", "left_anti")
-        state.replace_days(stale_days, kept.unionByName(fresh), mark)
+        arrived = materialize(current_state(detail.read(since=seen)))
+        continued = state.read().join(arrived, "operation_id", "left_semi")
+        spans = dict(continued.groupBy(day_of("first_at")).agg(F.max(day_of("last_at"))).collect())
+        held = state.read(spans.keys())
+        if kept_folders == seen_folders:
+            merged = _combine(held.unionByName(arrived))
+        else:
+            spanned = {day for day in detail.days() if any(first <= day <= last for first, last in spans.items())}
+            recomputed = current_state(detail.read(new_days | spanned)).join(arrived, "operation_id", "left_semi")
+            merged = held.join(arrived, "operation_id", "left_anti").unionByName(recomputed)
+        state.replace_days(spans.keys(), merged, mark)
     return state

@@ -28,7 +28,8 @@ class Export:
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed) -> None:
         self.feed = feed
-        self.files = DayTable(spark, root, TableSpec(feed.name, _FILED_LINE, "day", file_format="text"))
+        files = TableSpec(feed.name, _FILED_LINE, "day", layout=feed.staging.layout, file_format="text")
+        self.files = DayTable(spark, root, files)
         self.set_aside = DayTable(spark, root, TableSpec(f"{feed.name}_set_aside", _FILED_LINE, "day"))
 
     def write(self, rows: DataFrame, days: DayRange, regroup: bool = True) -> None:

@@ -1,6 +1,7 @@
 """Inserting into and merging into tables with a primary key.
 
 Every key includes the table's time column, so a batch is compared only with the days it touches.
+The given rows are read more than once, so materialize them first if they are costly.
 """
 
 from __future__ import annotations
@@ -11,17 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.constraints import ConstraintViolation, checked_days, enforced, violations_by_day
-from ledgerflow.scratch import cached, materialize_measured
+from ledgerflow.scratch import materialize_measured
 from ledgerflow.sources.table import DayTable, days_in
 
 
 def insert(table: DayTable, rows: DataFrame) -> None:
     """Append ``rows`` all or nothing. A forbidden null, a repeated key or a held key refuses them all."""
-    with cached(rows) as batch:
-        held = table.read(checked_days(batch, table.spec))
-        if conflicts := batch.join(held, list(table.spec.key), "left_semi").count():
-            raise ConstraintViolation(f"{table.spec.name}: {conflicts} keys are already held")
-        table.append(batch)
+    held = table.read(checked_days(rows, table.spec))
+    if conflicts := rows.join(held, list(table.spec.key), "left_semi").count():
+        raise ConstraintViolation(f"{table.spec.name}: {conflicts} keys are already held")
+    table.append(rows)
 
 
 def insert_new(table: DayTable, rows: DataFrame, clean: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
@@ -41,10 +41,9 @@ def insert_new(table: DayTable, rows: DataFrame, clean: Callable[[DataFrame], Da
 
 def upsert(table: DayTable, rows: DataFrame) -> None:
     """Replace held rows whose key comes in ``rows`` and insert the others. Nothing is deleted."""
-    with cached(rows.select(*table.spec.columns)) as batch:
-        days = checked_days(batch, table.spec)
-        kept = table.read(days).join(batch, list(table.spec.key), "left_anti")
-        table.replace_days(days, kept.unionByName(batch))
+    days = checked_days(rows, table.spec)
+    kept = table.read(days).join(rows, list(table.spec.key), "left_anti")
+    table.replace_days(days, kept.unionByName(rows.select(*table.spec.columns)))
 
 
 def insert_valid_days(table: DayTable, rows: DataFrame) -> DataFrame:

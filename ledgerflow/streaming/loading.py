@@ -19,6 +19,7 @@ from ledgerflow.operators.conversion import CURRENCY_DAY, amount_measures, mart_
 from ledgerflow.operators.payments import done_rows
 from ledgerflow.plans.staging import Load, load_lines
 from ledgerflow.schema import CDM_GLOBAL_METRICS, DDS_CURRENCIES, DDS_OPERATIONS, Feed, TableSpec, required
+from ledgerflow.scratch import materialize
 from ledgerflow.sources.handoff import read_lines
 from ledgerflow.sources.keyed import insert_new, upsert
 from ledgerflow.sources.manifest import Mark
@@ -69,7 +70,7 @@ def maintain_mart(
             F.count_distinct(SENDER).alias("senders"),
         )
         quotes = warehouse[DDS_CURRENCIES].read(days) if rates is None else rates
-        upsert(warehouse[CDM_GLOBAL_METRICS], mart_rows(amounts, quotes))
+        upsert(warehouse[CDM_GLOBAL_METRICS], materialize(mart_rows(amounts, quotes)))
 
     done = done_rows(operations).select(*CURRENCY_DAY, SENDER, "amount")
     return start_job("maintain_mart", done, warehouse, store, every)
