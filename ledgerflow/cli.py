@@ -26,6 +26,7 @@ def _day(text: str) -> date:
 
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
+    "--contents": {"help": "another warehouse, or a folder of Parquet tables, to copy the five tables from"},
     "--source": {"required": True, "help": "a JDBC URL, or a folder of Parquet source tables"},
     "--source-schema": {"default": "public", "help": "database schema of the source tables"},
     "--connection": {"type": Path, "help": "JSON file of connection properties, such as user and password"},
@@ -62,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    add(commands.create, "--warehouse")
+    add(commands.create, "--warehouse", "--contents")
     add(commands.run_day, "--warehouse", *_SOURCE, "--day", "--via-files", "--retry-delay")
     add(commands.backfill, "--warehouse", *_SOURCE, *_RANGE, "--via-files", "--retry-delay")
     add(commands.stage, "--warehouse", *_SOURCE, *_RANGE, "--via-files")
@@ -71,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
     export = add(commands.export, *_SOURCE, *_RANGE, "--feed")
     export.add_argument("--output", required=True, help="root folder of the files")
     add(commands.load_files, "--warehouse", "--feed", "--path")
+    add(commands.append, "--warehouse", "--path", names=[name for name, spec in commands.TABLES.items() if spec.key])
     add(commands.replay_rejects, "--warehouse", "--feed")
 
     for job in (commands.resume, commands.update_state, commands.summarize, commands.purge_staging):

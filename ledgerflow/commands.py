@@ -25,7 +25,8 @@ from ledgerflow.sketches.refresh import refresh_summaries
 from ledgerflow.sources.database import DatabaseSource
 from ledgerflow.sources.extract import ParquetSource, Source
 from ledgerflow.sources.handoff import Export
-from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.sources.keyed import insert
+from ledgerflow.sources.warehouse import Warehouse, load
 from ledgerflow.streaming import conversion, loading, monitors, routing, sessions
 from ledgerflow.streaming.runtime import read_inbox
 
@@ -53,8 +54,9 @@ STREAMS = {
 
 
 def create(spark: SparkSession, args: Arguments) -> None:
-    """Create the warehouse's tables, or empty them and their rejects."""
-    Warehouse(spark, args.warehouse).create()
+    """Create or reset the warehouse's tables, empty or with given contents, and drop all rejects."""
+    contents = {spec: load(spark, args.contents, spec) for spec in WAREHOUSE_TABLES} if args.contents else None
+    Warehouse(spark, args.warehouse).create(contents)
 
 
 def run_day(spark: SparkSession, args: Arguments) -> None:
@@ -100,6 +102,11 @@ def load_files(spark: SparkSession, args: Arguments) -> None:
     staging.load_files(Warehouse(spark, args.warehouse), FEEDS_BY_NAME[args.feed], args.path)
 
 
+def append(spark: SparkSession, args: Arguments) -> None:
+    """Append Parquet rows to a keyed table, all or nothing: a null, a repeated key or a held key refuses them."""
+    insert(Warehouse(spark, args.warehouse)[TABLES[args.name]], spark.read.parquet(args.path))
+
+
 def replay_rejects(spark: SparkSession, args: Arguments) -> None:
     """Stage the rejected lines whose only faults are of format."""
     repair.replay_rejects(Warehouse(spark, args.warehouse), FEEDS_BY_NAME[args.feed])

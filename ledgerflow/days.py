@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Container
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -72,5 +72,13 @@ class DayRange:
         return condition
 
 
+def on_days(time_column: str, days: Iterable[date | None]) -> Column:
+    """Whether the time lies on one of ``days``. A scan can skip what lies outside their span."""
+    dated = set(days) - {None}
+    if not dated:
+        return F.lit(False)
+    return DayRange(min(dated), max(dated)).covers(time_column) & day_of(time_column).isin(dated)
+
+
 EVERY_DAY = DayRange()
 BUSINESS_DAYS = DayRange(first=FIRST_BUSINESS_DAY)

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +55,7 @@ def enforced(rows: DataFrame, spec: TableSpec) -> Iterator[DataFrame]:
     passes = F.when(offends, F.raise_error(complaint)).otherwise(True)
     try:
         yield rows.withColumn("_copies", copies).where(passes).drop("_copies")
-    except SparkRuntimeException as failure:
+    except Exception as failure:
         if complaint in str(failure):
             raise ConstraintViolation(complaint) from failure
         raise

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.days import EVERY_DAY, DayRange
+from ledgerflow.days import EVERY_DAY, DayRange, on_days
 from ledgerflow.domain import SENDER
 from ledgerflow.functions.predicates import from_real_account
 from ledgerflow.operators.cleanse import clean_payments, clean_rates
@@ -74,7 +74,7 @@ def offer_daily_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     report = insert_valid_days(detail, offered)
     first = with_stored_rows(1, report)
     refused = report.where(~F.col("appended")).select("day")
-    of_refused_day = DDS_OPERATIONS.day.isin([row.day for row in refused.collect()])
+    of_refused_day = on_days("transaction_dt", (row.day for row in refused.collect()))
     report = insert_valid_days(detail, materialize(clean_payments(offered.where(of_refused_day))))
     # A day without any complete row offers an empty batch, which is accepted.
     return first.unionByName(with_stored_rows(2, refused.join(report, "day", "left").fillna(True, "appended")))

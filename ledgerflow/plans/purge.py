@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerflow.days import DayRange, rows_per_day
+from ledgerflow.days import on_days, rows_per_day
 from ledgerflow.operators.skew import join_lookup
 from ledgerflow.schema import PAYMENT_COLUMNS, TRACED_TRANSACTIONS
 from ledgerflow.scratch import materialize
@@ -19,11 +19,9 @@ def purge_loaded(warehouse: Warehouse, operations: DataFrame) -> None:
     """
     staging = warehouse[TRACED_TRANSACTIONS]
     days = staging.days() - {None}
-    if not days:
-        return
     staged = staging.read(days)
-    held = operations.where(DayRange(min(days), max(days)).covers("transaction_dt"))
+    held = operations.where(on_days("transaction_dt", days))
     remaining = materialize(join_lookup(staged, held, PAYMENT_COLUMNS, "left_anti"))
     before, after = (rows_per_day(rows, "transaction_dt") for rows in (staged, remaining))
     purged_days = {day for day, count in before.items() if after.get(day) != count}
-    staging.replace_days(purged_days, remaining.where(staging.spec.day.isin(purged_days)))
+    staging.replace_days(purged_days, remaining.where(on_days("transaction_dt", purged_days)))

@@ -8,48 +8,57 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import share
 from ledgerflow.functions.times import day_of
 from ledgerflow.operators.conform import conform_lines, rejected
+from ledgerflow.operators.skew import join_lookup
 from ledgerflow.schema import Feed
+from ledgerflow.scratch import materialize
 
+_DELIVERY = ["file_name", "received_at"]
 _DAY_IN_NAME = r"_((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 
 
 def delivery_audit(lines: DataFrame) -> DataFrame:
     """Per delivery of a file: how late it came, and how its bag of lines differs from the previous one.
 
-    A file is due on the day after the one in its name. Equal lines are counted first, so a window
-    never holds more than one row per delivery of a file.
+    A file is due on the day after the one in its name. Only the lines of files that came more than
+    once are compared.
     """
-    of_line = Window.partitionBy("file_name", "line").orderBy("received_at")
-    copies = lines.groupBy("file_name", "received_at", "line").count()
-    traced = copies.withColumns(
-        {
-            "last_seen": F.lag("received_at").over(of_line),
-            "common": F.least("count", F.lag("count", default=0).over(of_line)),
-        }
-    )
-    deliveries = (
-        traced.groupBy("file_name", "received_at", "last_seen")
-        .agg(F.sum("count").alias("lines"), F.sum("common").alias("common"))
-        .groupBy("file_name", "received_at")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.max("last_seen").alias("last_overlap_at"),
-            F.max_by("common", "last_seen").alias("last_overlap"),
+    of_file = Window.partitionBy("file_name").orderBy("received_at")
+    deliveries = materialize(
+        lines.groupBy(*_DELIVERY)
+        .agg(F.count("*").alias("line_count"))
+        .withColumns(
+            {
+                "delivery_number": F.row_number().over(of_file),
+                "previous_at": F.lag("received_at").over(of_file),
+                "previous_count": F.lag("line_count", default=0).over(of_file),
+            }
         )
     )
-
-    of_file = Window.partitionBy("file_name").orderBy("received_at")
-    kept = F.when(F.col("last_overlap_at") == F.lag("received_at").over(of_file), F.col("last_overlap")).otherwise(0)
+    resent = join_lookup(lines, deliveries.where(F.col("delivery_number") == 2), ["file_name"], "left_semi")
+    kept = F.zeroifnull("common_lines")
     named_day = F.regexp_extract("file_name", _DAY_IN_NAME, 1).try_cast("date")
-    return deliveries.select(
-        "file_name",
-        "received_at",
-        F.row_number().over(of_file).alias("delivery_number"),
+    return deliveries.join(_common_lines(resent), [*_DELIVERY, "previous_at"], "left").select(
+        *_DELIVERY,
+        "delivery_number",
         "line_count",
         (F.datediff(day_of("received_at"), named_day) - 1).alias("days_late"),
         (F.col("line_count") - kept).alias("added_lines"),
-        (F.lag("line_count", default=0).over(of_file) - kept).alias("removed_lines"),
+        (F.col("previous_count") - kept).alias("removed_lines"),
+    )
+
+
+def _common_lines(lines: DataFrame) -> DataFrame:
+    """How many of a delivery's lines were last seen in the delivery that came at ``previous_at``.
+
+    Equal lines are counted first, so the window never holds more than one row per delivery of a file.
+    """
+    of_line = Window.partitionBy("file_name", "line").orderBy("received_at")
+    copies = lines.groupBy(*_DELIVERY, "line").count()
+    traced = copies.withColumns(
+        {"previous_at": F.lag("received_at").over(of_line), "previous_copies": F.lag("count").over(of_line)}
     )
+    common = F.sum(F.least("count", "previous_copies"))
+    return traced.groupBy(*_DELIVERY, "previous_at").agg(common.alias("common_lines"))
 
 
 def reject_summary(lines: DataFrame, feed: Feed) -> DataFrame:

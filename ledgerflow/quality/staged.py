@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.days import on_days, rows_per_day
 from ledgerflow.domain import SENDER
 from ledgerflow.functions.money import share
 from ledgerflow.functions.predicates import any_null, from_real_account, from_test_account
@@ -27,8 +28,9 @@ def cleansing_audit(staged: DataFrame, operations: DataFrame) -> DataFrame:
         F.count_if(complete & from_real_account()).alias("valid"),
     )
     survives, held = F.col("valid") > 0, F.col("held").isNotNull()
+    same_days = operations.where(on_days("transaction_dt", rows_per_day(staged, "transaction_dt")))
     return (
-        keys.join(operations.select(*PAYMENT_KEY, F.lit(True).alias("held")), PAYMENT_KEY, "left")
+        keys.join(same_days.select(*PAYMENT_KEY, F.lit(True).alias("held")), PAYMENT_KEY, "left")
         .groupBy(day_of("transaction_dt").alias("day"))
         .agg(
             *(F.sum(name).alias(name) for name in reasons),

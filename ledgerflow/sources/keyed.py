@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.days import on_days
 from ledgerflow.operators.constraints import ConstraintViolation, checked_days, enforced, violations_by_day
 from ledgerflow.scratch import materialize_measured
 from ledgerflow.sources.table import DayTable, days_in
@@ -58,5 +59,5 @@ def insert_valid_days(table: DayTable, rows: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("appended"), F.col("day"))),
     )
     if valid_days:
-        table.append(rows.where(table.spec.day.isin(valid_days)))
+        table.append(rows.where(on_days(table.spec.time_column, valid_days)))
     return report

@@ -58,6 +58,7 @@ def maintain_mart(
     """Keep the mart current for a stream of detail rows and a table of rates, by default the warehouse's.
 
     Amounts are kept unconverted, so a day that gets a row is priced anew with all of its quotes.
+    The stream must carry all detail rows of the days that it touches.
     """
 
     def store(done: DataFrame, mark: Mark) -> None:

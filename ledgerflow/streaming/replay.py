@@ -26,7 +26,9 @@ def split_into_waves(rows: DataFrame, time_column: str, count: int) -> list[Data
     time = F.col(time_column)
     fractions = [wave / count for wave in range(1, count + 1)]
     (ends,) = rows.agg(F.percentile_approx(time, fractions, accuracy=100)).first()
-    cuts = [time_literal(end) for end in [*(ends or [datetime.min] * count)[:-1], datetime.max]]
+    if ends is None:
+        ends = [datetime.max] * count
+    cuts = [time_literal(end) for end in (*ends[:-1], datetime.max)]
     first = rows.where(time.isNull() | (time <= cuts[0]))
     return [first, *(rows.where((time > start) & (time <= end)) for start, end in pairwise(cuts))]
 

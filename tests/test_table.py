@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.cli import main
 from ledgerflow.days import DayRange
 from ledgerflow.operators.constraints import ConstraintViolation
 from ledgerflow.quality.constraints import constraint_audit
@@ -23,7 +24,7 @@ from ledgerflow.sources.folder import Folder
 from ledgerflow.sources.keyed import insert, insert_new, upsert
 from ledgerflow.sources.manifest import Manifest, Mark
 from ledgerflow.sources.warehouse import load
-from tests.rows import Stopped, bag, bag_of, frame, metric, payment, uuid_of, values
+from tests.rows import Stopped, bag, bag_of, frame, metric, payment, uuid_of, values, write_tables
 
 FIRST, SECOND = date(2022, 10, 1), date(2022, 10, 2)
 TWO_DAYS = [payment(2, "2022-10-01 08:00"), payment(1, "2022-10-01 09:00"), payment(3, "2022-10-02")]
@@ -125,6 +126,17 @@ def test_one_violation_refuses_the_whole_batch_before_writing(spark, detail, off
     assert (detail.version(), detail.unused_folders()) == (1, [])
 
 
+def test_the_command_line_copies_tables_in_and_appends_under_constraints(warehouse, tmp_path):
+    where = ["--warehouse", warehouse.root]
+    main(["create", *where, "--contents", write_tables(tmp_path / "old", {DDS_OPERATIONS: TWO_DAYS})])
+    more = write_tables(tmp_path / "more", {DDS_OPERATIONS: [payment(7)]})
+    append = ["append", "dds_operations", *where, "--path", f"{more}/dds_operations.parquet"]
+    main(append)
+    with pytest.raises(ConstraintViolation, match="already held"):
+        main(append)
+    assert bag(warehouse[DDS_OPERATIONS].read()) == bag_of(DDS_OPERATIONS, [*TWO_DAYS, payment(7)])
+
+
 def test_the_audit_counts_rows_that_bypassed_the_constraints(spark):
     rows = [payment(1), payment(1, amount=5), payment(2, amount=None), payment(3, country="x" * 31)]
     rows += [payment(4, operation_id=uuid_of(0xABC).upper()), payment(5, "2022-10-01 09:00:00.000001")]
