@@ -70,19 +70,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: float = math.
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """An inner or left join of ``rows`` to a table of any size with one row per key, salted for hot keys.
 
     The rows of a hot key are dealt out to many tasks, each with a copy of its lookup row. Unless the
     ``hot`` keys are given, ``rows`` is read once more to find them, so materialize it if it is costly.
+    ``spread_by`` names the columns whose hash deals them out, by default all that are exact.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
     # With the input partition in the hash, identical rows spread too. Doubles are left out: their last
     # digits may differ when a lost task runs again, and each row must still go to the same place.
-    exact = [name for name, dtype in rows.dtypes if "double" not in dtype]
+    exact = spread_by or [name for name, dtype in rows.dtypes if "double" not in dtype]
     parts = hot.parts_of(keys)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*exact, F.spark_partition_id()), parts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))

@@ -27,15 +27,24 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """Make a new folder that all executors share, and that lasts until the application ends."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"ledgerflow-{purpose}")
+    folder.remove_at_exit()
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors share. It lasts until its scope or the application ends."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"ledgerflow-{purpose}")
-    scope = _scope.get()
+    return _folder_in(_scope.get(), spark, purpose).path
+
+
+def _folder_in(scope: list[TemporaryFolder] | None, spark: SparkSession, purpose: str) -> TemporaryFolder:
     if scope is None:
-        folder.remove_at_exit()
-    else:
-        scope.append(folder)
-    return folder.path
+        return lasting_folder(spark, purpose)
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"ledgerflow-{purpose}")
+    scope.append(folder)
+    return folder
 
 
 @contextmanager
@@ -58,15 +67,41 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     true size, so it broadcasts the table only if it is small and can split skewed joins otherwise.
     """
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(spark, "table"), spark)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like ``materialize``, and also return one aggregate of the rows, taken as they are written."""
+    return _store_measured(rows, scratch_folder(rows.sparkSession, "table"), measure)
+
+
+class Generations:
+    """The successive states of a loop. Each is materialized, and the one before it is then removed.
+
+    The last one belongs to the scope in which the loop began, so each turn may have a scope of its own.
+    """
+
+    def __init__(self) -> None:
+        self._scope = _scope.get()
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like ``materialize_measured``. The previous state can no longer be read afterwards."""
+        previous, self._latest = self._latest, _folder_in(self._scope, rows.sparkSession, "table")
+        stored = _store_measured(rows, self._latest.path, measure)
+        if previous:
+            previous.remove()
+        return stored
+
+
+def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _store_measured(rows: DataFrame, path: str, measure: Column) -> tuple[DataFrame, Any]:
     observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("measure")))
+    table = _store(rows.observe(observation, measure.alias("measure")), path, rows.sparkSession)
     return table, observation.get["measure"]
 
 
