@@ -9,7 +9,7 @@ from itertools import cycle, islice, takewhile
 import numpy as np
 
 # Effort spent on one overfull bin before the number of bins is raised instead.
-_PARTNERS_TRIED = 24
+_PARTNERS_TRIED = 32
 
 
 def partition(sizes: list[int], n_bins: int) -> list[int]:
@@ -47,20 +47,36 @@ def partition(sizes: list[int], n_bins: int) -> list[int]:
 def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """A window from 0 for each size, none holding more than ``capacity``.
 
-    Starts from the fewest windows that could do, and adds room for the overflow until there is none.
+    The sizes are partitioned into the fewest windows that could do. What fits in each is kept as a
+    bundle. While capacity is exceeded, the count rises by the overflow, and the bundles and the sizes
+    left over are partitioned again.
     """
     if sizes.max(initial=0) > capacity:
         raise ValueError(f"a piece of {sizes.max()} tokens doesn't fit a window of {capacity}")
     n_windows = max(1, -(-int(sizes.sum()) // capacity), int((2 * sizes > capacity).sum()))
+    items = sizes.tolist()
+    bundles = _bundles(items, _relieve(items, partition(items, n_windows), capacity), capacity)
+    loads = np.bincount(bundles, sizes).astype(np.int64)
     while True:
-        windows = _relieve(sizes.tolist(), partition(sizes.tolist(), n_windows), capacity)
-        windows = np.unique(windows, return_inverse=True)[1]
-        overflow = int((np.bincount(windows, sizes) - capacity).clip(0).sum())
+        windows = np.unique(partition(loads.tolist(), n_windows), return_inverse=True)[1]
+        overflow = int((np.bincount(windows, loads) - capacity).clip(0).sum())
         if not overflow:
-            return windows
+            return windows[bundles]
         n_windows += -(-overflow // capacity)
 
 
+def _bundles(sizes: list[int], bins: list[int], capacity: int) -> np.ndarray:
+    """Number each bin's items together as far as they fit, largest first, and the others singly."""
+    loads: dict[int, int] = defaultdict(int)
+    names = list(bins)
+    for item in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
+        if loads[bins[item]] + sizes[item] <= capacity:
+            loads[bins[item]] += sizes[item]
+        else:
+            names[item] = len(sizes) + item
+    return np.unique(names, return_inverse=True)[1]
+
+
 def _relieve(sizes: list[int], bins: list[int], capacity: int) -> list[int]:
     """Difference each overfull bin anew with lighter ones, two bins at a time, where that lowers the heavier."""
     members: dict[int, list[int]] = defaultdict(list)
