@@ -64,7 +64,7 @@ class _Anchoring:
     hot: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
     def passages(self, batch: pa.RecordBatch) -> Columns:
-        """The anchor and place of every passage of the documents."""
+        """The anchor and place of every passage. One that may repeat itself is listed twice, as its own company."""
         words, width = Words(batch["text"]), (self.min_words + 1) // 2
         starts, texts = words.window_starts(self.min_words)
         runs = row_hashes(windows(words.hashes, width)).view(np.int64)
@@ -76,11 +76,17 @@ class _Anchoring:
         unbroken = run_offsets(anchors, texts)
         n_parts = -(-np.diff(unbroken) // _WINDOWS_PER_PASSAGE)
         first = np.repeat(unbroken[:-1], n_parts) + ranges(np.zeros_like(n_parts), n_parts) * _WINDOWS_PER_PASSAGE
+        length = np.diff(first, append=len(starts)) + self.min_words - 1
+
+        n_runs = length - width + 1
+        sightings = row_sums(runs[ranges(starts[first], n_runs)] == anchors[first].repeat(n_runs), offsets_of(n_runs))
+        listed = owners(np.where(sightings == 1, 1, np.minimum(length - self.min_words + 1, 2)))
+        first, length = first[listed], length[listed]
         return {
             "anchor": anchors[first],
             **{name: batch[name].take(texts[first]) for name in _DOCUMENT},
             "start": starts[first] - words.offsets[texts[first]],
-            "length": np.diff(first, append=len(starts)) + self.min_words - 1,
+            "length": length,
         }
 
     def index(self, documents: DataFrame) -> DataFrame:
@@ -114,7 +120,7 @@ def remove_repeated_substrings(docs: DataFrame, min_words: int = 20) -> DataFram
     documents = documents.withColumn("row", F.col("row").withField("text", F.lit("")))
     index = _Anchoring(min_words, _hot_anchors(documents, min_words)).index(documents)
     accompanied = index.withColumn("company", F.count("*").over(Window.partitionBy("anchor"))).where("company > 1")
-    wanted = accompanied.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("anchor", "start", "length")).alias("passages"))
+    wanted = accompanied.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("anchor", "start", "length")).alias("passages"))
 
     # Both joins take all rows and columns of this shuffle, so Spark runs it once.
     by_document = documents.repartition(*_DOCUMENT)
