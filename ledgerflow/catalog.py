@@ -32,7 +32,8 @@ def named_queries() -> dict[str, Query]:
 
 def sql_definition(query: Query) -> str | None:
     """The SQL statement of what ``query`` returns, if it has one."""
-    return read_sql(query.__module__.rpartition(".")[0], query.__name__)
+    package = query.__module__.rpartition(".")[0]
+    return read_sql(package, query.__name__) if package else None
 
 
 def read_sql(package: str, name: str) -> str | None:
