@@ -11,11 +11,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ledgerflow.sources.folder import TemporaryFolder
+from ledgerflow.sources.folder import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,9 +27,9 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def lasting_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+def lasting_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Make a new folder that all executors share, and that lasts until the application ends."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"ledgerflow-{purpose}")
+    folder = OwnFolder(spark, _shared_folder(spark), f"ledgerflow-{purpose}-")
     folder.remove_at_exit()
     return folder
 
@@ -39,10 +39,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _folder_in(_scope.get(), spark, purpose).path
 
 
-def _folder_in(scope: list[TemporaryFolder] | None, spark: SparkSession, purpose: str) -> TemporaryFolder:
+def _folder_in(scope: list[OwnFolder] | None, spark: SparkSession, purpose: str) -> OwnFolder:
     if scope is None:
         return lasting_folder(spark, purpose)
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"ledgerflow-{purpose}")
+    folder = OwnFolder(spark, _shared_folder(spark), f"ledgerflow-{purpose}-")
     scope.append(folder)
     return folder
 
@@ -50,7 +50,7 @@ def _folder_in(scope: list[TemporaryFolder] | None, spark: SparkSession, purpose
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block at its end, as a long-running application must."""
-    made: list[TemporaryFolder] = []
+    made: list[OwnFolder] = []
     outer = _scope.set(made)
     try:
         yield
@@ -83,7 +83,7 @@ class Generations:
 
     def __init__(self) -> None:
         self._scope = _scope.get()
-        self._latest: TemporaryFolder | None = None
+        self._latest: OwnFolder | None = None
 
     def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Like ``materialize_measured``. The previous state can no longer be read afterwards."""

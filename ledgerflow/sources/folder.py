@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
@@ -21,9 +22,15 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
-    def names(self) -> list[str]:
-        """Names of the folder's entries; none if the folder is missing."""
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._at())] if self.exists() else []
+    @property
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._at()).toString()
+
+    def names(self, inside: str = "") -> list[str]:
+        """Names of the entries of the folder, or of one ``inside`` it; none if that is missing."""
+        entries = self._fs.listStatus(self._at(inside)) if self.exists(inside) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -47,20 +54,38 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, which must not be taken."""
+        self._fs.mkdirs(self._at(name).getParent())
         if self.exists(name) or not self._fs.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was published by another writer")
 
 
-class TemporaryFolder(Folder):
-    """A folder with a random name that this object creates, and the only kind that is ever removed."""
+class OwnFolder(Folder):
+    """A folder with a random name that this object creates. Only what was written into one is ever removed."""
+
+    # The files of each entry that this application handed over, by its new path.
+    _handed_over: ClassVar[dict[str, set[str]]] = {}
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         if self.exists() or not self._fs.mkdirs(self._at()):
             raise FileExistsError(f"{self.path} cannot be created as a new folder")
 
-    def remove(self) -> None:
-        self._fs.delete(self._at(), True)
+    def remove(self, entry: str = "") -> None:
+        """Remove the folder, or one entry of it."""
+        self._fs.delete(self._at(entry), True)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._at())
+
+    def hand_over(self, entry: str, parent: Folder, name: str) -> None:
+        """Move a finished entry to its final ``name`` in this folder's ``parent``."""
+        files = set(self.names(entry))
+        parent.publish(f"{self.name}/{entry}", name)
+        self._handed_over[f"{parent.path}/{name}"] = files
+
+    @classmethod
+    def withdraw(cls, parent: Folder, name: str) -> bool:
+        """Remove an entry if it holds just the files that this application handed over, and say whether it did."""
+        is_own = cls._handed_over.pop(f"{parent.path}/{name}", None) == set(parent.names(name))
+        return is_own and parent._fs.delete(parent._at(name), True)

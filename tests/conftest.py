@@ -1,17 +1,21 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerflow import scratch
 from ledgerflow.operators.skew import HOT_KEY_SETTING
 from ledgerflow.scratch import scratch_scope
 from ledgerflow.session import local_session
+from ledgerflow.sources.folder import OwnFolder
 from ledgerflow.sources.manifest import Manifest
 from ledgerflow.sources.warehouse import Warehouse
+from tests.inspection import Materialized, plan_of, rows_on_disk
 from tests.rows import Stopped
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -20,7 +24,12 @@ pytest.register_assert_rewrite("tests.comparison")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
-    session = local_session(8, {"spark.driver.memory": "6g", "spark.sql.session.timeZone": "America/Los_Angeles"})
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -30,6 +39,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,6 +78,31 @@ def hot_keys(configure) -> None:
     configure(HOT_KEY_SETTING, 12)
 
 
+@pytest.fixture
+def materialized(monkeypatch) -> list[Materialized]:
+    """The plan and number of rows of every scratch table that a test writes."""
+    store, tables = scratch._store, []
+
+    def store_and_note(rows, path, spark):
+        stored = store(rows, path, spark)
+        tables.append(Materialized(plan_of(rows), rows_on_disk(path)))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", store_and_note)
+    return tables
+
+
+@pytest.fixture
+def new_run(monkeypatch) -> Callable[[], None]:
+    """Make the library forget which folders it wrote, as if the application had been started again."""
+
+    def forget() -> None:
+        monkeypatch.setattr("ledgerflow.sources.table._written", defaultdict(list))
+        monkeypatch.setattr(OwnFolder, "_handed_over", {})
+
+    return forget
+
+
 @pytest.fixture
 def stop_before(monkeypatch) -> Callable[..., None]:
     """Make the next changes of a table fail after their files are written and before they are published."""
