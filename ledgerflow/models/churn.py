@@ -18,12 +18,12 @@ from ledgerflow.models.features import with_prior
 from ledgerflow.scratch import materialize
 
 
-def train_churn_model(operations: DataFrame, month: date, model_path: str, training_months: int = 1) -> None:
-    """Fit a logistic regression to the months before ``month``, and store it at a new path.
+def train_churn_model(operations: DataFrame, month: date, model_path: str) -> None:
+    """Fit a logistic regression to all months before ``month``, and store it at a new path.
 
     Each month is labelled by the one after it, so nothing later than ``month`` is used.
     """
-    behaviour = _monthly_behaviour(operations, _add_months(month, -training_months), _add_months(month, -1))
+    behaviour = _monthly_behaviour(operations, date.min, _add_months(month, -1))
     examples = materialize(behaviour.withColumn("label", F.col("churned").cast("double")))
     learner = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4)
     learner.fit(_assemble(with_prior(examples).fillna(0.0))).save(model_path)

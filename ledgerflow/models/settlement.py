@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
+import sys
+from datetime import date
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -14,7 +15,8 @@ from ledgerflow.days import DayRange
 from ledgerflow.models.features import history_before, with_features, with_prior
 from ledgerflow.scratch import materialize
 
-_LONGEST_PREDICTION = math.log1p(timedelta(days=365).total_seconds())
+# Beyond this, the exponential function overflows.
+_GREATEST_LOG = math.floor(math.log(sys.float_info.max))
 
 
 def train_settlement_model(operations: DataFrame, cutoff: date, model_path: str) -> None:
@@ -29,7 +31,7 @@ def predict_settlement(operations: DataFrame, cutoff: date, model_path: str) ->
     """The stored model's wait for each operation first queued from ``cutoff`` on, beside the actual one."""
     queued = settlement_waits(operations).where(DayRange(first=cutoff).covers("transaction_dt"))
     predicted = LinearRegressionModel.load(model_path).transform(with_features(queued))
-    log_wait = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LONGEST_PREDICTION))
+    log_wait = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_GREATEST_LOG))
     return predicted.select(
         "operation_id",
         F.round(F.expm1(log_wait), 3).alias("predicted_seconds"),

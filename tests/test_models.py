@@ -11,7 +11,7 @@ from ledgerflow.analytics.lifecycle import settlement_waits
 from ledgerflow.catalog import read_sql
 from ledgerflow.cli import main
 from ledgerflow.days import DayRange
-from ledgerflow.models import queries
+from ledgerflow.models import churn, queries, settlement
 from ledgerflow.models.anomalies import score_anomalies
 from ledgerflow.models.features import history_before
 from ledgerflow.models.forecast import forecast_daily_volume
@@ -152,3 +152,21 @@ def test_planted_departures_get_the_highest_anomaly_scores(spark, hot_keys):
     }
     assert scores[3].anomaly_score > 10 * scores[4].anomaly_score
     assert next(row for row in scores if row.operation_id == uuid_of(500)).anomaly_score == 0
+
+
+def test_churn_is_learned_from_all_earlier_months(spark, tmp_path):
+    left = [payment(sender, "2021-01-02", sender) for sender in range(1, 21)]
+    stayed = [payment(sender, day, sender) for sender in range(21, 41) for day in ("2021-01-30", "2021-02-02")]
+    recent = [payment(50, "2022-11-02", 50), payment(51, "2022-11-29", 51)]
+    operations, model = frame(spark, DDS_OPERATIONS, left + stayed + recent), str(tmp_path / "model")
+    churn.train_churn_model(operations, date(2022, 11, 1), model)
+    scores = dict(churn.score_churn(operations, date(2022, 11, 1), model).drop("churned").collect())
+    assert scores[50] > 0.8 and scores[51] < 0.2
+
+
+def test_predicted_waits_have_no_upper_limit(spark, tmp_path):
+    slow = [row for n in range(200) for row in (payment(n, "2019-01-01", status="queued"), payment(n, "2022-01-01"))]
+    operations = frame(spark, DDS_OPERATIONS, [*slow, payment(999, "2022-12-06", status="queued")])
+    settlement.train_settlement_model(operations, queries.CUTOFF, str(tmp_path / "model"))
+    predicted = settlement.predict_settlement(operations, queries.CUTOFF, str(tmp_path / "model"))
+    assert predicted.first().predicted_seconds > 2 * 365 * 86_400
