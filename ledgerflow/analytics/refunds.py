@@ -72,5 +72,5 @@ def _timeline(operations: DataFrame) -> DataFrame:
         position=running_total(is_purchase.cast("int")),
         refunds=group_total((~is_purchase).cast("int")),
     )
-    linked = scan(numbered, [*_PARTIES, "size"], order, same_size=previous(F.when(is_purchase, _payment())))
-    return materialize(linked.where(F.col("refunds") > 0).drop("refunds"))
+    refunded = materialize(numbered.where(F.col("refunds") > 0).drop("refunds"))
+    return materialize(scan(refunded, [*_PARTIES, "size"], order, same_size=previous(F.when(is_purchase, _payment()))))

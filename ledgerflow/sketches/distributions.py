@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +37,15 @@ def daily_amount_quantiles(
 
 
 def heavy_values(rows: DataFrame, column: str, min_share: float = 0.005) -> DataFrame:
-    """The values of ``column`` with at least ``min_share`` of its non-null rows.
+    """The values of ``column`` with at least ``min_share`` of its non-null rows, and their exact counts.
 
-    A Misra-Gries pass names a bounded number of candidates and misses none; a second pass counts
-    just those. Neither shuffles the long tail of rare values.
+    One scan, at the table's own parallelism. Each task sums its rows first, so a heavy value is
+    shuffled as one row per task. The total is one more group of the same aggregation, and at most
+    ``1 / min_share`` values can qualify, so each task of the last stage passes on no more than that.
     """
-    values = rows.select(column).where(F.col(column).isNotNull())
-    # One task merges the summaries, so make one per core rather than one per input split.
-    per_core = values.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    (candidates,) = per_core.freqItems([column], support=min_share / 2).first()
-    candidate = F.when(F.col(column).isin(candidates), F.col(column))
-    counts = materialize(values.groupBy(candidate.alias(column)).count())
-    total_rows = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col(column).isNotNull() & (F.col("count") / total_rows >= min_share)).select(
+    counts = rows.where(F.col(column).isNotNull()).rollup(column).count()
+    heaviest = materialize(counts.orderBy(F.desc("count")).limit(math.ceil(1 / min_share) + 1))
+    total_rows = heaviest.agg(F.max("count")).scalar()
+    return heaviest.where(F.col(column).isNotNull() & (F.col("count") / total_rows >= min_share)).select(
         column, F.col("count").alias("rows_estimate"), total_rows.alias("total_rows")
     )

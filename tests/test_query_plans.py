@@ -12,10 +12,11 @@ from ledgerflow.operators.cleanse import clean_payments
 from ledgerflow.operators.conform import accepted, conform_lines
 from ledgerflow.operators.constraints import enforced
 from ledgerflow.schema import DDS_OPERATIONS, PAYMENT_FEED, STG_TRANSACTIONS, TRANSACTION_LINES
+from ledgerflow.sketches.queries import approx_heavy_recipients
 from ledgerflow.sources.extract import ParquetSource
 from ledgerflow.sources.warehouse import load
 
-REPORTS = [query for query in named_queries().values() if re.search("analytics|quality|sketches", query.__module__)]
+REPORTS = [query for query in named_queries().values() if not re.search("plans|operators", query.__module__)]
 
 
 @pytest.fixture
@@ -35,12 +36,18 @@ def plan(capsys, configure):
 
 
 @pytest.mark.parametrize("query", REPORTS)
-def test_reports_use_no_python_no_cross_join_and_no_single_task_window(spark, data_dir, plan, query):
-    text = plan(query(spark, data_dir))
+def test_reports_use_no_python_no_cross_join_and_no_single_task_window(spark, data_dir, plan, materialized, query):
+    text = plan(query(spark, data_dir)) + "".join(table.plan for table in materialized)
     assert not re.search("Python|Cartesian|NestedLoop", text)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", text)
 
 
+def test_heavy_recipients_come_from_one_scan_at_full_parallelism(spark, data_dir, materialized):
+    approx_heavy_recipients(spark, data_dir)
+    (counting,) = materialized
+    assert counting.plan.count("FileScan") == 1 and "Coalesce" not in counting.plan and counting.rows <= 201
+
+
 def test_daily_metrics_reads_five_columns_and_filters_in_the_scans(spark, data_dir, plan):
     text = plan(queries.daily_metrics(spark, data_dir))
     assert "EqualTo(status,done)" in text and "EqualTo(currency_code_with,420)" in text
