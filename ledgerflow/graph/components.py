@@ -2,30 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ledgerflow.graph.contraction import Graph, contract, transfer_graph
+from ledgerflow.domain import RECIPIENT, SENDER
+from ledgerflow.graph.connectivity import connected_components
+from ledgerflow.graph.contraction import named_groups
+from ledgerflow.operators.payments import transfers
 
 
 def transfer_components(operations: DataFrame) -> DataFrame:
-    """Each account in a transfer with the least account number and the size of its component.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). The number of levels is logarithmic in the size of a component, even if the
-    component is one long chain, and the result doesn't depend on the random choices.
-    """
-    components = contract(transfer_graph(operations), _join_first_neighbour)
-    return components.toDF("account_number", "component", "component_size")
-
-
-def _join_first_neighbour(graph: Graph, level: int) -> DataFrame:
-    """Each node picks the first of itself and its neighbours, in an order shuffled anew per level."""
-
-    def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(level), name)
-
-    linked = graph.edges.where(F.col("node") != F.col("neighbour"))
-    firsts = linked.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("first"))
-    target = F.when(rank("first") < rank("node"), F.col("first")).otherwise(F.col("node"))
-    return firsts.select("node", target.alias("target"))
+    """Each account in a transfer with the least account number and the size of its component."""
+    components = connected_components(transfers(operations).select(SENDER, RECIPIENT))
+    return named_groups(components.toDF("node", "target")).toDF("account_number", "component", "component_size")

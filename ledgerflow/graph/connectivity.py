@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         levels.append(targets)
         hubs = find_hot_keys(edges, ["node"], size)
         one_way = join_lookup(edges.where(F.col("node") < F.col("neighbour")), targets, ["node"], hot=hubs)
-        links = join_lookup(one_way, targets.toDF("neighbour", "other"), ["neighbour"], hot=hubs).select("target", "other")
+        merged = join_lookup(one_way, targets.toDF("neighbour", "other"), ["neighbour"], hot=hubs)
+        links = merged.select("target", "other")
 
     # From the smallest level back to the largest, so that all nodes take part in one join only.
     components = levels.pop() if levels else edges
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _both_ways(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    ends = (F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour")) for node, neighbour in ("ab", "ba"))
+    ends = (F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour")) for one, other in ("ab", "ba"))
     return links.select(F.inline(F.array(*ends))).distinct()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.domain import RECIPIENT, SENDER
 from ledgerflow.operators.payments import transfers
 from ledgerflow.operators.skew import HotKeys, find_hot_keys, join_lookup
-from ledgerflow.scratch import materialize, materialize_measured
+from ledgerflow.scratch import Generations, materialize, materialize_measured
 
 
 class Graph(NamedTuple):
@@ -27,9 +27,9 @@ class Graph(NamedTuple):
         return join_lookup(with_one_end, per_node.toDF(*names), ["neighbour"], hot=self.hubs)
 
 
-def _graph_of(links: DataFrame) -> Graph:
+def _graph_of(links: DataFrame, generations: Generations) -> Graph:
     summed = links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-    edges, size = materialize_measured(summed, F.count("*"))
+    edges, size = generations.advance(summed, F.count("*"))
     return Graph(edges, find_hot_keys(edges, ["node"], size))
 
 
@@ -37,7 +37,7 @@ def transfer_graph(operations: DataFrame) -> Graph:
     """Accounts as nodes, with edges weighted by the completed transfers between them."""
     ends = [(SENDER, RECIPIENT), (RECIPIENT, SENDER)]
     both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ends))
-    return _graph_of(transfers(operations).select(F.inline(both_ways), F.lit(1).alias("weight")))
+    return _graph_of(transfers(operations).select(F.inline(both_ways), F.lit(1).alias("weight")), Generations())
 
 
 def contract(graph: Graph, choose_targets: Callable[[Graph, int], DataFrame]) -> DataFrame:
@@ -48,6 +48,7 @@ def contract(graph: Graph, choose_targets: Callable[[Graph, int], DataFrame]) ->
     neighbours may be given none. It is then finished and leaves the graph.
     """
     levels: list[DataFrame] = []
+    generations = Generations()
     while True:
         moves = F.count_if(F.col("node") != F.col("target"))
         targets, moved = materialize_measured(choose_targets(graph, len(levels)), moves)
@@ -55,12 +56,17 @@ def contract(graph: Graph, choose_targets: Callable[[Graph, int], DataFrame]) ->
         if not moved:
             break
         merged = graph.with_both_ends(targets).select("target", "neighbour_target", "weight")
-        graph = _graph_of(merged.toDF("node", "neighbour", "weight"))
+        graph = _graph_of(merged.toDF("node", "neighbour", "weight"), generations)
 
     groups = levels[0]
     for targets in levels[1:-1]:
         followed = groups.join(targets.toDF("target", "next_target"), "target", "left")
         groups = followed.select("node", F.coalesce("next_target", "target").alias("target"))
+    return named_groups(groups)
+
+
+def named_groups(groups: DataFrame) -> DataFrame:
+    """Each ``node`` with the least node (``group``) and the number (``size``) of those that share its ``target``."""
     groups = materialize(groups)
     names = materialize(groups.groupBy("target").agg(F.min("node").alias("group"), F.count("*").alias("size")))
     return join_lookup(groups, names, ["target"]).select("node", "group", "size")

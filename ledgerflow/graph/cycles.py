@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from ledgerflow.domain import RECIPIENT, SENDER, TRANSFER
 from ledgerflow.functions.predicates import has_type
 from ledgerflow.functions.times import slot_of
+from ledgerflow.operators.ordered import running_total, scan
 from ledgerflow.operators.payments import payments
 from ledgerflow.scratch import materialize
+from ledgerflow.session import shuffle_partitions
 
 _SCOPE = ["currency_code", "slot"]
 _LINK = [*_SCOPE, "source", "target"]
+_LEG = ["triangle", "number"]
+# What can happen on a triangle, in the order that makes times strictly increase and the limit inclusive.
+_THIRD, _SECOND, _FIRST_EXPIRES, _THIRD_IN_REACH, _FIRST = range(5)
+_NUMBERS_PER_PART = 1024
 
 
 def round_trips(operations: DataFrame, within: timedelta = timedelta(hours=168)) -> DataFrame:
@@ -22,7 +28,9 @@ def round_trips(operations: DataFrame, within: timedelta = timedelta(hours=168))
 
     Pairing each incoming with each outgoing transfer would explode at a busy account. So time is
     cut into overlapping slots, triangles are found among a slot's distinct links, and only the
-    links of triangles are unfolded into payments. A trip belongs to the slot of its first payment.
+    links of triangles are unfolded into payments. One ordered scan then finds the ranges of payments
+    that fit together, so no pair is formed that isn't part of a trip, however busy a link is. A trip
+    belongs to the slot of its first payment.
     """
     hops = materialize(
         payments(operations)
@@ -36,31 +44,66 @@ def round_trips(operations: DataFrame, within: timedelta = timedelta(hours=168))
         )
     ).withColumn("slot", F.explode(F.array("own_slot", F.col("own_slot") - 1)))
 
-    def leg(payments_of_slot: DataFrame, name: str, source: str, target: str) -> DataFrame:
-        return payments_of_slot.select(*_LINK, "payment").toDF(*_SCOPE, source, target, name)
+    legs = materialize(_numbered_legs(materialize(_triangles(hops)), hops, within))
 
+    def leg(kind: int, number: str, *columns: str) -> DataFrame:
+        return legs.where(F.col("kind") == kind).select("triangle", F.col(number).alias("number"), *columns)
+
+    firsts = leg(_FIRST_EXPIRES, "firsts_expired", "payment", "thirds").toDF(*_LEG, "first", "last_third")
+    thirds = leg(_THIRD_IN_REACH, "thirds_in_reach", "payment", "firsts").toDF(*_LEG, "third", "too_old")
+    seconds = leg(_SECOND, "thirds", "payment", "firsts").toDF("triangle", "too_early", "second", "last_first")
+
+    # The first legs that suit a second leg are those in reach of its next third, so each pair gives a trip.
+    with_next = seconds.withColumn("number", F.col("too_early") + 1).join(thirds.drop("third"), _LEG)
+    pairs = _each_number(with_next, "too_old", "last_first").join(firsts, _LEG)
     first, second, third = (F.col(name) for name in ("first", "second", "third"))
-    first_link, third_link, limit = F.col("first_link"), F.col("third_link"), F.lit(within)
-    # The times of each link's first and last payment rule out most payments before any are paired.
-    return (
-        _triangles(hops)
-        .join(leg(hops, "second", "b", "c"), [*_SCOPE, "b", "c"])
-        .where((first_link.since < second.at) & (second.at < third_link.until))
-        .join(leg(hops.where(F.col("slot") == F.col("own_slot")), "first", "a", "b"), [*_SCOPE, "a", "b"])
-        .where((first.at < second.at) & (F.greatest(second.at, third_link.since) - first.at <= limit))
-        .join(leg(hops, "third", "c", "a"), [*_SCOPE, "c", "a"])
-        .where((second.at < third.at) & (third.at - first.at <= limit))
-        .select(
-            first.operation_id.alias("first_id"),
-            second.operation_id.alias("second_id"),
-            third.operation_id.alias("third_id"),
-            F.col("a").alias("account_number"),
-            "currency_code",
-            F.least(first.amount, second.amount, third.amount).alias("returned_amount"),
-        )
+    return _each_number(pairs, "too_early", "last_third").join(thirds.drop("too_old"), _LEG).select(
+        first.operation_id.alias("first_id"),
+        second.operation_id.alias("second_id"),
+        third.operation_id.alias("third_id"),
+        F.col("triangle.a").alias("account_number"),
+        "triangle.currency_code",
+        F.least(first.amount, second.amount, third.amount).alias("returned_amount"),
     )
 
 
+def _numbered_legs(triangles: DataFrame, hops: DataFrame, within: timedelta) -> DataFrame:
+    """Each triangle's events in order of time, with running counts of each kind.
+
+    The counts number the legs, and tell which ranges of numbers can go together: a second leg learns
+    how many firsts and thirds precede it, a first how many thirds come before it expires, and a third
+    how many firsts are too old for it.
+    """
+    at, limit = F.col("payment.at"), F.lit(within)
+
+    def events(source: str, target: str, wanted: Column, *kinds: tuple[int, Column]) -> DataFrame:
+        on_link = hops.withColumnsRenamed({"source": source, "target": target})
+        each = F.array(*(F.struct(F.lit(kind).alias("kind"), time.alias("time")) for kind, time in kinds))
+        unfolded = triangles.join(on_link, [*_SCOPE, source, target]).where(wanted)
+        return unfolded.select(F.struct(*_SCOPE, "a", "b", "c").alias("triangle"), "payment", F.inline(each))
+
+    # The times of each link's first and last payment rule out most payments at once.
+    starts_here = (F.col("slot") == F.col("own_slot")) & (at < F.col("second_link.until"))
+    in_between = (F.col("first_link.since") < at) & (at < F.col("third_link.until"))
+    timeline = materialize(
+        events("a", "b", starts_here, (_FIRST, at), (_FIRST_EXPIRES, at + limit))
+        .union(events("b", "c", in_between, (_SECOND, at)))
+        .union(events("c", "a", F.col("second_link.since") < at, (_THIRD, at), (_THIRD_IN_REACH, at - limit)))
+    )
+    kinds = {"firsts": _FIRST, "firsts_expired": _FIRST_EXPIRES, "thirds": _THIRD, "thirds_in_reach": _THIRD_IN_REACH}
+    counts = {name: running_total((F.col("kind") == kind).cast("int")) for name, kind in kinds.items()}
+    return scan(timeline, ["triangle"], ["time", "kind", "payment.operation_id"], **counts)
+
+
+def _each_number(rows: DataFrame, after: str, last: str) -> DataFrame:
+    """A row per ``number`` above ``after`` and up to ``last``. Long ranges are dealt out to all tasks in parts."""
+    start = F.explode(F.sequence(F.col(after) + 1, last, F.lit(_NUMBERS_PER_PART).cast("long")))
+    parts = rows.where(F.col(after) < F.col(last)).withColumn("number", start)
+    dealt = parts.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*parts.columns))
+    end = F.least(F.col("number") + _NUMBERS_PER_PART - 1, last)
+    return dealt.withColumn("number", F.explode(F.sequence("number", end)))
+
+
 def _triangles(hops: DataFrame) -> DataFrame:
     """Every directed triangle a, b, c of links, once from each of its corners.
 
@@ -81,7 +124,7 @@ def _triangles(hops: DataFrame) -> DataFrame:
         return rows.select(*_LINK, "span").toDF(*_SCOPE, source, target, source + target)
 
     def seen_from(a: str, b: str, c: str) -> Column:
-        names = {"a": a, "b": b, "c": c, "first_link": a + b, "third_link": c + a}
+        names = {"a": a, "b": b, "c": c, "first_link": a + b, "second_link": b + c, "third_link": c + a}
         return F.struct(*(F.col(column).alias(name) for name, column in names.items()))
 
     return (
@@ -89,4 +132,5 @@ def _triangles(hops: DataFrame) -> DataFrame:
         .join(side(ranked.where(~F.col("up")), "z", "x"), [*_SCOPE, "x"])
         .join(side(ranked, "y", "z"), [*_SCOPE, "y", "z"])
         .select(*_SCOPE, F.inline(F.array(seen_from(*"xyz"), seen_from(*"yzx"), seen_from(*"zxy"))))
+        .where("first_link.since < least(second_link.until, third_link.until) AND second_link.since < third_link.until")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.domain import RECIPIENT, SENDER
 from ledgerflow.operators.payments import done_rows
 from ledgerflow.operators.skew import join_lookup
-from ledgerflow.scratch import cached, materialize, materialize_measured
+from ledgerflow.scratch import Generations, cached, materialize
 
 LINKS_PER_SHARD = 500_000
 _SHARD = ["account_number", "shard"]
@@ -40,7 +40,7 @@ def account_rank(
     # A score is what came over links plus an even part of the rest. As scores add up to 1, the rest
     # covers both the random jump and the scores of accounts that pay nobody.
     idle = accounts.select("account_number", F.lit(0.0).alias("received"), "shards", "payers")
-    state, rest = idle, 1.0
+    states, state, rest = Generations(), idle, 1.0
     with cached(routes.repartition(*_SHARD).sortWithinPartitions(*_SHARD)) as routes:
         for _ in range(iterations):
             scores = state.select(
@@ -56,7 +56,7 @@ def account_rank(
                 .groupBy("account_number")
                 .agg(F.sum("received"), F.max("shards"), F.max("payers"))
             )
-            state, received = materialize_measured(gathered.toDF(*idle.columns), F.sum("received"))
+            state, received = states.advance(gathered.toDF(*idle.columns), F.sum("received"))
             rest = 1 - (received or 0)
     return state.select("account_number", (F.col("received") + rest / account_count).alias("score"), "payers")
 

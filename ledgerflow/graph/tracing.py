@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.domain import BLOCKED, CASH_OUT, RECIPIENT, SENDER
 from ledgerflow.functions.predicates import has_status, has_type
 from ledgerflow.operators.payments import transfers
-from ledgerflow.operators.skew import HotKeys, find_hot_keys, join_lookup
-from ledgerflow.scratch import materialize, materialize_measured
+from ledgerflow.operators.skew import HotKeys, find_hot_keys
+from ledgerflow.scratch import Generations, cached, materialize, materialize_measured
+
+_ACCOUNT = "account_number"
+_FIRST_PASSES = 8
 
 
 def blocked_withdrawals(operations: DataFrame) -> DataFrame:
@@ -24,33 +29,51 @@ def trace_funds(operations: DataFrame, flags: DataFrame) -> DataFrame:
     Each pass follows only the transfers of accounts whose time the last pass improved, until none
     improves, so chains may have any length. ``reached_from`` is the lowest sender among the earliest
     exposing transfers, and null where the account's own flag is as early.
+
+    A pass writes only the accounts that it changes, and moves neither the links nor the settled
+    exposure. At doubling intervals, the changes are settled and the links that are spent are dropped.
     """
-    links = materialize(transfers(operations).select(SENDER, RECIPIENT, "transaction_dt"))
-    hubs = find_hot_keys(links, [SENDER])
-    first = {"exposed_at": F.col("flagged_at"), "reached_from": F.lit(None).cast("bigint"), "improved": F.lit(True)}
-    exposure, improved = materialize_measured(flags.withColumns(first), F.count("*"))
-    while improved:
-        exposure, improved = materialize_measured(_follow(links, exposure, hubs), F.count_if("improved"))
-    return exposure.select("account_number", "exposed_at", "flagged_at", "reached_from")
-
-
-def _follow(links: DataFrame, exposure: DataFrame, hubs: HotKeys) -> DataFrame:
-    frontier = exposure.where("improved").select(F.col("account_number").alias(SENDER), "exposed_at")
-    offers = (
-        join_lookup(links, frontier, [SENDER], hot=hubs)
-        .where(F.col("exposed_at") < F.col("transaction_dt"))
-        .select(RECIPIENT, "transaction_dt", SENDER)
-        .toDF("account_number", "exposed_at", "reached_from")
-    )
-    known = exposure.withColumn("known_at", F.col("exposed_at"))
-    best = F.min(F.struct("exposed_at", "reached_from"))
-    return (
-        known.unionByName(offers, allowMissingColumns=True)
-        .groupBy("account_number")
-        .agg(
-            F.min("flagged_at").alias("flagged_at"),
-            best["exposed_at"].alias("exposed_at"),
-            best["reached_from"].alias("reached_from"),
-            (~F.min("known_at").eqNullSafe(best["exposed_at"])).alias("improved"),
-        )
-    )
+    link_tables, exposure_tables = Generations(), Generations()
+    flags = materialize(flags)
+    own_flag = F.struct(F.col("flagged_at").alias("at"), F.lit(None).cast("bigint").alias("sender"))
+    exposure = frontier = flags.select(_ACCOUNT, own_flag.alias("best"))
+    links, passes = transfers(operations).select(SENDER, RECIPIENT, "transaction_dt"), _FIRST_PASSES
+    while True:
+        links, n_links = link_tables.advance(links, F.count("*"))
+        changes, exhausted = _follow(links, find_hot_keys(links, [SENDER], n_links), exposure, frontier, passes)
+        settled = reduce(DataFrame.union, changes, exposure).groupBy(_ACCOUNT).agg(F.min("best").alias("best"))
+        if exhausted:
+            result = settled.join(flags, _ACCOUNT, "left").select(_ACCOUNT, "best.at", "flagged_at", "best.sender")
+            return result.toDF(_ACCOUNT, "exposed_at", "flagged_at", "reached_from")
+        exposure, _ = exposure_tables.advance(settled, F.count("*"))
+        too_late = (F.col(RECIPIENT) == F.col(_ACCOUNT)) & (F.col("best") <= _offer())
+        links, frontier, passes = links.join(exposure, too_late, "left_anti"), changes[-1], 2 * passes
+
+
+def _offer() -> Column:
+    """What a link gives its recipient once its sender is exposed. The least offer is the best."""
+    return F.struct(F.col("transaction_dt").alias("at"), F.col(SENDER).alias("sender"))
+
+
+def _follow(
+    links: DataFrame, hubs: HotKeys, exposure: DataFrame, frontier: DataFrame, passes: int
+) -> tuple[list[DataFrame], bool]:
+    """The accounts that each of up to ``passes`` passes improves, and whether the last improved none."""
+    shards, changes = hubs.parts_of([SENDER]), []
+    sharded = links.withColumn("shard", F.pmod(F.hash(RECIPIENT, "transaction_dt"), shards))
+    with (
+        cached(sharded.repartition(SENDER, "shard").sortWithinPartitions(SENDER, "shard")) as sharded,
+        cached(exposure.repartition(_ACCOUNT).sortWithinPartitions(_ACCOUNT)) as exposure,
+    ):
+        for _ in range(passes):
+            senders = frontier.toDF(SENDER, "exposed").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+            paid = sharded.join(senders, [SENDER, "shard"]).where(F.col("exposed.at") < F.col("transaction_dt"))
+            offers = paid.groupBy(F.col(RECIPIENT).alias(_ACCOUNT)).agg(F.min(_offer()).alias("best"))
+            for known in (exposure, reduce(DataFrame.union, changes, exposure.limit(0))):
+                no_better = (F.col(_ACCOUNT) == F.col("known_account")) & (F.col("best") >= F.col("known"))
+                offers = offers.join(known.toDF("known_account", "known"), no_better, "left_anti")
+            frontier, improved = materialize_measured(offers, F.count("*"))
+            if not improved:
+                return changes, True
+            changes.append(frontier)
+    return changes, False

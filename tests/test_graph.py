@@ -3,9 +3,10 @@
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.graph import queries
 from ledgerflow.graph.communities import transfer_communities
@@ -66,12 +67,14 @@ def test_sharding_a_hub_changes_no_rank(spark):
     assert sum(whole.values()) == pytest.approx(1)
 
 
-def test_funds_are_traced_along_a_chain_but_never_back_in_time(spark):
+def test_funds_are_traced_along_a_chain_but_never_back_in_time(spark, materialized):
     flag = payment(0, START, sender=1, status="blocked", transaction_type="cash_out")
     too_early = [payment(900, START, 1, 90), payment(901, START + timedelta(seconds=3), 4, 91)]
     operations = frame(spark, DDS_OPERATIONS, [flag, *too_early, *one_after_another(pairwise(range(1, 26)))])
     result = trace_funds(operations, blocked_withdrawals(operations)).collect()
     assert {row.account_number: row.reached_from for row in result} == {1: None, **{n: n - 1 for n in range(2, 26)}}
+    # Rewriting all exposed accounts in each pass would take 325 rows.
+    assert sum(table.rows for table in materialized) < 120
 
 
 def test_a_round_trip_through_a_hub_is_found_without_pairing_the_hubs_transfers(spark):
@@ -80,6 +83,30 @@ def test_a_round_trip_through_a_hub_is_found_without_pairing_the_hubs_transfers(
     assert list(bag(result)) == [(uuid_of(5), uuid_of(30_007), uuid_of(60_001), 5, 410, 100)]
 
 
+def test_busy_links_that_make_no_round_trip_are_never_paired(spark):
+    def burst(first, day, sender, recipient):
+        return [payment(first + n, at(day) + timedelta(milliseconds=n), sender, recipient) for n in range(100_000)]
+
+    returns = [payment(n, time, 3, 1) for n, time in enumerate(("2022-10-03 23:00", "2022-10-11 12:00", "2022-10-16"))]
+    rows = [*burst(10**6, "2022-10-03", 1, 2), *burst(10**7, "2022-10-04", 2, 3), *returns]
+    assert round_trips(frame(spark, DDS_OPERATIONS, rows)).collect() == []
+
+
+def test_round_trips_of_a_hot_triangle_equal_brute_force_and_are_spread(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr("ledgerflow.graph.cycles._NUMBERS_PER_PART", 5)
+    draw = random.Random(0)
+    hops = [(n, START + timedelta(hours=12 * draw.randrange(40)), n % 3, (n + 1) % 3) for n in range(120)]
+    expected = {
+        (uuid_of(a[0]), uuid_of(b[0]), uuid_of(c[0]), a[2]): 1
+        for a, b, c in product(hops, repeat=3)
+        if a[3] == b[2] and b[3] == c[2] and a[1] < b[1] < c[1] <= a[1] + timedelta(hours=168)
+    }
+    trips = round_trips(frame(spark, DDS_OPERATIONS, [payment(*hop) for hop in hops]))
+    found = trips.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:4] for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+
+
 def test_rate_chains_take_the_fewest_links_and_then_the_lowest_codes(spark):
     links = [(1, 3), (1, 2), (3, 4), (2, 5), (4, 6), (5, 6), (6, 420), (6, 1), (420, 7)]
     rates = [quote("2022-10-01", "2", a, b) for a, b in links]
