@@ -45,6 +45,9 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the result; without it the first rows are shown"},
     "--inbox": {"required": True, "help": "the folder in which new files appear"},
     "--every": {"help": "an interval such as '1 minute'; without it the job ends when the inbox is used up"},
+    "--max-files": {"type": int, "help": "the most files in one batch"},
+    "--max-loads": {"type": int, "help": "work off a backlog in batches of so many whole loads"},
+    "--compact": {"action": "store_true", "help": "also merge each operation's stored entries"},
 }
 _SOURCE = ("--source", "--source-schema", "--connection", "--connections")
 _RANGE = ("--first-day", "--last-day")
@@ -75,14 +78,16 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.append, "--warehouse", "--path", names=[name for name, spec in commands.TABLES.items() if spec.key])
     add(commands.replay_rejects, "--warehouse", "--feed")
 
-    for job in (commands.resume, commands.update_state, commands.summarize, commands.purge_staging):
+    for job in (commands.resume, commands.summarize, commands.purge_staging):
         add(job, "--warehouse")
-    add(commands.consolidate, "--warehouse", "--table")
+    add(commands.update_state, "--warehouse", "--compact")
+    appended = [*commands.TABLES, *commands.STREAM_TABLES]
+    add(commands.consolidate, "--warehouse").add_argument("--table", default=DDS_OPERATIONS.name, choices=appended)
     add(commands.compact, "--warehouse", "--table", "--as-of")
     add(commands.list_unused, "--warehouse")
 
-    add(commands.stream_files, "--warehouse", "--feed", "--inbox", "--every")
-    add(commands.stream, "--warehouse", "--inbox", "--every", names=commands.STREAMS)
+    add(commands.stream_files, "--warehouse", "--feed", "--inbox", "--every", "--max-files")
+    add(commands.stream, "--warehouse", "--inbox", "--every", "--max-loads", names=commands.STREAMS)
     add(commands.train, "--warehouse", "--day", "--model-path", names=commands.MODELS)
     add(commands.score, "--warehouse", "--day", "--model-path", "--output", names=commands.MODELS)
 

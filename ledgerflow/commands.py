@@ -28,6 +28,7 @@ from ledgerflow.sources.handoff import Export
 from ledgerflow.sources.keyed import insert
 from ledgerflow.sources.warehouse import Warehouse, load
 from ledgerflow.streaming import conversion, loading, monitors, routing, sessions
+from ledgerflow.streaming.replay import work_off
 from ledgerflow.streaming.runtime import read_inbox
 
 Arguments = argparse.Namespace
@@ -35,6 +36,16 @@ Arguments = argparse.Namespace
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 # Staged payments are taken with their origin columns, so that rewriting them loses nothing.
 TABLES = {spec.name: spec for spec in (*WAREHOUSE_TABLES, TRACED_TRANSACTIONS)}
+# Streams add files to these with every batch.
+STREAM_TABLES = {
+    spec.name: spec
+    for spec in (
+        loading.SENDER_TOTALS,
+        conversion.CONVERTED_PAYMENTS,
+        monitors.OVERDUE_ALERTS,
+        *routing.ROUTES.values(),
+    )
+}
 MODELS = {
     "risk": (risk.train_risk_model, risk.score_risk),
     "settlement": (settlement.train_settlement_model, settlement.predict_settlement),
@@ -54,9 +65,10 @@ STREAMS = {
 
 
 def create(spark: SparkSession, args: Arguments) -> None:
-    """Create or reset the warehouse's tables, empty or with given contents, and drop all rejects."""
+    """Create or reset the warehouse's tables, empty or with given contents, and empty all that derives from them."""
     contents = {spec: load(spark, args.contents, spec) for spec in WAREHOUSE_TABLES} if args.contents else None
     Warehouse(spark, args.warehouse).create(contents)
+    list_unused(spark, args)
 
 
 def run_day(spark: SparkSession, args: Arguments) -> None:
@@ -94,7 +106,7 @@ def export(spark: SparkSession, args: Arguments) -> None:
     """Write a range of source days as hand-off files, and print the folders that now hold them."""
     target = Export(spark, args.output, FEEDS_BY_NAME[args.feed])
     target.write(_source(args).extract(spark, target.feed, args.days), args.days)
-    print(*target.files.folders(args.days), sep="\n")
+    print(*target.folders(args.days), sep="\n")
 
 
 def load_files(spark: SparkSession, args: Arguments) -> None:
@@ -128,7 +140,10 @@ def apply_corrections(spark: SparkSession, args: Arguments) -> None:
 
 def update_state(spark: SparkSession, args: Arguments) -> None:
     """Bring the table of each operation's latest status up to date."""
-    operation_state.update_operation_state(Warehouse(spark, args.warehouse))
+    warehouse = Warehouse(spark, args.warehouse)
+    operation_state.update_operation_state(warehouse)
+    if args.compact:
+        operation_state.compact_operation_state(warehouse)
 
 
 def summarize(spark: SparkSession, args: Arguments) -> None:
@@ -140,6 +155,7 @@ def purge_staging(spark: SparkSession, args: Arguments) -> None:
     """Delete the staged payments that the detail table holds unchanged."""
     warehouse = Warehouse(spark, args.warehouse)
     purge.purge_loaded(warehouse, warehouse[DDS_OPERATIONS].read(warehouse[STG_TRANSACTIONS].days()))
+    list_unused(spark, args)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
@@ -149,20 +165,23 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 def consolidate(spark: SparkSession, args: Arguments) -> None:
     """Merge the files of each day that a table received in several loads."""
-    compaction.consolidate_days(Warehouse(spark, args.warehouse)[TABLES[args.table]])
+    compaction.consolidate_days(Warehouse(spark, args.warehouse)[(TABLES | STREAM_TABLES)[args.table]])
 
 
 def stream_files(spark: SparkSession, args: Arguments) -> None:
     """Load hand-off files into staging as they appear in a folder."""
     warehouse, feed = Warehouse(spark, args.warehouse), FEEDS_BY_NAME[args.feed]
-    loading.ingest_files(warehouse, feed, args.inbox, args.every).awaitTermination()
+    loading.ingest_files(warehouse, feed, args.inbox, args.every, args.max_files).awaitTermination()
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over the Parquet files that appear under <inbox>/<table name>."""
     job, *inputs = STREAMS[args.name]
-    streams = (read_inbox(spark, f"{args.inbox}/{spec.name}", spec) for spec in inputs)
-    job(Warehouse(spark, args.warehouse), *streams, every=args.every).awaitTermination()
+    warehouse, inboxes = Warehouse(spark, args.warehouse), {spec: f"{args.inbox}/{spec.name}" for spec in inputs}
+    if args.max_loads:
+        work_off(job, warehouse, inboxes, args.max_loads)
+    streams = (read_inbox(spark, inbox, spec) for spec, inbox in inboxes.items())
+    job(warehouse, *streams, every=args.every).awaitTermination()
 
 
 def train(spark: SparkSession, args: Arguments) -> None:

@@ -29,6 +29,7 @@ def consolidate_days(table: DayTable, max_loads: int = 1) -> set[date | None]:
     scattered = {day for day, count in loads.items() if count > max_loads}
     if scattered:
         table.replace_days(scattered, table.read(scattered))
+        table.reclaim()
     return scattered
 
 
@@ -90,4 +91,5 @@ def compact_by_age(warehouse: Warehouse, spec: TableSpec, tiers: AgeTiers) -> Da
     stale = {p for p in contents.keys() | archive.days() if digests.get(str(p)) != last_digests.get(str(p))}
     rows = table.read({day for day in table.days() if tiers.unit(day)[1] in stale})
     archive.replace_days(stale, tiers.label(rows, spec.time_column), Mark(_WRITER, json.dumps(digests)))
+    archive.reclaim()
     return archive

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -20,6 +21,7 @@ from ledgerflow.schema import (
     PAYMENT_VALUES,
     STG_CURRENCIES,
     STG_TRANSACTIONS,
+    TableSpec,
     required,
 )
 from ledgerflow.scratch import materialize
@@ -48,11 +50,16 @@ def load_rates(warehouse: Warehouse, staged: DataFrame, days: DayRange = EVERY_D
 
 
 def load_detail(warehouse: Warehouse, days: DayRange) -> None:
-    """Load both detail tables from the warehouse's own staging."""
+    """Load both detail tables from the warehouse's own staging, reading it once."""
+
+    def load_table(staging: TableSpec, detail: TableSpec, clean: Callable[[DataFrame], DataFrame]) -> None:
+        staged_days = {day for day in warehouse[staging].days() if day in days}
+        insert_new(warehouse[detail], warehouse[staging].read(staged_days), clean, staged_days)
+
     run_together(
         warehouse.spark,
-        partial(load_operations, warehouse, warehouse[STG_TRANSACTIONS].read(days)),
-        partial(load_rates, warehouse, warehouse[STG_CURRENCIES].read(days)),
+        partial(load_table, STG_TRANSACTIONS, DDS_OPERATIONS, clean_payments),
+        partial(load_table, STG_CURRENCIES, DDS_CURRENCIES, clean_rates),
     )
 
 

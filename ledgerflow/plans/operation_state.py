@@ -1,4 +1,9 @@
-"""A table with one row per operation and its latest status, kept in step with the detail table."""
+"""Each operation's latest status, kept in step with the detail table.
+
+The table is bucketed by operation. An update appends what its rows add to their operations, without
+touching the held state. Reading or compacting combines an operation's entries within its bucket, so
+the state is never shuffled.
+"""
 
 from __future__ import annotations
 
@@ -12,12 +17,11 @@ from ledgerflow.functions.times import day_of
 from ledgerflow.schema import DDS_OPERATIONS, TableSpec, required
 from ledgerflow.scratch import materialize
 from ledgerflow.sources.manifest import Mark
-from ledgerflow.sources.table import DayTable
 from ledgerflow.sources.warehouse import Warehouse
 
-# Stored by the day that an operation began, so a batch rewrites only the days with operations it continues.
+# Of two entries that end with the same row, that from the later ``detail_version`` is right.
 OPERATION_STATE = TableSpec(
-    "operation_state",
+    "operation_states",
     required(
         operation_id="string",
         account_number_from="bigint",
@@ -28,9 +32,9 @@ OPERATION_STATE = TableSpec(
         first_at="timestamp_ntz",
         last_at="timestamp_ntz",
         row_count="bigint",
+        detail_version="bigint",
     ),
-    time_column="first_at",
-    sort_by=("operation_id",),
+    bucket_by="operation_id",
 )
 _WRITER = "seen_detail"
 
@@ -38,13 +42,15 @@ _WRITER = "seen_detail"
 def current_state(operations: DataFrame) -> DataFrame:
     """Each operation's latest row, with the span and number of all its rows."""
     time = F.col("transaction_dt")
-    return _combine(operations.withColumns({"first_at": time, "last_at": time, "row_count": F.lit(1)}))
+    alone = {"first_at": time, "last_at": time, "row_count": F.lit(1), "detail_version": F.lit(0)}
+    return _combine(operations.withColumns(alone))
 
 
-def _combine(states: DataFrame) -> DataFrame:
-    """Join states that cover different rows of an operation. An older one never replaces a newer one."""
-    combined = states.groupBy("operation_id").agg(
-        F.max_by(F.struct(SENDER, RECIPIENT, "currency_code", "status", "amount"), "last_at").alias("latest"),
+def _combine(entries: DataFrame) -> DataFrame:
+    """Join entries that cover different rows of an operation. An older one never replaces a newer one."""
+    values = F.struct(SENDER, RECIPIENT, "currency_code", "status", "amount")
+    combined = entries.groupBy("operation_id").agg(
+        F.max_by(values, F.struct("last_at", "detail_version")).alias("latest"),
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         F.sum("row_count").alias("row_count"),
@@ -52,28 +58,46 @@ def _combine(states: DataFrame) -> DataFrame:
     return combined.select("operation_id", "latest.*", "first_at", "last_at", "row_count")
 
 
-def update_operation_state(warehouse: Warehouse) -> DayTable:
+def read_operation_state(warehouse: Warehouse) -> DataFrame:
+    """The stored state, with one row per operation."""
+    return _combine(warehouse[OPERATION_STATE].read())
+
+
+def update_operation_state(warehouse: Warehouse) -> None:
     """Upsert the operations that have detail rows written since the last update.
 
-    Appended rows are merged into the held states without reading older detail. If detail days were
-    rewritten, as by corrections, their operations are recomputed from all the days that they span.
+    Appended rows cost only their own size. If detail days were rewritten, as by corrections, their
+    operations are recomputed from all the days that they span.
     """
     detail, state = warehouse[DDS_OPERATIONS], warehouse[OPERATION_STATE]
     seen, seen_folders = json.loads(state.last_token(_WRITER) or "[0, 0]")
+    version, kept_folders = F.lit(detail.version()), len(detail.folders(until=seen))
     mark = Mark(_WRITER, json.dumps([detail.version(), len(detail.folders())]))
-    kept_folders, new_days = len(detail.folders(until=seen)), detail.days(since=seen)
     if not kept_folders:
-        state.replace_days(state.days(), current_state(detail.read()), mark)
-    elif new_days:
-        arrived = materialize(current_state(detail.read(since=seen)))
-        continued = state.read().join(arrived, "operation_id", "left_semi")
-        spans = dict(continued.groupBy(day_of("first_at")).agg(F.max(day_of("last_at"))).collect())
-        held = state.read(spans.keys())
-        if kept_folders == seen_folders:
-            merged = _combine(held.unionByName(arrived))
-        else:
-            spanned = {day for day in detail.days() if any(first <= day <= last for first, last in spans.items())}
-            recomputed = current_state(detail.read(new_days | spanned)).join(arrived, "operation_id", "left_semi")
-            merged = held.join(arrived, "operation_id", "left_anti").unionByName(recomputed)
-        state.replace_days(spans.keys(), merged, mark)
-    return state
+        state.replace_days(state.days(), current_state(detail.read()).withColumn("detail_version", version), mark)
+        state.reclaim()
+    elif detail.days(since=seen):
+        changes = current_state(detail.read(since=seen)) if kept_folders == seen_folders else _restated(warehouse, seen)
+        state.append(changes.withColumn("detail_version", version), mark)
+
+
+def _restated(warehouse: Warehouse, seen: int) -> DataFrame:
+    """Entries that set right the operations with rows written after version ``seen``, some of them counted before."""
+    detail = warehouse[DDS_OPERATIONS]
+    touched = materialize(detail.read(since=seen).select("operation_id").distinct())
+    held = materialize(_combine(warehouse[OPERATION_STATE].read().join(touched, "operation_id", "left_semi")))
+    spans = held.groupBy(day_of("first_at")).agg(F.max(day_of("last_at"))).collect()
+    days = detail.days(since=seen) | {day for day in detail.days() if any(a <= day <= b for a, b in spans)}
+    counted = held.select("operation_id", F.col("row_count").alias("counted"))
+    recomputed = current_state(detail.read(days).join(touched, "operation_id", "left_semi"))
+    return recomputed.join(counted, "operation_id", "left").withColumn(
+        "row_count", F.col("row_count") - F.zeroifnull("counted")
+    )
+
+
+def compact_operation_state(warehouse: Warehouse) -> None:
+    """Store each operation's entries as one."""
+    state = warehouse[OPERATION_STATE]
+    if len(state.folders()) > 1:
+        state.replace_days(state.days(), read_operation_state(warehouse).withColumn("detail_version", F.lit(0)))
+        state.reclaim()

@@ -15,7 +15,7 @@ def purge_loaded(warehouse: Warehouse, operations: DataFrame) -> None:
     """Delete staged payments that equal a detail row in all nine columns, with all their repeats.
 
     Rows with a null, or whose key is held with other values, stay for review. Only days that lose
-    a row are rewritten.
+    a row are rewritten, and the space of their old files is reclaimed.
     """
     staging = warehouse[TRACED_TRANSACTIONS]
     days = staging.days() - {None}
@@ -25,3 +25,4 @@ def purge_loaded(warehouse: Warehouse, operations: DataFrame) -> None:
     before, after = (rows_per_day(rows, "transaction_dt") for rows in (staged, remaining))
     purged_days = {day for day, count in before.items() if after.get(day) != count}
     staging.replace_days(purged_days, remaining.where(on_days("transaction_dt", purged_days)))
+    staging.reclaim()

@@ -18,7 +18,7 @@ from ledgerflow.operators.conform import conform_lines
 from ledgerflow.operators.ordered import assign_ids
 from ledgerflow.plans import compaction, daily, detail, mart, staging
 from ledgerflow.plans.catch_up import catch_up
-from ledgerflow.plans.operation_state import update_operation_state
+from ledgerflow.plans.operation_state import read_operation_state, update_operation_state
 from ledgerflow.plans.purge import purge_loaded
 from ledgerflow.plans.repair import replay_rejects
 from ledgerflow.schema import (
@@ -26,6 +26,7 @@ from ledgerflow.schema import (
     CURRENCY_LINES,
     DDS_CURRENCIES,
     DDS_OPERATIONS,
+    FAULT_FIELDS,
     PAYMENT_COLUMNS,
     PAYMENT_FEED,
     PAYMENT_KEY,
@@ -94,7 +95,7 @@ def export_daily_files(spark: SparkSession, data_dir: str, days: DayRange = EVER
     """Export source payments as hand-off files, and return each written line with its day."""
     export = Export(spark, scratch_folder(spark, "export"), PAYMENT_FEED)
     export.write(load(spark, data_dir, SRC_TRANSACTIONS), days)
-    return export.files.read()
+    return export.lines()
 
 
 def _load_deliveries(warehouse: Warehouse, feed: Feed, archived_lines: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def _with_rejects(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every delivered payment line that cannot be loaded, with its first fault."""
-    return _with_rejects(spark, data_dir)[TRANSACTION_REJECTS].read()
+    return _with_rejects(spark, data_dir)[TRANSACTION_REJECTS].read().select(*(f.name for f in FAULT_FIELDS))
 
 
 def replay_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +175,8 @@ def operation_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = sandbox(spark, data_dir, DDS_OPERATIONS)
     update_operation_state(warehouse)
     detail.load_operations(warehouse, load(spark, data_dir, STG_TRANSACTIONS))
-    return update_operation_state(warehouse).read()
+    update_operation_state(warehouse)
+    return read_operation_state(warehouse)
 
 
 def refresh_mart(spark: SparkSession, data_dir: str, days: DayRange = BUSINESS_DAYS) -> DataFrame:

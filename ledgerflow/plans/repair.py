@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.delimited import SEPARATOR, split_line, unquote
 from ledgerflow.functions.fields import is_integer, is_time
-from ledgerflow.operators.conform import conform_lines, rejected
+from ledgerflow.operators.conform import conform_lines, is_rejected, rejected
 from ledgerflow.plans.staging import Load, stage_accepted
 from ledgerflow.schema import Feed, Field
-from ledgerflow.scratch import cached
+from ledgerflow.scratch import materialize
 from ledgerflow.sources.manifest import Mark
+from ledgerflow.sources.table import days_in
 from ledgerflow.sources.warehouse import Warehouse
 
 _WRITER = "replay_rejects"
@@ -42,18 +43,22 @@ def _tidy(field: Field, text: Column) -> Column:
 def replay_rejects(warehouse: Warehouse, feed: Feed) -> None:
     """Stage the rejects that can be repaired, and keep the others with their original text and reason.
 
-    Staging remembers the version of the reject table that it was fed from. After a stop between
-    the two writes, the next replay therefore removes those lines without staging them twice.
+    Only the days of the reject table that lose a line are rewritten. Staging remembers the version
+    that it was fed from. After a stop between the two writes, the next replay therefore removes
+    those lines without staging them twice.
     """
     rejects = warehouse[feed.rejects]
     version = rejects.version()
     replayed = int(warehouse[feed.staging].last_token(_WRITER) or 0)
-    lines = (
-        rejects.read(since=replayed)
-        .withColumn("is_new", F.lit(True))
-        .unionByName(rejects.read(until=replayed), allowMissingColumns=True)
-        .select("line_id", "file_name", "raw_line", "is_new", F.struct(*feed.rejects.columns).alias("original"))
-    )
-    with cached(repair_lines(lines, feed.fields)) as repaired:
-        stage_accepted(warehouse, feed, repaired.where("is_new"), Load(Mark(_WRITER, str(version))))
-        rejects.replace_days(rejects.days(), rejected(repaired).select("original.*"))
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        original = F.struct(*feed.rejects.columns).alias("original")
+        return repair_lines(rows.select("line_id", "file_name", "raw_line", original), feed.fields)
+
+    new = repaired(rejects.read(since=replayed)).withColumn("is_new", F.lit(True))
+    lines = new.unionByName(repaired(rejects.read(until=replayed)), allowMissingColumns=True)
+    mended = materialize(lines.where(~is_rejected()))
+    stage_accepted(warehouse, feed, mended.where("is_new"), Load(Mark(_WRITER, str(version))))
+    if days := days_in(mended.select("original.*"), feed.rejects):
+        rejects.replace_days(days, rejected(repaired(rejects.read(days))).select("original.*"))
+        rejects.reclaim()

@@ -34,7 +34,7 @@ class TableSpec:
     """Columns, key and stored layout of one table.
 
     The date of ``time_column`` is the day that a row is stored under; without one, all rows share
-    the null day.
+    the null day. Such a table may instead be divided by a hash of the column ``bucket_by``.
     """
 
     name: str
@@ -43,7 +43,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     layout: Layout = Layout.BALANCED
-    file_format: str = "parquet"
+    bucket_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -147,9 +147,11 @@ ORIGIN_FIELDS = optional(line_id="bigint", file_name="string")
 # The same table, with the line and file that each row came from where they are known. Jobs write this form.
 TRACED_TRANSACTIONS = replace(STG_TRANSACTIONS, fields=STG_TRANSACTIONS.fields + ORIGIN_FIELDS)
 
-_REJECT_FIELDS = ORIGIN_FIELDS + optional(raw_line="string", reason="string", column_name="string")
-TRANSACTION_REJECTS = TableSpec("stg_transactions_rejects", _REJECT_FIELDS)
-CURRENCY_REJECTS = TableSpec("stg_currencies_rejects", _REJECT_FIELDS)
+FAULT_FIELDS = ORIGIN_FIELDS + optional(raw_line="string", reason="string", column_name="string")
+# A reject names its load, and the file or the source day that it came from. It is stored under the day of the load.
+_REJECT_FIELDS = FAULT_FIELDS + optional(source_day="date", load_id="string", loaded_at="timestamp_ntz")
+TRANSACTION_REJECTS = TableSpec("stg_transactions_rejects", _REJECT_FIELDS, time_column="loaded_at")
+CURRENCY_REJECTS = TableSpec("stg_currencies_rejects", _REJECT_FIELDS, time_column="loaded_at")
 
 DDS_OPERATIONS = TableSpec(
     "dds_operations",

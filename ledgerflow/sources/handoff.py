@@ -2,65 +2,144 @@
 
 from __future__ import annotations
 
-from functools import partial
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from ledgerflow.days import DayRange
+from ledgerflow.days import EVERY_DAY, DayRange, Days
 from ledgerflow.functions.delimited import format_line, has_line_break
-from ledgerflow.schema import Feed, TableSpec, required
-from ledgerflow.session import run_together
-from ledgerflow.sources.table import DayTable
+from ledgerflow.schema import Feed, Layout
+from ledgerflow.sources.folder import Folder, OwnFolder
+from ledgerflow.sources.table import Watch
+
+_REPLACED = "_replaced"
 
-_FILED_LINE = required(day="date", line="string")
 # A delivery that was written in parts is a folder with its file name in hexadecimal.
 _DELIVERY_FOLDER = r"/delivery=[0-9]+-([0-9A-F]*)/[^/]*\z"
+# A longer name wouldn't fit. Its folder has a digest instead, and a small table has the name.
+_LONGEST_NAME_BYTES = 100
+_LONG_NAMES = "_long_names/names"
+# Readers drop a byte-order mark at the start of a file, so a restored line that begins with one is escaped.
+_BYTE_ORDER_MARK, _ESCAPE = "\ufeff", "\x1b"
 
 
 class Export:
-    """One feed's files under ``<root>/<feed>/.../day=<day>``; ``files.folders()`` names the current ones.
+    """One feed's files, each day's under ``<root>/<feed>/day=<day>``.
 
-    A row with a line break in it cannot be one line, and is kept in ``set_aside`` instead.
+    A row with a line break in it cannot be one line. It goes to ``<root>/<feed>_set_aside`` instead, as JSON.
     """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed) -> None:
-        self.feed = feed
-        files = TableSpec(feed.name, _FILED_LINE, "day", layout=feed.staging.layout, file_format="text")
-        self.files = DayTable(spark, root, files)
-        self.set_aside = DayTable(spark, root, TableSpec(f"{feed.name}_set_aside", _FILED_LINE, "day"))
-
-    def write(self, rows: DataFrame, days: DayRange, regroup: bool = True) -> None:
-        """Export the ``days`` of source ``rows``, replacing earlier exports of those days only."""
-        source = self.feed.source
-        rows = rows.where(days.covers(source.time_column))
-        line = format_line(rows.schema).alias("line")
+        self.spark, self.feed = spark, feed
+        self._root = Folder(spark, root)
+        self._set_aside = f"{feed.name}_set_aside"
+
+    def folders(self, days: Days = EVERY_DAY) -> list[str]:
+        """The folders of those of ``days`` that have lines."""
+        return [f"{self._root.path}/{name}" for name in _day_names(self._root, self.feed.name, days)]
+
+    def lines(self, days: Days = EVERY_DAY) -> DataFrame:
+        """The ``day`` and ``line`` of everything in the files of ``days``."""
+        return self._read(self.feed.name, days)
+
+    def set_aside(self, days: Days = EVERY_DAY) -> DataFrame:
+        """The ``day`` and ``line``, with its breaks, of the rows that were set aside."""
+        return self._read(self._set_aside, days).withColumn("line", F.from_json("line", "array<string>")[0])
+
+    def write(self, rows: DataFrame, days: DayRange, regroup: bool = True, watch: Watch | None = None) -> None:
+        """Export the ``days`` of source ``rows`` in one pass, replacing earlier exports of those days only.
+
+        The files are written as a draft, and then each day's folder is exchanged. A day that has no rows
+        any more is left without one. Files that this application exported are removed; any others are
+        kept under ``<root>/_replaced``, where no load sees them. After a stop, export the days again.
+        """
+        source, line = self.feed.source, format_line(rows.schema)
         broken = has_line_break(F.concat_ws("", *(name for name, dtype in rows.dtypes if dtype == "string")))
-        run_together(
-            rows.sparkSession,
-            partial(self.files.replace_days, days, rows.where(~broken).select(source.day, line), regroup=regroup),
-            partial(self.set_aside.replace_days, days, rows.where(broken).select(source.day, line)),
+        filed = rows.where(days.covers(source.time_column)).select(
+            F.when(broken, self._set_aside).otherwise(self.feed.name).alias("output"),
+            source.day,
+            F.when(broken, F.to_json(F.array(line))).otherwise(line).alias("line"),
         )
+        if self.feed.staging.layout is Layout.SINGLE_FILE:
+            filed = filed.repartition(self.spark.sparkContext.defaultParallelism, "day")
+        elif regroup:
+            filed = filed.hint("rebalance", "day")
+
+        draft = OwnFolder(self.spark, self._root.path, "_draft-")
+        try:
+            (watch(filed) if watch else filed).write.mode("append").partitionBy("output", "day").text(draft.path)
+            for output in (self.feed.name, self._set_aside):
+                self._exchange(draft, output, days)
+        finally:
+            draft.remove()
+
+    def _exchange(self, draft: OwnFolder, output: str, days: DayRange) -> None:
+        for name in _day_names(self._root, output, days):
+            if not OwnFolder.withdraw(self._root, name):
+                self._root.publish(name, f"{_REPLACED}/{draft.name.removeprefix('_draft-')}/{name}")
+        for name in _day_names(draft, f"output={output}", days):
+            draft.hand_over(name, self._root, name.removeprefix("output="))
+
+    def _read(self, output: str, days: Days) -> DataFrame:
+        folders = [f"{self._root.path}/{name}" for name in _day_names(self._root, output, days)]
+        if not folders:
+            return self.spark.sql("SELECT NULL::date AS day, NULL::string AS line LIMIT 0")
+        reader = self.spark.read.schema("line string, day date").option("basePath", f"{self._root.path}/{output}")
+        return reader.text(folders).select("day", "line")
+
+
+def _day_names(root: Folder, output: str, days: Days) -> list[str]:
+    names = (name for name in sorted(root.names(output)) if name.startswith("day="))
+    return [f"{output}/{name}" for name in names if date.fromisoformat(name.removeprefix("day=")) in days]
+
+
+def replaced_exports(spark: SparkSession, root: str) -> list[str]:
+    """The folders in which exports under ``root`` kept the files of earlier runs."""
+    return [f"{root}/{_REPLACED}/{name}" for name in sorted(Folder(spark, root).names(_REPLACED))]
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """``file_name`` and ``raw_line`` of every line of every file under ``path``, as a batch or a stream."""
-    file = F.col("_metadata")
+    file, line = F.col("_metadata"), F.col("value")
+    is_restored = file.file_path.rlike(_DELIVERY_FOLDER)
     delivered_as = F.unhex(F.regexp_extract(file.file_path, _DELIVERY_FOLDER, 1)).cast("string")
     own_name = F.url_decode(F.replace(file.file_name, F.lit("+"), F.lit("%2B")))
-    file_name = F.when(file.file_path.rlike(_DELIVERY_FOLDER), delivered_as).otherwise(own_name)
-    lines = reader.text(path, recursiveFileLookup=True)
-    return lines.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
+    return reader.text(path, recursiveFileLookup=True).select(
+        F.when(is_restored, delivered_as).otherwise(own_name).alias("file_name"),
+        F.when(line.startswith(_ESCAPE) & is_restored, F.substr(line, F.lit(2))).otherwise(line).alias("raw_line"),
+    )
+
+
+def with_long_names(lines: DataFrame, path: str) -> DataFrame:
+    """Give a batch of lines from ``path`` the file names that were too long for their delivery's folder."""
+    if not Folder(lines.sparkSession, path).exists(_LONG_NAMES):
+        return lines
+    names = lines.sparkSession.read.parquet(f"{path}/{_LONG_NAMES}").distinct()
+    named = lines.join(names, "file_name", "left")
+    return named.select(F.coalesce("long_name", "file_name").alias("file_name"), "raw_line")
 
 
 def restore_deliveries(archived_lines: DataFrame, path: str) -> None:
-    """Turn an archive of delivered lines back into files, one folder per delivery, to load them again.
+    """Turn an archive of delivered lines back into files, one more folder per delivery, to load them again.
 
-    A large delivery is written in several parts. Hexadecimal keeps any file name safe in a path.
+    A large delivery is written in several parts. Every line and file name reads back as it was archived.
     """
+    name, line = F.col("file_name"), F.col("line")
     arrival = F.regexp_replace(F.col("received_at").cast("string"), "[^0-9]", "")
-    lines = archived_lines.withColumn("delivery", F.concat_ws("-", arrival, F.hex("file_name")))
+    escaped = F.when(F.left(line, F.lit(1)).isin(_BYTE_ORDER_MARK, _ESCAPE), F.concat(F.lit(_ESCAPE), line))
+    is_long, names = _short_name(name) != name, Observation()
+
+    lines = archived_lines.observe(names, F.count_if(is_long).alias("long"))
+    lines = lines.withColumn("delivery", F.concat_ws("-", arrival, F.hex(_short_name(name))))
     in_order = lines.hint("rebalance", "delivery").sortWithinPartitions("delivery", "line_id")
-    in_order.select("delivery", "line").write.partitionBy("delivery").text(path)
+    in_order.select("delivery", escaped.otherwise(line)).write.mode("append").partitionBy("delivery").text(path)
+    if names.get.get("long"):
+        long_names = archived_lines.where(is_long).select(_short_name(name), name).toDF("file_name", "long_name")
+        long_names.distinct().write.parquet(f"{path}/{_LONG_NAMES}", "append")
+
+
+def _short_name(name: Column) -> Column:
+    return F.when(F.octet_length(name) > _LONGEST_NAME_BYTES, F.concat(F.lit("/"), F.md5(name))).otherwise(name)

@@ -7,6 +7,7 @@ The given rows are read more than once, so materialize them first if they are co
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +26,19 @@ def insert(table: DayTable, rows: DataFrame) -> None:
     table.append(rows)
 
 
-def insert_new(table: DayTable, rows: DataFrame, clean: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+def insert_new(
+    table: DayTable,
+    rows: DataFrame,
+    clean: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    days: set[date | None] | None = None,
+) -> None:
     """Append those of ``clean(rows)`` whose key is new. Held rows stay as they are, so a rerun is harmless.
 
     Cleaning, checking and writing are one pass. ``clean`` may drop rows but not change their time,
-    and a forbidden null or repeated key that it lets through refuses the whole batch.
+    and a forbidden null or repeated key that it lets through refuses the whole batch. A caller who
+    knows all ``days`` of the rows saves another pass by naming them.
     """
-    key, days = list(table.spec.key), days_in(rows, table.spec)
+    key, days = list(table.spec.key), days_in(rows, table.spec) if days is None else days
     held = table.read(days).select(*key, F.lit(True).alias("_held"))
     one_new_day = len(days) == 1 and not table.folders(days)
     with enforced(clean(rows), table.spec) as batch:

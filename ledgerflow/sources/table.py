@@ -7,15 +7,18 @@ that says which folders hold each day::
     dds_operations/_manifests/000000000007.json
 
 Readers follow the latest manifest only. A job that stops half-way therefore changes nothing, and a
-DataFrame keeps showing the table as it was when it was read. No file is overwritten or deleted.
+DataFrame keeps showing the table as it was when it was read, until the table's space is reclaimed.
 A table has one writer at a time.
+
+Reclaiming removes superseded folders that this same application wrote. It never deletes on the word
+of a path or a manifest, so those of earlier runs are only listed, by ``unused_folders``.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,12 +26,16 @@ from pyspark.sql import functions as F
 
 from ledgerflow.days import Days
 from ledgerflow.schema import Field, Layout, TableSpec
-from ledgerflow.sources.folder import Folder
+from ledgerflow.sources.folder import Folder, OwnFolder
 from ledgerflow.sources.manifest import Batch, Manifest, Mark
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _DIVERTED_DAY = "0000-01-01"
-ROWS_PER_FILE = 250_000
+
+Watch = Callable[[DataFrame], DataFrame]
+
+# The batch folders that this application made and hasn't removed yet, by the path of their table.
+_written: dict[str, list[OwnFolder]] = defaultdict(list)
 
 
 class DayTable:
@@ -65,25 +72,39 @@ class DayTable:
         ]
 
     def unused_folders(self) -> list[str]:
-        """Day folders of replaced or unfinished writes, for a retention policy to reclaim."""
+        """Day folders of replaced or unfinished writes, for a retention policy to remove."""
         batches = [name for name in Folder(self.spark, self.path).names() if name.startswith("batch=")]
         written = {self._day_folder(batch, day) for batch in batches for day in self._day_names(batch)}
         return sorted(written - set(self.folders()))
 
+    def reclaim(self) -> None:
+        """Remove the unused folders that this application wrote. DataFrames read before the last change expire."""
+        used = set(self.folders())
+        for batch in list(_written[self.path]):
+            days = self._day_names(batch.name)
+            unused = [day for day in days if self._day_folder(batch.name, day) not in used]
+            if unused == days:
+                batch.remove()
+                _written[self.path].remove(batch)
+            else:
+                for day in unused:
+                    batch.remove(f"day={day}")
+
     def read(self, days: Days | None = None, since: int = 0, until: float = math.inf) -> DataFrame:
         """The rows in the matching ``folders``. Other days are not even listed."""
         folders = self.folders(days, since, until)
         if not folders:
             nulls = (F.lit(None).cast(field.dtype).alias(field.name) for field in self.spec.fields)
             return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(f"{self.spec.ddl}, batch string").option("basePath", self.path)
-        return reader.load(folders, format=self.spec.file_format).select(*self.spec.columns)
+        return self._load(folders)
 
     def reset(self, rows: DataFrame | None = None) -> None:
-        """Create the table, or drop all that it holds, and fill it with ``rows``."""
+        """Create the table, or drop all that it holds and reclaim the space, and fill it with ``rows``."""
         version = self.version() + 1
-        batches = () if rows is None else self._batches(self._write(rows), version)
+        batches = () if rows is None else self._batches(self._write(rows).name, version)
         Manifest(version, batches).publish(self._manifests)
+        if version > 1:
+            self.reclaim()
 
     def append(self, rows: DataFrame, mark: Mark | None = None, regroup: bool = True) -> None:
         """Add ``rows`` as they are. The functions of ``keyed`` do so under the table's constraints."""
@@ -96,34 +117,50 @@ class DayTable:
         """
         current = self.manifest()
         if not current.has(mark):
-            self._publish(current, days, self._write(rows, regroup), mark)
+            self._publish(current, days, self._write(rows, regroup).name, mark)
 
-    def append_or_divert(self, rows: DataFrame, unfit: Column, other: DayTable, mark: Mark, regroup: bool) -> None:
+    def append_or_divert(
+        self, rows: DataFrame, unfit: Column, other: DayTable, mark: Mark, regroup: bool, watch: Watch | None = None
+    ) -> None:
         """Add the ``unfit`` rows to the table ``other`` and the rest to this one, computing ``rows`` only once.
 
         The write files the unfit rows under an impossible day, from where ``other`` takes them.
+        ``watch`` sees all rows on their way into the files, after any shuffle.
         """
         current = self.manifest()
         if current.has(mark):
             return
         day = F.when(unfit, F.lit(_DIVERTED_DAY).cast("date")).otherwise(self.spec.day)
-        folder = self._write(rows, regroup, day, other.spec.fields)
-        if _DIVERTED_DAY in self._day_names(folder):
-            diverted = self.spark.read.schema(other.spec.ddl).parquet(self._day_folder(folder, _DIVERTED_DAY))
+        arranged = self._arrange(rows, regroup, day, other.spec.fields)
+        batch = self._save(watch(arranged) if watch else arranged)
+        if batch.exists(f"day={_DIVERTED_DAY}"):
+            diverted = self.spark.read.schema(other.spec.ddl).parquet(self._day_folder(batch.name, _DIVERTED_DAY))
             other.append(diverted, mark)
-        self._publish(current, (), folder, mark)
+            batch.remove(f"day={_DIVERTED_DAY}")
+        self._publish(current, (), batch.name, mark)
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.spec.ddl}, batch string").option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.spec.columns)
+
+    def _write(self, rows: DataFrame, regroup: bool = True) -> OwnFolder:
+        """Write ``rows`` into a new folder, which no reader sees yet."""
+        return self._save(self._arrange(rows, regroup, self.spec.day))
 
-    def _write(
-        self, rows: DataFrame, regroup: bool = True, day: Column | None = None, more_fields: tuple[Field, ...] = ()
-    ) -> str:
-        """Write ``rows`` into a new folder, which no reader sees yet, and return its name."""
+    def _arrange(self, rows: DataFrame, regroup: bool, day: Column, more_fields: tuple[Field, ...] = ()) -> DataFrame:
         dtypes = {field.name: field.dtype for field in self.spec.fields + more_fields}
         typed = rows.select(*(F.col(name).cast(dtype) for name, dtype in dtypes.items()))
-        spread = self._spread(typed.withColumn("day", self.spec.day if day is None else day), regroup)
-        folder = f"batch={uuid.uuid4().hex}"
-        writer = spread.sortWithinPartitions("day", *self.spec.sort_by).write.partitionBy("day")
-        writer.save(f"{self.path}/{folder}", format=self.spec.file_format)
-        return folder
+        return self._spread(typed.withColumn("day", day), regroup)
+
+    def _save(self, arranged: DataFrame) -> OwnFolder:
+        batch = self._new_batch()
+        arranged.sortWithinPartitions("day", *self.spec.sort_by).write.parquet(batch.path, "append", "day")
+        return batch
+
+    def _new_batch(self, tag: str = "") -> OwnFolder:
+        batch = OwnFolder(self.spark, self.path, f"batch={tag}")
+        _written[self.path].append(batch)
+        return batch
 
     def _spread(self, rows: DataFrame, regroup: bool) -> DataFrame:
         """Bring each day together in few files. Rebalancing splits a large day over many tasks."""
@@ -157,11 +194,6 @@ class DayTable:
         return f"{self.path}/{folder}/day={day or _NULL_DAY}"
 
 
-def fills_files(rows_per_day: Mapping[date, int], partitions: int) -> bool:
-    """Whether these rows give large files even if every partition writes one for every day."""
-    return sum(rows_per_day.values()) > ROWS_PER_FILE * partitions * len(rows_per_day)
-
-
 def days_in(rows: DataFrame, spec: TableSpec) -> set[date | None]:
     """The days under which a table like ``spec`` would store ``rows``."""
     return {row.day for row in rows.select(spec.day).distinct().collect()}

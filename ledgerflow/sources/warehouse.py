@@ -12,13 +12,17 @@ from ledgerflow.days import Days
 from ledgerflow.schema import DDS_CURRENCIES, DDS_OPERATIONS, REJECT_TABLES, WAREHOUSE_TABLES, TableSpec
 from ledgerflow.scratch import scratch_folder
 from ledgerflow.session import run_together
+from ledgerflow.sources.bucketed import BucketedTable
 from ledgerflow.sources.folder import Folder
+from ledgerflow.sources.handoff import replaced_exports
 from ledgerflow.sources.manifest import Manifest
 from ledgerflow.sources.table import DayTable
 
 # Versions of tables, by table name.
 Versions = dict[str, int]
 
+_RESETS = "resets"
+
 
 class Warehouse:
     """The tables under ``root``. ``warehouse[spec]`` is one of them."""
@@ -29,11 +33,21 @@ class Warehouse:
         self._progress = Folder(spark, f"{self.root}/_progress")
 
     def __getitem__(self, spec: TableSpec) -> DayTable:
-        return DayTable(self.spark, self.root, spec)
+        return (BucketedTable if spec.bucket_by else DayTable)(self.spark, self.root, spec)
 
     def create(self, contents: Mapping[TableSpec, DataFrame] | None = None) -> None:
-        """Create or reset all five tables, filling those named in ``contents``, and drop all rejects."""
-        self.fill({**dict.fromkeys(WAREHOUSE_TABLES + REJECT_TABLES), **(contents or {})})
+        """Create or reset all five tables, filling those named in ``contents``.
+
+        Rejects and the tables of all other jobs are emptied too. Streams start anew: without their
+        state, and with whatever their inbox holds then.
+        """
+        declared = {**dict.fromkeys(WAREHOUSE_TABLES + REJECT_TABLES), **(contents or {})}
+        existing = self.tables()
+        if existing:
+            self.record(_RESETS, {"count": self._resets() + 1})
+        self.fill(declared)
+        for name in existing.keys() - {spec.name for spec in declared}:
+            existing[name].reset()
 
     def create_missing(self) -> None:
         """Create the tables that don't exist yet, and leave the others as they are."""
@@ -50,8 +64,28 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """What replaced or unfinished writes left behind, in the tables of all jobs."""
-        names = sorted(Folder(self.spark, self.root).names())
-        return [folder for name in names for folder in self[TableSpec(name, fields=())].unused_folders()]
+        of_tables = [folder for table in self.tables().values() for folder in table.unused_folders()]
+        of_streams = filter(Folder(self.spark, self.root).exists, map(_streams_name, range(self._resets())))
+        of_exports = replaced_exports(self.spark, self.root) + replaced_exports(self.spark, self.handoff_folder)
+        return [*of_tables, *(f"{self.root}/{name}" for name in of_streams), *of_exports]
+
+    def tables(self) -> dict[str, DayTable]:
+        """The stored tables of all jobs by name, as far as they can be handled without knowing their columns."""
+        root = Folder(self.spark, self.root)
+        names = (name for name in sorted(root.names()) if root.exists(f"{name}/_manifests"))
+        return {name: self[TableSpec(name, fields=())] for name in names}
+
+    @property
+    def handoff_folder(self) -> str:
+        return f"{self.root}/handoff"
+
+    @property
+    def streams_folder(self) -> str:
+        """Where streaming jobs keep their checkpoints. Each reset of the warehouse gives them a new place."""
+        return f"{self.root}/{_streams_name(self._resets())}"
+
+    def _resets(self) -> int:
+        return self.recorded(_RESETS).get("count", 0)
 
     def versions(self, *specs: TableSpec) -> Versions:
         return {spec.name: self[spec].version() for spec in specs}
@@ -66,6 +100,10 @@ class Warehouse:
         Manifest(current.version + 1, marks={**current.marks, job: json.dumps(versions)}).publish(self._progress)
 
 
+def _streams_name(resets: int) -> str:
+    return f"_streams_{resets}" if resets else "_streams"
+
+
 def load(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table from a folder of ``<name>.parquet`` tables, or from the root of a warehouse."""
     if Folder(spark, data_dir).exists(f"{spec.name}.parquet"):

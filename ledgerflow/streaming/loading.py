@@ -20,7 +20,7 @@ from ledgerflow.operators.payments import done_rows
 from ledgerflow.plans.staging import Load, load_lines
 from ledgerflow.schema import CDM_GLOBAL_METRICS, DDS_CURRENCIES, DDS_OPERATIONS, Feed, TableSpec, required
 from ledgerflow.scratch import materialize
-from ledgerflow.sources.handoff import read_lines
+from ledgerflow.sources.handoff import read_lines, with_long_names
 from ledgerflow.sources.keyed import insert_new, upsert
 from ledgerflow.sources.manifest import Mark
 from ledgerflow.sources.warehouse import Warehouse
@@ -34,13 +34,16 @@ SENDER_TOTALS = TableSpec(
 )
 
 
-def ingest_files(warehouse: Warehouse, feed: Feed, inbox: str, every: str | None = None) -> StreamingQuery:
-    """Load hand-off files into staging and the reject table as they appear under ``inbox``."""
+def ingest_files(
+    warehouse: Warehouse, feed: Feed, inbox: str, every: str | None = None, max_files: int | None = None
+) -> StreamingQuery:
+    """Load hand-off files into staging and the reject table as they appear, at most ``max_files`` per batch."""
 
     def store(lines: DataFrame, mark: Mark) -> None:
-        load_lines(warehouse, feed, lines, Load(mark))
+        load_lines(warehouse, feed, with_long_names(lines, inbox), Load(mark))
 
-    return start_job(f"ingest_{feed.name}", read_lines(warehouse.spark.readStream, inbox), warehouse, store, every)
+    reader = warehouse.spark.readStream.options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
+    return start_job(f"ingest_{feed.name}", read_lines(reader, inbox), warehouse, store, every)
 
 
 def cleanse_payments(warehouse: Warehouse, staged: DataFrame, every: str | None = None) -> StreamingQuery:

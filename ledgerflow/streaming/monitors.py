@@ -1,4 +1,4 @@
-"""Running figures and alerts, kept in Spark's state store."""
+"""Running figures, kept in Spark's state store, and alerts."""
 
 from __future__ import annotations
 
@@ -56,6 +56,8 @@ OVERDUE_ALERTS = TableSpec(
     key=("operation_id", "deadline"),
 )
 AWAITED_OPERATIONS = replace(OVERDUE_ALERTS, name="awaited_operations", time_column=None, key=())
+# Operations that were queued or finished once, and so can never be newly queued.
+KNOWN_OPERATIONS = TableSpec("known_operations", required(operation_id="string"), bucket_by="operation_id")
 
 
 def profile_source(warehouse: Warehouse, payments: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -106,33 +108,37 @@ def alert_overdue(
 ) -> StreamingQuery:
     """Alert once for each operation that is neither done nor blocked ``allowed`` after it was first queued.
 
-    Rows must arrive in order of time; their greatest time is the clock. The state store has one
-    small row per operation, as a status from long ago may decide. Operations whose deadline is
-    still ahead wait in a table, so they alert even if they never get another row.
+    Rows must arrive in order of time; their greatest time is the clock. Executors keep no state.
+    Operations whose deadline is still ahead wait in a small table, so they alert even if they never
+    get another row. As a status from long ago may decide, the ids of all others lie in a bucketed
+    table, in which only a batch's new candidates are looked up.
     """
     time = F.col("transaction_dt")
     first_queued = F.min(F.when(has_status(QUEUED), F.struct(time.alias("queued_at"), SENDER, "amount")))
-    histories = operations.groupBy("operation_id").agg(
-        first_queued.alias("queued"),
-        F.min(F.when(has_status(*FINAL_STATUSES), time)).alias("finished_at"),
-        F.max(time).alias("last_at"),
-    )
-
-    def store(changed: DataFrame, mark: Mark) -> None:
-        awaited = warehouse[AWAITED_OPERATIONS]
-        unfinished = (
-            changed.select("*", "queued.*", (F.col("queued.queued_at") + F.lit(allowed)).alias("deadline"))
-            .where(F.coalesce(F.col("finished_at") > F.col("deadline"), F.col("deadline").isNotNull()))
-            .select(*OVERDUE_ALERTS.columns)
+    unfinished = F.coalesce(F.col("finished_at") > F.col("deadline"), F.col("deadline").isNotNull())
+
+    def store(batch: DataFrame, mark: Mark) -> None:
+        awaited, known = warehouse[AWAITED_OPERATIONS], warehouse[KNOWN_OPERATIONS]
+        histories = batch.groupBy("operation_id").agg(
+            first_queued.alias("queued"),
+            F.min(F.when(has_status(*FINAL_STATUSES), time)).alias("finished_at"),
+            F.max(time).alias("last_at"),
         )
-        clock = changed.agg(F.max("last_at")).scalar()
+        histories = materialize(histories, warehouse.spark)
+        queued = histories.select("*", "queued.*", (F.col("queued.queued_at") + F.lit(allowed)).alias("deadline"))
+        queued = queued.where(unfinished).select(*OVERDUE_ALERTS.columns)
+        seen_before = known.read().join(queued.hint("shuffle_hash"), "operation_id", "left_semi")
+        still_awaited = awaited.read().join(histories, "operation_id", "left").where(unfinished)
+        # A batch that runs again may find its own operations awaited already.
         candidates = materialize(
-            awaited.read()
-            .join(changed, "operation_id", "left_anti")
-            .unionByName(unfinished)
-            .withColumn("overdue", F.coalesce(F.col("deadline") < clock, F.lit(False)))
+            queued.join(seen_before, "operation_id", "left_anti")
+            .union(still_awaited.select(*OVERDUE_ALERTS.columns))
+            .distinct()
+            .withColumn("overdue", (F.col("deadline") < histories.agg(F.max("last_at")).scalar()).eqNullSafe(True))
         )
         insert_new(warehouse[OVERDUE_ALERTS], candidates.where("overdue"))
-        awaited.replace_days(awaited.days(), candidates.where(~F.col("overdue")))
+        awaited.reset(candidates.where(~F.col("overdue")))
+        known.append(histories.where(F.col("queued").isNotNull() | F.col("finished_at").isNotNull()), mark)
 
-    return start_job("alert_overdue", histories, warehouse, store, every, output_mode="update")
+    needed = operations.select("operation_id", SENDER, "status", "amount", time)
+    return start_job("overdue_alerts", needed, warehouse, store, every)

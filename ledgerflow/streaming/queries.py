@@ -44,8 +44,8 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, waves: int = WAVES) -
     """Load payment files as they arrive, and return what was staged and rejected per file."""
     warehouse, feed = sandbox(spark, data_dir), PAYMENT_FEED
     inbox = f"{warehouse.root}/inbox"
-    for number, lines in enumerate(split_into_waves(load(spark, data_dir, TRANSACTION_LINES), "received_at", waves)):
-        restore_deliveries(lines, f"{inbox}/{number}")
+    for lines in split_into_waves(load(spark, data_dir, TRANSACTION_LINES), "received_at", waves):
+        restore_deliveries(lines, inbox)
         loading.ingest_files(warehouse, feed, inbox).awaitTermination()
     stored = warehouse[feed.staging].read().unionByName(warehouse[feed.rejects].read(), allowMissingColumns=True)
     return stored.groupBy("file_name").agg(

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.functions.times import time_literal
 from ledgerflow.schema import TableSpec
 from ledgerflow.session import run_together
+from ledgerflow.sources.folder import Folder
 from ledgerflow.sources.warehouse import Warehouse
 from ledgerflow.streaming.runtime import deliver, read_inbox
 
@@ -38,7 +39,25 @@ def replay(
 ) -> None:
     """Deliver one wave of each input at a time, and restart ``job(warehouse, *streams)`` after each."""
     spark = warehouse.spark
-    inboxes = {spec: f"{warehouse.root}/inbox/{spec.name}" for spec in waves}
+    inboxes = {spec: f"{warehouse.streams_folder}/inbox/{spec.name}" for spec in waves}
     for parts in zip(*waves.values()):
         run_together(spark, *(partial(deliver, rows, inbox) for rows, inbox in zip(parts, inboxes.values())))
         job(warehouse, *(read_inbox(spark, inbox, spec) for spec, inbox in inboxes.items())).awaitTermination()
+
+
+def work_off(
+    job: Callable[..., StreamingQuery], warehouse: Warehouse, inboxes: Mapping[TableSpec, str], max_loads: int
+) -> None:
+    """Run ``job`` over a backlog, at most ``max_loads`` whole loads of each inbox per batch, in order of name.
+
+    Spark's own limits per trigger count files, and would tear a load apart. Here the stream is restarted
+    on one group of load folders after another. Its checkpoint skips those that it has read already.
+    """
+    spark = warehouse.spark
+    entries = {spec: sorted(Folder(spark, inbox).names()) for spec, inbox in inboxes.items()}
+    loads = {spec: [name for name in names if name[0] not in "_."] for spec, names in entries.items()}
+    for start in range(0, max(map(len, loads.values())), max_loads):
+        # An inbox that is used up shows its last load again.
+        groups = {spec: names[start : start + max_loads] or names[-1:] or ["*"] for spec, names in loads.items()}
+        streams = (read_inbox(spark, f"{inboxes[spec]}/{{{','.join(group)}}}", spec) for spec, group in groups.items())
+        job(warehouse, *streams).awaitTermination()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -21,8 +22,8 @@ def read_inbox(spark: SparkSession, inbox: str, spec: TableSpec) -> DataFrame:
 
 
 def deliver(rows: DataFrame, inbox: str) -> None:
-    """Put ``rows`` into an inbox at once, so that a stream never sees half of a load."""
-    name = uuid.uuid4().hex
+    """Put ``rows`` into an inbox at once, so that a stream never sees half of a load. Names sort by time."""
+    name = f"{time.time_ns()}-{uuid.uuid4().hex}"
     rows.write.parquet(f"{inbox}/_draft-{name}")
     Folder(rows.sparkSession, inbox).publish(f"_draft-{name}", name)
 
@@ -52,4 +53,4 @@ def start_job(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+    return writer.start(checkpointLocation=f"{warehouse.streams_folder}/{name}")

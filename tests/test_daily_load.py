@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -17,6 +18,7 @@ from ledgerflow.schema import (
     CURRENCY_REJECTS,
     DDS_CURRENCIES,
     DDS_OPERATIONS,
+    PAYMENT_FEED,
     RATE_FEED,
     SRC_CURRENCIES,
     SRC_TRANSACTIONS,
@@ -27,6 +29,7 @@ from ledgerflow.schema import (
 )
 from ledgerflow.sources.extract import ParquetSource
 from tests import golden
+from tests.inspection import rows_on_disk, rows_read
 from tests.rows import Stopped, bag, bag_of, frame, payment, quote, values, write_tables
 
 GOLDEN_MART = bag_of(CDM_GLOBAL_METRICS, golden.MART)
@@ -53,6 +56,10 @@ def test_backfill_gives_the_mart_worked_out_by_hand(warehouse, source, via_files
     assert sizes(warehouse) == [14, 8, 10, 6, 3]
     assert faults(warehouse, TRANSACTION_REJECTS) == [("line_break", "country")]
     assert faults(warehouse, CURRENCY_REJECTS) == [("bad_value", "currency_with_div")]
+    reject = warehouse[TRANSACTION_REJECTS].read().first()
+    assert str(reject.source_day) in reject.raw_line and reject.load_id
+    assert reject.loaded_at == warehouse[STG_TRANSACTIONS].read().first().loaded_at
+    assert rows_on_disk(warehouse[STG_TRANSACTIONS].path) == 14
 
 
 def test_day_by_day_equals_a_backfill_and_a_rerun_only_grows_staging(warehouse, source):
@@ -69,8 +76,7 @@ def test_day_by_day_equals_a_backfill_and_a_rerun_only_grows_staging(warehouse,
 
 
 @pytest.mark.parametrize("via_files", [False, True])
-def test_a_large_new_day_is_written_as_it_is_partitioned(warehouse, source, monkeypatch, configure, via_files):
-    monkeypatch.setattr("ledgerflow.sources.table.ROWS_PER_FILE", 0)
+def test_a_large_new_day_is_written_as_it_is_partitioned(warehouse, source, configure, via_files):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     for day in (1, 2):
         run_days(warehouse, source, DayRange.only(date(2022, 10, day)), via_files)
@@ -85,8 +91,18 @@ def test_a_day_without_rows_changes_nothing(warehouse, source):
     assert {warehouse[spec].version() for spec in WAREHOUSE_TABLES} == {1}
 
 
-def test_extracted_rows_are_reported_per_day(warehouse, source):
-    assert stage_source(warehouse, RATE_FEED, source, BUSINESS_DAYS) == {date(2022, 10, 1): 7, date(2022, 10, 2): 2}
+@pytest.mark.parametrize("via_files", [False, True])
+def test_extracted_rows_are_reported_per_day(warehouse, source, via_files):
+    counts = stage_source(warehouse, RATE_FEED, source, BUSINESS_DAYS, via_files=via_files)
+    assert counts == {date(2022, 10, 1): 7, date(2022, 10, 2): 2}
+
+
+@pytest.mark.parametrize(("via_files", "passes"), [(False, 1), (True, 2)])
+def test_staging_reads_the_source_once_and_its_files_once(spark, warehouse, tmp_path, via_files, passes):
+    rows = [payment(number, f"2022-10-0{1 + number % 3}") for number in range(100)]
+    source = ParquetSource(write_tables(tmp_path / "clean", {SRC_TRANSACTIONS: rows}))
+    staging = partial(stage_source, warehouse, PAYMENT_FEED, source, BUSINESS_DAYS, via_files=via_files)
+    assert rows_read(spark, staging) == 100 * passes
 
 
 @pytest.mark.parametrize(

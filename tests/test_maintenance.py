@@ -8,7 +8,13 @@ from ledgerflow.days import EVERY_DAY
 from ledgerflow.plans.compaction import AgeTiers, compact_by_age, consolidate_days
 from ledgerflow.plans.detail import OPERATION_HISTORY, apply_corrections
 from ledgerflow.plans.mart import reprocess_late_days
-from ledgerflow.plans.operation_state import current_state, update_operation_state
+from ledgerflow.plans.operation_state import (
+    OPERATION_STATE,
+    compact_operation_state,
+    current_state,
+    read_operation_state,
+    update_operation_state,
+)
 from ledgerflow.plans.purge import purge_loaded
 from ledgerflow.plans.repair import replay_rejects
 from ledgerflow.schema import (
@@ -22,7 +28,8 @@ from ledgerflow.schema import (
     TRANSACTION_REJECTS,
 )
 from ledgerflow.sources.keyed import insert, upsert
-from tests.rows import Stopped, bag, bag_of, frame, metric, payment, quote, uuid_of, values
+from tests.inspection import plan_of, rows_on_disk, rows_read
+from tests.rows import Stopped, at, bag, bag_of, frame, metric, payment, quote, uuid_of, values
 
 
 def fill(warehouse, spec, rows):
@@ -69,8 +76,10 @@ def test_replayed_rejects_are_staged_once_even_if_more_arrive_after_a_stop(spark
     def with_commas(number):
         return {"line_id": number, "raw_line": f"{uuid_of(number)}, 1 ,9,410,a,done,bill,5,2022-10-01T09:00:00,"}
 
-    hopeless = {"line_id": 9, "file_name": "f", "raw_line": "cut, off", "reason": "field_count", "column_name": None}
-    rejects = fill(warehouse, TRANSACTION_REJECTS, [with_commas(1), hopeless])
+    hopeless = dict.fromkeys(TRANSACTION_REJECTS.columns) | {"line_id": 9, "file_name": "f", "raw_line": "cut, off"}
+    older = hopeless | {"loaded_at": at("2022-10-01")}
+    rejects = fill(warehouse, TRANSACTION_REJECTS, [with_commas(1), hopeless, older])
+    untouched = rejects.folders({date(2022, 10, 1)})
     stop_before(TRANSACTION_REJECTS)
     with pytest.raises(Stopped):
         replay_rejects(warehouse, PAYMENT_FEED)
@@ -79,7 +88,8 @@ def test_replayed_rejects_are_staged_once_even_if_more_arrive_after_a_stop(spark
     for _ in range(2):
         replay_rejects(warehouse, PAYMENT_FEED)
         assert values(warehouse[TRACED_TRANSACTIONS].read(), "line_id") == [1, 2]
-        assert bag(rejects.read()) == bag_of(TRANSACTION_REJECTS, [hopeless])
+        assert bag(rejects.read()) == bag_of(TRANSACTION_REJECTS, [hopeless, older])
+    assert rejects.folders({date(2022, 10, 1)}) == untouched
 
 
 def test_purge_empties_loaded_days_and_leaves_days_without_deletions_untouched(spark, warehouse):
@@ -92,6 +102,7 @@ def test_purge_empties_loaded_days_and_leaves_days_without_deletions_untouched(s
         assert bag(staging.read()) == bag_of(STG_TRANSACTIONS, remaining)
     assert staging.folders({date(2022, 10, 1), date(2022, 10, 3), None}) == untouched
     assert staging.version() == 2
+    assert rows_on_disk(staging.path) == len(remaining)
 
 
 @pytest.mark.parametrize(
@@ -136,17 +147,22 @@ def test_consolidation_merges_the_loads_of_a_day_and_keeps_every_row(spark, ware
     assert consolidate_days(staging) == set()
 
 
-def test_updated_operation_state_equals_a_rebuild(spark, warehouse):
+def test_updated_operation_state_equals_a_rebuild_and_is_never_shuffled(spark, warehouse):
     rows = [payment(1, "2022-10-02", status="processing"), payment(1, "2022-10-04"), payment(2, "2022-11-01")]
-    detail = fill(warehouse, DDS_OPERATIONS, rows)
-    state = update_operation_state(warehouse)
-    untouched = state.folders({date(2022, 11, 1)})
+    detail, state = fill(warehouse, DDS_OPERATIONS, rows), warehouse[OPERATION_STATE]
+    update_operation_state(warehouse)
+    first_folder = state.folders()[0]
 
     insert(detail, frame(spark, DDS_OPERATIONS, [payment(1, "2022-10-01", status="queued"), payment(3, "2022-10-02")]))
-    assert bag(update_operation_state(warehouse).read()) == bag(current_state(detail.read()))
+    assert rows_read(spark, lambda: update_operation_state(warehouse)) == 2
+    assert bag(read_operation_state(warehouse)) == bag(current_state(detail.read()))
     upsert(detail, frame(spark, DDS_OPERATIONS, [payment(1, "2022-10-04", amount=5)]))
-    assert bag(update_operation_state(warehouse).read()) == bag(current_state(detail.read()))
-
-    assert values(state.read(), "status") == ["done"] * 3
-    assert state.folders({date(2022, 11, 1)}) == untouched
-    assert update_operation_state(warehouse).version() == 3
+    for _ in range(2):
+        update_operation_state(warehouse)
+        assert bag(read_operation_state(warehouse)) == bag(current_state(detail.read()))
+    assert (state.version(), len(state.folders()), state.folders()[0]) == (3, 2, first_folder)
+    assert "Exchange" not in plan_of(read_operation_state(warehouse))
+
+    compact_operation_state(warehouse)
+    assert values(state.read(), "status") == ["done"] * 3 and rows_on_disk(state.path) == 3
+    assert bag(read_operation_state(warehouse)) == bag(current_state(detail.read()))

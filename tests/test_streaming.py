@@ -1,5 +1,7 @@
 """Streaming jobs give the same result whatever the batches, and after dying between two writes."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.catalog import sql_definition
 from ledgerflow.cli import main
-from ledgerflow.schema import CDM_GLOBAL_METRICS, DDS_OPERATIONS, TRANSACTION_REJECTS
-from ledgerflow.streaming import conversion, monitors, queries, routing, runtime, sessions
+from ledgerflow.schema import CDM_GLOBAL_METRICS, DDS_CURRENCIES, DDS_OPERATIONS, TRANSACTION_REJECTS
+from ledgerflow.streaming import conversion, loading, monitors, queries, routing, runtime, sessions
+from ledgerflow.streaming.replay import replay, work_off
 from ledgerflow.streaming.runtime import deliver, read_inbox
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
-from tests.rows import Stopped, bag, bag_of, frame, metric, payment, uuid_of, values, write_tables
+from tests.inspection import rows_on_disk
+from tests.rows import Stopped, bag, bag_of, frame, metric, payment, quote, uuid_of, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +48,7 @@ def failures(monkeypatch):
         (queries.stream_convert_payments, conversion.SEEN_QUOTES),
         (queries.stream_late_rows, routing.ROUTES["on_time"]),
         (queries.stream_overdue_operations, monitors.AWAITED_OPERATIONS),
+        (queries.stream_overdue_operations, monitors.KNOWN_OPERATIONS),
         (queries.stream_sender_sessions, sessions.SENDER_SESSIONS),
     ],
     ids=lambda value: getattr(value, "name", None),
@@ -120,3 +125,37 @@ def test_a_running_job_alerts_as_deadlines_pass(spark, warehouse, tmp_path):
         assert alerts_after(payment(1, "2022-10-01 11:00")) == [uuid_of(1)]
     finally:
         job.stop()
+
+
+def test_only_pending_operations_are_held_while_a_backlog_is_worked_off(spark, warehouse, tmp_path):
+    loads = [
+        [payment(1, "2022-10-01 08:00"), payment(2, "2022-10-01 09:00", status="queued")],
+        [payment(number, "2022-10-02 09:00", status="queued") for number in range(10, 40)],
+        [payment(number, "2022-10-02 09:30") for number in range(11, 40)],
+        [payment(3, "2022-11-01")],
+        [payment(number, "2023-06-01 09:00", status="queued") for number in (1, 2, 4)],
+        [payment(5, "2023-06-02")],
+    ]
+    for rows in loads:
+        deliver(frame(spark, DDS_OPERATIONS, rows).repartition(2), str(tmp_path / "inbox"))
+    pending = []
+
+    def job(warehouse, operations):
+        query = monitors.alert_overdue(warehouse, operations)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+        pending.append(rows_on_disk(warehouse[monitors.AWAITED_OPERATIONS].path))
+        return query
+
+    work_off(job, warehouse, {DDS_OPERATIONS: str(tmp_path / "inbox")}, max_loads=1)
+    assert pending == [1, 30, 1, 0, 1, 0]
+    assert values(warehouse[monitors.OVERDUE_ALERTS].read(), "operation_id") == [uuid_of(n) for n in (2, 4, 10)]
+    assert len(warehouse[monitors.KNOWN_OPERATIONS].folders()) == 3
+
+
+def test_nothing_streamed_before_a_reset_comes_back(spark, warehouse):
+    job = partial(loading.maintain_mart, rates=frame(spark, DDS_CURRENCIES, [quote("2022-10-01", "1")]))
+    replay(job, warehouse, {DDS_OPERATIONS: [frame(spark, DDS_OPERATIONS, [payment(1), payment(2)])]})
+    warehouse.create()
+    replay(job, warehouse, {DDS_OPERATIONS: [frame(spark, DDS_OPERATIONS, [payment(3)])]})
+    assert values(warehouse[CDM_GLOBAL_METRICS].read(), "cnt_transactions") == [1]

@@ -24,6 +24,7 @@ from ledgerflow.sources.folder import Folder
 from ledgerflow.sources.keyed import insert, insert_new, upsert
 from ledgerflow.sources.manifest import Manifest, Mark
 from ledgerflow.sources.warehouse import load
+from tests.inspection import rows_on_disk
 from tests.rows import Stopped, bag, bag_of, frame, metric, payment, uuid_of, values, write_tables
 
 FIRST, SECOND = date(2022, 10, 1), date(2022, 10, 2)
@@ -55,6 +56,16 @@ def test_creating_again_drops_rows_and_rejects_but_creating_missing_tables_does_
     assert (detail.read().count(), warehouse[TRANSACTION_REJECTS].read().count()) == (3, 1)
     warehouse.create()
     assert (detail.read().count(), warehouse[TRANSACTION_REJECTS].read().count()) == (0, 0)
+    assert rows_on_disk(warehouse.root) == 0
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_removed(spark, warehouse, detail, new_run):
+    earlier = detail.folders()
+    new_run()
+    detail.append(frame(spark, DDS_OPERATIONS, [payment(7)]))
+    warehouse.create()
+    assert detail.read().isEmpty()
+    assert (warehouse.unused_folders(), rows_on_disk(warehouse.root)) == (earlier, 3)
 
 
 def test_one_day_is_read_without_the_others(detail):
