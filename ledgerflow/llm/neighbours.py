@@ -82,7 +82,9 @@ def build_index(
 
     sample = _on_sphere(_sample(vectors, n_vectors, max_sample_values // dimension, dimension).values, max_norm)
     n_lists = max(1, min(n_vectors // list_rows, len(sample) // min(list_rows, _SAMPLE_ROWS_PER_LIST)))
-    centroids = balanced_centroids(sample, n_lists) if len(sample) else np.zeros((1, dimension + 1), np.float32)
+    means = balanced_centroids(sample, n_lists) if len(sample) else np.ones((1, dimension + 1), np.float32)
+    # Means lie inside the sphere, nearer to each other than to any vector, so that none would seem to be on a boundary.
+    centroids = means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-12)
     # Copies of one vector give equal centroids, which would crowd out their neighbours in the graph.
     centroids = centroids[np.sort(np.unique(centroids.round(5), axis=0, return_index=True)[1])]
     router = _Router(CentroidGraph.of(centroids), max_norm, max_replicas, replica_ratio)
