@@ -72,7 +72,8 @@ class Boosting:
                 return number
             feature, last_bin, middle = split
             # Below a constrained split, all leaves of one side stay under all leaves of the other.
-            limits = [(low, middle), (middle, high)][:: directions[feature]] if directions[feature] else [(low, high)] * 2
+            lower, upper, free = (low, middle), (middle, high), (low, high)
+            limits = {1: (lower, upper), -1: (upper, lower), 0: (free, free)}[directions[feature]]
             goes_left = binned[rows, feature] <= last_bin
             left, right = grow(rows[goes_left], depth - 1, *limits[0]), grow(rows[~goes_left], depth - 1, *limits[1])
             nodes[number] = _Node(feature, edges[feature][last_bin], left, right, 0.0)
@@ -88,7 +89,8 @@ class Boosting:
             return values[:0]
         n_gaps = self.bins // 4
         quantiles = np.quantile(column, np.linspace(0, 1, self.bins - n_gaps - 1), method="lower")
-        below = np.union1d(np.searchsorted(values, quantiles).clip(max=len(values) - 2), np.diff(values).argsort()[-n_gaps:])
+        at_quantiles = np.searchsorted(values, quantiles).clip(max=len(values) - 2)
+        below = np.union1d(at_quantiles, np.diff(values).argsort()[-n_gaps:])
         return (values[below] + values[below + 1]) / 2
 
     def _step(self, slope: np.ndarray, curvature: np.ndarray, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +105,8 @@ class Boosting:
         weights = (slopes, curvatures, None)
         left = np.cumsum([[np.bincount(column, each, self.bins) for column in binned.T] for each in weights], axis=2)
         right = left[:, :, -1:] - left
-        (left_step, left_gain), (right_step, right_gain) = self._step(*left[:2], *limits), self._step(*right[:2], *limits)
+        left_step, left_gain = self._step(*left[:2], *limits)
+        right_step, right_gain = self._step(*right[:2], *limits)
         allowed = np.minimum(left[2], right[2]) >= self.min_leaf_rows
         allowed &= directions[:, None] * (right_step - left_step) >= 0
         gains = np.where(allowed, left_gain + right_gain - left_gain[:, -1:], 0)

@@ -64,7 +64,8 @@ def fit_identifier(
         F.col("lang").cast("string").alias("lang"), fold.alias("fold"), text_of().alias("text")
     )
     is_training = F.col("fold") == _TRAINING
-    counts, trained = materialize_measured(count_ngrams(texts, order), F.collect_set(F.when(is_training, F.col("lang"))))
+    with_training_texts = F.collect_set(F.when(is_training, F.col("lang")))
+    counts, trained = materialize_measured(count_ngrams(texts, order), with_training_texts)
     models = estimate(counts.where(is_training | ~F.col("lang").isin(list(trained or ()))), order, max_ngrams)
     return LanguageIdentifier(models, _ceilings(texts.where(~is_training), models))
 

@@ -40,8 +40,8 @@ def ship_library(spark: SparkSession) -> None:
         for source in sorted(_PACKAGE.rglob("*.py")):
             entries.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     folder = lasting_folder(spark, "code")
-    folder.publish_bytes("ledgerflow.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/ledgerflow.zip")
+    folder.publish_bytes(f"{folder.name}.zip", archive.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{folder.name}.zip")
     _supplied.add(spark.sparkContext)
 
 
