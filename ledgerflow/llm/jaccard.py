@@ -8,7 +8,7 @@
 5. The links are counted, and their connected components become classes.
 
 No pair is ever a row. Large buckets are cut into blocks, and each pair of blocks is one bounded piece
-of work (see ``tiles``). For the exact comparison each node has one *home*, its block of its heaviest
+of work (see ``tiles``). For the exact comparison each node has one *home*, a block of its heaviest
 bucket. Near copies tend to share it, so a text travels once per home of its partners rather than
 once per partner, and every pair is verified exactly once.
 """
@@ -36,7 +36,9 @@ _LEAST_WEIGHT = 4096
 _LOOKUP_ROW_BYTES = 80
 
 
-def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Add each document's ``n_links``, the number of other rows that it is similar to, and its ``class_id``.
 
     A class holds all documents connected by links, and is named by its least ``doc_id``. Every link
@@ -75,7 +77,8 @@ def _with_classes(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
     """The enclosed rows, those with links having ``n_links`` and the ``first`` document of their class."""
     texts = docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), text_of().alias("text"))
     nodes = materialize(_nodes(texts, similarity))
-    requests, n_requests = materialize_measured(_requests(nodes, similarity, block_bytes), F.sum(F.size("partner_homes")))
+    requests = _requests(nodes, similarity, block_bytes)
+    requests, n_requests = materialize_measured(requests, F.sum(F.size("partner_homes")))
     requests = broadcast_if_small(requests, _LOOKUP_ROW_BYTES * (n_requests or 0))
     classes, n_linked = materialize_measured(_classes(nodes, _links(texts, requests, similarity)), F.count("*"))
     lookup = broadcast_if_small(classes, _LOOKUP_ROW_BYTES * n_linked)
@@ -97,7 +100,9 @@ def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     worded = texts.where(F.col("text").rlike(NON_SPACE))
     signed = map_texts(worded, sign, "doc_id long, digest binary, weight long, signature binary")
-    merged = signed.groupBy("digest", "weight", "signature").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    merged = signed.groupBy("digest", "weight", "signature").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    )
     return merged.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -110,7 +115,8 @@ def _memberships(nodes: DataFrame, similarity: Similarity, block_bytes: int) ->
     buckets = entries.groupBy("band", "key").agg(
         F.count("*").alias("size"), F.sum("weight").alias("total"), F.bit_xor(F.xxhash64("node")).alias("bucket")
     )
-    shared = buckets.where("size > 1").groupBy("bucket", "total").agg(F.min("band").alias("band"), F.min_by("key", "band").alias("key"))
+    shared = buckets.where("size > 1").groupBy("bucket", "total")
+    shared = shared.agg(F.min("band").alias("band"), F.min_by("key", "band").alias("key"))
     shared, n_shared = materialize_measured(shared, F.count("*"))
 
     n_blocks = F.ceil(F.col("total") / block_bytes)
@@ -122,19 +128,26 @@ def _memberships(nodes: DataFrame, similarity: Similarity, block_bytes: int) ->
 
 def _requests(nodes: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """The nodes with a pair that survives pruning, each with its ``home`` and its ``partner_homes``."""
-    heaviest = F.array_max("buckets")
-    candidates = nodes.join(_memberships(nodes, similarity, block_bytes), "node")
-    candidates = materialize(candidates.withColumn("home", F.xxhash64(heaviest["bucket"], heaviest["block"])))
-
+    candidates = _with_homes(materialize(nodes.join(_memberships(nodes, similarity, block_bytes), "node")), block_bytes)
     tiled = candidates.select("node", "home", "signature", F.inline("buckets"))
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     tiled = tiled.select("node", "home", "signature", "bucket", "band", "block", *_tile_of("block", "other"))
     prune = partial(tiles.prune, similarity=similarity)
-    partners = map_groups(tiled, ["bucket", "low", "high"], prune, "node long, partner_home long", order=["block"])
-    partners = partners.groupBy("node").agg(F.collect_set("partner_home").alias("partner_homes"))
+    partners = map_groups(tiled, ["bucket", "low", "high"], prune, "node long, partner_homes array<long>", ["block"])
+    all_homes = F.array_distinct(F.flatten(F.collect_set("partner_homes")))
+    partners = partners.groupBy("node").agg(all_homes.alias("partner_homes"))
     return candidates.select("node", "doc_id", "digest", "copies", "home").join(partners, "node")
 
 
+def _with_homes(candidates: DataFrame, block_bytes: int) -> DataFrame:
+    """Nodes with the same heaviest bucket share a ``home``, or as many homes as their own weight needs."""
+    settled = candidates.withColumn("heaviest", F.array_max("buckets")["bucket"])
+    needed = settled.groupBy("heaviest").agg(F.ceil(F.sum("weight") / block_bytes).alias("n_homes"))
+    crowded, n_crowded = materialize_measured(needed.where("n_homes > 1"), F.count("*"))
+    settled = settled.join(broadcast_if_small(crowded, _LOOKUP_ROW_BYTES * n_crowded), "heaviest", "left")
+    return settled.withColumn("home", F.xxhash64("heaviest", F.pmod(F.xxhash64("node"), "n_homes")))
+
+
 def _tile_of(block: str, other: str) -> tuple[Column, Column]:
     return F.least(block, other).alias("low"), F.greatest(block, other).alias("high")
 
@@ -148,7 +161,8 @@ def _links(texts: DataFrame, requests: DataFrame, similarity: Similarity) -> Dat
     tiled = tiled.select("node", "copies", "home", "text", *_tile_of("home", "other"))
     verify = partial(tiles.verify, similarity=similarity)
     verified = map_groups(tiled, ["low", "high"], verify, "node long, links long, root long", order=["node"])
-    return materialize(verified.groupBy("node").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots")))
+    per_node = verified.groupBy("node").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
+    return materialize(per_node)
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:

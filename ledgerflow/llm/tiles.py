@@ -22,7 +22,7 @@ from ledgerflow.llm.arrays import (
     window_ids,
 )
 from ledgerflow.llm.minhash import VALUE_TYPE, Similarity, padded_shingles
-from ledgerflow.llm.tasks import Columns, flat_bytes
+from ledgerflow.llm.tasks import Columns, flat_bytes, lists_of
 from ledgerflow.llm.words import Words
 
 _PAIRS_AT_ONCE = 1 << 18
@@ -30,14 +30,14 @@ _SHINGLES_AT_ONCE = 1 << 12
 
 
 def prune(rows: pa.RecordBatch, offsets: np.ndarray, similarity: Similarity) -> Iterator[Columns]:
-    """For each ``node`` in tiles of band buckets, the ``partner_home`` of every text that may be like it.
+    """For each ``node`` in tiles of band buckets, the ``partner_homes`` of the texts that may be like it.
 
     Rows are sorted by ``block`` within tiles. A pair is examined in the first band that it shares only.
     """
     signatures = flat_bytes(rows["signature"])[0].copy().view(VALUE_TYPE).reshape(len(rows), -1)
     by_band = np.ascontiguousarray(signatures.view(np.uint64).T)
     band, block, low, high = (rows[name].to_numpy() for name in ("band", "block", "low", "high"))
-    homes, tile = dense_ids(rows["home"]), owners(np.diff(offsets))
+    nodes, homes, tile = dense_ids(rows["node"]), dense_ids(rows["home"]), owners(np.diff(offsets))
 
     second_block = (offsets[:-1] + row_sums(block == low, offsets))[tile]
     first_partner = np.where(low == high, np.arange(len(rows)) + 1, second_block)
@@ -50,9 +50,13 @@ def prune(rows: pa.RecordBatch, offsets: np.ndarray, similarity: Similarity) ->
             left, right = left[new], right[new]
         alive = similarity.plausible(signatures, left, right)
         left, right = left[alive], right[alive]
-        wanted.append(np.unique(np.concatenate([left << 32 | homes[right], right << 32 | homes[left]])))
-    row, home = np.divmod(np.unique(np.concatenate(wanted)), 1 << 32)
-    yield {"node": rows["node"].take(row), "partner_home": rows["home"].take(first_positions(homes)[home])}
+        wanted.append(np.unique(np.concatenate([nodes[left] << 32 | homes[right], nodes[right] << 32 | homes[left]])))
+    node, home = np.divmod(np.unique(np.concatenate(wanted)), 1 << 32)
+    by_node = run_offsets(node)
+    yield {
+        "node": rows["node"].unique().take(node[by_node[:-1]]),
+        "partner_homes": lists_of(rows["home"].unique().take(home), by_node),
+    }
 
 
 def verify(rows: pa.RecordBatch, offsets: np.ndarray, similarity: Similarity) -> Iterator[Columns]:
