@@ -49,7 +49,7 @@ FEATURES = (
 )
 
 
-def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words(texts)
     data, text_of_word = words.data, owners(words.counts)
 
@@ -102,7 +102,7 @@ def fit_quality_model(
     judged = judged.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen, n_chosen = materialize_measured(judged.orderBy(lot, "doc_id").limit(max_examples), F.count("*"))
     examples = docs.select("doc_id", "text").join(broadcast_if_small(chosen, 32 * n_chosen), "doc_id")
-    measured = with_computed(examples, lambda batch: _statistics(batch["text"]), _STATISTICS_SCHEMA, text=text_of())
+    measured = with_computed(examples, lambda batch: text_statistics(batch["text"]), _STATISTICS_SCHEMA, text=text_of())
     table = measured.drop("text").orderBy(lot, *_STATISTICS).limit(max_examples).toArrow()
 
     features = _features({name: table[name].to_numpy() for name in _STATISTICS})
@@ -129,7 +129,7 @@ def judge_quality(
     """
 
     def judge(batch: pa.RecordBatch) -> Columns:
-        statistics = _statistics(batch["text"])
+        statistics = text_statistics(batch["text"])
         n_words, score = statistics["n_words"], model.probabilities(_features(statistics))
         failed = (n_words < min_words) | (100 * statistics["n_repeat_words"] > max_repeat_percent * n_words)
         return {**statistics, "base_failed": failed, "quality_score": score, "kept": ~failed & (score >= min_score)}
