@@ -26,6 +26,7 @@ def _day(text: str) -> date:
 
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
+    "--archive": {"required": True, "help": "root folder of the archive"},
     "--contents": {"help": "another warehouse, or a folder of Parquet tables, to copy the five tables from"},
     "--source": {"required": True, "help": "a JDBC URL, or a folder of Parquet source tables"},
     "--source-schema": {"default": "public", "help": "database schema of the source tables"},
@@ -75,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     export = add(commands.export, *_SOURCE, *_RANGE, "--feed")
     export.add_argument("--output", required=True, help="root folder of the files")
     add(commands.load_files, "--warehouse", "--feed", "--path")
-    add(commands.append, "--warehouse", "--path", names=[name for name, spec in commands.TABLES.items() if spec.key])
+    add(commands.append, "--warehouse", "--path", names=commands.KEYED_TABLES)
     add(commands.replay_rejects, "--warehouse", "--feed")
 
     for job in (commands.resume, commands.summarize, commands.purge_staging):
@@ -84,6 +85,10 @@ def build_parser() -> argparse.ArgumentParser:
     appended = [*commands.TABLES, *commands.STREAM_TABLES]
     add(commands.consolidate, "--warehouse").add_argument("--table", default=DDS_OPERATIONS.name, choices=appended)
     add(commands.compact, "--warehouse", "--table", "--as-of")
+    add(commands.age, "--warehouse", "--as-of")
+    add(commands.archive, "--warehouse", "--archive", "--day")
+    add(commands.restore, "--warehouse", "--archive", *_RANGE)
+    add(commands.roll_back, "--warehouse", "--day")
     add(commands.list_unused, "--warehouse")
 
     add(commands.stream_files, "--warehouse", "--feed", "--inbox", "--every", "--max-files")

@@ -10,7 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.catalog import named_queries
 from ledgerflow.days import DayRange
 from ledgerflow.models import churn, risk, settlement
-from ledgerflow.plans import catch_up, compaction, daily, detail, mart, operation_state, purge, repair, staging
+from ledgerflow.plans import (
+    catch_up,
+    compaction,
+    daily,
+    detail,
+    mart,
+    operation_state,
+    purge,
+    repair,
+    retention,
+    rollback,
+    staging,
+)
 from ledgerflow.schema import (
     DDS_CURRENCIES,
     DDS_OPERATIONS,
@@ -18,7 +30,7 @@ from ledgerflow.schema import (
     SRC_TRANSACTIONS,
     STG_CURRENCIES,
     STG_TRANSACTIONS,
-    TRACED_TRANSACTIONS,
+    STORED_TABLES,
     WAREHOUSE_TABLES,
 )
 from ledgerflow.sketches.refresh import refresh_summaries
@@ -34,8 +46,8 @@ from ledgerflow.streaming.runtime import read_inbox
 Arguments = argparse.Namespace
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
-# Staged payments are taken with their origin columns, so that rewriting them loses nothing.
-TABLES = {spec.name: spec for spec in (*WAREHOUSE_TABLES, TRACED_TRANSACTIONS)}
+TABLES = {spec.name: spec for spec in STORED_TABLES}
+KEYED_TABLES = {spec.name: spec for spec in WAREHOUSE_TABLES if spec.key}
 # Streams add files to these with every batch.
 STREAM_TABLES = {
     spec.name: spec
@@ -116,7 +128,7 @@ def load_files(spark: SparkSession, args: Arguments) -> None:
 
 def append(spark: SparkSession, args: Arguments) -> None:
     """Append Parquet rows to a keyed table, all or nothing: a null, a repeated key or a held key refuses them."""
-    insert(Warehouse(spark, args.warehouse)[TABLES[args.name]], spark.read.parquet(args.path))
+    insert(Warehouse(spark, args.warehouse)[KEYED_TABLES[args.name]], spark.read.parquet(args.path))
 
 
 def replay_rejects(spark: SparkSession, args: Arguments) -> None:
@@ -159,10 +171,33 @@ def purge_staging(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Regroup a table's days into daily, monthly and yearly units."""
+    """Keep a copy of a table whose days are regrouped into daily, monthly and yearly units, sorted by time."""
     compaction.compact_by_age(Warehouse(spark, args.warehouse), TABLES[args.table], compaction.AgeTiers(args.as_of))
 
 
+def age(spark: SparkSession, args: Arguments) -> None:
+    """Regroup the days of all five working tables into daily, monthly and yearly units, in place."""
+    compaction.age_in_place(Warehouse(spark, args.warehouse), compaction.AgeTiers(args.as_of))
+    list_unused(spark, args)
+
+
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Move all days before a day from the five tables into an archive."""
+    target = retention.Archive(spark, args.archive)
+    retention.archive_days(Warehouse(spark, args.warehouse), target, DayRange.before(args.day))
+    list_unused(spark, args)
+
+
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Move a range of days back from an archive."""
+    retention.restore_days(Warehouse(spark, args.warehouse), retention.Archive(spark, args.archive), args.days)
+
+
+def roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw the payment loads made on a day, and repair detail and mart as if they had never come."""
+    rollback.withdraw_loads(Warehouse(spark, args.warehouse), DayRange.only(args.day).covers("loaded_at"))
+
+
 def consolidate(spark: SparkSession, args: Arguments) -> None:
     """Merge the files of each day that a table received in several loads."""
     compaction.consolidate_days(Warehouse(spark, args.warehouse)[(TABLES | STREAM_TABLES)[args.table]])

@@ -35,10 +35,10 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
-def dedup_payments(payments: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
-    """One row per operation and time: the first by ``prefer``, then the least by the other columns."""
-    order = [*prefer, *(F.asc_nulls_last(name) for name in PAYMENT_VALUES)]
-    return first_per_key(payments, PAYMENT_KEY, order).select(*PAYMENT_COLUMNS)
+def dedup_payments(payments: DataFrame, prefer: Sequence[Column] = (), carried: Sequence[str] = ()) -> DataFrame:
+    """One row per operation and time: the first by ``prefer``, then the least by the other and ``carried`` columns."""
+    order = [*prefer, *(F.asc_nulls_last(name) for name in (*PAYMENT_VALUES, *carried))]
+    return first_per_key(payments, PAYMENT_KEY, order).select(*PAYMENT_COLUMNS, *carried)
 
 
 def dedup_rates(rates: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def dedup_rates(rates: DataFrame) -> DataFrame:
 
 
 def clean_payments(staged: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
-    """Complete, unique payment rows of real accounts, of every status."""
-    return dedup_payments(exclude_test_accounts(drop_incomplete(staged, PAYMENT_COLUMNS)), prefer)
+    """Complete, unique payment rows of real accounts, of every status, each with the time of its load."""
+    return dedup_payments(exclude_test_accounts(drop_incomplete(staged, PAYMENT_COLUMNS)), prefer, ["loaded_at"])
 
 
 def clean_rates(staged: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ import json
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.times import period_of
-from ledgerflow.schema import Layout, TableSpec, optional
+from ledgerflow.schema import STORED_TABLES, Layout, TableSpec, optional
+from ledgerflow.session import run_together
 from ledgerflow.sources.manifest import Mark
 from ledgerflow.sources.table import DayTable
 from ledgerflow.sources.warehouse import Warehouse
@@ -25,7 +27,7 @@ def consolidate_days(table: DayTable, max_loads: int = 1) -> set[date | None]:
 
     Every append adds files, so a stream or frequent late loads leave many small ones behind.
     """
-    loads = Counter(day for batch in table.manifest().batches for day in batch.days)
+    loads = Counter(day for batch in table.manifest().batches if not batch.unit for day in batch.days)
     scattered = {day for day, count in loads.items() if count > max_loads}
     if scattered:
         table.replace_days(scattered, table.read(scattered))
@@ -60,12 +62,24 @@ class AgeTiers:
             return "month", day.replace(day=1)
         return "day", day
 
-    def label(self, rows: DataFrame, time_column: str) -> DataFrame:
-        """Add each row's ``tier`` and ``period``."""
+    def labels(self, time_column: str) -> dict[str, Column]:
+        """A row's ``tier`` and ``period``."""
         day = period_of(time_column, "day")
         tier = F.when(day < self.years_end, "year").when(day < self.months_end, "month").otherwise("day")
         period = F.when(tier == "year", period_of(day, "year")).when(tier == "month", period_of(day, "month"))
-        return rows.withColumns({"tier": tier, "period": period.otherwise(day)})
+        return {"tier": tier, "period": period.otherwise(day)}
+
+
+def age_in_place(warehouse: Warehouse, tiers: AgeTiers) -> None:
+    """Regroup the five working tables by age, each all or nothing, without keeping a second copy.
+
+    Jobs go on reading and writing by day. Late rows and replaced days lie apart until the next run.
+    """
+
+    def regroup(spec: TableSpec) -> None:
+        warehouse[spec].group_days(lambda day: tiers.unit(day)[1], tiers.labels(spec.time_column)["period"])
+
+    run_together(warehouse.spark, *(partial(regroup, spec) for spec in STORED_TABLES))
 
 
 def archive_of(spec: TableSpec) -> TableSpec:
@@ -90,6 +104,6 @@ def compact_by_age(warehouse: Warehouse, spec: TableSpec, tiers: AgeTiers) -> Da
 
     stale = {p for p in contents.keys() | archive.days() if digests.get(str(p)) != last_digests.get(str(p))}
     rows = table.read({day for day in table.days() if tiers.unit(day)[1] in stale})
-    archive.replace_days(stale, tiers.label(rows, spec.time_column), Mark(_WRITER, json.dumps(digests)))
+    archive.replace_days(stale, rows.withColumns(tiers.labels(spec.time_column)), Mark(_WRITER, json.dumps(digests)))
     archive.reclaim()
     return archive

@@ -21,6 +21,7 @@ from ledgerflow.schema import (
     PAYMENT_VALUES,
     STG_CURRENCIES,
     STG_TRANSACTIONS,
+    TRACED_OPERATIONS,
     TableSpec,
     required,
 )
@@ -41,7 +42,7 @@ OPERATION_HISTORY = replace(
 
 def load_operations(warehouse: Warehouse, staged: DataFrame, days: DayRange = EVERY_DAY) -> None:
     """Append the clean staged payments of ``days`` whose key is new. Held rows never change."""
-    insert_new(warehouse[DDS_OPERATIONS], staged.where(days.covers("transaction_dt")), clean_payments)
+    insert_new(warehouse[TRACED_OPERATIONS], staged.where(days.covers("transaction_dt")), clean_payments)
 
 
 def load_rates(warehouse: Warehouse, staged: DataFrame, days: DayRange = EVERY_DAY) -> None:
@@ -58,7 +59,7 @@ def load_detail(warehouse: Warehouse, days: DayRange) -> None:
 
     run_together(
         warehouse.spark,
-        partial(load_table, STG_TRANSACTIONS, DDS_OPERATIONS, clean_payments),
+        partial(load_table, STG_TRANSACTIONS, TRACED_OPERATIONS, clean_payments),
         partial(load_table, STG_CURRENCIES, DDS_CURRENCIES, clean_rates),
     )
 
@@ -69,7 +70,7 @@ def offer_daily_batches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     A day is first offered as it is, less its test accounts. If that is refused, its complete,
     deduplicated rows are offered once more. All days are handled in the same two passes.
     """
-    detail = warehouse[DDS_OPERATIONS]
+    detail = warehouse[TRACED_OPERATIONS]
     offered = staged.where(EVERY_DAY.covers("transaction_dt") & (from_real_account() | F.col(SENDER).isNull()))
     days = days_in(offered, DDS_OPERATIONS)
 
@@ -93,8 +94,9 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     Replaced rows go to the history table first, so a stop never loses one. Returns the keys that
     changed, with ``change_kind`` 'inserted' or 'updated'.
     """
-    detail = warehouse[DDS_OPERATIONS]
-    held = detail.read(days_in(staged, STG_TRANSACTIONS)).select(*PAYMENT_KEY, F.struct(*PAYMENT_VALUES).alias("held"))
+    detail = warehouse[TRACED_OPERATIONS]
+    held = detail.read(days_in(staged, STG_TRANSACTIONS))
+    held = held.select(*PAYMENT_KEY, F.struct(*PAYMENT_VALUES).alias("held"), F.col("loaded_at").alias("brought_at"))
     chosen = clean_payments(staged, prefer=[F.desc("loaded_at")])
     differs = ~F.col("held").eqNullSafe(F.struct(*PAYMENT_VALUES))
     changes = materialize(chosen.join(held, PAYMENT_KEY, "left").where(differs))
@@ -102,5 +104,6 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     was_held = F.col("held").isNotNull()
     replaced = changes.where(was_held).select(*PAYMENT_KEY, "held.*", F.lit(detail.version()).alias("detail_version"))
     insert_new(warehouse[OPERATION_HISTORY], replaced)
-    upsert(detail, changes.select(*PAYMENT_COLUMNS))
+    brought_at = F.when(was_held, F.col("brought_at")).otherwise(F.col("loaded_at"))
+    upsert(detail, changes.select(*PAYMENT_COLUMNS, brought_at.alias("loaded_at")))
     return changes.select(*PAYMENT_KEY, F.when(was_held, "updated").otherwise("inserted").alias("change_kind"))

@@ -16,7 +16,7 @@ from ledgerflow.days import BUSINESS_DAYS, EVERY_DAY, DayRange
 from ledgerflow.functions.money import CONVERTED
 from ledgerflow.operators.conform import conform_lines
 from ledgerflow.operators.ordered import assign_ids
-from ledgerflow.plans import compaction, daily, detail, mart, staging
+from ledgerflow.plans import compaction, daily, detail, mart, retention, rollback, staging
 from ledgerflow.plans.catch_up import catch_up
 from ledgerflow.plans.operation_state import read_operation_state, update_operation_state
 from ledgerflow.plans.purge import purge_loaded
@@ -35,6 +35,7 @@ from ledgerflow.schema import (
     SRC_TRANSACTIONS,
     STG_CURRENCIES,
     STG_TRANSACTIONS,
+    TRACED_OPERATIONS,
     TRACED_TRANSACTIONS,
     TRANSACTION_LINES,
     TRANSACTION_REJECTS,
@@ -42,9 +43,10 @@ from ledgerflow.schema import (
     Feed,
     TableSpec,
 )
-from ledgerflow.scratch import scratch_folder
+from ledgerflow.scratch import materialize, scratch_folder
 from ledgerflow.sources.extract import ParquetSource
 from ledgerflow.sources.handoff import Export, restore_deliveries
+from ledgerflow.sources.keyed import insert_new
 from ledgerflow.sources.warehouse import Warehouse, load, sandbox
 
 
@@ -239,3 +241,64 @@ def compact_by_age(spark: SparkSession, data_dir: str, as_of: date = date(2023,
     """Regroup the detail table into daily, monthly and yearly units, and return it as read back."""
     warehouse = sandbox(spark, data_dir, DDS_OPERATIONS)
     return compaction.compact_by_age(warehouse, DDS_OPERATIONS, compaction.AgeTiers(as_of)).read()
+
+
+def age_live_warehouse(
+    spark: SparkSession, data_dir: str, first_as_of: date = date(2023, 1, 15), as_of: date = date(2023, 3, 1)
+) -> DataFrame:
+    """Group the five tables by age in place, load and refresh them, regroup, and return totals per stored unit."""
+    warehouse, tiers = sandbox(spark, data_dir, *WAREHOUSE_TABLES), compaction.AgeTiers(as_of)
+    compaction.age_in_place(warehouse, compaction.AgeTiers(first_as_of))
+    detail.load_detail(warehouse, EVERY_DAY)
+    mart.refresh_mart(warehouse, BUSINESS_DAYS)
+    compaction.age_in_place(warehouse, tiers)
+
+    period = F.regexp_extract(F.input_file_name(), "/day=([^/]*)/[^/]*$", 1).try_cast("date")
+    units = _totals({spec: warehouse[spec].read().withColumn("period", period) for spec in WAREHOUSE_TABLES}, "period")
+    tier = F.when(F.col("period").isNotNull(), tiers.labels("period")["tier"])
+    return units.select("table_name", tier.alias("tier"), "period", "row_count", "value_sum")
+
+
+def archive_expired_days(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2022, 11, 15), restored: date = date(2022, 10, 18)
+) -> DataFrame:
+    """Move the days before ``cutoff`` to an archive, bring one back, and return totals per table, place and day."""
+    warehouse = sandbox(spark, data_dir, *WAREHOUSE_TABLES)
+    archive = retention.Archive(spark, scratch_folder(spark, "archive"))
+    retention.archive_days(warehouse, archive, DayRange.before(cutoff))
+    retention.restore_days(warehouse, archive, {restored})
+
+    def placed(spec: TableSpec) -> DataFrame:
+        live, archived = warehouse[spec].read(), archive.read(spec)
+        both = live.withColumn("place", F.lit("live")).union(archived.withColumn("place", F.lit("archive")))
+        return both.withColumn("day", spec.day)
+
+    return _totals({spec: placed(spec) for spec in WAREHOUSE_TABLES}, "place", "day")
+
+
+def _totals(tables: dict[TableSpec, DataFrame], *keys: str) -> DataFrame:
+    """Rows, and the sum of the amounts or rates, per table and ``keys``."""
+
+    def values(spec: TableSpec) -> DataFrame:
+        (value,) = {"amount", "currency_with_div", "amount_total"}.intersection(spec.columns)
+        return tables[spec].select(F.lit(spec.name), *keys, F.col(value).cast(CONVERTED))
+
+    rows = reduce(DataFrame.union, map(values, tables)).toDF("table_name", *keys, "value")
+    value_sum = F.zeroifnull(F.sum("value")).cast(CONVERTED)
+    return rows.groupBy("table_name", *keys).agg(F.count("*").alias("row_count"), value_sum.alias("value_sum"))
+
+
+def roll_back_loads(
+    spark: SparkSession, data_dir: str, loaded_on: DayRange = DayRange(date(2023, 1, 14), date(2023, 1, 15))
+) -> DataFrame:
+    """Load all staged payments, withdraw the loads of two days, and return the mart before and after."""
+    warehouse = sandbox(spark, data_dir, STG_TRANSACTIONS, DDS_OPERATIONS, DDS_CURRENCIES)
+    detail.load_rates(warehouse, load(spark, data_dir, STG_CURRENCIES))
+    staged = warehouse[STG_TRANSACTIONS]
+    insert_new(warehouse[TRACED_OPERATIONS], staged.read(), rollback.earliest_payments, staged.days())
+    mart.refresh_mart(warehouse, EVERY_DAY)
+
+    key = list(CDM_GLOBAL_METRICS.key)
+    before = materialize(warehouse[CDM_GLOBAL_METRICS].read().select(*key, "amount_total", "cnt_transactions"))
+    rollback.withdraw_loads(warehouse, loaded_on.covers("loaded_at"))
+    return before.toDF(*key, "amount_before", "cnt_before").join(warehouse[CDM_GLOBAL_METRICS].read(), key, "full")

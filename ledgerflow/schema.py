@@ -160,6 +160,8 @@ DDS_OPERATIONS = TableSpec(
     key=tuple(PAYMENT_KEY),
     sort_by=("transaction_dt",),
 )
+# The same table, with the load that brought each row; null for rows that were put there directly.
+TRACED_OPERATIONS = replace(DDS_OPERATIONS, fields=DDS_OPERATIONS.fields + optional(loaded_at="timestamp_ntz"))
 DDS_CURRENCIES = TableSpec(
     "dds_currencies",
     optional(id="bigint") + required(*RATE_FIELDS),
@@ -186,6 +188,8 @@ CDM_GLOBAL_METRICS = TableSpec(
 )
 
 WAREHOUSE_TABLES = (STG_TRANSACTIONS, STG_CURRENCIES, DDS_OPERATIONS, DDS_CURRENCIES, CDM_GLOBAL_METRICS)
+# The same five with every stored column, for jobs that move rows.
+STORED_TABLES = (TRACED_TRANSACTIONS, STG_CURRENCIES, TRACED_OPERATIONS, DDS_CURRENCIES, CDM_GLOBAL_METRICS)
 REJECT_TABLES = (TRANSACTION_REJECTS, CURRENCY_REJECTS)
 
 PAYMENT_FEED = Feed("transactions", SRC_TRANSACTIONS, PAYMENT_FIELDS, TRACED_TRANSACTIONS, TRANSACTION_REJECTS)

@@ -7,11 +7,14 @@ from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
+_RETIRED = "_replaced"
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store, reached through the session's Hadoop client."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -32,6 +35,10 @@ class Folder:
         entries = self._fs.listStatus(self._at(inside)) if self.exists(inside) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def retired(self) -> list[str]:
+        """Where the entries of earlier runs that have been replaced are kept. No reader looks there."""
+        return [f"{self.path}/{_RETIRED}/{name}" for name in sorted(self.names(_RETIRED))]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -85,7 +92,9 @@ class OwnFolder(Folder):
         self._handed_over[f"{parent.path}/{name}"] = files
 
     @classmethod
-    def withdraw(cls, parent: Folder, name: str) -> bool:
-        """Remove an entry if it holds just the files that this application handed over, and say whether it did."""
-        is_own = cls._handed_over.pop(f"{parent.path}/{name}", None) == set(parent.names(name))
-        return is_own and parent._fs.delete(parent._at(name), True)
+    def retire(cls, parent: Folder, name: str) -> None:
+        """Remove an entry that holds just what this application handed over. Any other is kept, out of the way."""
+        if cls._handed_over.pop(f"{parent.path}/{name}", None) == set(parent.names(name)):
+            parent._fs.delete(parent._at(name), True)
+        else:
+            parent.publish(name, f"{_RETIRED}/{uuid.uuid4().hex}/{name}")

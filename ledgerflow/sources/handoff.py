@@ -15,8 +15,6 @@ from ledgerflow.schema import Feed, Layout
 from ledgerflow.sources.folder import Folder, OwnFolder
 from ledgerflow.sources.table import Watch
 
-_REPLACED = "_replaced"
-
 # A delivery that was written in parts is a folder with its file name in hexadecimal.
 _DELIVERY_FOLDER = r"/delivery=[0-9]+-([0-9A-F]*)/[^/]*\z"
 # A longer name wouldn't fit. Its folder has a digest instead, and a small table has the name.
@@ -78,8 +76,7 @@ class Export:
 
     def _exchange(self, draft: OwnFolder, output: str, days: DayRange) -> None:
         for name in _day_names(self._root, output, days):
-            if not OwnFolder.withdraw(self._root, name):
-                self._root.publish(name, f"{_REPLACED}/{draft.name.removeprefix('_draft-')}/{name}")
+            OwnFolder.retire(self._root, name)
         for name in _day_names(draft, f"output={output}", days):
             draft.hand_over(name, self._root, name.removeprefix("output="))
 
@@ -96,11 +93,6 @@ def _day_names(root: Folder, output: str, days: Days) -> list[str]:
     return [f"{output}/{name}" for name in names if date.fromisoformat(name.removeprefix("day=")) in days]
 
 
-def replaced_exports(spark: SparkSession, root: str) -> list[str]:
-    """The folders in which exports under ``root`` kept the files of earlier runs."""
-    return [f"{root}/{_REPLACED}/{name}" for name in sorted(Folder(spark, root).names(_REPLACED))]
-
-
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """``file_name`` and ``raw_line`` of every line of every file under ``path``, as a batch or a stream."""
     file, line = F.col("_metadata"), F.col("value")

@@ -21,11 +21,15 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Batch:
-    """The output folder of one Spark write, the version that added it, and its days still in use."""
+    """The output folder of one Spark write, the version that added it, and its days still in use.
+
+    Each day lies in a folder of its own, unless all lie together under the day ``unit``.
+    """
 
     folder: str
     version: int
     days: tuple[date | None, ...]
+    unit: date | None = None
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class Manifest:
             return cls()
         stored = json.loads(folder.read_text(_file_name(version)))
         batches = tuple(
-            Batch(batch["folder"], batch["version"], tuple(day and date.fromisoformat(day) for day in batch["days"]))
+            Batch(batch["folder"], batch["version"], tuple(map(_day, batch["days"])), _day(batch.get("unit")))
             for batch in stored["batches"]
         )
         return cls(stored["version"], batches, stored["marks"])
@@ -66,5 +70,9 @@ class Manifest:
         return tuple(batch for batch in trimmed if batch.days)
 
 
+def _day(text: str | None) -> date | None:
+    return text and date.fromisoformat(text)
+
+
 def _file_name(version: int) -> str:
     return f"{version:012d}.json"

@@ -64,12 +64,13 @@ class DayTable:
 
     def folders(self, days: Days | None = None, since: int = 0, until: float = math.inf) -> list[str]:
         """The folders that hold ``days``, or all days, written after version ``since`` and by ``until``."""
-        return [
-            self._day_folder(batch.folder, day)
+        per_day = (
+            self._day_folder(batch.folder, batch.unit or day)
             for batch in self.manifest().batches
             for day in batch.days
             if since < batch.version <= until and (days is None or day in days)
-        ]
+        )
+        return list(dict.fromkeys(per_day))
 
     def unused_folders(self) -> list[str]:
         """Day folders of replaced or unfinished writes, for a retention policy to remove."""
@@ -91,12 +92,13 @@ class DayTable:
                     batch.remove(f"day={day}")
 
     def read(self, days: Days | None = None, since: int = 0, until: float = math.inf) -> DataFrame:
-        """The rows in the matching ``folders``. Other days are not even listed."""
+        """The rows of ``days`` in the matching ``folders``. Other folders are not even listed."""
         folders = self.folders(days, since, until)
         if not folders:
             nulls = (F.lit(None).cast(field.dtype).alias(field.name) for field in self.spec.fields)
             return self.spark.range(0).select(*nulls).limit(0)
-        return self._load(folders)
+        rows, unwanted = self._load(folders), set() if days is None else self._stored_with(days)
+        return rows.where(self.spec.day.isNull() | ~self.spec.day.isin(unwanted)) if unwanted else rows
 
     def reset(self, rows: DataFrame | None = None) -> None:
         """Create the table, or drop all that it holds and reclaim the space, and fill it with ``rows``."""
@@ -114,10 +116,37 @@ class DayTable:
         """Drop what ``days`` hold, even where ``rows`` has nothing for them, and add ``rows``.
 
         Turning ``regroup`` off saves a balanced table its shuffle, if the rows' partitions make good files already.
+        A group of days that loses one of them falls apart into single days.
         """
         current = self.manifest()
-        if not current.has(mark):
-            self._publish(current, days, self._write(rows, regroup).name, mark)
+        if current.has(mark):
+            return
+        if others := self._stored_with(days):
+            rows = rows.select(*self.spec.columns).union(self.read(others))
+            days = others | {day for day in self.days() if day in days}
+        self._publish(current, days, self._write(rows, regroup).name, mark)
+
+    def group_days(self, unit_of: Callable[[date | None], date | None], unit: Column) -> None:
+        """Store the days of each unit in one folder, and reclaim the old ones. Units that are so already stay.
+
+        ``unit_of`` gives the first day of a day's unit, and ``unit`` the same for a row.
+        """
+        current, folders, members = self.manifest(), defaultdict(set), defaultdict(set)
+        for batch in current.batches:
+            for day in batch.days:
+                folders[unit_of(day)].add((batch.folder, batch.unit or day))
+                members[unit_of(day)].add(day)
+        stale = {day for first, held in folders.items() if [at for _, at in held] != [first] for day in members[first]}
+        while others := self._stored_with(stale):
+            stale.update(*(members[unit_of(day)] for day in others))
+        if stale:
+            folder, version = self._save(self._arrange(self.read(stale), True, unit)).name, current.version + 1
+            single = tuple(sorted((day for day in stale if members[unit_of(day)] == {unit_of(day)}), key=str))
+            grouped = sorted({unit_of(day) for day in stale.difference(single)})
+            added = [Batch(folder, version, tuple(sorted(members[first])), first) for first in grouped]
+            added += [Batch(folder, version, single)] if single else []
+            Manifest(version, (*current.batches_without(stale), *added), current.marks).publish(self._manifests)
+        self.reclaim()
 
     def append_or_divert(
         self, rows: DataFrame, unfit: Column, other: DayTable, mark: Mark, regroup: bool, watch: Watch | None = None
@@ -139,6 +168,11 @@ class DayTable:
             batch.remove(f"day={_DIVERTED_DAY}")
         self._publish(current, (), batch.name, mark)
 
+    def _stored_with(self, days: Days) -> set[date]:
+        """The other days that share a folder with one of ``days``."""
+        groups = (batch.days for batch in self.manifest().batches if batch.unit)
+        return {day for group in groups if any(day in days for day in group) for day in group if day not in days}
+
     def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.spec.ddl}, batch string").option("basePath", self.path)
         return reader.parquet(*folders).select(*self.spec.columns)

@@ -14,7 +14,6 @@ from ledgerflow.scratch import scratch_folder
 from ledgerflow.session import run_together
 from ledgerflow.sources.bucketed import BucketedTable
 from ledgerflow.sources.folder import Folder
-from ledgerflow.sources.handoff import replaced_exports
 from ledgerflow.sources.manifest import Manifest
 from ledgerflow.sources.table import DayTable
 
@@ -44,7 +43,7 @@ class Warehouse:
         declared = {**dict.fromkeys(WAREHOUSE_TABLES + REJECT_TABLES), **(contents or {})}
         existing = self.tables()
         if existing:
-            self.record(_RESETS, {"count": self._resets() + 1})
+            self.record(_RESETS, {"count": self.resets() + 1})
         self.fill(declared)
         for name in existing.keys() - {spec.name for spec in declared}:
             existing[name].reset()
@@ -65,8 +64,8 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """What replaced or unfinished writes left behind, in the tables of all jobs."""
         of_tables = [folder for table in self.tables().values() for folder in table.unused_folders()]
-        of_streams = filter(Folder(self.spark, self.root).exists, map(_streams_name, range(self._resets())))
-        of_exports = replaced_exports(self.spark, self.root) + replaced_exports(self.spark, self.handoff_folder)
+        of_streams = filter(Folder(self.spark, self.root).exists, map(_streams_name, range(self.resets())))
+        of_exports = Folder(self.spark, self.root).retired() + Folder(self.spark, self.handoff_folder).retired()
         return [*of_tables, *(f"{self.root}/{name}" for name in of_streams), *of_exports]
 
     def tables(self) -> dict[str, DayTable]:
@@ -82,9 +81,10 @@ class Warehouse:
     @property
     def streams_folder(self) -> str:
         """Where streaming jobs keep their checkpoints. Each reset of the warehouse gives them a new place."""
-        return f"{self.root}/{_streams_name(self._resets())}"
+        return f"{self.root}/{_streams_name(self.resets())}"
 
-    def _resets(self) -> int:
+    def resets(self) -> int:
+        """How often the warehouse was created anew."""
         return self.recorded(_RESETS).get("count", 0)
 
     def versions(self, *specs: TableSpec) -> Versions:

@@ -18,7 +18,7 @@ from ledgerflow.operators.cleanse import clean_payments
 from ledgerflow.operators.conversion import CURRENCY_DAY, amount_measures, mart_rows
 from ledgerflow.operators.payments import done_rows
 from ledgerflow.plans.staging import Load, load_lines
-from ledgerflow.schema import CDM_GLOBAL_METRICS, DDS_CURRENCIES, DDS_OPERATIONS, Feed, TableSpec, required
+from ledgerflow.schema import CDM_GLOBAL_METRICS, DDS_CURRENCIES, TRACED_OPERATIONS, Feed, TableSpec, required
 from ledgerflow.scratch import materialize
 from ledgerflow.sources.handoff import read_lines, with_long_names
 from ledgerflow.sources.keyed import insert_new, upsert
@@ -50,7 +50,7 @@ def cleanse_payments(warehouse: Warehouse, staged: DataFrame, every: str | None
     """Append each new key to the detail table once, with the values of the earliest load that has it."""
 
     def store(loads: DataFrame, mark: Mark) -> None:
-        insert_new(warehouse[DDS_OPERATIONS], loads, partial(clean_payments, prefer=[F.asc("loaded_at")]))
+        insert_new(warehouse[TRACED_OPERATIONS], loads, partial(clean_payments, prefer=[F.asc("loaded_at")]))
 
     return start_job("cleanse_payments", staged, warehouse, store, every)
 
