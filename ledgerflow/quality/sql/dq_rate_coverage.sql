@@ -1,2 +1,2 @@
-SELECT coalesce(sum(quotes), 0)::BIGINT AS row_count, count(date_update) AS days
-FROM (SELECT date_update, count(*) AS quotes FROM src_currencies GROUP BY ALL)
+SELECT count(*) AS row_count, count(DISTINCT date_update) AS days
+FROM src_currencies
