@@ -122,13 +122,12 @@ def restore_deliveries(archived_lines: DataFrame, path: str) -> None:
     name, line = F.col("file_name"), F.col("line")
     arrival = F.regexp_replace(F.col("received_at").cast("string"), "[^0-9]", "")
     escaped = F.when(F.left(line, F.lit(1)).isin(_BYTE_ORDER_MARK, _ESCAPE), F.concat(F.lit(_ESCAPE), line))
+    lines = archived_lines.withColumn("delivery", F.concat_ws("-", arrival, F.hex(_short_name(name))))
     is_long, names = _short_name(name) != name, Observation()
-
-    lines = archived_lines.observe(names, F.count_if(is_long).alias("long"))
-    lines = lines.withColumn("delivery", F.concat_ws("-", arrival, F.hex(_short_name(name))))
-    in_order = lines.hint("rebalance", "delivery").sortWithinPartitions("delivery", "line_id")
+    gathered = lines.hint("rebalance", "delivery").observe(names, F.count_if(is_long).alias("long"))
+    in_order = gathered.sortWithinPartitions("delivery", "line_id")
     in_order.select("delivery", escaped.otherwise(line)).write.mode("append").partitionBy("delivery").text(path)
-    if names.get.get("long"):
+    if names.get["long"]:
         long_names = archived_lines.where(is_long).select(_short_name(name), name).toDF("file_name", "long_name")
         long_names.distinct().write.parquet(f"{path}/{_LONG_NAMES}", "append")
 
