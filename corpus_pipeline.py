@@ -1,9 +1,9 @@
 """From raw documents to the layout of training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of the documents, with ``n_chars`` kept true to the text. Nulls, empty and
-very long texts, repeated rows and empty tables are treated as each stage's operator describes. Further
-input columns are left out.
+last return the columns of the documents, with ``n_chars`` counted anew where texts change. Nulls, empty
+and very long texts, ties, repeated rows and empty tables are treated as each stage's operator
+describes. Further input columns are left out, whatever their names.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and the documents that had nothing else."""
     cleaned = remove_boilerplate(docs, F.col("source"))
-    return _documents(cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(NON_SPACE)))
+    return _edited(cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(NON_SPACE)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source to its weight. A document that is taken in several epochs gets a row for each."""
-    return _documents(expand_mix(recipe.mix(docs)))
+    return _edited(expand_mix(recipe.mix(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,4 +68,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(rows: DataFrame) -> DataFrame:
-    return rows.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+    return rows.select("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _edited(rows: DataFrame) -> DataFrame:
+    return _documents(rows.withColumn("n_chars", F.length("text").cast("long")))

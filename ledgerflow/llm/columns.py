@@ -8,6 +8,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.skew import join_lookup
+
 # ASCII white space, and the words between it.
 SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
@@ -57,6 +59,19 @@ def released(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def broadcast_if_small(table: DataFrame, measured_bytes: float | None) -> DataFrame:
-    """Ask for a broadcast only if the measured size is within ``BROADCAST_BYTES``."""
-    return F.broadcast(table) if (measured_bytes or 0) <= BROADCAST_BYTES else table
+def look_up(
+    rows: DataFrame, table: DataFrame, table_bytes: int | None, keys: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` of measured size, which is broadcast only within ``BROADCAST_BYTES``.
+
+    Beyond that both are shuffled, and the rows of a hot key are salted by the column ``spread_by``.
+    """
+    if (table_bytes or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, how)
+    return join_lookup(rows, table, keys, how, spread_by=[spread_by])
+
+
+def bounded_sample(rows: DataFrame, n_rows: int, most: int, hashed: Column) -> DataFrame:
+    """Up to ``most`` of ``n_rows`` rows, drawn by a hash. Thinning them out first keeps the final sort small."""
+    lot = F.pmod(hashed, F.lit(1 << 40)) / (1 << 40)
+    return rows.where(lot * n_rows <= 1.2 * most + 16).orderBy(lot).limit(min(most, n_rows))

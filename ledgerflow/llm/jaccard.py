@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.graph.connectivity import connected_components
 from ledgerflow.llm import tiles
-from ledgerflow.llm.columns import NON_SPACE, broadcast_if_small, enclosed, released, text_of
+from ledgerflow.llm.columns import NON_SPACE, enclosed, look_up, released, text_of
 from ledgerflow.llm.minhash import BAND_BYTES, Similarity
 from ledgerflow.llm.tasks import Columns, binaries_of, map_groups, map_texts
 from ledgerflow.llm.words import Words
@@ -33,7 +33,7 @@ from ledgerflow.scratch import materialize, materialize_measured
 # A block holds about this many bytes of text, a short text counting as the least weight.
 BLOCK_BYTES = 2 << 20
 _LEAST_WEIGHT = 4096
-_LOOKUP_ROW_BYTES = 80
+_ROW_BYTES = 128
 
 
 def jaccard_classes(
@@ -77,12 +77,14 @@ def _with_classes(docs: DataFrame, similarity: Similarity, block_bytes: int) ->
     """The enclosed rows, those with links having ``n_links`` and the ``first`` document of their class."""
     texts = docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), text_of().alias("text"))
     nodes = materialize(_nodes(texts, similarity))
-    requests = _requests(nodes, similarity, block_bytes)
-    requests, n_requests = materialize_measured(requests, F.sum(F.size("partner_homes")))
-    requests = broadcast_if_small(requests, _LOOKUP_ROW_BYTES * (n_requests or 0))
-    classes, n_linked = materialize_measured(_classes(nodes, _links(texts, requests, similarity)), F.count("*"))
-    lookup = broadcast_if_small(classes, _LOOKUP_ROW_BYTES * n_linked)
-    return enclosed(docs, digest=_digest()).join(lookup, "digest", "left")
+    classes = _classes(nodes, _links(texts, _requests(nodes, similarity, block_bytes), similarity))
+    return _attach(enclosed(docs, digest=_digest()), classes, ["digest"], spread_by="row.doc_id", how="left")
+
+
+def _attach(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Store a table of narrow rows, measure it, and look ``rows`` up in it."""
+    listed = (8 * F.size(name) for name, dtype in table.dtypes if dtype.startswith("array"))
+    return look_up(rows, *materialize_measured(table, F.sum(sum(listed, F.lit(_ROW_BYTES)))), keys, spread_by, how)
 
 
 def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -117,12 +119,11 @@ def _memberships(nodes: DataFrame, similarity: Similarity, block_bytes: int) ->
     )
     shared = buckets.where("size > 1").groupBy("bucket", "total")
     shared = shared.agg(F.min("band").alias("band"), F.min_by("key", "band").alias("key"))
-    shared, n_shared = materialize_measured(shared, F.count("*"))
 
     n_blocks = F.ceil(F.col("total") / block_bytes)
     block = F.pmod(F.xxhash64("node", "bucket"), n_blocks)
     membership = F.struct("total", "bucket", "band", n_blocks.alias("n_blocks"), block.alias("block"))
-    members = entries.join(broadcast_if_small(shared, _LOOKUP_ROW_BYTES * n_shared), ["band", "key"])
+    members = _attach(entries, shared, ["band", "key"], spread_by="node")
     return members.groupBy("node").agg(F.collect_list(membership).alias("buckets"))
 
 
@@ -143,8 +144,7 @@ def _with_homes(candidates: DataFrame, block_bytes: int) -> DataFrame:
     """Nodes with the same heaviest bucket share a ``home``, or as many homes as their own weight needs."""
     settled = candidates.withColumn("heaviest", F.array_max("buckets")["bucket"])
     needed = settled.groupBy("heaviest").agg(F.ceil(F.sum("weight") / block_bytes).alias("n_homes"))
-    crowded, n_crowded = materialize_measured(needed.where("n_homes > 1"), F.count("*"))
-    settled = settled.join(broadcast_if_small(crowded, _LOOKUP_ROW_BYTES * n_crowded), "heaviest", "left")
+    settled = _attach(settled, needed.where("n_homes > 1"), ["heaviest"], spread_by="node", how="left")
     return settled.withColumn("home", F.xxhash64("heaviest", F.pmod(F.xxhash64("node"), "n_homes")))
 
 
@@ -156,7 +156,8 @@ def _links(texts: DataFrame, requests: DataFrame, similarity: Similarity) -> Dat
     """Each linked node with its number of ``links``, and the ``roots`` that its tiles connect it to."""
     # With the id in the key, a text is fetched from one of its copies, and the others spread evenly.
     place = F.struct("doc_id", "digest").alias("place")
-    fetched = texts.select(place, "text").join(requests.withColumn("place", place), "place").dropDuplicates(["node"])
+    requests = requests.select(place, "node", "copies", "home", "partner_homes")
+    fetched = _attach(texts.select(place, "text"), requests, ["place"], spread_by="place").dropDuplicates(["node"])
     tiled = fetched.withColumn("other", F.explode("partner_homes"))
     tiled = tiled.select("node", "copies", "home", "text", *_tile_of("home", "other"))
     verify = partial(tiles.verify, similarity=similarity)
@@ -180,5 +181,5 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     members = materialize(members.where("n_links > 0"))
-    firsts = materialize(members.groupBy("component").agg(F.min("document").alias("first")))
-    return members.join(firsts, "component").select("digest", "n_links", "first")
+    firsts = members.groupBy("component").agg(F.min("document").alias("first"))
+    return _attach(members, firsts, ["component"], spread_by="digest").select("digest", "n_links", "first")

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import BROADCAST_BYTES, enclosed, released
+from ledgerflow.llm.columns import enclosed, look_up, released
 from ledgerflow.operators.skew import join_lookup
 from ledgerflow.scratch import materialize, materialize_measured
 
 _PADDING = " \t\v\f\r"
 
 
-def remove_boilerplate(
-    docs: DataFrame, site: Column, max_ratio: float = 0.05, min_pages: int = 3, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: Column, max_ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
     """Drop from ``text`` the lines found on more than ``max_ratio`` of the pages of its ``site``.
 
     ``site`` is a page's host, or whatever else groups pages of one origin. Adds ``n_lines`` and
@@ -26,17 +24,14 @@ def remove_boilerplate(
     unchanged with no lines. Null sites form one site. Texts may have any length, an empty table
     stays empty, and input columns named like the two counts are replaced.
 
-    Only hashes are shuffled as long as all sites' boilerplate fits ``broadcast_bytes``. Beyond
+    Only hashes are shuffled as long as all sites' boilerplate can be broadcast. Beyond
     that the pages are joined to it, and those of a hot site are spread over many tasks.
     """
     # Structs are equal if their fields are null, so the null site joins like any other.
     pages = enclosed(docs, site=F.struct(site.cast("string").alias("name")), text=F.col("text").cast("string"))
     row_bytes = 64 + F.zeroifnull(F.octet_length("site.name")) + 8 * F.size("boilerplate")
     by_site, size = materialize_measured(_boilerplate_by_site(pages, max_ratio, min_pages), F.sum(row_bytes))
-    if (size or 0) <= broadcast_bytes:
-        pages = pages.join(F.broadcast(by_site), "site", "left")
-    else:
-        pages = join_lookup(pages, by_site, ["site"], "left", spread_by=["text"])
+    pages = look_up(pages, by_site, size, ["site"], spread_by="text", how="left")
 
     split = pages.select("row", "text", "boilerplate", _lines().alias("lines"))
     split = split.withColumn("kept", F.filter("lines", lambda line: ~_holds(F.col("boilerplate"), _line_hash(line))))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import NON_SPACE, SPACE, broadcast_if_small, enclosed, released, text_of, word_count
+from ledgerflow.llm.columns import NON_SPACE, SPACE, enclosed, look_up, released, text_of, word_count
 from ledgerflow.operators.ordered import assign_ids
 from ledgerflow.scratch import materialize, materialize_measured
 from ledgerflow.session import shuffle_partitions
@@ -52,7 +52,7 @@ def mix_sources(
         "source", "range", "source_size", "target", _sum_before(["source"], "range").alias("range_start")
     )
     budgets, size = materialize_measured(budgets, F.sum(80 + F.zeroifnull(F.octet_length("source.name"))))
-    placed = keyed.join(broadcast_if_small(budgets, size), ["source", "range"])
+    placed = look_up(keyed, budgets, size, ["source", "range"], spread_by="key")
     placed = placed.withColumn("start", F.col("range_start") + _sum_before(["source", "range"], "key", "size"))
 
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import owners, ranges, run_offsets
 from ledgerflow.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from ledgerflow.llm.columns import broadcast_if_small, constant_array
+from ledgerflow.llm.columns import bounded_sample, constant_array, look_up
 from ledgerflow.llm.hits import HITS_SCHEMA, Hits, Vectors, best_hits, rank_hits
 from ledgerflow.llm.tasks import Columns, columns_of, lists_of, map_batches, map_groups
 from ledgerflow.scratch import materialize, materialize_measured
@@ -139,10 +139,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, n_vectors: int, most: int, dimension: int) -> Vectors:
-    """Up to ``most`` vectors, drawn by hash. Thinning them out first keeps the final sort small."""
-    lot = F.pmod(_lot(), F.lit(1 << 40)) / (1 << 40)
-    drawn = vectors.where(lot * n_vectors <= 1.2 * most + 16).orderBy(lot).limit(min(most, n_vectors))
-    return Vectors.of(drawn.toArrow(), dimension)
+    return Vectors.of(bounded_sample(vectors, n_vectors, most, _lot()).toArrow(), dimension)
 
 
 def _lot() -> Column:
@@ -174,7 +171,7 @@ def _calibrate(index: VectorIndex, queries: Vectors, k: int, target_recall: floa
         yield best.packed()
 
     truth = materialize(rank_hits(map_batches(index.vectors.drop("lists"), brute_force, HITS_SCHEMA), k))
-    located = index.vectors.join(broadcast_if_small(truth, 40 * k * len(queries.ids)), "vec_id")
+    located = look_up(index.vectors, truth, 40 * k * len(queries.ids), ["vec_id"], spread_by="lists")
     located = located.groupBy("query_id", "vec_id").agg(F.min("lists").alias("lists")).collect()
     distances = dict(zip(queries.ids, squared_distances(_directions(queries), index.router.value.graph.centroids)))
     needed = [distances[hit.query_id][hit.lists].min() / max(distances[hit.query_id].min(), 1e-12) for hit in located]
@@ -199,15 +196,15 @@ def _select_lists(
 def _tiles(index: VectorIndex, probes: DataFrame) -> DataFrame:
     """Postings and probes by ``shard`` and ``block``. A shard is copied for each block of its queries."""
     loads = probes.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_TILE).alias("n_blocks"))
-    loads, n_shards = materialize_measured(loads, F.count("*"))
-    loads = broadcast_if_small(loads, 32 * n_shards)
+    loads, size = materialize_measured(loads, 32 * F.count("*"))
 
     offsets = constant_array(index.offsets)
     start, end = offsets[F.col("list")], offsets[F.col("list") + 1]
     shard = F.floor((start + F.pmod(_lot(), end - start)) / index.shard_rows)
     postings = index.postings.select("vec_id", "embedding", shard.alias("shard"), F.array("list").alias("lists"))
-    copied = postings.join(loads, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    dealt = probes.join(loads, "shard").withColumn("block", F.pmod(_lot(), "n_blocks"))
+    postings, probes = (look_up(rows, loads, size, ["shard"], spread_by="vec_id") for rows in (postings, probes))
+    copied = postings.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    dealt = probes.withColumn("block", F.pmod(_lot(), "n_blocks"))
     both = copied.withColumn("is_query", F.lit(0)).unionByName(dealt.withColumn("is_query", F.lit(1)))
     return both.drop("n_blocks").withColumn("lot", _lot())
 

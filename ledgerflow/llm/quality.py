@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import covered, dense_ids, first_positions, owners, pair_ids, row_sums, window_ids
 from ledgerflow.llm.boosting import Boosting, Forest
-from ledgerflow.llm.columns import NON_SPACE, broadcast_if_small, text_of
+from ledgerflow.llm.columns import NON_SPACE, bounded_sample, look_up, text_of
 from ledgerflow.llm.tasks import Columns, with_computed
 from ledgerflow.llm.words import Words, is_space
 from ledgerflow.scratch import materialize_measured
@@ -97,13 +97,12 @@ def fit_quality_model(
     They are chosen by a hash of the id, and only their statistics are collected. Labels with a null
     are ignored, and of conflicting labels the lower counts. Without any, the model rejects nothing.
     """
-    lot = F.xxhash64("doc_id")
     judged = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
     judged = judged.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen, n_chosen = materialize_measured(judged.orderBy(lot, "doc_id").limit(max_examples), F.count("*"))
-    examples = docs.select("doc_id", "text").join(broadcast_if_small(chosen, 32 * n_chosen), "doc_id")
+    chosen = bounded_sample(*materialize_measured(judged, F.count("*")), max_examples, F.xxhash64("doc_id"))
+    examples = look_up(docs.select("doc_id", "text"), chosen, 32 * max_examples, ["doc_id"], spread_by="text")
     measured = with_computed(examples, lambda batch: text_statistics(batch["text"]), _STATISTICS_SCHEMA, text=text_of())
-    table = measured.drop("text").orderBy(lot, *_STATISTICS).limit(max_examples).toArrow()
+    table = measured.drop("text").distinct().orderBy("doc_id", *_STATISTICS).limit(max_examples).toArrow()
 
     features = _features({name: table[name].to_numpy() for name in _STATISTICS})
     directions = np.array([direction for _, _, direction in FEATURES])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-DOCUMENTS = "doc_id long, text string, lang string, source string"
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own working columns.
 WORKING_NAMES = ("row", "_fields0", "key", "count", "start", "site", "digest", "doc", "fold", "group", "lists", "a.b")
 SYLLABLES = {

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerflow.llm.jaccard import drop_near_duplicates, jaccard_classes
+from ledgerflow.llm.jaccard import BLOCK_BYTES, drop_near_duplicates, jaccard_classes
 from ledgerflow.llm.minhash import Similarity
 from ledgerflow.llm.words import Words
 from tests.llm.corpus import assert_clashes_survive, numbered, table, with_clashes, words
@@ -36,8 +36,8 @@ def test_signatures_estimate_similarity_and_only_unlikely_pairs_are_pruned():
         assert len(similarity.plausible(signatures, pairs, pairs + 1)) == survivors
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 21, 50_000])
-def test_classes_and_link_counts_equal_brute_force(spark, configure, block_bytes):
+def test_classes_and_link_counts_equal_brute_force(spark, configure, join_style):
+    block_bytes = 50_000 if join_style == "salted" else BLOCK_BYTES
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     draw = random.Random(0)
 

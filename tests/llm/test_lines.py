@@ -1,6 +1,5 @@
 """Boilerplate is judged within each site."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.lines import remove_boilerplate
@@ -9,14 +8,13 @@ from tests.inspection import plan_of
 from tests.llm.corpus import assert_clashes_survive, table, with_clashes
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_a_line_goes_only_where_it_exceeds_the_ratio(spark, hot_keys, broadcast_bytes):
+def test_a_line_goes_only_where_it_exceeds_the_ratio(spark, join_style):
     def site(url, n_pages, n_with_menu):
         return [(url, (" menu\r\n" if n < n_with_menu else "") + f"own {n}\n\nown {n}") for n in range(n_pages)]
 
     rows = site("http://over/", 10, 4) + site("http://tie/", 10, 3) + site("http://tiny/", 2, 2) + site(None, 30, 30)
     site_name = F.nullif(host_of(F.col("url")), F.lit(""))
-    cleaned = remove_boilerplate(table(spark, rows, "url string, text string"), site_name, 0.3, 3, broadcast_bytes)
+    cleaned = remove_boilerplate(table(spark, rows, "url string, text string"), site_name, 0.3, 3)
     expected = [
         (url, text.removeprefix(" menu\r\n"), 4, 1) if "menu" in text and url in ("http://over/", None)
         else (url, text, text.count("\n") + 1, 0)

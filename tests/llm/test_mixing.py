@@ -42,7 +42,7 @@ def test_excess_is_reshared_until_no_target_is_too_high(spark, configure):
     assert sorted(mix_sources(docs.repartition(5), weights).collect()) == sorted(found)
 
 
-def test_odd_rows_expand_to_exactly_the_words_taken(spark):
+def test_odd_rows_expand_to_exactly_the_words_taken(spark, join_style):
     rows = [(1, None), (2, ""), (3, " \n", "", "blank"), (4, "a b", "", "unweighted")]
     rows += [*[(None, " a\tb\nc ", "", "twins")] * 3, (5, numbered("w", 0, 100_000), "", "long")]
     weights = table(spark, [("twins", 1.0), ("long", 5_000.0), ("blank", 1.0), ("unweighted", None)], WEIGHTS)

@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 import corpus_pipeline
 from ledgerflow.scratch import materialize
 from tests.llm.corpus import prose, table, with_clashes, words
@@ -37,6 +35,6 @@ def test_planted_cases_go_and_clean_documents_stay(spark):
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    table(spark, []).withColumn("n_chars", F.lit(0).cast("long")).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and "sequence_id" in packed.columns
