@@ -58,7 +58,8 @@ class Similarity:
     def signatures(self, words: Words) -> np.ndarray:
         """A row of MinHash values for each text; all texts must have a word."""
         padded, starts, counts = padded_shingles(words, words.hashes, self.shingle_words)
-        shingles = row_hashes(windows(padded, self.shingle_words))[starts].astype(np.uint32)
+        # Multiplying by an odd number permutes the odd numbers evenly; 0 would be every permutation's minimum.
+        shingles = row_hashes(windows(padded, self.shingle_words))[starts].astype(np.uint32) | 1
         multipliers = row_hashes(np.arange(2 * self.bands * VALUES_PER_BAND, dtype=np.uint64).reshape(-1, 2))
         first, permuted = offsets_of(counts)[:-1], np.empty_like(shingles)
         minima = [

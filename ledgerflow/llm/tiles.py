@@ -11,16 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from ledgerflow.llm.arrays import (
-    bounded_slices,
-    dense_ids,
-    first_positions,
-    owners,
-    ranges,
-    row_sums,
-    run_offsets,
-    window_ids,
-)
+from ledgerflow.llm.arrays import bounded_slices, dense_ids, owners, ranges, row_sums, run_offsets, window_ids
 from ledgerflow.llm.minhash import VALUE_TYPE, Similarity, padded_shingles
 from ledgerflow.llm.tasks import Columns, flat_bytes, lists_of
 from ledgerflow.llm.words import Words
