@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from ledgerflow import scratch
 from ledgerflow.operators.skew import HOT_KEY_SETTING
@@ -92,6 +92,27 @@ def materialized(monkeypatch) -> list[Materialized]:
     return tables
 
 
+@pytest.fixture
+def losses(spark, monkeypatch):
+    """Before every write, forget all that the executors hold."""
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    happened = []
+
+    def after_a_loss(write):
+        def lose_and_write(*args, **options):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, False)
+            happened.append(write)
+            return write(*args, **options)
+
+        return lose_and_write
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, after_a_loss(getattr(DataFrameWriter, method)))
+    return happened
+
+
 @pytest.fixture
 def new_run(monkeypatch) -> Callable[[], None]:
     """Make the library forget which folders it wrote, as if the application had been started again."""

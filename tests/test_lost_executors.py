@@ -1,7 +1,6 @@
 """Jobs give the same result when executors lose their shuffle output and cached rows between steps."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from ledgerflow.catalog import named_queries, sql_definition
 from tests.awkward import awkward_tables
@@ -9,27 +8,6 @@ from tests.comparison import assert_matches_sql
 from tests.rows import write_tables
 
 
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """Before every write, forget all that the executors hold."""
-    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
-    happened = []
-
-    def after_a_loss(write):
-        def lose_and_write(*args, **options):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(cached, False)
-            happened.append(write)
-            return write(*args, **options)
-
-        return lose_and_write
-
-    for method in ("save", "parquet"):
-        monkeypatch.setattr(DataFrameWriter, method, after_a_loss(getattr(DataFrameWriter, method)))
-    return happened
-
-
 @pytest.mark.parametrize(
     "name", ["load_transaction_files", "cleanse_transactions", "assign_surrogate_ids", "refund_matching", "trace_funds"]
 )
