@@ -153,7 +153,9 @@ def _on_sphere(vectors: np.ndarray, norm: float | np.ndarray) -> np.ndarray:
 
 
 def _directions(queries: Vectors) -> np.ndarray:
-    return _on_sphere(queries.values, np.linalg.norm(queries.values, axis=1, keepdims=True))
+    # Scaled first, so that the norm neither overflows nor vanishes.
+    scaled = queries.values / np.abs(queries.values).max(axis=1, keepdims=True)
+    return _on_sphere(scaled, np.linalg.norm(scaled, axis=1, keepdims=True))
 
 
 def _in_blocks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,7 @@
-"""The queries on the sample tables, against SQL where it can state the result and plain Python elsewhere."""
+"""The queries on the sample tables, against SQL where it can state the result and plain Python elsewhere.
+
+All along, executors lose their shuffle output and cached rows before every write.
+"""
 
 import zlib
 from collections import Counter, defaultdict
@@ -16,6 +19,8 @@ from tests.llm.test_neighbours import recall
 from tests.llm.test_quality import plain_statistics
 from tests.llm.test_tokens import library_ids
 
+pytestmark = pytest.mark.usefixtures("losses")
+
 WITH_SQL = [
     queries.texts_without_boilerplate,
     queries.url_verdicts,
