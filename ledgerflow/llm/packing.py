@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 from ledgerflow.llm.arrays import offsets_of, owners, ranges
 from ledgerflow.llm.columns import enclosed, released, text_of
 from ledgerflow.llm.differencing import fill_windows
+from ledgerflow.llm.encoder import ID_TYPE
 from ledgerflow.llm.tasks import Columns, binaries_of, map_texts, ship_library
-from ledgerflow.llm.tokens import ID_TYPE, shared_encoder
+from ledgerflow.llm.tokens import BATCH_BYTES, shared_encoder
 from ledgerflow.scratch import materialize_measured
 from ledgerflow.session import shuffle_partitions
 
@@ -51,7 +52,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
         }
 
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-    return map_texts(texts, cut, "doc_id long, doc_tokens long, start long, length long, ids binary")
+    return map_texts(texts, cut, "doc_id long, doc_tokens long, start long, length long, ids binary", BATCH_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int, group_size: int = 2048) -> DataFrame:

@@ -45,15 +45,19 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose never-null ``text`` takes ``SLICE_BYTES`` at most, or is one longer text."""
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose never-null ``text`` takes ``slice_bytes`` at most, or is one longer text."""
     for batch in batches:
-        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch[rows]
 
 
 def with_computed(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, **inputs: Column
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+    **inputs: Column,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives row by row from ``inputs``, among them ``text``.
 
@@ -64,7 +68,7 @@ def with_computed(
     arrow_schema = to_arrow_schema(fields)
 
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in text_slices(map(pa.RecordBatch.from_struct_array, structs)):
+        for batch in text_slices(map(pa.RecordBatch.from_struct_array, structs), slice_bytes):
             yield _batch_of(compute(batch), arrow_schema).to_struct_array()
 
     # Otherwise Spark runs the function once more for every filter on its result.
@@ -81,9 +85,11 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (_batch_of(columns, arrow_schema) for columns in compute(batches)), schema)
 
 
-def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """The rows that ``compute`` makes of each of the ``text_slices``."""
-    return map_batches(rows, lambda batches: map(compute, text_slices(batches)), schema)
+    return map_batches(rows, lambda batches: map(compute, text_slices(batches, slice_bytes)), schema)
 
 
 def map_groups(

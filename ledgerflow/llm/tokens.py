@@ -5,28 +5,21 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
-from ledgerflow.llm.arrays import offsets_of, ranges
 from ledgerflow.llm.columns import text_of
-from ledgerflow.llm.splicing import spliced_ids
-from ledgerflow.llm.tasks import Columns, flat_bytes, strings_of, with_computed
+from ledgerflow.llm.encoder import Encoder
+from ledgerflow.llm.tasks import Columns, with_computed
 
-ID_TYPE = np.dtype("<u4")
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 40
-# Text on which a tokenizer shows whether its tokens reach across the space after a word.
-_PROBE = "It's one of the  things,\n\n e.g. 12 345 . . . é ́ ΟΔΟΣ a  b\t c ;\n  x = 1 \r\nend "
+# Every batch looks up all remembered words, so batches are larger than for other operators.
+BATCH_BYTES = 6 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,69 +30,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class Encoder:
-    """Encodes batches of texts with bounded memory, adding no special tokens, truncation or padding.
-
-    Texts longer than a chunk are encoded in overlapping chunks and spliced. The others need no
-    splice; where the tokenizer treats words independently, their words are encoded once and remembered.
-    """
-
-    def __init__(self, definition: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> None:
-        if min(chunk_chars, overlap_chars) < 1:
-            raise ValueError("chunks and overlaps need at least one character")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._chunk_chars, self._overlap_chars = chunk_chars, overlap_chars
-        self._remembered: dict[str, bytes] = {}
-        self._by_word = self._words_are_independent()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of never-null ``texts`` in one array, and their offsets."""
-        short = pc.utf8_length(texts).to_numpy() <= self._chunk_chars
-        parts, first_parts = _cut_into_words(texts, short & self._by_word)
-        distinct = parts.dictionary_encode()
-        encoded = self._encode_each(distinct.dictionary.to_numpy(zero_copy_only=False))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        used = distinct.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(offsets_of(lengths)[used], lengths[used])]
-        return ids, offsets_of(lengths[used])[first_parts]
-
-    def _encode_each(self, parts: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._remembered.get, parts))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        short = [at for at in missing if len(parts[at]) <= self._chunk_chars]
-        encodings = self._tokenizer.encode_batch_fast(parts[short].tolist(), add_special_tokens=False)
-        for at, encoding in zip(short, encodings):
-            encoded[at] = np.array(encoding.ids, ID_TYPE).tobytes()
-            if len(self._remembered) < _REMEMBERED_WORDS and len(parts[at]) <= _LONGEST_REMEMBERED:
-                self._remembered[parts[at]] = encoded[at]
-        for at in set(missing).difference(short):
-            stretches = spliced_ids(self._tokenizer, parts[at], self._chunk_chars, self._overlap_chars)
-            encoded[at] = np.fromiter(chain.from_iterable(stretches), ID_TYPE).tobytes()
-        return encoded
-
-    def _words_are_independent(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if self._tokenizer.pre_tokenizer is None or any(token.rstrip or " " in token.content for token in added):
-            return False
-        words, _ = _cut_into_words(pa.array([_PROBE]), np.array([True]))
-        whole, *each = self._tokenizer.encode_batch_fast([_PROBE, *words.to_pylist()], add_special_tokens=False)
-        return whole.ids == [token for word in each for token in word.ids]
-
-
-def _cut_into_words(texts: pa.Array, wanted: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut the ``wanted`` texts before each space that follows a visible character. Returns parts and offsets."""
-    data, offsets = flat_bytes(texts)
-    # Printable ASCII, and two-byte characters from U+00C0 on: no kind of white space is among them.
-    visible = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1] = (data[2:] == 0x20) & visible & np.repeat(wanted, np.diff(offsets))[2:]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return strings_of(data, cuts), np.searchsorted(cuts, offsets)
-
-
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str, chunk_chars: int, overlap_chars: int) -> Encoder:
     # Spark already runs a task per core.
@@ -133,4 +63,4 @@ def count_tokens(
         _, offsets = encoder().encode(batch["text"])
         return {"n_bytes": pc.binary_length(batch["text"]), "n_tokens": np.diff(offsets)}
 
-    return with_computed(docs, count, "n_bytes long, n_tokens long", text=text_of())
+    return with_computed(docs, count, "n_bytes long, n_tokens long", BATCH_BYTES, text=text_of())

@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerflow.llm.differencing import fill_windows, partition
+from ledgerflow.llm.encoder import ID_TYPE
 from ledgerflow.llm.packing import assemble, cut_into_pieces, pack
 from ledgerflow.llm.recipe import TRAINING_TOKENIZER
-from ledgerflow.llm.tokens import ID_TYPE, tokenizer_path
+from ledgerflow.llm.tokens import tokenizer_path
 from tests.llm.corpus import prose, table, with_clashes
 from tests.llm.test_tokens import library_ids
 

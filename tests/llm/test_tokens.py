@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ledgerflow.llm.encoder import Encoder
 from ledgerflow.llm.recipe import COUNTING_TOKENIZER, TRAINING_TOKENIZER
 from ledgerflow.llm.splicing import spliced_ids
-from ledgerflow.llm.tokens import Encoder, count_tokens, tokenizer_path
+from ledgerflow.llm.tokens import count_tokens, tokenizer_path
 from tests.llm.corpus import assert_clashes_survive, prose, table, with_clashes
 
 TOKENIZERS = [COUNTING_TOKENIZER, TRAINING_TOKENIZER]
@@ -52,6 +53,13 @@ def test_batches_equal_the_library(name, texts):
     assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == [library_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_every_early_character_in_every_place_of_a_word(name):
+    texts = [f"go {each} {each}x x{each}. Ab{each}{each}c, {each}" for each in map(chr, range(0x800))]
+    ids, _ = encoder(name).encode(pa.array(texts))
+    assert ids.tolist() == [token for text in texts for token in library_ids(name, text)]
+
+
 def test_the_overlap_widens_across_a_long_word_and_narrows_again():
     text = f"{prose(1, 500)} {'ab' * 3_000} {prose(2, 5_000)}"
     stretches = list(spliced_ids(library(COUNTING_TOKENIZER), text, 500, 128))
