@@ -26,13 +26,12 @@ def parse(block: Words, min_words: int) -> tuple[Factors, np.ndarray]:
     resumes with the first window that reaches over the factor's end, rather than after it, so a repeat
     across a factor boundary is found too. Words are compared exactly. All passages advance together.
 
-    Also returns which passages hold a window that is new; only those are of use as reference.
+    Also returns where the windows that are new start; only those are of use as reference.
     """
     starts, passages = block.window_starts(min_words)
     contents = dense_ids(window_ids(block.ids, min_words)[starts])
     first_window = first_positions(contents)[contents]
     is_repeat = first_window < np.arange(len(starts))
-    has_new_window = np.bincount(passages[~is_repeat], minlength=len(block.counts)) > 0
 
     repeats, repeat_sources = starts[is_repeat], starts[first_window[is_repeat]]
     source_ends = block.offsets[passages[first_window[is_repeat]] + 1]
@@ -47,7 +46,7 @@ def parse(block: Words, min_words: int) -> tuple[Factors, np.ndarray]:
         length = _extend(block.ids, start, source, min_words, room)
         found.append(np.array([start, length, source]))
         resume = start + length - min_words + 1
-    return Factors(*np.concatenate(found, axis=1)), has_new_window
+    return Factors(*np.concatenate(found, axis=1)), starts[~is_repeat]
 
 
 def _extend(ids: np.ndarray, start: np.ndarray, source: np.ndarray, matched: int, room: np.ndarray) -> np.ndarray:

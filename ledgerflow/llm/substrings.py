@@ -17,8 +17,10 @@ block of a very frequent anchor is split, each window going by its own hash.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import covered, offsets_of, owners, ranges, row_hashes, row_sums, run_offsets, windows
+from ledgerflow.llm.arrays import (
+    bounded_slices,
+    covered,
+    offsets_of,
+    owners,
+    ranges,
+    row_hashes,
+    row_sums,
+    run_offsets,
+    windows,
+)
 from ledgerflow.llm.columns import enclosed, released, text_of
-from ledgerflow.llm.factors import parse
+from ledgerflow.llm.factors import Factors, parse
 from ledgerflow.llm.tasks import (
     Columns,
     columns_of,
@@ -52,46 +64,48 @@ _ROUTED_SCHEMA = f"anchor long, words string, {_FACTOR_SCHEMA}"
 _SPAN_FIELDS = ["start", "length", "source_doc_id", "source_start"]
 
 _WINDOWS_PER_PASSAGE = 64
+_WORDS_AT_ONCE = 1 << 20
 # Frequent anchors are looked for in a sample. They affect the size of blocks, never the result.
 _PROBED_SHARE = 0.02
 _SIGHTINGS_OF_HOT_ANCHOR = 10
 _MAX_HOT_ANCHORS = 1 << 20
 
 
-@dataclass(frozen=True)
-class _Anchoring:
-    min_words: int
-    hot: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-
-    def passages(self, batch: pa.RecordBatch) -> Columns:
-        """The anchor and place of every passage. One that may repeat itself is listed twice, as its own company."""
-        words, width = Words(batch["text"]), (self.min_words + 1) // 2
-        starts, texts = words.window_starts(self.min_words)
-        runs = row_hashes(windows(words.hashes, width)).view(np.int64)
-        anchors = _sliding_min(runs, self.min_words - width + 1)[starts]
-        if len(self.hot):
-            is_hot = self.hot[np.searchsorted(self.hot, anchors) % len(self.hot)] == anchors
-            anchors[is_hot] = row_hashes(windows(words.hashes, self.min_words)[starts[is_hot]]).view(np.int64)
-
-        unbroken = run_offsets(anchors, texts)
-        n_parts = -(-np.diff(unbroken) // _WINDOWS_PER_PASSAGE)
-        first = np.repeat(unbroken[:-1], n_parts) + ranges(np.zeros_like(n_parts), n_parts) * _WINDOWS_PER_PASSAGE
-        length = np.diff(first, append=len(starts)) + self.min_words - 1
-
-        n_runs = length - width + 1
-        sightings = row_sums(runs[ranges(starts[first], n_runs)] == anchors[first].repeat(n_runs), offsets_of(n_runs))
-        listed = owners(np.where(sightings == 1, 1, np.minimum(length - self.min_words + 1, 2)))
-        first, length = first[listed], length[listed]
-        return {
-            "anchor": anchors[first],
-            **{name: batch[name].take(texts[first]) for name in _DOCUMENT},
-            "start": starts[first] - words.offsets[texts[first]],
-            "length": length,
-        }
-
-    def index(self, documents: DataFrame) -> DataFrame:
-        schema = "anchor long, doc long, variant int, start int, length int"
-        return map_texts(documents.select(*_DOCUMENT, "text"), self.passages, schema)
+def _passages(batch: pa.RecordBatch, min_words: int, hot_anchors: np.ndarray) -> Columns:
+    """The anchor and place of every passage, with a ``salt`` other than 0 if the anchor is hot.
+
+    A passage that holds its anchor twice may repeat itself. It is listed twice, as its own company.
+    """
+    # Longer runs recur less by chance, and shorter ones give fewer passages.
+    words, width = Words(batch["text"]), math.ceil(0.4 * min_words)
+    starts, texts = words.window_starts(min_words)
+    runs = row_hashes(windows(words.hashes, width)).view(np.int64)
+    anchors = _sliding_min(runs, min_words - width + 1)[starts]
+
+    unbroken = run_offsets(anchors, texts)
+    n_parts = -(-np.diff(unbroken) // _WINDOWS_PER_PASSAGE)
+    first = unbroken[:-1].repeat(n_parts) + ranges(np.zeros_like(n_parts), n_parts) * _WINDOWS_PER_PASSAGE
+    length = np.diff(first, append=len(starts)) + min_words - 1
+
+    n_runs = length - width + 1
+    sightings = row_sums(runs[ranges(starts[first], n_runs)] == anchors[first].repeat(n_runs), offsets_of(n_runs))
+    listed = owners(np.minimum(sightings, 2))
+    first, length = first[listed], length[listed]
+    place = {name: batch[name].to_numpy()[texts[first]] for name in _DOCUMENT}
+    place["start"] = starts[first] - words.offsets[texts[first]]
+    is_hot = np.searchsorted(hot_anchors, anchors[first]) < np.searchsorted(hot_anchors, anchors[first], "right")
+    return {"anchor": anchors[first], "salt": np.where(is_hot, _scattered(place) | 1, 0), **place, "length": length}
+
+
+def _index(documents: DataFrame, min_words: int, hot_anchors: np.ndarray) -> DataFrame:
+    schema = "anchor long, salt long, doc long, variant int, start int, length int"
+    passages = partial(_passages, min_words=min_words, hot_anchors=hot_anchors)
+    return map_texts(documents.select(*_DOCUMENT, "text"), passages, schema)
+
+
+def _scattered(places: Columns) -> np.ndarray:
+    """A key that sends each place to any task."""
+    return row_hashes(np.column_stack([places[name] for name in _PLACE]).view(np.uint64)).view(np.int64)
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -118,15 +132,17 @@ def remove_repeated_substrings(docs: DataFrame, min_words: int = 20) -> DataFram
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     documents = enclosed(docs, doc=doc, variant=F.hash("text"), text=text_of())
     documents = documents.withColumn("row", F.col("row").withField("text", F.lit("")))
-    index = _Anchoring(min_words, _hot_anchors(documents, min_words)).index(documents)
-    accompanied = index.withColumn("company", F.count("*").over(Window.partitionBy("anchor"))).where("company > 1")
-    wanted = accompanied.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("anchor", "start", "length")).alias("passages"))
+    index = _index(documents, min_words, _hot_anchors(documents, min_words))
+    company, is_hot = F.count("*").over(Window.partitionBy("anchor", "salt")), F.col("salt") != 0
+    accompanied = index.withColumn("company", company).where((F.col("company") > 1) | is_hot)
+    passage = F.struct("anchor", "start", "length", is_hot.alias("is_hot"))
+    wanted = accompanied.groupBy(*_DOCUMENT).agg(F.collect_set(passage).alias("passages"))
 
     # Both joins take all rows and columns of this shuffle, so Spark runs it once.
     by_document = documents.repartition(*_DOCUMENT)
     asked = by_document.join(wanted, _DOCUMENT, "left")
-    routed = map_batches(asked, lambda batches: _cut_and_settle(batches, min_words), _ROUTED_SCHEMA)
-    factors = map_groups(routed, ["anchor"], lambda blocks, _: _factor_blocks(blocks, min_words), _FACTOR_SCHEMA, _PLACE)
+    routed = map_batches(asked, partial(_cut_and_settle, min_words=min_words), _ROUTED_SCHEMA)
+    factors = map_groups(routed, ["anchor"], partial(_factor_blocks, min_words=min_words), _FACTOR_SCHEMA, _PLACE)
 
     factor = F.struct("start", "length", "source_doc", "source_variant", "source_start")
     gathered = factors.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(factor)).alias("factors"))
@@ -138,62 +154,74 @@ def remove_repeated_substrings(docs: DataFrame, min_words: int = 20) -> DataFram
 
 
 def _hot_anchors(documents: DataFrame, min_words: int) -> np.ndarray:
-    sightings = _Anchoring(min_words).index(documents.sample(_PROBED_SHARE, seed=0)).groupBy("anchor").count()
+    probed = documents.sample(_PROBED_SHARE, seed=0)
+    sightings = _index(probed, min_words, np.empty(0, np.int64)).groupBy("anchor").count()
     hot = sightings.where(F.col("count") >= _SIGHTINGS_OF_HOT_ANCHOR).orderBy(F.desc("count")).limit(_MAX_HOT_ANCHORS)
     return np.sort(hot.toArrow()["anchor"].to_numpy())
 
 
 def _cut_and_settle(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[Columns]:
-    """Cut the wanted passages out of their documents. Those that only repeat others at hand go on as factors."""
+    """Cut the wanted passages out of their documents, a bounded number at a time."""
     for batch in text_slices(batch.filter(batch["passages"].is_valid()) for batch in batches):
-        words, wanted = Words(batch["text"]), batch["passages"].flatten()
-        texts = owners(pc.list_value_length(batch["passages"]).to_numpy())
-        first = words.offsets[texts] + wanted.field("start").to_numpy()
-        n_bytes = words.ends[first + wanted.field("length").to_numpy() - 1] - words.starts[first]
-        passages = pa.record_batch(
-            {
-                "words": strings_of(words.data[ranges(words.starts[first], n_bytes)], offsets_of(n_bytes)),
-                **{name: batch[name].take(texts) for name in _DOCUMENT},
-                **{name: wanted.field(name) for name in ("anchor", "start", "length")},
-            }
-        ).sort_by([(name, "ascending") for name in _PLACE])
-
-        factors, passage_of_factor, is_reference = _factor(passages, min_words)
-        settled = factors.filter(~is_reference[passage_of_factor])
-        scattered = row_hashes(np.column_stack([settled[name].to_numpy() for name in _PLACE]).view(np.uint64))
-        yield {**columns_of(settled), "anchor": scattered.view(np.int64), "words": pa.nulls(len(settled))}
-        unsettled = passages.filter(is_reference)
-        yield {**dict.fromkeys(factors.schema.names, pa.nulls(len(unsettled))), **columns_of(unsettled)}
-
-
-def _factor_blocks(blocks: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
+        words, wanted = Words(batch["text"]), pa.RecordBatch.from_struct_array(batch["passages"].flatten())
+        texts, lengths = owners(pc.list_value_length(batch["passages"]).to_numpy()), wanted["length"].to_numpy()
+        first_words = words.offsets[texts] + wanted["start"].to_numpy()
+        for part in bounded_slices(lengths, _WORDS_AT_ONCE):
+            places = {**columns_of(batch.select(_DOCUMENT).take(texts[part])), **columns_of(wanted[part])}
+            passages = pa.record_batch({**places, "words": words.excerpts(first_words[part], lengths[part])})
+            yield from _settle(_Block(passages.sort_by([(name, "ascending") for name in _PLACE])), min_words)
+
+
+def _settle(block: _Block, min_words: int) -> Iterator[Columns]:
+    """Send on the words of what is new among the passages at hand, and only the factors of the rest."""
+    factors, new_windows = parse(block.words, min_words)
+    is_hot = block.passages["is_hot"].to_numpy(zero_copy_only=False)[block.passage_of[new_windows]]
+    whole, singly = np.unique(block.passage_of[new_windows[~is_hot]]), new_windows[is_hot]
+    yield _routed(columns_of(block.passages.take(whole)))
+    if len(singly):
+        hashes = row_hashes(windows(block.words.hashes, min_words)[singly]).view(np.int64)
+        yield _routed({"anchor": hashes, "words": block.words.excerpts(singly, min_words), **block.place(singly)})
+    is_settled = ~np.isin(block.passage_of[factors.start], whole)
+    settled = block.in_documents(Factors(*(column[is_settled] for column in factors)))
+    yield _routed({"anchor": _scattered(settled), **settled})
+
+
+def _routed(columns: Columns) -> Columns:
+    return defaultdict(lambda: pa.nulls(len(columns["anchor"])), columns)
+
+
+def _factor_blocks(rows: pa.RecordBatch, offsets: np.ndarray, min_words: int) -> Iterator[Columns]:
     """Blocks share no window, so many small ones are parsed as one."""
-    is_passage = blocks["words"].is_valid()
-    yield columns_of(blocks.filter(pc.invert(is_passage)))
-    yield columns_of(_factor(blocks.filter(is_passage), min_words)[0])
+    is_passage = rows["words"].is_valid()
+    yield columns_of(rows.filter(pc.invert(is_passage)))
+    block = _Block(rows.filter(is_passage))
+    yield block.in_documents(parse(block.words, min_words)[0])
+
 
+class _Block:
+    """Passages in corpus order, and where their words stand in the documents."""
 
-def _factor(passages: pa.RecordBatch, min_words: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-    """The factors of ordered passages by their places in documents, the passage of each, and the passages with news."""
-    block = Words(passages["words"])
-    factors, has_new_window = parse(block, min_words)
-    passage_of_word = owners(block.counts)
+    def __init__(self, passages: pa.RecordBatch) -> None:
+        self.passages, self.words = passages, Words(passages["words"])
+        self.passage_of = owners(self.words.counts)
 
-    def place(word: np.ndarray, prefix: str = "") -> Columns:
-        passage = passage_of_word[word]
-        start = passages["start"].to_numpy()[passage] + word - block.offsets[passage]
-        return {**{prefix + name: passages[name].take(passage) for name in _DOCUMENT}, f"{prefix}start": start}
+    def place(self, word: np.ndarray) -> dict[str, np.ndarray]:
+        passage = self.passage_of[word]
+        place = {name: self.passages[name].to_numpy()[passage] for name in _PLACE}
+        return {**place, "start": place["start"] + word - self.words.offsets[passage]}
 
-    placed = pa.record_batch({**place(factors.start), "length": factors.length, **place(factors.source, "source_")})
-    # A repeated row matches its twin in the very same place, which is not earlier.
-    moved = np.logical_or.reduce([placed[name].to_numpy() != placed[f"source_{name}"].to_numpy() for name in _PLACE])
-    return placed.filter(moved), passage_of_word[factors.start[moved]], has_new_window
+    def in_documents(self, factors: Factors) -> Columns:
+        target, source = self.place(factors.start), self.place(factors.source)
+        # A repeated row matches its twin in the very same place, which is not earlier.
+        moved = np.logical_or.reduce([target[name] != source[name] for name in _PLACE])
+        columns = {**target, "length": factors.length, **{f"source_{name}": source[name] for name in _PLACE}}
+        return {name: column[moved] for name, column in columns.items()}
 
 
 def _remove_spans(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
     texts = owners(pc.list_value_length(batch["factors"]).fill_null(0).to_numpy())
-    start, length, source_doc, source_variant, source_start = (part.to_numpy() for part in batch["factors"].flatten().flatten())
+    start, length, source_doc, source_variant, source_start = map(np.asarray, batch["factors"].flatten().flatten())
 
     # Factors continue one span while they overlap and copy from one place.
     end = start + length

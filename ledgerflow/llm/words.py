@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from ledgerflow.llm.arrays import owners, ranges
-from ledgerflow.llm.tasks import binaries_of, flat_bytes
+from ledgerflow.llm.arrays import offsets_of, owners, ranges
+from ledgerflow.llm.tasks import binaries_of, flat_bytes, strings_of
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -51,6 +51,11 @@ class Words:
         vocabulary = self._dictionary.dictionary.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))[self.ids]
 
+    def excerpts(self, first: np.ndarray, length: np.ndarray | int) -> pa.Array:
+        """The text from each ``first`` word through ``length`` words."""
+        n_bytes = self.ends[first + length - 1] - self.starts[first]
+        return strings_of(self.data[ranges(self.starts[first], n_bytes)], offsets_of(n_bytes))
+
     def window_starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the text of every run of ``width`` words that lies within one text."""
         counts = np.maximum(self.counts - width + 1, 0)
