@@ -157,10 +157,11 @@ def test_a_total_that_does_not_fit_fails_and_changes_nothing(spark, warehouse, c
     assert warehouse[CDM_GLOBAL_METRICS].version() == 0
 
 
-def test_the_command_line_loads_maintains_and_queries_a_warehouse(spark, warehouse, source, tmp_path, capsys):
+def test_the_command_line_loads_maintains_and_queries_a_warehouse(spark, warehouse, source, tmp_path, capsys, new_run):
     where, origin = ["--warehouse", warehouse.root], ["--source", source.folder]
     main(["run-day", *where, *origin, "--day", "2022-10-01"])
     main(["backfill", *where, *origin, "--first-day", "2022-10-02"])
+    new_run()
     for command in ("resume", "reprocess-late", "apply-corrections", "update-state", "summarize", "purge-staging"):
         main([command, *where])
     main(["compact", *where, "--as-of", "2023-02-01"])
