@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgerflow.domain import SENDER
 from ledgerflow.functions.times import each_period
 from ledgerflow.operators.conversion import CURRENCY_DAY
-from ledgerflow.operators.ordered import assign_ids
 from ledgerflow.operators.payments import done_rows
 from ledgerflow.schema import Layout, TableSpec, required
+from ledgerflow.scratch import materialize_measured
 
 SENDER_SKETCHES = TableSpec(
     "sender_sketches",
@@ -57,9 +57,10 @@ def sender_overlap(operations: DataFrame) -> DataFrame:
         .groupBy("currency_code")
         .agg(F.theta_union_agg("senders", _LOG_ENTRIES).alias("senders"))
     )
-    numbered = assign_ids(sketches, ["currency_code"])
-    with_lower_ids = numbered.where(F.col("id") > 1).withColumn("id", F.explode(F.sequence(F.lit(1), F.col("id") - 1)))
-    pairs = numbered.toDF("id", "currency_a", "a").join(with_lower_ids.toDF("id", "currency_b", "b"), "id")
+    sketches, codes = materialize_measured(sketches, F.collect_set("currency_code"))
+    higher_codes = F.filter(F.lit(sorted(codes or ())).cast("array<int>"), lambda code: code > F.col("currency_a"))
+    with_partners = sketches.toDF("currency_a", "a").withColumn("currency_b", F.explode(higher_codes))
+    pairs = with_partners.join(sketches.toDF("currency_b", "b"), "currency_b")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _LOG_ENTRIES))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return pairs.select("currency_a", "currency_b", either.alias("union_estimate"), both.alias("shared_estimate"))
