@@ -13,7 +13,7 @@ from ledgerflow.functions.predicates import has_type
 from ledgerflow.operators.ordered import group_total, previous, running_total, scan
 from ledgerflow.operators.payments import payments
 from ledgerflow.operators.search import latest_at_least
-from ledgerflow.scratch import materialize
+from ledgerflow.scratch import materialize, materialize_measured
 
 _PARTIES = [SENDER, RECIPIENT, "currency_code"]
 
@@ -57,11 +57,12 @@ def _timeline(operations: DataFrame) -> DataFrame:
     ``position`` counts their purchases so far, and ``same_size`` is the last purchase of equal size.
     """
     is_purchase = F.col("is_purchase")
-    events = materialize(
+    events, n_events = materialize_measured(
         payments(operations)
         .where(has_type(PURCHASE, REFUND))
         .select(*_PARTIES, "operation_id", "transaction_dt", "amount", has_type(PURCHASE).alias("is_purchase"))
-        .withColumn("size", F.when(is_purchase, widen()).otherwise(F.abs(widen())))
+        .withColumn("size", F.when(is_purchase, widen()).otherwise(F.abs(widen()))),
+        F.count("*"),
     )
     # At one instant refunds come first, as a purchase must be strictly earlier, and the least id last.
     order = ["transaction_dt", "is_purchase", F.desc("operation_id")]
@@ -69,8 +70,10 @@ def _timeline(operations: DataFrame) -> DataFrame:
         events,
         _PARTIES,
         order,
+        n_events,
         position=running_total(is_purchase.cast("int")),
         refunds=group_total((~is_purchase).cast("int")),
     )
-    refunded = materialize(numbered.where(F.col("refunds") > 0).drop("refunds"))
-    return materialize(scan(refunded, [*_PARTIES, "size"], order, same_size=previous(F.when(is_purchase, _payment()))))
+    refunded, n_refunded = materialize_measured(numbered.where(F.col("refunds") > 0).drop("refunds"), F.count("*"))
+    last_purchase = previous(F.when(is_purchase, _payment()))
+    return materialize(scan(refunded, [*_PARTIES, "size"], order, n_refunded, same_size=last_purchase))

@@ -7,6 +7,7 @@ one row per key and slice carries what the earlier slices contribute.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -63,15 +64,17 @@ def previous_max(value: Column) -> Running:
     return Running(value, F.max, _BEFORE, F.max(value), _BEFORE, F.greatest)
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Order, **outputs: Running) -> DataFrame:
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Order, row_count: float = math.inf, /, **outputs: Running
+) -> DataFrame:
     """Add one column per output, computed along ``order`` within each key, or over all rows.
 
     Rows that tie in ``order`` come in any order. ``rows`` is read more than once, so materialize
-    it first if it is costly.
+    it first if it is costly. A known ``row_count`` makes the search for hot keys cheaper.
     """
     if not keys:
         return _scan_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], F.lit(True), order, outputs).drop("_all")
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys, row_count)
     if hot:
         return _scan_in_slices(rows, keys, hot.include(keys), order, outputs)
     window = Window.partitionBy(*keys).orderBy(*order)

@@ -47,13 +47,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: float = math.
     """The keys that each outweigh an average shuffle partition, or have the rows that ``HOT_KEY_SETTING`` names.
 
     Weights are estimated from a sample, which decides only how rows are processed, never the result.
-    Giving the ``row_count`` spares a small table the search.
+    Giving the ``row_count`` spares a small table the search, and keeps the sample of a large one at a
+    few hundred rows per shuffle partition.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     chosen_rows = rows.sparkSession.conf.get(HOT_KEY_SETTING, None)
     least_rows = int(chosen_rows or _LEAST_HOT_KEY_ROWS)
     if row_count < least_rows:
         return HotKeys({})
+    if not chosen_rows and math.isfinite(row_count):
+        least_rows = max(least_rows, row_count / partitions / 2)
     fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / least_rows)
     weights = dict(
         rows.select(F.xxhash64(*keys).alias("key_hash"))

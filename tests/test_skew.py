@@ -11,6 +11,7 @@ from ledgerflow.operators.ordered import assign_ids, group_total, previous, prev
 from ledgerflow.operators.percentiles import exact_percentiles
 from ledgerflow.operators.search import latest_at_least
 from ledgerflow.operators.skew import HOT_KEY_SETTING, find_hot_keys, join_lookup
+from ledgerflow.session import shuffle_partitions
 from tests.rows import bag
 
 
@@ -42,6 +43,21 @@ def test_by_default_a_key_is_hot_if_it_outweighs_an_average_partition(spark):
     assert rows.where(find_hot_keys(rows, ["key"]).include(["key"])).distinct().collect() == [(-1,)]
 
 
+@pytest.mark.parametrize("n_rows", [900_000, 9_000_000])
+def test_the_sample_of_a_table_of_known_size_does_not_grow_with_it(spark, monkeypatch, n_rows):
+    rows = spark.range(n_rows).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 20).alias("key"))
+    sample, sizes = type(rows).sample, []
+
+    def sample_and_count(table, **options):
+        drawn = sample(table, **options)
+        sizes.append(drawn.count())
+        return drawn
+
+    monkeypatch.setattr(type(rows), "sample", sample_and_count)
+    assert rows.where(find_hot_keys(rows, ["key"], n_rows).include(["key"])).distinct().collect() == [(-1,)]
+    assert 0 < sum(sizes) < 500 * shuffle_partitions(spark)
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_equals_a_plain_window_without_filling_one_task(skewed, keys):
     value, rare = F.col("value"), F.col("rare")
