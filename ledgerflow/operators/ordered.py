@@ -65,7 +65,7 @@ def previous_max(value: Column) -> Running:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Order, row_count: float = math.inf, /, **outputs: Running
+    rows: DataFrame, keys: Sequence[str], order: Order, row_count: float = math.inf, **outputs: Running
 ) -> DataFrame:
     """Add one column per output, computed along ``order`` within each key, or over all rows.
 
