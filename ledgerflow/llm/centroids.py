@@ -8,8 +8,10 @@ import numpy as np
 
 from ledgerflow.llm.arrays import ranges, run_offsets
 
+# A cluster of more centroids than the degree has no near edge to another, so it needs entry points of its own.
+ENTRY_SPACING = 8
+_LEAST_ENTRY_POINTS = 16
 _DEGREE = 16
-_ENTRY_POINTS = 16
 _BEAM = 16
 _CELLS_AT_ONCE = 1 << 21
 _SPLIT_ROUNDS = 8
@@ -73,19 +75,22 @@ class CentroidGraph:
         taken &= taken.cumsum(axis=1) <= max_replicas
         return np.nonzero(taken)[0], near[taken]
 
-    def search(self, queries: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a list whose centroid is within ``ratio`` times the least squared distance found."""
+    def search(self, queries: np.ndarray, ratio: float, spacing: int = ENTRY_SPACING) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a list whose centroid is within ``ratio`` times the least squared distance found.
+
+        The walk starts from one centroid in every ``spacing``, so with a spacing of 1 it misses none.
+        """
         n_blocks = 1 + len(queries) * self.neighbours.size // _CELLS_AT_ONCE
         found = []
         for rows in np.array_split(np.arange(len(queries)), n_blocks):
-            query, centroid = self._walk(queries[rows], ratio)
+            query, centroid = self._walk(queries[rows], ratio, spacing)
             found.append([rows[query], centroid])
         return tuple(np.concatenate(found, axis=1))
 
-    def _walk(self, queries: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    def _walk(self, queries: np.ndarray, ratio: float, spacing: int) -> tuple[np.ndarray, np.ndarray]:
         """Beam search for all queries at once. A centroid is followed if it is within the ratio or among the best."""
         n = len(self.centroids)
-        entries = np.unique(np.linspace(0, n - 1, _ENTRY_POINTS).astype(np.int64))
+        entries = np.unique(np.linspace(0, n - 1, max(n // spacing, _LEAST_ENTRY_POINTS)).astype(np.int64))
         seen = np.zeros(len(queries) * n, bool)
         fresh = (np.arange(len(queries))[:, None] * n + entries).ravel()
         held, distances, within = fresh[:0], np.empty(0, np.float32), np.empty(0, bool)

@@ -20,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import owners, ranges, run_offsets
-from ledgerflow.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
+from ledgerflow.llm.centroids import ENTRY_SPACING, CentroidGraph, balanced_centroids, squared_distances
 from ledgerflow.llm.columns import bounded_sample, constant_array, look_up
 from ledgerflow.llm.hits import HITS_SCHEMA, Hits, Vectors, best_hits, rank_hits
 from ledgerflow.llm.tasks import Columns, columns_of, lists_of, map_batches, map_groups
@@ -33,6 +33,8 @@ from ledgerflow.scratch import materialize, materialize_measured
 _SAMPLE_ROWS_PER_LIST = 32
 _QUERIES_AT_ONCE = 256
 _QUERIES_PER_TILE = 4096
+# A margin on ratios taken from a matrix product, since the graph computes its distances in another way.
+_ROUNDING = 1e-4
 
 
 @dataclass(frozen=True)
@@ -107,18 +109,20 @@ def search(
 ) -> DataFrame:
     """For each query's ``query_id``, the ``k`` nearest other vectors found: ``rank``, ``vec_id`` and exact ``score``.
 
-    A query opens the lists whose centroids are within a ratio of its least distance. The ratio is
-    the smallest with which up to ``calibration_queries`` of the queries reach ``target_recall``,
-    measured against brute force over all vectors. A query whose lists hold too few vectors opens
-    more, so it gets ``k`` results, or all candidates. Ties go to the smaller ``vec_id``.
+    A query walks the graph, and opens the lists whose centroids are within a ratio of its least distance.
+    The search is widened until up to ``calibration_queries`` of the queries reach ``target_recall`` in the
+    lists that they open, measured against brute force over all vectors. A query whose lists hold too few
+    vectors opens more, so it gets ``k`` results, or all candidates. Ties go to the smaller ``vec_id``.
     """
     queries = _usable(queries).where(F.size("embedding") == index.dimension)
     router, offsets, shard_rows, dimension = index.router, index.offsets, index.shard_rows, index.dimension
-    ratio = _calibrate(index, _sample(queries, queries.count(), calibration_queries, dimension), k, target_recall)
+    sample = _sample(queries, queries.count(), calibration_queries, dimension)
+    ratio, spacing = _calibrate(index, sample, k, target_recall)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sizes = np.diff(offsets)
         for batch in _in_blocks(batches, _QUERIES_AT_ONCE):
-            query, chosen = _select_lists(router.value, Vectors.of(batch, dimension), ratio, np.diff(offsets), k)
+            query, chosen = _select_lists(router.value, Vectors.of(batch, dimension), ratio, spacing, sizes, k)
             first_shard = offsets[chosen] // shard_rows
             n_shards = (offsets[chosen + 1] - 1) // shard_rows - first_shard + 1
             query, chosen, shard = query.repeat(n_shards), chosen.repeat(n_shards), ranges(first_shard, n_shards)
@@ -162,8 +166,8 @@ def _in_blocks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Re
     return (batch[start : start + n_rows] for batch in batches for start in range(0, len(batch), n_rows))
 
 
-def _calibrate(index: VectorIndex, queries: Vectors, k: int, target_recall: float) -> float:
-    """The ratio within which that share of these queries' true neighbours have a list."""
+def _true_neighbours(index: VectorIndex, queries: Vectors, k: int) -> list[Row]:
+    """The ``k`` nearest vectors of each ``query_id``, with the ``lists`` that they are posted to."""
     dimension = index.dimension
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -174,24 +178,51 @@ def _calibrate(index: VectorIndex, queries: Vectors, k: int, target_recall: floa
 
     truth = materialize(rank_hits(map_batches(index.vectors.drop("lists"), brute_force, HITS_SCHEMA), k))
     located = look_up(index.vectors, truth, 40 * k * len(queries.ids), ["vec_id"], spread_by="lists")
-    located = located.groupBy("query_id", "vec_id").agg(F.min("lists").alias("lists")).collect()
-    distances = dict(zip(queries.ids, squared_distances(_directions(queries), index.router.value.graph.centroids)))
-    needed = [distances[hit.query_id][hit.lists].min() / max(distances[hit.query_id].min(), 1e-12) for hit in located]
-    # The margin covers rounding, since the graph computes its distances in another way.
-    return max(1.0, float(np.quantile(needed or [1.0], target_recall, method="higher"))) * (1 + 1e-4)
+    return located.groupBy("query_id", "vec_id").agg(F.min("lists").alias("lists")).collect()
+
+
+def _calibrate(index: VectorIndex, queries: Vectors, k: int, target_recall: float) -> tuple[float, int]:
+    """A ratio and a spacing of entry points with which these queries find that share of their true neighbours.
+
+    The ratio starts at what a walk that misses no centroid would need. While the real walk falls short, its
+    entry points are doubled, and once every centroid is one the ratio rises, at worst until all lists are open.
+    """
+    truth, router, sizes = _true_neighbours(index, queries, k), index.router.value, np.diff(index.offsets)
+    if not truth:
+        return 1 + _ROUNDING, 1
+    distances = dict(zip(queries.ids, squared_distances(_directions(queries), router.graph.centroids)))
+    needed = [distances[hit.query_id][hit.lists].min() / max(distances[hit.query_id].min(), 1e-12) for hit in truth]
+    ratio = max(1.0, float(np.quantile(needed, target_recall, method="higher"))) * (1 + _ROUNDING)
+    spacing = ENTRY_SPACING
+
+    def recall(ratio: float, spacing: int) -> float:
+        query, chosen = _select_lists(router, queries, ratio, spacing, sizes, k)
+        ids, place = np.unique(queries.ids, return_inverse=True)
+        opens = np.zeros((len(ids), len(sizes)), bool)
+        opens[place[query], chosen] = True
+        opened_by = dict(zip(ids, opens))
+        return np.mean([opened_by[hit.query_id][hit.lists].any() for hit in truth])
+
+    while recall(ratio, spacing) < target_recall:
+        ratio, spacing = (ratio, spacing // 2) if spacing > 1 else (_wider(ratio), spacing)
+    return ratio, spacing
+
+
+def _wider(ratio: float) -> float:
+    return 1 + 2 * max(ratio - 1, 0.01)
 
 
 def _select_lists(
-    router: _Router, queries: Vectors, ratio: float, sizes: np.ndarray, k: int
+    router: _Router, queries: Vectors, ratio: float, spacing: int, sizes: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sorted pairs of a query and a list that has postings. The ratio is raised for queries that get too few."""
     enough = min((k + 1) * router.max_replicas, sizes.sum())
     waiting, pairs, points = np.arange(len(queries.ids)), [], _directions(queries)
     while len(waiting):
-        query, chosen = router.graph.search(points[waiting], ratio)
+        query, chosen = router.graph.search(points[waiting], ratio, spacing)
         served = np.bincount(query, sizes[chosen], len(waiting)) >= enough
         pairs.append((waiting[query] * len(sizes) + chosen)[served[query] & (sizes[chosen] > 0)])
-        waiting, ratio = waiting[~served], 1 + 2 * max(ratio - 1, 0.01)
+        waiting, ratio = waiting[~served], _wider(ratio)
     return np.divmod(np.sort(np.concatenate(pairs)), len(sizes))
 
 

@@ -58,6 +58,27 @@ def test_recall_with_unequal_norms_and_a_vector_that_holds_a_third_of_the_rows(s
     assert recall(found, np.arange(3_000), vectors, 10) >= 0.9
 
 
+def recall_among_separate_clusters(spark, n_clusters: int, n_queries: int) -> float:
+    """Clusters of 1,000 vectors have so many centroids that none has a neighbour in another cluster."""
+    draw, n = np.random.default_rng(0), 1_000 * n_clusters
+    centres = draw.normal(size=(n_clusters, 64)).repeat(1_000, axis=0)
+    vectors = centres + 0.3 * draw.normal(size=(n, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rows = table(spark, enumerate(vectors), VECTORS)
+    found = search(build_index(rows), rows.where(F.col("vec_id") % (n // n_queries) == 0), 20).collect()
+    assert len(found) == 20 * n_queries
+    return recall(found, np.arange(n), vectors, 20)
+
+
+def test_queries_reach_their_own_cluster_among_a_hundred(spark):
+    assert recall_among_separate_clusters(spark, 100, 400) >= 0.95
+
+
+def test_a_walk_with_too_few_entry_points_is_widened_to_the_target_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ENTRY_SPACING", 1 << 10)
+    assert recall_among_separate_clusters(spark, 40, 200) >= 0.96
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(-20, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (4, [-1.0, 0.0])]
