@@ -13,7 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import dense_ids, first_positions, offsets_of, owners, row_hashes, row_sums, windows
+from ledgerflow.llm.arrays import (
+    dense_ids,
+    first_positions,
+    offsets_of,
+    owners,
+    ranges,
+    row_hashes,
+    row_sums,
+    run_offsets,
+    windows,
+)
 from ledgerflow.llm.tasks import Columns, map_batches, text_slices
 from ledgerflow.scratch import materialize
 
@@ -22,6 +32,7 @@ _GAP = ord(" ")
 _ALPHABET = 1 << 17
 _POSITIONS_AT_ONCE = 1 << 20
 _NGRAMS_HELD_BY_A_TASK = 500_000
+_LEVEL = ["lang", "length"]
 
 
 class Spelling:
@@ -140,27 +151,31 @@ def _tally(batch: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, np.n
 def estimate(counts: DataFrame, order: int, max_ngrams: int) -> CharacterModels:
     """Smooth a materialized table with one ``count`` per ``lang`` and ``gram``.
 
-    The models hold ``max_ngrams`` n-grams at most, plus one per language and length. Each language
-    and length has an even share k of that room, and keeps the n-grams with at least 1/k of its
-    counts. The probability of the others goes to the shorter contexts, so all still sum to 1.
+    All n-grams are kept if they fit within ``max_ngrams``. Otherwise each *level*, a language and a length,
+    fills an even share of that room with its commonest n-grams, one at least, and what small levels leave
+    goes to the others. Ties go by a hash. The probability of the pruned n-grams goes to the shorter
+    contexts, so all still sum to 1.
     """
     levels = materialize(_with_continuation_counts(counts, order))
-    ones, twos = F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
-    summary = levels.groupBy("lang", "length").agg(
-        F.when((ones > 0) & (twos > 0), ones / (ones + 2 * twos)).otherwise(0.75).alias("discount"),
-        F.sum("count").alias("total"),
-        F.max(F.struct("count", "gram"))["gram"].alias("commonest"),
-    )
-    summary = materialize(summary)
-    share = max_ngrams / max(summary.count(), 1)
-    weight = (F.col("count") - F.col("discount")) / F.col("context_total")
-    kept = (
-        levels.join(summary, ["lang", "length"])
-        .where((F.col("count") * share >= F.col("total")) | (F.col("gram") == F.col("commonest")))
-        .select("lang", "gram", "context", weight.alias("weight"))
+    # Small, since a level with n different counts has been seen about n squared / 2 times at least.
+    histogram = levels.groupBy(*_LEVEL, "count").agg(F.count("*").alias("n")).toArrow()
+    if not len(histogram):
+        return CharacterModels(order, (), (), ())
+    summary = _summarize_levels(histogram, max_ngrams)
+
+    count, cutoff = F.col("count"), F.col("cutoff")
+    weight = (count - F.col("discount")) / F.col("context_total")
+    lot = F.pmod(F.xxhash64("gram"), F.lit(1 << 40)) / (1 << 40)
+    candidates = (
+        levels.join(F.broadcast(levels.sparkSession.createDataFrame(summary)), _LEVEL)
+        .where((count > cutoff) | ((count == cutoff) & (lot < F.col("tied_share"))))
+        .select("level", "lang", "gram", "context", "count", lot.alias("lot"), weight.alias("weight"))
         .toArrow()
-        .sort_by("gram")
+        .sort_by([("level", "ascending"), ("count", "descending"), ("lot", "ascending"), ("gram", "ascending")])
     )
+    offsets = run_offsets(candidates["level"].to_numpy())
+    n_kept = np.minimum(np.diff(offsets), summary["room"].to_numpy())
+    kept = candidates.select(["lang", "gram", "context", "weight"]).take(ranges(offsets[:-1], n_kept))
 
     languages = tuple(sorted(kept["lang"].unique().to_pylist()))
     weights, backoffs = [], []
@@ -172,6 +187,32 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> CharacterModels:
     return CharacterModels(order, languages, tuple(weights), tuple(backoffs))
 
 
+def _summarize_levels(histogram: pa.Table, max_ngrams: int) -> pa.Table:
+    """From the ``n`` n-grams of each count: a level's ``discount``, its ``room``, and the ``cutoff`` count in it.
+
+    Of the n-grams that tie at the cutoff, a ``tied_share`` is enough to fill the room, with a margin for chance.
+    """
+    histogram = histogram.sort_by([("lang", "ascending"), ("length", "ascending"), ("count", "descending")])
+    lists = [("count", "list"), ("n", "list"), ("n", "sum")]
+    levels = histogram.group_by(_LEVEL, use_threads=False).aggregate(lists)
+    levels = levels.sort_by([(name, "ascending") for name in ("n_sum", *_LEVEL)])
+    rows, left = levels.select(_LEVEL).to_pylist(), max_ngrams
+    for level, row in enumerate(rows):
+        counts, n = (levels[name][level].values.to_numpy() for name in ("count_list", "n_list"))
+        room = min(int(n.sum()), max(left // (len(rows) - level), 1))
+        left -= room
+        last = np.searchsorted(n.cumsum(), room)
+        ones, twos = n[counts == 1].sum(), n[counts == 2].sum()
+        row.update(
+            level=level,
+            discount=ones / (ones + 2 * twos) if ones and twos else 0.75,
+            room=room,
+            cutoff=counts[last],
+            tied_share=(1.2 * (room - n[:last].sum()) + 64) / n[last],
+        )
+    return pa.Table.from_pylist(rows)
+
+
 def _with_continuation_counts(counts: DataFrame, order: int) -> DataFrame:
     """Add the shorter n-grams, each counted by the number of different characters seen before it."""
     endings = F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1))).cast("array<string>")

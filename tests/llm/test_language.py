@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerflow.llm import character_model
+from ledgerflow.llm.arrays import row_hashes
 from ledgerflow.llm.character_model import Spelling, count_ngrams, estimate
 from ledgerflow.llm.language import fit_identifier, identify_language
 from ledgerflow.scratch import materialize, scratch_scope
@@ -58,6 +59,23 @@ def test_models_equal_the_textbook_and_stay_normalised_when_pruned(spark):
     assert pruned.probabilities(every_letter).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_ngrams_are_pruned_only_beyond_the_room_and_then_fill_it(spark):
+    rows = [(language, 0, prose(1, 400, language)) for language in SYLLABLES]
+    counts = materialize(count_ngrams(table(spark, rows, "lang string, fold int, text string"), 5))
+    padded = [f"    {text} " for _, _, text in rows]
+    longest = [Counter(text[at : at + 5] for at in range(len(text) - 4)) for text in padded]
+    n_ngrams = sum(len({gram[start:] for gram in grams for start in range(5)}) for grams in longest)
+
+    for room in (n_ngrams, n_ngrams - 1, n_ngrams // 2):
+        models = estimate(counts, 5, room)
+        assert sum(len(weights.keys) for weights in models.weights) == room
+
+    for grams, weights in zip(longest, models.weights):
+        kept, seen = np.isin(row_hashes(code_points(list(grams))), weights.keys), np.array(list(grams.values()))
+        assert seen[kept].min() >= seen[~kept].max()
+    assert [len(weights.keys) for weights in estimate(counts, 5, 1).weights] == [5, 5, 5]
+
+
 def test_unseen_texts_are_recognised_and_accepted(identifier):
     for language in SYLLABLES:
         found = identifier.classify([prose(seed, 12, language).title() + ", 42!" for seed in range(100, 200)])
