@@ -17,7 +17,7 @@ from ledgerflow.llm.jaccard import drop_near_duplicates
 from ledgerflow.llm.language import fit_identifier, identify_language
 from ledgerflow.llm.lines import remove_boilerplate
 from ledgerflow.llm.mixing import expand_mix
-from ledgerflow.scratch import Generations, scratch_scope
+from ledgerflow.scratch import Generations, materialize_measured, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +26,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that had nothing else."""
-    cleaned = remove_boilerplate(docs, F.col("source"))
-    return _edited(cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(NON_SPACE)))
+    """Remove each source's boilerplate lines, and the documents that had nothing else.
+
+    Many copies of a text make its own lines look like boilerplate. So the emptied texts are judged again, each
+    counting as one page of its source, and of those that then have content the copy with the least id stays.
+    """
+    has_content = (F.col("n_removed_lines") == 0) | F.col("text").rlike(NON_SPACE)
+    cleaned = remove_boilerplate(_documents(docs).withColumn("original", F.col("text")), F.col("source"))
+    kept, emptied = cleaned.where(has_content), cleaned.where(~has_content)
+
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "lang", "n_chars"))
+    groups = emptied.groupBy("source", "original").agg(first.alias("first"), F.count("*").alias("copies"))
+    groups, most_copies = materialize_measured(groups, F.max("copies"))
+    if (most_copies or 0) <= 1:
+        return _edited(kept)
+
+    firsts = _unedited(groups.select("source", "original", "first.*")).withColumn("emptied", F.lit(True))
+    pages = _unedited(kept).withColumn("emptied", F.lit(False)).unionByName(firsts)
+    restored = remove_boilerplate(pages, F.col("source")).where(F.col("emptied") & has_content)
+    return _edited(kept).unionByName(_edited(restored))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +89,7 @@ def _documents(rows: DataFrame) -> DataFrame:
 
 def _edited(rows: DataFrame) -> DataFrame:
     return _documents(rows.withColumn("n_chars", F.length("text").cast("long")))
+
+
+def _unedited(rows: DataFrame) -> DataFrame:
+    return _documents(rows.withColumn("text", F.col("original")))

@@ -34,6 +34,22 @@ def test_planted_cases_go_and_clean_documents_stay(spark):
     assert Counter(row.doc_id for row in after["packing"] if row.start == 0) == ids["mixing"]
 
 
+def test_a_text_that_only_its_own_copies_would_empty_stays_once(spark):
+    # The article, the footer and the other texts are made up for the test.
+    article, footer = f"{prose('first', 40)}\n\n{prose('second', 40)}", prose("footer", 6)
+    rows, expected = [], []
+    for source, start in (("a", 0), (None, 100)):
+        others = {start + number: prose(start + number, 30) for number in range(20)}
+        rows += [(doc_id, f"{text}\n{footer}", "aa", source) for doc_id, text in others.items()]
+        rows += [(doc_id, f"{article}\n{footer}", "aa", source) for doc_id in (None, *range(start + 30, start + 40))]
+        rows += [rows[-10], *((start + number, footer, "aa", source) for number in range(50, 54))]
+        staying = others | {start + 30: article}
+        expected += [(doc_id, text, "aa", source, len(text)) for doc_id, text in staying.items()]
+
+    docs = with_clashes(table(spark, rows), "original", "emptied", "copies", "first")
+    assert Counter(map(tuple, corpus_pipeline.strip_boilerplate(spark, docs, "unused").collect())) == Counter(expected)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
