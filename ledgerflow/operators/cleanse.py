backfill_warehouse: shuffle new days once on their way to detail

Symptom: A backfill wrote and read 420 MB of shuffle for 45 MB of source.
Evidence: Between staging and detail, whole payment rows were shuffled twice: 142 MB by key to remove repeats, then 145 MB by day to write files.
Fix: Several new days are dealt once into parts of a day, sized from the data, and one sort serves deduplication, the key check and the write. Repeats of hot keys are still reduced first, and only a row per day is broadcast.
Effect: at 1 GB of input CPU 643 -> 637 s, shuffle 4.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.79 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 2470 -> 2331 s, shuffle 26.01 -> 15.63 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 10.69 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 634 -> 629 s, shuffle 3.80 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.75 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -35,10 +35,16 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
-def dedup_payments(payments: DataFrame, prefer: Sequence[Column] = (), carried: Sequence[str] = ()) -> DataFrame:
-    """One row per operation and time: the first by ``prefer``, then the least by the other and ``carried`` columns."""
+def dedup_payments(
+    payments: DataFrame, prefer: Sequence[Column] = (), carried: Sequence[str] = (), key: Sequence[str] = PAYMENT_KEY
+) -> DataFrame:
+    """One row per operation and time: the first by ``prefer``, then the least by the other and ``carried`` columns.
+
+    ``key`` may also name columns that follow from operation and time, by which the rows are partitioned already.
+    """
     order = [*prefer, *(F.asc_nulls_last(name) for name in (*PAYMENT_VALUES, *carried))]
-    return first_per_key(payments, PAYMENT_KEY, order).select(*PAYMENT_COLUMNS, *carried)
+    derived = (name for name in key if name not in PAYMENT_KEY)
+    return first_per_key(payments, key, order).select(*PAYMENT_COLUMNS, *carried, *derived)
 
 
 def dedup_rates(rates: DataFrame) -> DataFrame:
@@ -46,9 +52,9 @@ def dedup_rates(rates: DataFrame) -> DataFrame:
     return first_per_key(rates, RATE_KEY, ["id"])
 
 
-def clean_payments(staged: DataFrame, prefer: Sequence[Column] = ()) -> DataFrame:
+def clean_payments(staged: DataFrame, prefer: Sequence[Column] = (), key: Sequence[str] = PAYMENT_KEY) -> DataFrame:
     """Complete, unique payment rows of real accounts, of every status, each with the time of its load."""
-    return dedup_payments(exclude_test_accounts(drop_incomplete(staged, PAYMENT_COLUMNS)), prefer, ["loaded_at"])
+    return dedup_payments(exclude_test_accounts(drop_incomplete(staged, PAYMENT_COLUMNS)), prefer, ["loaded_at"], key)
 
 
 def clean_rates(staged: DataFrame) -> DataFrame:

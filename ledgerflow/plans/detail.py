@@ -51,16 +51,16 @@ def load_rates(warehouse: Warehouse, staged: DataFrame, days: DayRange = EVERY_D
 
 
 def load_detail(warehouse: Warehouse, days: DayRange) -> None:
-    """Load both detail tables from the warehouse's own staging, reading it once."""
+    """Load both detail tables from the warehouse's own staging."""
 
-    def load_table(staging: TableSpec, detail: TableSpec, clean: Callable[[DataFrame], DataFrame]) -> None:
+    def load_table(staging: TableSpec, detail: TableSpec, clean: Callable[..., DataFrame], in_parts: bool) -> None:
         staged_days = {day for day in warehouse[staging].days() if day in days}
-        insert_new(warehouse[detail], warehouse[staging].read(staged_days), clean, staged_days)
+        insert_new(warehouse[detail], warehouse[staging].read(staged_days), clean, staged_days, in_parts)
 
     run_together(
         warehouse.spark,
-        partial(load_table, STG_TRANSACTIONS, TRACED_OPERATIONS, clean_payments),
-        partial(load_table, STG_CURRENCIES, DDS_CURRENCIES, clean_rates),
+        partial(load_table, STG_TRANSACTIONS, TRACED_OPERATIONS, clean_payments, in_parts=True),
+        partial(load_table, STG_CURRENCIES, DDS_CURRENCIES, clean_rates, in_parts=False),
     )
 
 

@@ -7,6 +7,7 @@ The given rows are read more than once, so materialize them first if they are co
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.days import on_days
 from ledgerflow.operators.constraints import ConstraintViolation, checked_days, enforced, violations_by_day
+from ledgerflow.operators.day_parts import divide_into_parts, key_in_parts
 from ledgerflow.scratch import materialize_measured
 from ledgerflow.sources.table import DayTable, days_in
 
@@ -29,22 +31,32 @@ def insert(table: DayTable, rows: DataFrame) -> None:
 def insert_new(
     table: DayTable,
     rows: DataFrame,
-    clean: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    clean: Callable[..., DataFrame] = lambda rows: rows,
     days: set[date | None] | None = None,
+    in_parts: bool = False,
 ) -> None:
     """Append those of ``clean(rows)`` whose key is new. Held rows stay as they are, so a rerun is harmless.
 
     Cleaning, checking and writing are one pass. ``clean`` may drop rows but not change their time,
     and a forbidden null or repeated key that it lets through refuses the whole batch. A caller who
     knows all ``days`` of the rows saves another pass by naming them.
+
+    With ``in_parts``, several days that are all new take one shuffle instead of two. ``clean`` must
+    then accept the ``key`` to deduplicate by, keep the columns, and leave clean rows as they are.
     """
     key, days = list(table.spec.key), days_in(rows, table.spec) if days is None else days
     held = table.read(days).select(*key, F.lit(True).alias("_held"))
-    one_new_day = len(days) == 1 and not table.folders(days)
-    with enforced(clean(rows), table.spec) as batch:
+    all_new = not table.folders(days)
+    if in_parts and all_new and len(days) > 1:
+        spec, regroup = replace(table.spec, key=key_in_parts(table.spec)), False
+        cleaned = clean(divide_into_parts(rows, table.spec, days - {None}, clean), key=spec.key)
+    else:
+        spec, regroup = table.spec, not (all_new and len(days) == 1)
+        cleaned = clean(rows)
+    with enforced(cleaned, spec) as batch:
         # Spark would move an anti join below the deduplication, where repeats still make keys hot.
         new = batch.join(held, key, "left").where(F.col("_held").isNull())
-        table.append(new, regroup=not one_new_day)
+        table.append(new, regroup=regroup)
 
 
 def upsert(table: DayTable, rows: DataFrame) -> None:

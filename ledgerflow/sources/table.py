@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.days import Days
+from ledgerflow.operators.day_parts import DAY
 from ledgerflow.schema import Field, Layout, TableSpec
 from ledgerflow.sources.folder import Folder, OwnFolder
 from ledgerflow.sources.manifest import Batch, Manifest, Mark
@@ -179,6 +180,9 @@ class DayTable:
 
     def _write(self, rows: DataFrame, regroup: bool = True) -> OwnFolder:
         """Write ``rows`` into a new folder, which no reader sees yet."""
+        if DAY in rows.columns:
+            # Rows in parts come sorted by this column. With the day computed anew, Spark would sort them again.
+            return self._save(self._arrange(rows, regroup, F.col(DAY), (Field(DAY, "date"),)).drop(DAY))
         return self._save(self._arrange(rows, regroup, self.spec.day))
 
     def _arrange(self, rows: DataFrame, regroup: bool, day: Column, more_fields: tuple[Field, ...] = ()) -> DataFrame:

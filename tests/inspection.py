@@ -27,8 +27,17 @@ def rows_on_disk(folder: str) -> int:
 
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the scans of all jobs of ``work`` deliver."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows all jobs of ``work`` write into shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "counting the rows read")
+    context.setJobGroup(group, "counting rows")
     try:
         work()
     finally:
@@ -36,4 +45,4 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
