op5_nearest_neighbours: score only the lists that a query opens

Symptom: The search took 1,080 CPU s/GB, 581 of them in Python workers.
Evidence: Scanning the tiles was 10 of 22 task seconds. Each query was multiplied with a whole shard, and that matrix was then masked, copied and partitioned, closed lists included.
Fix: Each list is multiplied only with the queries that opened it, in small blocks, against a running bound of their best products. The shortlist is scored exactly as before, so hits, scores and ties are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 274 -> 251 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4609 -> 3197 s, shuffle 13.07 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 238 -> 238 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,12 @@ from ledgerflow.llm.tasks import Columns, lists_of, map_batches
 
 HITS_SCHEMA = "query_id long, vec_ids array<long>, scores array<double>"
 
+# The places of some queries, and of the candidates that each of them is compared with. Neither has a place twice.
+Visit = tuple[np.ndarray, np.ndarray]
+
+_CANDIDATES_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 256
+
 
 class Vectors(NamedTuple):
     ids: np.ndarray
@@ -50,27 +56,60 @@ class Hits(NamedTuple):
         return {"query_id": self.query_id[offsets[:-1]], **lists}
 
 
-def best_hits(queries: Vectors, candidates: Vectors, k: int, allowed: np.ndarray | bool = True) -> Hits:
-    """Each query's ``k`` best among the other candidates that are ``allowed`` for it.
+def best_hits(queries: Vectors, candidates: Vectors, k: int, visits: Sequence[Visit] | None = None) -> Hits:
+    """Each query's ``k`` best among the other candidates that it ``visits``, by default all.
 
-    A matrix product makes the shortlist. Its rounding depends on a vector's place in the block, so
+    Matrix products make the shortlist. Their rounding depends on a vector's place in the block, so
     the shortlist is scored again, component by component, and equal vectors tie exactly.
     """
-    allowed = allowed & (queries.ids[:, None] != candidates.ids)
-    if not allowed.any():
+    visits = [(np.arange(len(queries.ids)), np.arange(len(candidates.ids)))] if visits is None else visits
+    if not len(candidates.ids):
         return Hits()
-    products = np.where(allowed, queries.values @ candidates.values.T, -np.inf)
-    needed = min(k + len(candidates.ids) - len(np.unique(candidates.ids)), len(candidates.ids))
-    rounding = 1e-12 * np.linalg.norm(queries.values, axis=1) * np.linalg.norm(candidates.values, axis=1).max()
-    least = np.partition(products, -needed, axis=1)[:, -needed] - rounding
-    query, candidate = np.nonzero(allowed & (products >= least[:, None]))
+    # One more than asked for, since a query may find itself.
+    query, candidate = _shortlist(queries, candidates, k + 1, visits)
 
     scores = np.zeros(len(query))
-    for ours, theirs in zip(np.ascontiguousarray(queries.values.T), np.ascontiguousarray(candidates.values.T)):
-        scores += ours[query] * theirs[candidate]
+    for start in range(0, len(query), _PAIRS_AT_ONCE):
+        pairs = slice(start, start + _PAIRS_AT_ONCE)
+        terms = queries.values[query[pairs]] * candidates.values[candidate[pairs]]
+        scores[pairs] += terms.cumsum(axis=1)[:, -1]
     return Hits().merged(Hits(queries.ids[query], candidates.ids[candidate], scores), k)
 
 
+def _shortlist(
+    queries: Vectors, candidates: Vectors, needed: int, visits: Sequence[Visit]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and another candidate that may be among the ``needed`` best ids that the query visits."""
+    rounding = 1e-12 * _norms(queries.values) * _norms(candidates.values).max()
+    # An id competes for the best places only once, however many candidates or visits hold it.
+    competes = np.zeros(len(candidates.ids), bool)
+    competes[first_positions(dense_ids(candidates.ids))] = True
+    best, found = np.full((len(queries.ids), needed), -np.inf), []
+    for visitors, visited in visits:
+        for start in range(0, len(visited), _CANDIDATES_AT_ONCE):
+            members = visited[start : start + _CANDIDATES_AT_ONCE]
+            products = queries.values[visitors] @ candidates.values[members].T
+            rivals = np.concatenate([best[visitors], products.compress(competes[members], axis=1)], axis=1)
+            rivals.partition(-needed, axis=1)
+            best[visitors], competes[members] = rivals[:, -needed:], False
+            cells = np.flatnonzero(products >= (rivals[:, -needed] - rounding[visitors])[:, None])
+            found.append((visitors, members, cells, products.take(cells)))
+
+    # What was among the best at its visit may have been overtaken since.
+    least, listed = best[:, 0] - rounding, np.zeros((len(queries.ids), len(candidates.ids)), bool)
+    while found:
+        visitors, members, cells, products = found.pop()
+        row, column = np.divmod(cells, len(members))
+        listed[visitors[row], members[column]] |= products >= least[visitors[row]]
+    query, candidate = np.divmod(np.flatnonzero(listed), len(candidates.ids))
+    other = queries.ids[query] != candidates.ids[candidate]
+    return query[other], candidate[other]
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
 def rank_hits(partial_hits: DataFrame, k: int) -> DataFrame:
     """Merge any number of rows of ``HITS_SCHEMA`` per query into ``query_id``, ``rank``, ``vec_id`` and ``score``."""
 

@@ -248,14 +248,20 @@ def _scan_tiles(rows: pa.RecordBatch, offsets: np.ndarray, dimension: int, k: in
     for start, end in zip(offsets, offsets[1:]):
         split = end - is_query[start:end].sum()
         postings = rows[start:split]
-        posted_in = postings["lists"].flatten().to_numpy()
-        # Replicas that fall into one shard are scored once.
-        distinct = run_offsets(postings["vec_id"].to_numpy(), postings["lot"].to_numpy())[:-1]
-        candidates = Vectors.of(postings.take(distinct), dimension)
+        # Replicas that fall into one shard are one candidate.
+        replicas = run_offsets(postings["vec_id"].to_numpy(), postings["lot"].to_numpy())
+        candidates = Vectors.of(postings.take(replicas[:-1]), dimension)
+        members = _by_list(postings["lists"], owners(np.diff(replicas)))
         for queries in _in_blocks([rows[split:end]], _QUERIES_AT_ONCE):
-            chosen = queries["lists"].flatten().to_numpy()
-            opens = np.zeros((max(chosen.max(), posted_in.max(initial=0)) + 1, len(queries)), bool)
-            opens[chosen, owners(pc.list_value_length(queries["lists"]).to_numpy())] = True
-            opened = np.bitwise_or.reduceat(np.packbits(opens, axis=1)[posted_in], distinct)
-            allowed = np.unpackbits(opened.T, axis=0, count=len(queries)).view(bool)
-            yield best_hits(Vectors.of(queries, dimension), candidates, k, allowed).packed()
+            visitors = _by_list(queries["lists"], np.arange(len(queries)))
+            visits = [(visitors[number], members[number]) for number in visitors if number in members]
+            yield best_hits(Vectors.of(queries, dimension), candidates, k, visits).packed()
+
+
+def _by_list(lists: pa.ListArray, places: np.ndarray) -> dict[int, np.ndarray]:
+    """For each list, the different ``places`` of the rows that name it among their ``lists``."""
+    numbers, places = lists.flatten().to_numpy(), places.repeat(pc.list_value_length(lists).to_numpy())
+    order = np.lexsort((places, numbers))
+    order = order[run_offsets(numbers[order], places[order])[:-1]]
+    starts = run_offsets(numbers[order])[:-1]
+    return dict(zip(numbers[order[starts]].tolist(), np.split(places[order], starts[1:])))
