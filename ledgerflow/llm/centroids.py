op5_nearest_neighbours: stop sorting all centroids at each step of a walk

Symptom: Finding the lists of the queries cost Python time in the routing tasks, and again while the recall is calibrated.
Evidence: Every step of the graph walk sorted all centroids held by all queries, and deduplicated all those reached, though the order only decides a beam of 16. The routing stage took 4.4 task seconds, undivided.
Fix: A step takes each query's least distance directly, ranks centroids only for queries with less than a beam inside the ratio, and marks reached centroids in a mask. The same lists are opened, also on ties.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 274 -> 251 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4609 -> 3197 s, shuffle 13.07 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 238 -> 238 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -98,20 +98,34 @@ class CentroidGraph:
             seen[fresh] = True
             is_fresh = np.arange(len(held) + len(fresh)) >= len(held)
             held, distances = np.append(held, fresh), np.append(distances, self._distances(queries, *divmod(fresh, n)))
-            order = np.lexsort((distances, held // n))
-            held, distances, is_fresh = held[order], distances[order], is_fresh[order]
-
-            offsets = run_offsets(held // n)
-            rank = ranges(np.zeros(len(offsets) - 1, np.int64), np.diff(offsets))
-            within = distances / np.maximum(distances[np.arange(len(held)) - rank], 1e-12) <= ratio
-            kept = within | (rank < _BEAM)
+            within, kept = _worth_keeping(held // n, distances, len(queries), ratio)
             query, centroid = divmod(held[kept & is_fresh], n)
             held, distances, within = held[kept], distances[kept], within[kept]
-            reached = (query[:, None] * n + self.neighbours[centroid]).ravel()
-            fresh = np.unique(reached[~seen[reached]])
+            reached = np.zeros_like(seen)
+            reached[query[:, None] * n + self.neighbours[centroid]] = True
+            fresh = np.flatnonzero(reached & ~seen)
         return divmod(held[within], n)
 
     def _distances(self, queries: np.ndarray, query: np.ndarray, centroid: np.ndarray) -> np.ndarray:
         blocks = np.array_split(np.arange(len(query)), 1 + len(query) * queries.shape[1] // _CELLS_AT_ONCE)
         gaps = (queries[query[block]] - self.centroids[centroid[block]] for block in blocks)
         return np.concatenate([np.einsum("ij,ij->i", gap, gap) for gap in gaps])
+
+
+def _worth_keeping(
+    query: np.ndarray, distances: np.ndarray, n_queries: int, ratio: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which distances are within ``ratio`` of their query's least, and which are either that or in its beam.
+
+    Of equal distances, the earlier ones enter the beam.
+    """
+    least = np.full(n_queries, np.inf, distances.dtype)
+    np.minimum.at(least, query, distances)
+    within = distances / np.maximum(least, 1e-12)[query] <= ratio
+    # The beam lies within the ratio unless too few centroids do, so only such queries need theirs ranked.
+    has_few = np.bincount(query[within], minlength=n_queries) < _BEAM
+    ranked = np.flatnonzero(has_few[query])
+    ranked = ranked[np.lexsort((distances[ranked], query[ranked]))]
+    offsets, kept = run_offsets(query[ranked]), within.copy()
+    kept[ranked[ranges(offsets[:-1], np.minimum(np.diff(offsets), _BEAM))]] = True
+    return within, kept

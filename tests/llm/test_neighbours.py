@@ -46,6 +46,35 @@ def test_the_graph_finds_the_lists_within_the_ratio_and_prunes_the_rest():
     assert np.bincount(lists).max() < 4 * len(lists) / 250
 
 
+def walk_alone(graph: CentroidGraph, point: np.ndarray, ratio: float) -> set[int]:
+    """The walk of one query, from 16 entry points and with a beam of 16."""
+    distances = ((graph.centroids - point) ** 2).sum(axis=1)
+    held, seen, fresh = [], set(), set(np.linspace(0, len(distances) - 1, 16).astype(int))
+    while fresh:
+        seen |= fresh
+        ranked = sorted(held + sorted(fresh), key=distances.item)
+        within = [at for at in ranked if distances[at] / max(distances[ranked[0]], 1e-12) <= ratio]
+        held = ranked[: max(len(within), 16)]
+        fresh = {near for at in fresh.intersection(held) for near in graph.neighbours[at]} - seen
+    return set(within)
+
+
+@pytest.mark.parametrize("ratio", [1.0, 1.5, 3.0, 100.0])
+def test_walking_together_equals_walking_alone_also_where_distances_tie(ratio):
+    points = np.random.default_rng(0).integers(3, size=(700, 12)).astype(np.float32)
+    graph, queries = CentroidGraph.of(points[:600]), points[590:]
+    wanted = [(query, at) for query, point in enumerate(queries) for at in sorted(walk_alone(graph, point, ratio))]
+    assert sorted(zip(*graph.search(queries, ratio, spacing=600))) == wanted
+
+
+def test_a_walk_ranks_nothing_while_the_ratio_holds_its_beam(monkeypatch):
+    points, lexsort, ranked = clustered(700), np.lexsort, []
+    graph = CentroidGraph.of(points[:600])
+    monkeypatch.setattr(np, "lexsort", lambda keys: ranked.append(len(keys[0])) or lexsort(keys))
+    query, _ = graph.search(points[600:], 1e6)
+    assert len(query) == 100 * 600 and sum(ranked) == 0
+
+
 def test_recall_with_unequal_norms_and_a_vector_that_holds_a_third_of_the_rows(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_QUERIES_PER_TILE", 40)
     vectors = clustered(3_000) * np.random.default_rng(1).uniform(0.2, 3, (3_000, 1)).astype(np.float32)
